@@ -13,8 +13,8 @@ from landfall.operators.running import running
 from landfall.schema import MESSAGE_ID
 from landfall.sources.messages import decode_json
 
-# A shard is scanned in blocks of 2^20 offsets, so one task never sees more messages than that.
-_OFFSET_BLOCK_BITS = 20
+# A shard is scanned in blocks of 2^16 offsets, so one task never sees more messages than that.
+_OFFSET_BLOCK_BITS = 16
 
 
 def reconcile(raw: DataFrame, json_messages: DataFrame) -> DataFrame:

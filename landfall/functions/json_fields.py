@@ -1,4 +1,9 @@
-"""Strict reading of JSON objects whose fields may be missing or mistyped."""
+"""Strict reading of JSON objects whose fields may be missing or mistyped.
+
+`from_json` ignores whatever follows the first value of a text. So a text is first enclosed in an
+object whose last key the parser only reaches if nothing follows. The steps are separate functions,
+to be applied in separate projections: `enclose`, `parse_enclosed`, `complete_object`.
+"""
 
 from collections.abc import Mapping
 
@@ -12,21 +17,24 @@ _STRICT_JSON = {
 }
 
 
-def parse_object(text: Column, key_types: Mapping[str, str]) -> Column:
-    """Parse the given top-level keys of a JSON text; pass the result to `complete_object`.
+def enclose(text: Column) -> Column:
+    """A JSON text inside the object that `parse_enclosed` expects."""
+    return F.concat(F.lit('{"found":['), text, F.lit('],"end_of_text":true}'))
+
+
+def parse_enclosed(enclosed: Column, key_types: Mapping[str, str]) -> Column:
+    """Parse the given top-level keys of an enclosed text.
 
     Types must be `string` or `variant`. Both accept any JSON value, so one mistyped field spoils
-    no other and every parse error is a syntax error. `from_json` ignores whatever follows the
-    first value, so the text is wrapped in an object whose last key is only reached if nothing does.
+    no other and every parse error is a syntax error.
     """
     fields = ", ".join(f"`{key}` {data_type}" for key, data_type in key_types.items())
-    wrapped = F.concat(F.lit('{"found":['), text, F.lit('],"end_of_text":true}'))
     schema = f"found array<struct<{fields}>>, end_of_text boolean, broken string"
-    return F.from_json(wrapped, schema, _STRICT_JSON)
+    return F.from_json(enclosed, schema, _STRICT_JSON)
 
 
 def complete_object(parsed: Column) -> Column:
-    """The fields from `parse_object`; null unless the text was exactly one JSON object."""
+    """The fields from `parse_enclosed`; null unless the text was exactly one JSON object."""
     is_complete = parsed["broken"].isNull() & parsed["end_of_text"] & (F.size(parsed["found"]) == 1)
     return F.when(is_complete, F.get(parsed["found"], 0))
 

@@ -7,9 +7,14 @@ ASCII_WHITE_SPACE = " \t\n\x0b\f\r"
 CODE_WIDTH = 3
 
 
+def quoted(name: str) -> str:
+    """A column name as SQL, so that dots, spaces and backticks in it mean nothing."""
+    return "`" + name.replace("`", "``") + "`"
+
+
 def as_column(value: Column | str) -> Column:
-    """Accept a column or its name, which may hold dots, spaces or backticks."""
-    return F.col("`" + value.replace("`", "``") + "`") if isinstance(value, str) else value
+    """Accept a column or its name."""
+    return F.expr(quoted(value)) if isinstance(value, str) else value
 
 
 def empty_to_null(text: Column | str) -> Column:

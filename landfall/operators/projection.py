@@ -5,7 +5,7 @@ from collections.abc import Mapping, Sequence
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from landfall.functions.text import as_column
+from landfall.functions.text import quoted
 
 
 def with_parsed(df: DataFrame, columns: Mapping[str, Column]) -> DataFrame:
@@ -18,8 +18,8 @@ def with_parsed(df: DataFrame, columns: Mapping[str, Column]) -> DataFrame:
     parsed = {name: f"_parsed_{position}" for position, name in enumerate(columns)}
     row = F.struct(*[value.alias(parsed[name]) for name, value in columns.items()])
     names = dict.fromkeys([*df.columns, *columns])
-    return df.select("*", F.inline(F.array(row))).select(
-        *[as_column(parsed.get(name, name)).alias(name) for name in names]
+    return df.select("*", F.inline(F.array(row))).selectExpr(
+        *[f"{quoted(parsed.get(name, name))} AS {quoted(name)}" for name in names]
     )
 
 

@@ -14,9 +14,8 @@ from landfall.jobs import monthly_totals
 from landfall.jobs.publish import publish
 from landfall.jobs.validate import validate
 from landfall.reporting import Report, save_report
-from landfall.schema import JSON_KEYS
 from landfall.sources.csv_files import read_csv, read_csv_in_order
-from landfall.sources.messages import decode_json
+from landfall.sources.messages import decode_published
 from landfall.sources.raw_tables import load
 from landfall.sources.replay import replay_arrivals_csv, replay_rates_csv
 from landfall.sources.store import Store
@@ -81,7 +80,7 @@ def publish_messages(spark: SparkSession, data_dir: str) -> DataFrame:
     output = scratch_folder(spark, "publish")
     topic = FolderTopic(f"{output}/topic")
     publish(replay_arrivals_csv(spark, data_dir), topic, f"{output}/rejects")
-    return decode_json(topic.read(spark), year_as_text=True).select(*JSON_KEYS)
+    return decode_published(topic.read(spark))
 
 
 def validate_arrivals(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -15,6 +15,10 @@ def build_session(
         builder = builder.master(master)
     defaults = {
         "spark.sql.session.timeZone": "UTC",
+        # Raw text is small in Parquet but costly to parse, so even small files are worth splitting.
+        "spark.sql.files.openCostInBytes": "512k",
+        # Recording each expression's Python call site takes longer than planning the query.
+        "spark.python.sql.dataFrameDebugging.enabled": "false",
         "spark.ui.enabled": "false",
         "spark.ui.showConsoleProgress": "false",
     }

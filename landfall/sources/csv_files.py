@@ -1,23 +1,22 @@
 """Headed UTF-8 CSV files, read and written so that every text survives unchanged."""
 
-import re
-from collections import defaultdict
 from collections.abc import Sequence
-from functools import partial, reduce
-from urllib.parse import unquote
 
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from landfall.functions.text import as_column
+from landfall.functions.csv_fields import (
+    continues_quoted_value,
+    has_odd_quotes,
+    without_carriage_return,
+)
 from landfall.operators.lookup import join_lookup
-from landfall.schema import ARRIVAL_HEADERS, OPTIONAL_FIELDS
+from landfall.operators.running import running
 from landfall.workspace import materialize
 
 # RFC 4180: quotes are doubled, backslashes mean nothing and white space belongs to the value.
 _DIALECT = {
-    "header": True,
     "escape": '"',
     "ignoreLeadingWhiteSpace": False,
     "ignoreTrailingWhiteSpace": False,
@@ -41,12 +40,51 @@ def read_csv(
     With `line_breaks`, quoted values may span lines, but each file is read by a single task.
     """
     options = {"inferSchema": infer_types, "multiLine": line_breaks, "enforceSchema": False}
-    return spark.read.options(**_DIALECT, **options).csv(path, schema)
+    return spark.read.options(**_DIALECT, **options).csv(path, schema, header=True)
 
 
-def write_csv(df: DataFrame, path: str) -> None:
-    """Write a new CSV folder. An existing one is never overwritten."""
-    df.write.mode("errorifexists").options(**_DIALECT).csv(path)
+def read_large_csv(spark: SparkSession, path: str | list[str]) -> DataFrame:
+    """Read CSV files that share a header as text, many tasks per file, although values span lines.
+
+    A line continues a record if an odd number of quotes precedes it in its file, and a running sum
+    finds that without any task reading a whole file. The price is a copy and a shuffle of the lines.
+    A quote that is never closed fails the job, since it would swallow the records after it.
+    """
+    line = F.col("value")
+    lines = materialize(
+        spark.read.text(path, lineSep="\n").select(
+            F.col("_metadata.file_path").alias("file"),
+            F.col("_metadata.file_block_start").alias("split"),
+            F.monotonically_increasing_id().alias("position"),
+            has_odd_quotes(line).cast("int").alias("toggle"),
+            line,
+        )
+    )
+    is_filled = without_carriage_return(line) != ""
+    sums = {"toggles": (F.sum, F.col("toggle")), "filled_lines": (F.sum, is_filled.cast("int"))}
+    lines = running(lines, ["file"], [F.col("position")], sums, block=F.col("split"))
+    lines = lines.where(F.col("filled_lines") > 1)
+
+    continues = (F.col("toggles") - F.col("toggle")).bitwiseAND(1) == 1
+    is_piece = continues | (F.col("toggle") == 1)
+    unclosed = F.raise_error(F.concat(F.lit("a quote is left open in "), "file"))
+    piece = F.when(continues & ~continues_quoted_value(line), unclosed).otherwise(line)
+    pieces = F.sort_array(F.collect_list(F.struct("split", "position", piece.alias("piece"))))
+    rejoined = (
+        lines.where(is_piece)
+        .groupBy("file", F.shiftright(F.col("toggles") + 1, 1))
+        .agg(F.array_join(pieces["piece"], "\n").alias("value"))
+    )
+    records = lines.where(~is_piece & is_filled).select(line).union(rejoined.select(line))
+    schema = read_csv(spark, path, line_breaks=False).schema.toDDL()
+    fields = F.from_csv(without_carriage_return(line), schema, _DIALECT)
+    return records.select(fields.alias("fields")).select("fields.*")
+
+
+def write_csv(df: DataFrame, path: str, rows_per_file: int = 0) -> None:
+    """Write a new CSV folder, by default one file per task. An existing one is never overwritten."""
+    writer = df.write.mode("errorifexists").options(**_DIALECT, maxRecordsPerFile=rows_per_file)
+    writer.csv(path, header=True)
 
 
 def write_sorted_csv(df: DataFrame, order: Sequence[Column], path: str) -> None:
@@ -76,53 +114,3 @@ def read_csv_in_order(
     files = rows.groupBy("_file").agg((through_this_file - F.max("_position")).alias("_shift"))
     shifted = join_lookup(rows, materialize(files), ["_file"], spread_by="_position")
     return shifted.select(*columns, (F.col("_position") + F.col("_shift")).alias("place"))
-
-
-def read_arrivals_csv(spark: SparkSession, path: str, *, inspect: bool = True) -> DataFrame:
-    """Read published arrivals files as text, under the standard column names and with a `row_id`.
-
-    A first, cheap pass inspects the files. It lets files with different headers share a folder, and
-    lets many tasks share a large file unless one of its values spans lines. Switch `inspect` off
-    for moderately sized files that are known to have one header.
-
-    Unless every file has a `row_id` column, records are numbered as they are read.
-    """
-    groups = _files_by_layout(spark, path) if inspect else {}
-    frames = [
-        read_csv(spark, files, line_breaks=line_breaks)
-        for (_, line_breaks), files in sorted(groups.items())
-    ] or [read_csv(spark, path)]
-    union = partial(DataFrame.unionByName, allowMissingColumns=True)
-    records = reduce(union, map(standard_columns, frames))
-    if all("row_id" in frame.columns for frame in frames):
-        return records
-    return records.select(F.monotonically_increasing_id().alias("row_id"), *ARRIVAL_HEADERS)
-
-
-def standard_columns(published: DataFrame) -> DataFrame:
-    """Rename published headers to the standard names. Absent optional columns are null."""
-    columns = [F.col("row_id").cast("bigint")] if "row_id" in published.columns else []
-    for name, headers in ARRIVAL_HEADERS.items():
-        header = next((found for found in published.columns if found in (*headers, name)), None)
-        if header is None and name not in OPTIONAL_FIELDS:
-            raise ValueError(f"no {headers[0]!r} column among {published.columns}")
-        value = F.lit(None) if header is None else as_column(header)
-        columns.append(value.cast("string").alias(name))
-    return published.select(*columns)
-
-
-def _files_by_layout(spark: SparkSession, path: str) -> dict[tuple[str, bool], list[str]]:
-    """File paths by header, and by whether some line leaves a quote open."""
-    line = F.col("value")
-    lines = spark.read.text(path).select(
-        F.col("_metadata.file_path").alias("file"),
-        F.struct("_metadata.file_block_start", F.monotonically_increasing_id()).alias("position"),
-        (F.length(line) - F.length(F.replace(line, F.lit('"')))).alias("n_quotes"),
-        line,
-    )
-    layouts = lines.where(line != "").groupBy("file")
-    layouts = layouts.agg(F.min_by(line, "position"), F.bool_or(F.col("n_quotes") % 2 == 1))
-    groups = defaultdict(list)
-    for file, header, line_breaks in sorted(layouts.collect()):
-        groups[header, line_breaks].append(re.sub(r"[\\*?{}\[\]]", r"\\\g<0>", unquote(file)))
-    return groups

@@ -5,7 +5,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from landfall.functions.json_fields import complete_object, json_int, parse_object
+from landfall.functions.json_fields import complete_object, enclose, json_int, parse_enclosed
 from landfall.functions.numbers import parse_decimal, parse_int
 from landfall.functions.text import decode_utf8
 from landfall.operators.projection import with_parsed
@@ -19,6 +19,14 @@ def encode_json(records: DataFrame) -> DataFrame:
     return records.select(text.cast("binary").alias("payload"))
 
 
+def decode_published(messages: DataFrame) -> DataFrame:
+    """The records behind payloads from `encode_json`, which need none of `decode_json`'s care."""
+    types = dict.fromkeys(COUNT_FIELDS, "int") | {"latitud": "double", "longitud": "double"}
+    schema = ", ".join(f"`{key}` {types.get(name, 'string')}" for name, key in JSON_KEYS.items())
+    records = messages.select(F.from_json(F.col("payload").cast("string"), schema).alias("record"))
+    return records.select("record.*").toDF(*JSON_KEYS)
+
+
 def decode_json(
     messages: DataFrame, fields: Sequence[str] = tuple(JSON_KEYS), *, year_as_text: bool = False
 ) -> DataFrame:
@@ -39,7 +47,9 @@ def decode_json(
             return parse_decimal(value)
         return parse_int(value) if name == "anio" and not year_as_text else value
 
-    parsed = with_parsed(messages, {"_object": parse_object(decode_utf8("payload"), key_types)})
+    # `from_json` interprets its argument, so the text is prepared beforehand in generated code.
+    texts = with_parsed(messages, {"_object": enclose(decode_utf8("payload"))})
+    parsed = with_parsed(texts, {"_object": parse_enclosed(F.col("_object"), key_types)})
     objects = parsed.withColumn("_object", complete_object(F.col("_object")))
     columns = {name: typed(name) for name in fields} | {"is_object": F.col("_object").isNotNull()}
     return with_parsed(objects, columns).drop("_object")

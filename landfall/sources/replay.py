@@ -11,8 +11,8 @@ from pyspark.sql import functions as F
 
 from landfall import filesystem
 from landfall.operators.lookup import join_lookup
-from landfall.schema import ARRIVAL_HEADERS
-from landfall.sources.csv_files import read_arrivals_csv, write_csv
+from landfall.sources.arrivals_csv import published_columns, standard_columns
+from landfall.sources.csv_files import read_csv, write_csv
 from landfall.sources.landing import watch_landing
 from landfall.sources.raw_tables import load, table_path
 from landfall.sources.topics import FolderTopic
@@ -21,28 +21,21 @@ from landfall.workspace import materialize, scratch_folder
 MIN_BATCHES = 3
 
 _BATCH_BYTES_PER_CORE = 256 * 2**20
-_MIN_MESSAGES_PER_FILE = 10_000
+_MIN_ROWS_PER_FILE = 10_000
 _MAX_ROWS_PER_FILE = 2_000_000
 
 
 def as_csv_folder(table: DataFrame) -> str:
-    """Write a table as CSV files, enough of them to occupy the cluster, and return the folder."""
-    spark = table.sparkSession
-    cores = spark.sparkContext.defaultParallelism
-    folder = f"{scratch_folder(spark, 'csv')}/files"
-    write_csv(table.repartition(cores) if table.rdd.getNumPartitions() < cores else table, folder)
+    """Write a table as CSV files of bounded size, and return their folder."""
+    folder = f"{scratch_folder(table.sparkSession, 'csv')}/files"
+    write_csv(table, folder, _rows_per_file(table, batches=1))
     return folder
 
 
-def with_published_headers(arrivals: DataFrame) -> DataFrame:
-    """Arrival records under the headers that the published files use."""
-    return arrivals.withColumnsRenamed({name: usual for name, (usual, *_) in ARRIVAL_HEADERS.items()})
-
-
 def replay_arrivals_csv(spark: SparkSession, data_dir: str) -> DataFrame:
     """The archived arrivals, read from CSV files in their published layout."""
-    folder = as_csv_folder(with_published_headers(load(spark, data_dir, "arrivals")))
-    return read_arrivals_csv(spark, folder, inspect=False)
+    folder = as_csv_folder(published_columns(load(spark, data_dir, "arrivals")))
+    return standard_columns(read_csv(spark, folder))
 
 
 def replay_rates_csv(spark: SparkSession, data_dir: str) -> str:
@@ -64,14 +57,10 @@ def replay_capture(spark: SparkSession, path: str, batches: int = MIN_BATCHES) -
     A capture with enough files is read where it lies. A smaller one is first cut into files.
     """
     capture = FolderTopic(path).read(spark)
-    n_files = len(capture.inputFiles())
-    if n_files < max(batches, 2):
-        n_messages = capture.count()
-        per_batch = n_messages // (batches * _MIN_MESSAGES_PER_FILE) + 1
-        n_files = batches * min(per_batch, spark.sparkContext.defaultParallelism)
-        n_files = max(n_files, math.ceil(n_messages / _MAX_ROWS_PER_FILE))
+    if len(capture.inputFiles()) < max(batches, 2):
         path = scratch_folder(spark, "topic")
-        FolderTopic(path).append(capture, messages_per_file=math.ceil(n_messages / n_files))
+        FolderTopic(path).append(capture, _rows_per_file(capture, batches))
+    n_files = len(FolderTopic(path).read(spark).inputFiles())
     topic = FolderTopic(path, _files_per_batch(spark, path, n_files, batches))
     return topic.subscribe(spark, "earliest", path)
 
@@ -106,6 +95,14 @@ def replay_deliveries(lines: DataFrame, lines_per_part: int = _MAX_ROWS_PER_FILE
     return watch_landing(spark, folder, _files_per_batch(spark, folder, n_files, MIN_BATCHES))
 
 
+def _rows_per_file(table: DataFrame, batches: int) -> int:
+    """A file size that gives every core work in each batch, without files being tiny or huge."""
+    per_batch = max(table.count(), 1) / batches
+    cores = table.sparkSession.sparkContext.defaultParallelism
+    n_files = min(math.ceil(per_batch / _MIN_ROWS_PER_FILE), cores)
+    return min(math.ceil(per_batch / n_files), _MAX_ROWS_PER_FILE)
+
+
 def _files_per_batch(spark: SparkSession, folder: str, n_files: int, min_batches: int) -> int:
     batch_bytes = _BATCH_BYTES_PER_CORE * spark.sparkContext.defaultParallelism
     batches = max(min_batches, filesystem.size_in_bytes(spark, folder) / batch_bytes)

@@ -15,6 +15,9 @@ from landfall.schema import MESSAGE_SCHEMA
 
 START_POSITIONS = ("latest", "earliest")
 
+# Decoding costs far more than reading, so files are written in pieces that many tasks can share.
+_ROW_GROUP_BYTES = 2 * 2**20
+
 
 @dataclass(frozen=True)
 class KafkaTopic:
@@ -92,8 +95,8 @@ class FolderTopic:
 
     def append(self, messages: DataFrame, messages_per_file: int = 0) -> None:
         """Add messages that already have an identity, such as captured ones."""
-        writer = messages.write.mode("append").option("maxRecordsPerFile", messages_per_file)
-        writer.parquet(self.path)
+        options = {"maxRecordsPerFile": messages_per_file, "parquet.block.size": _ROW_GROUP_BYTES}
+        messages.write.mode("append").options(**options).parquet(self.path)
 
 
 Topic = KafkaTopic | FolderTopic

@@ -58,7 +58,7 @@ def start_feed_match(
                 .join(touched.distinct(), [*_REPORT, "hour"], "left_semi")
                 .drop("hour")
             )
-            counts = count_twins(nearby.unionByName(new).distinct(), reach)
+            counts = count_twins(nearby.unionByName(new), reach)
             store.commit({SIGHTINGS: new, TWIN_COUNTS: counts}, number)
 
     both = _sightings(decode_json(json_messages, _REPORT), is_json=True).unionByName(
@@ -78,7 +78,12 @@ def count_twins(sightings: DataFrame, reach: int) -> DataFrame:
     Sightings are first reduced to one row per report and instant, and a window covers one hour of one
     report with its margins, so a popular report is shared among many tasks.
     """
-    instants = sightings.groupBy(*_REPORT, "sent").agg(F.count_if(~F.col("is_json")).alias("n_text"))
+    in_json = sightings.where("is_json")
+    instants = (
+        in_json.unionByName(sightings.where("not is_json").distinct())
+        .groupBy(*_REPORT, "sent")
+        .agg(F.count_if(~F.col("is_json")).alias("n_text"))
+    )
     timeline = Window.partitionBy(*_REPORT, "hour").orderBy("sent")
 
     def texts_until(offset: int) -> Column:
@@ -90,11 +95,8 @@ def count_twins(sightings: DataFrame, reach: int) -> DataFrame:
         .withColumn("n_twins", texts_until(reach) - texts_until(-reach - 1))
         .where((F.col("hour") == floor_div("sent", _HOUR_MICROS)) & (F.col("n_twins") > 0))
     )
-    return (
-        sightings.where("is_json")
-        .join(counted, [*_REPORT, "sent"], "left")
-        .select(*MESSAGE_ID, F.coalesce("n_twins", F.lit(0)).alias("n_twins"))
-    )
+    matched = in_json.join(counted, [*_REPORT, "sent"], "left")
+    return matched.select(*MESSAGE_ID, F.coalesce("n_twins", F.lit(0)).alias("n_twins"))
 
 
 def _sightings(decoded: DataFrame, is_json: bool) -> DataFrame:

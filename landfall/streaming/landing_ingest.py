@@ -6,6 +6,7 @@ from pyspark.sql.streaming import StreamingQuery
 
 from landfall.analytics.deliveries import file_headers, parse_lines
 from landfall.functions.numbers import parse_count_or_zero
+from landfall.reporting import log
 from landfall.sources.landing import number_lines
 from landfall.sources.store import Store, Table
 from landfall.streaming.runner import REFRESH_SECONDS, start_stream
@@ -36,6 +37,7 @@ def start_landing_ingest(
     def apply_batch(batch: DataFrame, number: int) -> None:
         lines = number_lines(batch)
         with cached(file_headers(lines)) as headers, cached(_checked(lines, headers)) as records:
+            log.info("landing batch %d: %d data lines", number, records.count())
             is_good = F.col("reason").isNull()
             contributions = records.groupBy("file_id").agg(
                 F.count_if(is_good).alias("n_loaded"),

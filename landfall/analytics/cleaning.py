@@ -23,7 +23,14 @@ from landfall.functions.numbers import (
 )
 from landfall.functions.text import empty_to_null, is_missing
 from landfall.operators.projection import with_parsed
-from landfall.schema import ARRIVAL_FIELDS, COUNT_FIELDS, FIRST_YEAR, JSON_KEYS, LAST_YEAR
+from landfall.schema import (
+    ARRIVAL_FIELDS,
+    COORDINATE_FIELDS,
+    COUNT_FIELDS,
+    FIRST_YEAR,
+    JSON_KEYS,
+    LAST_YEAR,
+)
 
 # What `fill_gaps` puts in place of a missing value.
 DEFAULTS = {"femenino": "0", "masculino": "0", "total": "0", "indefinido": "Desconocido"}
@@ -59,7 +66,7 @@ def with_coordinates(records: DataFrame, *, on_map_only: bool) -> DataFrame:
     accepted = is_on_map(point) if on_map_only else is_finite_point(point)
     return (
         with_parsed(records, {"_point": parse_point("latitud_longitud")})
-        .withColumns({name: F.when(accepted, point[name]) for name in ("latitud", "longitud")})
+        .withColumns({name: F.when(accepted, point[name]) for name in COORDINATE_FIELDS})
         .drop("_point")
     )
 
@@ -108,7 +115,7 @@ def unreadable_counts(raw: DataFrame) -> DataFrame:
 
 
 def mark_usable(raw: DataFrame, *needs: str) -> DataFrame:
-    """Make `total` an integer, and add `is_usable`: it is 0 or more and the needed fields are sound.
+    """Make `total` an integer; a record `is_usable` if that is 0 or more and its needs are met.
 
     If needed, `nacionalidad` must not be empty, `anio` must be a plausible year and becomes an
     integer, and `month_no` is added from a `mes` that names a month.

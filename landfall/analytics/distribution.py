@@ -53,7 +53,7 @@ def relative_outliers(raw: DataFrame, spreads: int = 3) -> DataFrame:
 
 
 def estimated_quantiles(raw: DataFrame) -> DataFrame:
-    """Per nationality: its records, their estimated median, 90th and 99th percentile, and maximum."""
+    """Per nationality: its records, estimated median, 90th and 99th percentile, and maximum."""
     shares = {"p50": 0.5, "p90": 0.9, "p99": 0.99}
     estimates = F.percentile_approx("total", list(shares.values()), QUANTILE_ACCURACY)
     return (

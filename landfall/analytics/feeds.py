@@ -58,10 +58,8 @@ def audit_shards(
     """
     shard = ["topic", "shard_id"]
     sent = F.unix_micros("sent_at").alias("sent")
-    deliveries = reduce(
-        DataFrame.unionByName,
-        [rows.select(F.lit(name).alias("topic"), *MESSAGE_ID, sent) for name, rows in topics.items()],
-    )
+    labelled = [rows.withColumn("topic", F.lit(name)) for name, rows in topics.items()]
+    deliveries = reduce(DataFrame.unionByName, labelled).select("topic", *MESSAGE_ID, sent)
     messages = running(
         deliveries.groupBy(*shard, "msg_offset", "sent").count(),
         shard,

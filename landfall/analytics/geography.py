@@ -42,7 +42,7 @@ def repair_coordinates(raw: DataFrame) -> DataFrame:
 
 
 def origin_grid(raw: DataFrame, degrees: int = 5) -> DataFrame:
-    """Records, visitors and distinct nationalities per grid cell, named by its south-west corner."""
+    """Records, visitors and distinct nationalities per grid cell, by its south-west corner."""
     corner = {
         cell: (floor_div(F.floor(axis), degrees) * degrees).cast("int")
         for cell, axis in (("cell_lat", "latitud"), ("cell_lon", "longitud"))

@@ -18,7 +18,7 @@ MONTH_COLUMNS = tuple(name.lower() for name in MONTH_NAMES)
 
 
 def monthly_visitors(raw: DataFrame) -> DataFrame:
-    """`visitors` per nationality and month, which is given as `anio`, `month_no` and index `month`."""
+    """`visitors` per nationality and month, given as `anio`, `month_no` and index `month`."""
     totals = visitors_by(raw, "nacionalidad", "anio", "month_no")
     month = month_index("anio", "month_no").alias("month")
     return totals.select("nacionalidad", "anio", "month_no", month, "visitors")
@@ -67,7 +67,8 @@ def visitors_by_month_of_year(raw: DataFrame) -> DataFrame:
         F.sum(F.when(F.col("month_no") == number, F.col("total")).otherwise(0)).alias(name)
         for number, name in enumerate(MONTH_COLUMNS, start=1)
     ]
-    return usable_records(raw, "nacionalidad", "anio", "month_no").groupBy("nacionalidad").agg(*sums)
+    records = usable_records(raw, "nacionalidad", "anio", "month_no")
+    return records.groupBy("nacionalidad").agg(*sums)
 
 
 def seasonal_profile(raw: DataFrame) -> DataFrame:

@@ -72,9 +72,11 @@ def match_unlisted(raw: DataFrame, country_codes: DataFrame, max_edits: int = 2)
         country_codes.select("codigo_iso", "nombre", F.lower(F.trim("nombre")).alias("_official")),
         "_official",
         max_edits,
-    ).select("nacionalidad", "n_records", F.struct("distance", "codigo_iso", "nombre").alias("match"))
+    )
+    match = F.struct("distance", "codigo_iso", "nombre").alias("match")
     return (
-        candidates.unionByName(unlisted, allowMissingColumns=True)
+        candidates.select("nacionalidad", "n_records", match)
+        .unionByName(unlisted, allowMissingColumns=True)
         .groupBy("nacionalidad", "n_records")
         .agg(F.min("match").alias("match"))
         .select("nacionalidad", "n_records", "match.codigo_iso", "match.nombre", "match.distance")

@@ -52,7 +52,8 @@ def entries_by_nationality(records: DataFrame) -> DataFrame:
 
 def leading_nationalities(records: DataFrame, k: int = 10) -> DataFrame:
     """The `k` nationalities that sent the most visitors."""
-    return top_k(entries_by_nationality(records), largest_first("total_entradas", "nacionalidad"), k)
+    order = largest_first("total_entradas", "nacionalidad")
+    return top_k(entries_by_nationality(records), order, k)
 
 
 def exact_summary(df: DataFrame, column: str) -> DataFrame:

@@ -1,9 +1,9 @@
-"""Faults and repeats among raw arrival records."""
+"""Faults, repeats and repairs among raw arrival records."""
 
 from functools import reduce
 from operator import or_
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from landfall.functions.coordinates import is_on_map, parse_point
@@ -12,7 +12,7 @@ from landfall.functions.numbers import parse_count, parse_count_or_zero, parse_i
 from landfall.functions.text import empty_to_null, is_missing, padded_code
 from landfall.operators.lookup import join_lookup
 from landfall.operators.projection import with_parsed
-from landfall.schema import ARRIVAL_FIELDS, FIRST_YEAR, LAST_YEAR
+from landfall.schema import ARRIVAL_FIELDS, COUNT_FIELDS, FIRST_YEAR, LAST_YEAR
 
 _PARTS = ("femenino", "masculino", "indefinido")
 
@@ -70,3 +70,34 @@ def first_filings(raw: DataFrame) -> DataFrame:
         .agg(F.min("row_id").alias("row_id"), F.count("*").alias("n_copies"))
         .select("row_id", *ARRIVAL_FIELDS, "n_copies")
     )
+
+
+def recover_counts(raw: DataFrame) -> DataFrame:
+    """The counts that are missing or unreadable but follow from the rest of their record.
+
+    The parts of a record add up to its total, so one lost count among `femenino`, `masculino` and
+    `total` is `recovered` without estimating. Where that involves a negative count, nothing is.
+    """
+    counts = {f"_{name}": parse_count(name).cast("bigint") for name in COUNT_FIELDS}
+    records = with_parsed(raw, counts | {"_indefinido": parse_count_or_zero("indefinido")})
+    women, men, total, others = map(F.col, [*counts, "_indefinido"])
+    solutions = {
+        "femenino": total - others - men,
+        "masculino": total - others - women,
+        "total": women + men + others,
+    }
+
+    def if_lost(name: str, value: Column) -> Column:
+        details = F.struct(
+            F.lit(name).alias("column_name"),
+            empty_to_null(name).alias("raw_text"),
+            value.try_cast("int").alias("recovered"),
+        )
+        return F.when(F.col(f"_{name}").isNull(), details)
+
+    lost = F.coalesce(*[if_lost(name, value) for name, value in solutions.items()])
+    return (
+        records.where(F.least(women, men, total, others) >= 0)
+        .select("row_id", F.inline(F.array(lost)))
+        .where(F.col("recovered") >= 0)
+    )

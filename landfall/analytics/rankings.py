@@ -28,7 +28,7 @@ def busiest_months(raw: DataFrame, k: int = 10) -> DataFrame:
 
 
 def yearly_leaders(raw: DataFrame, k: int = 10) -> DataFrame:
-    """Each year's `k` leading nationalities, with the place each had the year before, however low."""
+    """Each year's `k` leading nationalities, with their place the year before, however low."""
     totals = visitors_by(raw, "anio", "nacionalidad").select("anio", "nacionalidad", "visitors")
     ranked = number_rows(totals, ["anio"], largest_first("visitors", "nacionalidad"))
     place = F.col("place").cast("int")

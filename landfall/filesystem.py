@@ -1,4 +1,8 @@
-"""The few folder operations that jobs need, on any file system Spark can reach."""
+"""The few file operations that jobs need, on any file system Spark can reach."""
+
+from contextlib import closing
+from typing import Self
+from uuid import uuid4
 
 from pyspark.sql import SparkSession
 
@@ -18,7 +22,7 @@ def require_absent(spark: SparkSession, *paths: str) -> None:
     """Fail before any work is done if one of a job's outputs is already there."""
     for path in paths:
         if exists(spark, path):
-            raise FileExistsError(f"{path} already exists; choose a new output folder")
+            raise FileExistsError(f"{path} already exists and is never overwritten")
 
 
 def list_names(spark: SparkSession, folder: str) -> list[str]:
@@ -47,25 +51,43 @@ def make_folder(spark: SparkSession, path: str) -> None:
     system.mkdirs(location)
 
 
-def make_marker(spark: SparkSession, path: str) -> None:
-    """Create an empty file unless it exists."""
+def read_text(spark: SparkSession, path: str) -> str:
+    """The content of a small UTF-8 file."""
     system, location = _resolve(spark, path)
-    system.createNewFile(location)
+    with closing(system.open(location)) as stream:
+        return bytes(stream.readAllBytes()).decode()
 
 
-class OwnFolder:
-    """A folder that this run created, and therefore the only kind it may remove."""
+class OwnPath:
+    """A file or folder that this run created, and therefore the only kind it may remove."""
 
     def __init__(self, spark: SparkSession, path: str):
         require_absent(spark, path)
         self.path = path
         self._system, self._location = _resolve(spark, path)
-        self._system.mkdirs(self._location)
+
+    @classmethod
+    def new_folder(cls, spark: SparkSession, path: str) -> Self:
+        """Create an empty folder where there is nothing yet."""
+        folder = cls(spark, path)
+        folder._system.mkdirs(folder._location)
+        return folder
+
+    @classmethod
+    def new_file(cls, spark: SparkSession, path: str, text: str) -> Self:
+        """Create a UTF-8 file where there is nothing yet. It appears complete or not at all."""
+        file = cls(spark, path)
+        draft = file._location.suffix(f".{uuid4().hex}.draft")
+        with closing(file._system.create(draft, False)) as stream:
+            stream.write(text.encode())
+        if not file._system.rename(draft, file._location):
+            raise OSError(f"could not create {path}")
+        return file
 
     def remove(self) -> None:
-        """Remove the folder and its content now."""
+        """Remove it now, with all its content."""
         self._system.delete(self._location, True)
 
     def remove_on_exit(self) -> None:
-        """Remove the folder and its content when the application ends."""
+        """Remove it, with all its content, when the application ends."""
         self._system.deleteOnExit(self._location)

@@ -1,44 +1,64 @@
 """Strict reading of JSON objects whose fields may be missing or mistyped.
 
-`from_json` ignores whatever follows the first value of a text. So a text is first enclosed in an
-object whose last key the parser only reaches if nothing follows. The steps are separate functions,
-to be applied in separate projections: `enclose`, `parse_enclosed`, `complete_object`.
+`from_json` alone falls short in two ways. It ignores whatever follows the first value of a text,
+and it reports a mistyped field just as it reports broken syntax.
 """
 
-from collections.abc import Mapping
+from collections.abc import Callable, Mapping
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
+from landfall.functions.numbers import parse_decimal
+
 _STRICT_JSON = {
     "allowSingleQuotes": "false",
     "allowNonNumericNumbers": "false",
     "columnNameOfCorruptRecord": "broken",
 }
 
+# For each field type, one that takes any JSON value and keeps enough of it to be converted.
+_ACCEPTS_ANYTHING = {"string": "string", "int": "variant", "double": "string"}
+
+
+def parse_object(text: Column, key_types: Mapping[str, str]) -> Column:
+    """A struct of the given top-level keys; null unless the text is exactly one JSON object.
+
+    A `string` takes any value, as JSON text if it is no string. An `int` takes a 32-bit JSON
+    integer, so neither `"7"` nor `7.0`. A `double` takes a number or a string that holds one.
+    A missing or mistyped field is null and spoils no other.
+    """
+
+    def converted(found: Column) -> Column:
+        return F.struct(*[_convert(found[key], to).alias(key) for key, to in key_types.items()])
 
-def enclose(text: Column) -> Column:
-    """A JSON text inside the object that `parse_enclosed` expects."""
-    return F.concat(F.lit('{"found":['), text, F.lit('],"end_of_text":true}'))
+    # Nearly every text has the declared types. Only the others pay for a second, lenient reading.
+    lenient_types = {key: _ACCEPTS_ANYTHING[data_type] for key, data_type in key_types.items()}
+    as_declared = _parse_whole(text, key_types, lambda found: found)
+    return F.coalesce(as_declared, _parse_whole(text, lenient_types, converted))
 
 
-def parse_enclosed(enclosed: Column, key_types: Mapping[str, str]) -> Column:
-    """Parse the given top-level keys of an enclosed text.
+def _parse_whole(
+    text: Column, key_types: Mapping[str, str], finish: Callable[[Column], Column]
+) -> Column:
+    """`finish` of the object that a text holds; null if anything in the text fails to parse.
 
-    Types must be `string` or `variant`. Both accept any JSON value, so one mistyped field spoils
-    no other and every parse error is a syntax error.
+    The text is enclosed in an object whose last key the parser only reaches if nothing follows.
     """
-    fields = ", ".join(f"`{key}` {data_type}" for key, data_type in key_types.items())
-    schema = f"found array<struct<{fields}>>, end_of_text boolean, broken string"
-    return F.from_json(enclosed, schema, _STRICT_JSON)
 
+    def if_whole(parsed: Column) -> Column:
+        found = parsed["found"]
+        is_whole = parsed["broken"].isNull() & parsed["end_of_text"] & (F.size(found) == 1)
+        return F.when(is_whole & F.get(found, 0).isNotNull(), finish(F.get(found, 0)))
 
-def complete_object(parsed: Column) -> Column:
-    """The fields from `parse_enclosed`; null unless the text was exactly one JSON object."""
-    is_complete = parsed["broken"].isNull() & parsed["end_of_text"] & (F.size(parsed["found"]) == 1)
-    return F.when(is_complete, F.get(parsed["found"], 0))
+    fields = ", ".join(f"`{key}` {data_type}" for key, data_type in key_types.items())
+    schema = f"found array<struct<{fields}>>, end_of_text boolean, broken string"
+    enclosed = F.concat(F.lit('{"found":['), text, F.lit('],"end_of_text":true}'))
+    # As the argument of a lambda, the text is parsed once however often the result is used.
+    return F.get(F.transform(F.array(F.from_json(enclosed, schema, _STRICT_JSON)), if_whole), 0)
 
 
-def json_int(value: Column) -> Column:
-    """A variant as an int if it was written as a 32-bit JSON integer; `"7"` and `7.0` are null."""
-    return F.when(F.schema_of_variant(value) == "BIGINT", value.try_cast("int"))
+def _convert(value: Column, data_type: str) -> Column:
+    if data_type == "int":
+        return F.when(F.schema_of_variant(value) == "BIGINT", value.try_cast("int"))
+    return parse_decimal(value) if data_type == "double" else value

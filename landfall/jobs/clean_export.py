@@ -29,25 +29,26 @@ def clean_export(raw: DataFrame, output: str, threshold: int = OUTLIER_TOTAL) ->
     into a columnar table from which each output reads only what it needs.
     """
     spark = raw.sparkSession
-    require_absent(spark, *[f"{output}/{name}" for name in ("cleaned", "outliers", "sorted", "report")])
+    folders = {name: f"{output}/{name}" for name in ("cleaned", "outliers", "sorted", "report")}
+    require_absent(spark, *folders.values())
     cleaned = materialize(fill_gaps(raw))
     run_together(
         spark,
         [
-            partial(write_csv, cleaned, f"{output}/cleaned"),
-            partial(write_csv, above(cleaned, "total", threshold), f"{output}/outliers"),
-            partial(export_sorted, cleaned, f"{output}/sorted"),
+            partial(write_csv, cleaned, folders["cleaned"]),
+            partial(write_csv, above(cleaned, "total", threshold), folders["outliers"]),
+            partial(export_sorted, cleaned, folders["sorted"]),
         ],
     )
-    per_nationality = count_records(cleaned, "nacionalidad")
+    most_records_first = largest_first("n_records", "nacionalidad")
     report = {
         "schema": schema_report(cleaned),
         "preview": raw.limit(5),
         "largest_records": largest_records(cleaned),
         "statistics": summarize(cleaned.drop("row_id"), quartiles=False),
-        "records_per_nationality": per_nationality.orderBy(*largest_first("n_records", "nacionalidad")),
+        "records_per_nationality": count_records(cleaned, "nacionalidad").sort(most_records_first),
     }
-    return save_report(report, f"{output}/report")
+    return save_report(report, folders["report"])
 
 
 def export_sorted(cleaned: DataFrame, folder: str) -> None:

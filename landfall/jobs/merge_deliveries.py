@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from landfall.analytics.cleaning import mark_usable, visitors_by
 from landfall.analytics.deliveries import file_headers, parse_lines
 from landfall.sources.store import Store, Table
-from landfall.workspace import materialize
+from landfall.workspace import materialize, scratch_scope
 
 YEARLY_TOTALS = Table(
     "yearly_totals",
@@ -36,29 +36,14 @@ def merge_files(lines: DataFrame, store: Store) -> int:
     """
     applied = store.read(APPLIED_FILES).select(F.col("file_id").alias("applied"))
     was_applied = F.col("file_id").cast("string") == F.col("applied")
-    new_files = materialize(file_headers(lines).join(applied, was_applied, "left_anti"))
-    n_new = new_files.count()
-    if n_new == 0:
-        return 0
-
-    reason = F.when(F.col("status") != "ok", F.col("status")).when(~F.col("is_usable"), "unusable")
-    records = mark_usable(parse_lines(lines, new_files), "anio", "nacionalidad")
-    records = records.withColumn("reason", reason)
-    delivered = records.where(F.col("reason").isNull()).select(
-        "anio",
-        "nacionalidad",
-        F.lit(1).alias("n_records"),
-        F.col("total").alias("visitors"),
-        F.lit(1).alias("n_delivered"),
-    )
-    merged = (
-        store.read(YEARLY_TOTALS)
-        .unionByName(delivered)
-        .groupBy("anio", "nacionalidad")
-        .agg(*[F.sum(name).alias(name) for name in ("n_records", "visitors", "n_delivered")])
-    )
-    unused = records.where(F.col("reason").isNotNull())
-    store.commit({YEARLY_TOTALS: merged, APPLIED_FILES: new_files, UNUSED_LINES: unused})
+    with scratch_scope():
+        new_files = materialize(file_headers(lines).join(applied, was_applied, "left_anti"))
+        if n_new := new_files.count():
+            records = materialize(_checked(lines, new_files))
+            is_used = F.col("reason").isNull()
+            merged = _add_records(store.read(YEARLY_TOTALS), records.where(is_used))
+            unused = records.where(~is_used)
+            store.commit({YEARLY_TOTALS: merged, APPLIED_FILES: new_files, UNUSED_LINES: unused})
     return n_new
 
 
@@ -70,3 +55,24 @@ def current_totals(store: Store) -> DataFrame:
         .otherwise("updated")
     )
     return store.read(YEARLY_TOTALS).withColumn("status", status).drop("n_delivered")
+
+
+def _checked(lines: DataFrame, headers: DataFrame) -> DataFrame:
+    """The fields that the totals need, or else the `reason` a line is unused and its text."""
+    status = F.col("status")
+    reason = F.when(status != "ok", status).when(~F.col("is_usable"), "unusable")
+    return (
+        mark_usable(parse_lines(lines, headers), "anio", "nacionalidad")
+        .withColumn("reason", reason)
+        .withColumn("line_text", F.when(F.col("reason").isNotNull(), F.col("line_text")))
+        .select("file_id", "anio", "nacionalidad", "total", "reason", "line_text")
+    )
+
+
+def _add_records(totals: DataFrame, records: DataFrame) -> DataFrame:
+    measures = {"n_records": F.lit(1), "visitors": F.col("total"), "n_delivered": F.lit(1)}
+    return (
+        totals.unionByName(records.withColumns(measures).select(*totals.columns))
+        .groupBy("anio", "nacionalidad")
+        .agg(*[F.sum(name).alias(name) for name in measures])
+    )

@@ -4,7 +4,9 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from landfall.analytics.quality import with_broken_rules
+from landfall.filesystem import require_absent
 from landfall.reporting import Report
+from landfall.session import default_settings
 
 
 def validate(raw: DataFrame, country_codes: DataFrame, output: str) -> Report:
@@ -13,9 +15,12 @@ def validate(raw: DataFrame, country_codes: DataFrame, output: str) -> Report:
     One pass writes both, so every record is in exactly one. Quarantined records list their
     `broken_rules`. Returns the two written tables and the number of records per broken rule.
     """
+    require_absent(raw.sparkSession, output)
     verdict = F.when(F.size("broken_rules") == 0, "valid").otherwise("quarantine")
     checked = with_broken_rules(raw, country_codes).withColumn("verdict", verdict)
-    checked.write.mode("errorifexists").partitionBy("verdict").parquet(output)
+    # With both files open at once, a task needn't sort its records by verdict first.
+    with default_settings(raw.sparkSession, {"spark.sql.maxConcurrentOutputFileWriters": "4"}):
+        checked.write.mode("errorifexists").partitionBy("verdict").parquet(output)
 
     written = raw.sparkSession.read.schema(checked.schema).parquet(output)
     quarantine = written.where(F.col("verdict") == "quarantine").drop("verdict")

@@ -1,25 +1,29 @@
 """Months that depart from a nationality's normal season and trend.
 
-The model is additive in the logarithm of monthly visitors: a trend, a term per month of the year,
-and a level that may jump at a lasting shift. Every part is a median, so the events being looked for
-don't distort what counts as normal. All steps are windows within one nationality's months, and
-share one shuffle.
+The model is additive in the logarithm of monthly visitors: a trend, a term per month of the year, a
+level that may jump at a lasting shift, and a market term that all nationalities share in a month.
+Every part is a median, so the events being looked for don't distort what counts as normal. Apart
+from the market term, all steps are windows within one nationality's months.
 """
 
 import math
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
 from landfall.analytics.monthly import monthly_visitors
 from landfall.functions.months import first_day
+from landfall.workspace import materialize
 
 # Shorter or patchier series, such as those of rare misspellings, have no normal to depart from.
 MIN_MONTHS = 36
 MIN_COVERAGE = 0.5
 
-# A shift is judged on this many months on each side, or on half as many at the series' ends.
-SHIFT_MONTHS = 24
+# Fewer series than this in a month say nothing about the market as a whole.
+MIN_MARKET_SERIES = 5
+
+# A shift is judged on two spans of this many months on each side, or on one at the series' ends.
+SHIFT_SPAN = 12
 
 # The median absolute deviation of normal noise, in standard deviations.
 _MAD_PER_SIGMA = 0.6745
@@ -29,46 +33,54 @@ _MIN_NOISE = 0.02
 def unusual_months(raw: DataFrame, min_score: float = 4.0, min_ratio: float = 1.5) -> DataFrame:
     """One row per event, of `kind` `surge`, `collapse`, `shift_up` or `shift_down`.
 
-    `expected` is what the model gives for the month, and for a shift what it would have given at
-    the old level. `ratio` is the size of the event as a factor, and `score` its size in standard
-    deviations of the nationality's own noise. Both must pass their minimum, up or down. A month
-    without records inside a series counts as 0 visitors.
+    `expected` is what a normal month would have brought, and for a shift what it would have brought
+    at the old level. `ratio` is the size of the event as a factor, and `score` its size in standard
+    deviations of the nationality's own noise. Both must pass their minimum, up or down.
+    `is_market_wide` marks a month that is unusual only as far as it was for everyone, as when the
+    border closes. A month without records inside a series counts as 0 visitors.
     """
-    min_change = math.log(min_ratio)
-    months = _with_residuals(_unbroken_series(raw))
-    months = _with_shifts(months, min_score, min_change)
+
+    def stands_out(change: Column, noise: Column) -> Column:
+        return F.abs(change) >= F.greatest(min_score * noise, F.lit(math.log(min_ratio)))
+
+    step, step_noise, own, noise = map(F.col, ("step", "step_noise", "own", "noise"))
+    months = _with_steps(_without_market(_with_residuals(_unbroken_series(raw))))
+    months = _with_stretches(months, is_large=stands_out(step, step_noise))
     stretch = Window.partitionBy("nacionalidad", "stretch")
-    months = months.withColumn("departure", F.col("residual") - F.median("residual").over(stretch))
-    months = months.withColumn("noise", _noise(F.col("departure"), stretch))
-
-    def event(found: Column, kinds: tuple[str, str], change: Column, score: Column, gap: Column):
-        details = F.struct(
-            F.when(change > 0, kinds[0]).otherwise(kinds[1]).alias("kind"),
-            F.greatest(F.expm1(F.log1p("visitors") - gap), F.lit(0.0)).alias("expected"),
-            F.exp(change).alias("ratio"),
-            score.alias("score"),
-        )
-        return F.when(found, details)
-
-    departure, step = F.col("departure"), F.col("step")
-    score = departure / F.col("noise")
-    stands_out = (F.abs(score) >= min_score) & (F.abs(departure) >= min_change)
-    events = F.array(
-        event(stands_out, ("surge", "collapse"), departure, score, departure),
-        event(F.col("is_shift"), ("shift_up", "shift_down"), step, F.col("step_score"), departure + step),
-    )
-    return months.select(
-        "nacionalidad",
-        first_day("month").alias("month_start"),
-        "visitors",
-        F.inline(F.array_compact(events)),
+    months = months.withColumn("own", F.col("residual") - F.median("residual").over(stretch))
+    months = months.withColumn("noise", _noise(own, stretch))
+
+    departure = own + F.col("market")
+    odd_month = _event(("surge", "collapse"), departure, noise, departure, ~stands_out(own, noise))
+    shift = _event(("shift_up", "shift_down"), step, step_noise, departure + step, F.lit(False))
+    is_odd = stands_out(departure, noise) & ~F.col("is_padding")
+    events = F.array(F.when(is_odd, odd_month), F.when(F.col("is_shift"), shift))
+    month_start = first_day("month").alias("month_start")
+    return months.select("nacionalidad", month_start, "visitors", F.inline(F.array_compact(events)))
+
+
+def _event(
+    kinds: tuple[str, str], change: Column, noise: Column, excess: Column, is_shared: Column
+) -> Column:
+    """The result columns of an event in a month whose log visitors are `excess` above normal."""
+    market_leads = F.abs(F.col("market")) > F.abs(F.col("own"))
+    return F.struct(
+        F.when(change > 0, kinds[0]).otherwise(kinds[1]).alias("kind"),
+        F.greatest(F.expm1(F.log1p("visitors") - excess), F.lit(0.0)).alias("expected"),
+        F.exp(change).alias("ratio"),
+        (change / noise).alias("score"),
+        (is_shared & market_leads).alias("is_market_wide"),
     )
 
 
 def _unbroken_series(raw: DataFrame) -> DataFrame:
-    """Every month from first to last of the nationalities with enough history."""
+    """Every month from first to last of the nationalities with enough history.
+
+    A series that starts or ends far from when most do gets a span of empty months as padding on
+    that side, so that a new or vanished market shows as a shift.
+    """
     first, last, n_months = F.col("first"), F.col("last"), F.size("visitors")
-    return (
+    series = materialize(
         monthly_visitors(raw)
         .groupBy("nacionalidad")
         .agg(
@@ -77,67 +89,95 @@ def _unbroken_series(raw: DataFrame) -> DataFrame:
             F.map_from_entries(F.collect_list(F.struct("month", "visitors"))).alias("visitors"),
         )
         .where((n_months >= MIN_MONTHS) & (n_months >= (last - first + 1) * MIN_COVERAGE))
-        .select("nacionalidad", "visitors", F.explode(F.sequence(first, last)).alias("month"))
-        .withColumn("visitors", F.coalesce(F.try_element_at("visitors", "month"), F.lit(0)))
+    )
+    usual_first, usual_last = series.agg(*[F.median(end) for end in (first, last)]).first()
+    start = F.when(first - SHIFT_SPAN >= usual_first, first - SHIFT_SPAN).otherwise(first)
+    end = F.when(last + SHIFT_SPAN <= usual_last, last + SHIFT_SPAN).otherwise(last)
+    return series.withColumn("month", F.explode(F.sequence(start, end))).select(
+        "nacionalidad",
+        "month",
+        F.coalesce(F.try_element_at("visitors", "month"), F.lit(0)).alias("visitors"),
+        (~F.col("month").between(first, last)).alias("is_padding"),
     )
 
 
 def _with_residuals(series: DataFrame) -> DataFrame:
-    """Add the `residual` that is left of log visitors without trend and season."""
+    """Add the `residual` that is left of log visitors without level, trend and season."""
     nationality = Window.partitionBy("nacionalidad")
     season = Window.partitionBy("nacionalidad", F.pmod("month", F.lit(12)))
     size = F.log1p("visitors")
-    yearly_change = size - F.lag(size, 12).over(nationality.orderBy("month"))
+    yearly_change = size - F.lag(size, 12).over(_series())
     detrended = size - F.median("yearly_change").over(nationality) * F.col("month") / 12
     # Seasons are measured against the surrounding year, so that a shift in level doesn't blur them.
-    surrounding_year = nationality.orderBy("month").rowsBetween(-6, 5)
+    surrounding_year = _series().rowsBetween(-6, 5)
     return (
         series.withColumn("yearly_change", yearly_change)
         .withColumn("detrended", detrended)
         .withColumn("swing", F.col("detrended") - F.avg("detrended").over(surrounding_year))
         .withColumn("residual", F.col("detrended") - F.median("swing").over(season))
+        .withColumn("residual", F.col("residual") - F.median("residual").over(nationality))
+        .select(*series.columns, "residual")
     )
 
 
-def _with_shifts(months: DataFrame, min_score: float, min_change: float) -> DataFrame:
-    """Mark the months where the level steps for good, and number the `stretch` between them."""
-    series = Window.partitionBy("nacionalidad").orderBy("month")
-    half = SHIFT_MONTHS // 2
-    residual, step = F.col("residual"), F.col("step")
+def _without_market(months: DataFrame) -> DataFrame:
+    """Move the part of `residual` that all nationalities share in a month to `market`.
 
-    # A step lasts if both halves of the time after it differ the same way from both halves before.
-    levels = {
-        offset: F.lead("level", offset).over(series) for offset in (-2 * half, -half, 0, half)
-    }
-    before, after = (levels[-2 * half], levels[-half]), (levels[0], levels[half])
-    rise, fall = F.least(*after) - F.greatest(*before), F.greatest(*after) - F.least(*before)
-    has_both_sides = levels[-half].isNotNull() & levels[0].isNotNull()
-    coming = series.rowsBetween(0, half - 1)
-    # The difference of means peaks exactly at a step, where that of medians has a plateau.
-    contrast = F.avg(residual).over(coming) - F.avg(residual).over(series.rowsBetween(-half, -1))
-    jitter = (residual - F.lag(residual).over(series)) / math.sqrt(2)
-    step_noise = _noise(F.col("jitter"), Window.partitionBy("nacionalidad")) * math.sqrt(math.pi / half)
+    Otherwise a long general collapse would pass for two lasting shifts in every series.
+    """
+    months = materialize(months)
+    shared = F.when(F.count("*") >= MIN_MARKET_SERIES, F.percentile_approx("residual", 0.5))
+    market = months.groupBy("month").agg(shared.otherwise(0.0).alias("market"))
+    # The range of plausible years bounds this side at 2,412 rows.
+    with_market = months.join(F.broadcast(market), "month")
+    return with_market.withColumn("residual", F.col("residual") - F.col("market"))
+
+
+def _with_steps(months: DataFrame) -> DataFrame:
+    """Add the lasting `step` in level at each month, if any, and the `step_noise` to judge it by.
 
-    is_large = (F.abs("step_score") >= min_score) & (F.abs(step) >= min_change)
-    sharpness = F.when(is_large, F.struct(F.signum(step) * F.col("contrast"), -F.col("month")))
-    is_sharpest = sharpness == F.max(sharpness).over(series.rowsBetween(-half, half))
+    A step lasts if both spans after it differ the same way from both spans before it.
+    """
+    residual = F.col("residual")
+    span = _series().rowsBetween(0, SHIFT_SPAN - 1)
+    levels = [F.lead("level", n * SHIFT_SPAN).over(_series()) for n in (-2, -1, 0, 1)]
+    before, after = levels[:2], levels[2:]
+    rise, fall = F.least(*after) - F.greatest(*before), F.greatest(*after) - F.least(*before)
+    has_both_sides = before[-1].isNotNull() & after[0].isNotNull()
+    noise = _noise(F.col("jitter"), Window.partitionBy("nacionalidad"))
     return (
-        months.withColumn("level", F.when(F.count("*").over(coming) == half, _median(coming)))
+        months.withColumn("level", F.when(F.count("*").over(span) == SHIFT_SPAN, _median(span)))
+        .withColumn("jitter", (residual - F.lag(residual).over(_series())) / math.sqrt(2))
         .withColumn("step", F.when(has_both_sides, F.when(rise > 0, rise).when(fall < 0, fall)))
-        .withColumns({"contrast": contrast, "jitter": jitter})
-        .withColumn("step_score", step / step_noise)
-        .withColumn("is_shift", F.coalesce(is_sharpest, F.lit(False)))
-        .withColumn("stretch", F.count_if("is_shift").over(series))
+        .withColumn("step_noise", noise * math.sqrt(math.pi / SHIFT_SPAN))
+    )
+
+
+def _with_stretches(months: DataFrame, is_large: Column) -> DataFrame:
+    """Mark the sharpest of nearby large steps `is_shift`, and number the `stretch` after it."""
+    # The difference of means peaks exactly at a step, where that of medians has a plateau.
+    mean_after = F.avg("residual").over(_series().rowsBetween(0, SHIFT_SPAN - 1))
+    mean_before = F.avg("residual").over(_series().rowsBetween(-SHIFT_SPAN, -1))
+    sharpness = F.when(is_large, F.struct(F.signum("step") * F.col("contrast"), -F.col("month")))
+    sharpest = F.max(sharpness).over(_series().rowsBetween(-SHIFT_SPAN, SHIFT_SPAN))
+    return (
+        months.withColumn("contrast", mean_after - mean_before)
+        .withColumn("is_shift", F.coalesce(sharpness == sharpest, F.lit(False)))
+        .withColumn("stretch", F.count_if("is_shift").over(_series()))
     )
 
 
-def _median(frame: Window) -> Column:
+def _series() -> WindowSpec:
+    return Window.partitionBy("nacionalidad").orderBy("month")
+
+
+def _median(frame: WindowSpec) -> Column:
     """The median residual in a sliding frame, which Spark's `median` doesn't accept."""
     ordered = F.sort_array(F.collect_list("residual").over(frame))
-    middle = (F.size(ordered) - 1) / 2
-    return (F.get(ordered, F.floor(middle).cast("int")) + F.get(ordered, F.ceil(middle).cast("int"))) / 2
+    lower, upper = F.shiftright(F.size(ordered) - 1, 1), F.shiftright(F.size(ordered), 1)
+    return (F.get(ordered, lower) + F.get(ordered, upper)) / 2
 
 
-def _noise(deviation: Column, group: Window) -> Column:
+def _noise(deviation: Column, group: WindowSpec) -> Column:
     """A standard deviation that outliers don't inflate."""
     return F.greatest(F.median(F.abs(deviation)).over(group) / _MAD_PER_SIGMA, F.lit(_MIN_NOISE))

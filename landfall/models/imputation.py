@@ -23,7 +23,8 @@ def estimate_female_counts(raw: DataFrame, test_from: int = 2024) -> DataFrame:
     records warrants, so a misspelt or missing name still gets its country's share.
     """
     femenino, total = F.col("femenino"), F.col("total")
-    records = with_parsed(usable_records(raw, "anio"), {"femenino": parse_count("femenino")}).select(
+    parsed = with_parsed(usable_records(raw, "anio"), {"femenino": parse_count("femenino")})
+    records = parsed.select(
         "row_id",
         "anio",
         total,
@@ -33,9 +34,8 @@ def estimate_female_counts(raw: DataFrame, test_from: int = 2024) -> DataFrame:
     )
     is_training = femenino.isNotNull() & (F.col("anio") < test_from)
     sums = [F.sum(name).alias(name) for name in ("n_records", "femenino", "total")]
-    learnt = materialize(
-        records.where(is_training).withColumn("n_records", F.lit(1)).groupBy("code", "name").agg(*sums)
-    )
+    training = records.where(is_training).withColumn("n_records", F.lit(1))
+    learnt = materialize(training.groupBy("code", "name").agg(*sums))
     overall = F.lit(learnt.agg(F.ifnull(_female_share(), F.lit(0.5))).first()[0])
 
     scored, share = records.where(~is_training), overall

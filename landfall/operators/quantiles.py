@@ -2,7 +2,7 @@
 
 from collections.abc import Mapping, Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import IntegerType
 
@@ -27,7 +27,8 @@ def exact_quantiles(
     block = F.shiftright(value, _INT_BLOCK_BITS) if is_int else None
     positions = running(counts, keys, [value], {"_last": (F.sum, F.col("_n"))}, block)
 
-    def at(percent: int):
+    def at(percent: int) -> Column:
         return F.min(F.when(F.col("_last") * 100 >= F.col("_last_overall") * percent, value))
 
-    return positions.groupBy(*keys).agg(*[at(share).alias(name) for name, share in percents.items()])
+    quantiles = [at(percent).alias(name) for name, percent in percents.items()]
+    return positions.groupBy(*keys).agg(*quantiles)

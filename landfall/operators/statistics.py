@@ -90,7 +90,8 @@ def profile_text(df: DataFrame, columns: Sequence[str]) -> DataFrame:
         .groupBy("column_name", empty_to_null("value").alias("value"))
         .count()
     )
-    even_if_empty = constant_rows(df.sparkSession, [{"column_name": c, "count": 0} for c in columns])
+    no_values = [{"column_name": name, "count": 0} for name in columns]
+    even_if_empty = constant_rows(df.sparkSession, no_values)
     value_counts = value_counts.unionByName(even_if_empty, allowMissingColumns=True)
     filled = F.col("value").isNotNull()
     return value_counts.groupBy("column_name").agg(

@@ -2,8 +2,17 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from landfall.analytics import cleaning, deliveries, feeds, geography, names, quality
-from landfall.sources.raw_tables import load
+from landfall.analytics import (
+    cleaning,
+    countries,
+    deliveries,
+    feeds,
+    geography,
+    names,
+    quality,
+    revisions,
+)
+from landfall.sources.raw_tables import load, load_for_parsing
 
 
 def publish_rejects(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -21,13 +30,23 @@ def dedupe_arrivals(spark: SparkSession, data_dir: str) -> DataFrame:
     return quality.first_filings(load(spark, data_dir, "arrivals"))
 
 
+def recover_counts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The missing or unreadable counts that follow from the other counts of their record."""
+    return quality.recover_counts(load(spark, data_dir, "arrivals"))
+
+
+def late_filings(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How much each month's visitor count was revised by records that were filed late."""
+    return revisions.late_filings(load(spark, data_dir, "arrivals"))
+
+
 def repair_coordinates(spark: SparkSession, data_dir: str) -> DataFrame:
     """Usable coordinates for every record, filled in from its nationality where needed."""
     return geography.repair_coordinates(load(spark, data_dir, "arrivals"))
 
 
 def merge_name_spellings(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Visitors per nationality once spellings that differ in case, accents or spacing are merged."""
+    """Visitors per nationality, merging spellings that differ in case, accents or spacing."""
     return names.merge_spellings(load(spark, data_dir, "arrivals"))
 
 
@@ -43,6 +62,12 @@ def match_unlisted_names(spark: SparkSession, data_dir: str) -> DataFrame:
     return names.match_unlisted(load(spark, data_dir, "arrivals"), codes)
 
 
+def resolve_nationalities(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The official country for every name and code filed together, and the evidence for it."""
+    codes = load(spark, data_dir, "country_codes")
+    return countries.resolve_countries(load(spark, data_dir, "arrivals"), codes)
+
+
 def nationality_identities(spark: SparkSession, data_dir: str) -> DataFrame:
     """Groups of names that are linked through shared country codes."""
     return names.identity_groups(load(spark, data_dir, "arrivals"))
@@ -60,7 +85,7 @@ def csv_file_audit(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def reconcile_feed_with_file(spark: SparkSession, data_dir: str) -> DataFrame:
     """What the JSON topic delivered against what the arrivals file holds."""
-    messages = load(spark, data_dir, "json_messages")
+    messages = load_for_parsing(spark, data_dir, "json_messages")
     return feeds.reconcile(load(spark, data_dir, "arrivals"), messages)
 
 

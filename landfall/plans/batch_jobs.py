@@ -54,7 +54,7 @@ def migration_report(spark: SparkSession, data_dir: str) -> DataFrame:
     def section(table: str, figure: str) -> DataFrame:
         return report[table].withColumn("amount", F.col(figure).cast("bigint"))
 
-    return _sections(
+    sections = _sections(
         {
             "records_per_year": section("records_per_year", "n_records"),
             "max_entradas": section("extremes", "max_entradas"),
@@ -63,7 +63,9 @@ def migration_report(spark: SparkSession, data_dir: str) -> DataFrame:
             "top_rows": section("top_rows", "total"),
             "top_nationalities": section("top_nationalities", "total_entradas"),
         }
-    ).select("section", F.col("place").cast("int"), "row_id", "anio", "mes", "nacionalidad", "amount")
+    )
+    place = F.col("place").cast("int")
+    return sections.select("section", place, "row_id", "anio", "mes", "nacionalidad", "amount")
 
 
 def sorted_export(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -86,12 +88,13 @@ def publish_messages(spark: SparkSession, data_dir: str) -> DataFrame:
 def validate_arrivals(spark: SparkSession, data_dir: str) -> DataFrame:
     """One row per quarantined record and rule it breaks."""
     output = f"{scratch_folder(spark, 'validate')}/records"
-    tables = validate(load(spark, data_dir, "arrivals"), load(spark, data_dir, "country_codes"), output)
+    codes = load(spark, data_dir, "country_codes")
+    tables = validate(load(spark, data_dir, "arrivals"), codes, output)
     return tables["quarantine"].select("row_id", F.explode("broken_rules").alias("rule"))
 
 
 def monthly_totals_table(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The stored monthly totals per nationality, after a full load and a reload of the last year."""
+    """The stored monthly totals per nationality, after a load and a reload of the last year."""
     arrivals = load(spark, data_dir, "arrivals")
     store = Store(spark, scratch_folder(spark, "monthly-totals"))
     monthly_totals.load_all(arrivals, store)

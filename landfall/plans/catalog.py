@@ -18,16 +18,18 @@ QUERIES: dict[str, Query] = {
     if function.__module__ == module.__name__ and not name.startswith("_")
 }
 
+_SQL = files(__package__) / "sql"
+
 
 def expected_sql(name: str) -> str | None:
-    """One DuckDB statement over the raw tables that returns what a query should, if there is one.
-
-    The statement lies in `sql/<name>.sql`. The shared steps it names are taken from `sql/steps/`.
-    """
-    folder = files(__package__) / "sql"
-    if not (folder / f"{name}.sql").is_file():
-        return None
-    known = {step.name.removesuffix(".sql"): step for step in (folder / "steps").iterdir()}
+    """The DuckDB statement from `sql/<name>.sql` that returns what a query should, if any."""
+    source = _SQL / f"{name}.sql"
+    return with_steps(source.read_text(encoding="utf-8")) if source.is_file() else None
+
+
+def with_steps(statement: str) -> str:
+    """A statement preceded by the shared steps from `sql/steps/` that it names."""
+    known = {step.name.removesuffix(".sql"): step for step in (_SQL / "steps").iterdir()}
     steps: dict[str, str] = {}
 
     def add(step: str, text: str) -> None:
@@ -36,5 +38,5 @@ def expected_sql(name: str) -> str | None:
                 add(word, known[word].read_text(encoding="utf-8"))
         steps[step] = f"{step} AS (\n{text})"
 
-    add("expected", (folder / f"{name}.sql").read_text(encoding="utf-8"))
+    add("expected", statement)
     return "WITH " + ",\n".join(steps.values()) + "\nSELECT * FROM expected"

@@ -1,6 +1,8 @@
-"""Single reading and cleaning steps, to see what each does to the data before running a whole job."""
+"""Single reading and cleaning steps, to see what each does before running a whole job."""
 
-from pyspark.sql import DataFrame, SparkSession
+from collections.abc import Callable
+
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from landfall.analytics import cleaning, deliveries
@@ -10,7 +12,7 @@ from landfall.operators import statistics
 from landfall.schema import COUNT_FIELDS, DELIMITED_FIELDS, JSON_KEYS, MESSAGE_ID
 from landfall.sources import messages
 from landfall.sources.csv_files import read_csv
-from landfall.sources.raw_tables import load
+from landfall.sources.raw_tables import load, load_for_parsing
 from landfall.sources.replay import replay_arrivals_csv, replay_rates_csv
 
 
@@ -96,7 +98,7 @@ def parse_delimited(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def json_decode(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every JSON message as nine typed fields."""
-    decoded = messages.decode_json(load(spark, data_dir, "json_messages"))
+    decoded = messages.decode_json(load_for_parsing(spark, data_dir, "json_messages"))
     return decoded.select(*MESSAGE_ID, *JSON_KEYS)
 
 
@@ -104,6 +106,6 @@ def _inferred_rates(spark: SparkSession, data_dir: str) -> DataFrame:
     return read_csv(spark, replay_rates_csv(spark, data_dir), infer_types=True, line_breaks=False)
 
 
-def _counts(spark: SparkSession, data_dir: str, parse) -> DataFrame:
+def _counts(spark: SparkSession, data_dir: str, parse: Callable[[str], Column]) -> DataFrame:
     counts = [parse(name).alias(name) for name in COUNT_FIELDS]
     return load(spark, data_dir, "arrivals").select("row_id", *counts)

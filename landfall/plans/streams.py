@@ -1,8 +1,9 @@
-"""The streaming jobs, run over the archived topics in several batches. Each returns its end result."""
+"""The streaming jobs, run over the archived topics in several batches, and their end results."""
 
 from collections import deque
 from collections.abc import Callable
 from concurrent.futures import ThreadPoolExecutor
+from uuid import uuid4
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -19,6 +20,7 @@ from landfall.sources.replay import (
 from landfall.sources.store import Store
 from landfall.sources.topics import FolderTopic
 from landfall.streaming import (
+    alerts,
     dead_letters,
     feed_match,
     frequent,
@@ -26,6 +28,7 @@ from landfall.streaming import (
     latest_reports,
     leaderboard,
     redeliveries,
+    sessions,
     totals,
     windows,
 )
@@ -39,9 +42,10 @@ def stream_record_counts(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def stream_running_sum(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Messages and visitors of every nationality, as the named table of running totals has them."""
-    _catch_up(totals.start_visitor_totals, replay_topic(spark, data_dir, "json_messages"))
-    return spark.table(totals.DEFAULT_VIEW)
+    """Messages and visitors of every nationality, from the named table of running totals."""
+    messages, view = replay_topic(spark, data_dir, "json_messages"), _new_view()
+    _catch_up(totals.start_visitor_totals, messages, view=view)
+    return spark.table(view)
 
 
 def stream_top_nationalities(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -53,18 +57,19 @@ def stream_top_nationalities(spark: SparkSession, data_dir: str) -> DataFrame:
 def publish_to_leaderboard(spark: SparkSession, data_dir: str) -> DataFrame:
     """The top twenty at the end of the whole chain: CSV, JSON messages, stream, leaderboard."""
     output = scratch_folder(spark, "publish")
-    publish(replay_arrivals_csv(spark, data_dir), FolderTopic(f"{output}/topic"), f"{output}/rejects")
-    board = _final_leaderboard(replay_capture(spark, f"{output}/topic"))
+    topic = FolderTopic(f"{output}/topic")
+    publish(replay_arrivals_csv(spark, data_dir), topic, f"{output}/rejects")
+    board = _final_leaderboard(replay_capture(spark, topic.path))
     return board.select("place", "nacionalidad", "total_visitantes", "n_messages")
 
 
 def live_leaderboard_snapshots(spark: SparkSession, data_dir: str) -> DataFrame:
     """The top twenty as recorded every five seconds during a paced replay, and at its end."""
     messages = replay_topic(spark, data_dir, "json_messages", batches=6)
-    history = _new_store(spark)
-    query = totals.start_visitor_totals(messages, _new_store(spark), every=2.0)
+    history, view = _new_store(spark), _new_view()
+    query = totals.start_visitor_totals(messages, _new_store(spark), view=view, every=1.5)
     with ThreadPoolExecutor(1) as watcher:
-        boards = leaderboard.watch_leaderboard(spark, query)
+        boards = leaderboard.watch_leaderboard(spark, query, view)
         recording = watcher.submit(leaderboard.record_snapshots, boards, history)
         try:
             query.processAllAvailable()
@@ -75,24 +80,32 @@ def live_leaderboard_snapshots(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def stream_totals_restart(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Running totals of a job that stops halfway, while the later messages keep arriving."""
+    """Running totals of a job that stops halfway, while the later messages keep arriving.
+
+    The job is restarted to read that backlog, and once more with nothing new to serve the result.
+    """
     messages = load(spark, data_dir, "json_messages")
     sent = F.unix_micros("sent_at")
     halfway = messages.agg(F.avg(sent)).first()[0] or 0
     topic, folder = FolderTopic(scratch_folder(spark, "topic")), scratch_folder(spark, "stream")
+
+    def run_job() -> DataFrame:
+        store, view = Store(spark, folder), _new_view()
+        stream = topic.subscribe(spark, "earliest", folder)
+        totals.start_visitor_totals(stream, store, view=view, every=None).awaitTermination()
+        return spark.table(view)
+
     for has_arrived in (sent < halfway, sent >= halfway):
         topic.append(messages.where(has_arrived))
-        store = Store(spark, folder)
-        stream = topic.subscribe(spark, "earliest", folder)
-        totals.start_visitor_totals(stream, store, every=None).awaitTermination()
-    return store.read(totals.VISITOR_TOTALS)
+        run_job()
+    return run_job()
 
 
 def stream_continent_totals(spark: SparkSession, data_dir: str) -> DataFrame:
     """Messages and visitors per continent."""
     messages = replay_topic(spark, data_dir, "json_messages")
-    store = _catch_up(totals.start_continent_totals, messages, load(spark, data_dir, "country_codes"))
-    return store.read(totals.CONTINENT_TOTALS)
+    codes = load(spark, data_dir, "country_codes")
+    return _catch_up(totals.start_continent_totals, messages, codes).read(totals.CONTINENT_TOTALS)
 
 
 def stream_dedup_totals(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -129,13 +142,13 @@ def stream_sliding_leaderboard(spark: SparkSession, data_dir: str) -> DataFrame:
 def stream_threshold_alerts(spark: SparkSession, data_dir: str) -> DataFrame:
     """The hour in which each nationality's running total first passed 50,000."""
     messages = replay_topic(spark, data_dir, "json_messages")
-    return _catch_up(windows.start_threshold_alerts, messages).read(windows.ALERTS)
+    return _catch_up(alerts.start_threshold_alerts, messages).read(alerts.ALERTS)
 
 
 def stream_send_sessions(spark: SparkSession, data_dir: str) -> DataFrame:
     """The runs of sending on each shard of the delimited topic."""
     messages = replay_topic(spark, data_dir, "text_messages")
-    return _catch_up(windows.start_send_sessions, messages).read(windows.SEND_SESSIONS)
+    return _catch_up(sessions.start_send_sessions, messages).read(sessions.SEND_SESSIONS)
 
 
 def stream_feed_match(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -163,14 +176,19 @@ def _new_store(spark: SparkSession) -> Store:
     return Store(spark, scratch_folder(spark, "stream"))
 
 
-def _catch_up(start: Callable[..., StreamingQuery], *inputs: DataFrame) -> Store:
+def _new_view() -> str:
+    """A name for running totals that no other query in the session uses."""
+    return f"{totals.DEFAULT_VIEW}_{uuid4().hex}"
+
+
+def _catch_up(start: Callable[..., StreamingQuery], *inputs: DataFrame, **options: str) -> Store:
     """Run a job on a new store until it has worked through its inputs."""
     store = _new_store(inputs[0].sparkSession)
-    start(*inputs, store, every=None).awaitTermination()
+    start(*inputs, store, every=None, **options).awaitTermination()
     return store
 
 
 def _final_leaderboard(json_messages: DataFrame) -> DataFrame:
-    spark = json_messages.sparkSession
-    query = totals.start_visitor_totals(json_messages, _new_store(spark), every=None)
-    return deque(leaderboard.watch_leaderboard(spark, query), maxlen=1).pop()
+    spark, view = json_messages.sparkSession, _new_view()
+    query = totals.start_visitor_totals(json_messages, _new_store(spark), view=view, every=None)
+    return deque(leaderboard.watch_leaderboard(spark, query, view), maxlen=1).pop()

@@ -2,7 +2,15 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from landfall.analytics import cleaning, exchange_rates, geography, monthly, overview, rankings
+from landfall.analytics import (
+    cleaning,
+    countries,
+    exchange_rates,
+    geography,
+    monthly,
+    overview,
+    rankings,
+)
 from landfall.operators.ranking import largest_first
 from landfall.schema import OUTLIER_TOTAL
 from landfall.sources.raw_tables import load
@@ -20,6 +28,13 @@ def sum_by_nationality(spark: SparkSession, data_dir: str) -> DataFrame:
     return overview.entries_by_nationality(records)
 
 
+def visitors_by_country(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The visitors of every official country, with those filed under other names credited to it."""
+    codes = load(spark, data_dir, "country_codes")
+    resolved = countries.resolve_countries(load(spark, data_dir, "arrivals"), codes)
+    return countries.visitors_by_country(resolved)
+
+
 def top_rows(spark: SparkSession, data_dir: str) -> DataFrame:
     """The ten complete records with the largest totals."""
     return overview.largest_records(cleaning.drop_incomplete(load(spark, data_dir, "arrivals")))

@@ -15,6 +15,7 @@ ARRIVAL_HEADERS = {
 ARRIVAL_FIELDS = tuple(ARRIVAL_HEADERS)
 OPTIONAL_FIELDS = ("indefinido", "latitud_longitud")
 COUNT_FIELDS = ("femenino", "masculino", "total")
+COORDINATE_FIELDS = ("latitud", "longitud")
 
 # Standard column name -> its key in a JSON message.
 JSON_KEYS = {

@@ -17,6 +17,8 @@ def build_session(
         "spark.sql.session.timeZone": "UTC",
         # Raw text is small in Parquet but costly to parse, so even small files are worth splitting.
         "spark.sql.files.openCostInBytes": "512k",
+        # Likewise, monthly series are few bytes but pass through many windows.
+        "spark.sql.adaptive.coalescePartitions.minPartitionSize": "128k",
         # Recording each expression's Python call site takes longer than planning the query.
         "spark.python.sql.dataFrameDebugging.enabled": "false",
         "spark.ui.enabled": "false",

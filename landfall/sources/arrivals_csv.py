@@ -26,9 +26,10 @@ def read_arrivals_csv(
 
     Unless every file has a `row_id` column, records are numbered as they are read.
     """
+    layouts = _files_by_layout(spark, path, max_bytes_per_task)
     frames = [
         read_large_csv(spark, files) if is_large else read_csv(spark, files, line_breaks=breaks)
-        for (_, breaks, is_large), files in _files_by_layout(spark, path, max_bytes_per_task).items()
+        for (_, breaks, is_large), files in layouts.items()
     ]
     if not frames:
         raise ValueError(f"no CSV file with a header at {path}")

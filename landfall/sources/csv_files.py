@@ -6,6 +6,7 @@ from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+from landfall.filesystem import require_absent
 from landfall.functions.csv_fields import (
     continues_quoted_value,
     has_odd_quotes,
@@ -47,8 +48,8 @@ def read_large_csv(spark: SparkSession, path: str | list[str]) -> DataFrame:
     """Read CSV files that share a header as text, many tasks per file, although values span lines.
 
     A line continues a record if an odd number of quotes precedes it in its file, and a running sum
-    finds that without any task reading a whole file. The price is a copy and a shuffle of the lines.
-    A quote that is never closed fails the job, since it would swallow the records after it.
+    finds that without any task reading a whole file. The price is a copy and a shuffle of the
+    lines. A quote that is never closed fails the job, since it would swallow the records after it.
     """
     line = F.col("value")
     lines = materialize(
@@ -82,7 +83,8 @@ def read_large_csv(spark: SparkSession, path: str | list[str]) -> DataFrame:
 
 
 def write_csv(df: DataFrame, path: str, rows_per_file: int = 0) -> None:
-    """Write a new CSV folder, by default one file per task. An existing one is never overwritten."""
+    """Write a new CSV folder, by default one file per task. Nothing is ever overwritten."""
+    require_absent(df.sparkSession, path)
     writer = df.write.mode("errorifexists").options(**_DIALECT, maxRecordsPerFile=rows_per_file)
     writer.csv(path, header=True)
 

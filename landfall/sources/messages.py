@@ -5,11 +5,17 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from landfall.functions.json_fields import complete_object, enclose, json_int, parse_enclosed
-from landfall.functions.numbers import parse_decimal, parse_int
+from landfall.functions.json_fields import parse_object
+from landfall.functions.numbers import is_finite, parse_int
 from landfall.functions.text import decode_utf8
 from landfall.operators.projection import with_parsed
-from landfall.schema import COUNT_FIELDS, DELIMITED_FIELDS, JSON_KEYS
+from landfall.schema import COORDINATE_FIELDS, COUNT_FIELDS, DELIMITED_FIELDS, JSON_KEYS
+
+_JSON_TYPES = (
+    dict.fromkeys(JSON_KEYS, "string")
+    | dict.fromkeys(COUNT_FIELDS, "int")
+    | dict.fromkeys(COORDINATE_FIELDS, "double")
+)
 
 
 def encode_json(records: DataFrame) -> DataFrame:
@@ -21,8 +27,7 @@ def encode_json(records: DataFrame) -> DataFrame:
 
 def decode_published(messages: DataFrame) -> DataFrame:
     """The records behind payloads from `encode_json`, which need none of `decode_json`'s care."""
-    types = dict.fromkeys(COUNT_FIELDS, "int") | {"latitud": "double", "longitud": "double"}
-    schema = ", ".join(f"`{key}` {types.get(name, 'string')}" for name, key in JSON_KEYS.items())
+    schema = ", ".join(f"`{key}` {_JSON_TYPES[name]}" for name, key in JSON_KEYS.items())
     records = messages.select(F.from_json(F.col("payload").cast("string"), schema).alias("record"))
     return records.select("record.*").toDF(*JSON_KEYS)
 
@@ -30,29 +35,23 @@ def decode_published(messages: DataFrame) -> DataFrame:
 def decode_json(
     messages: DataFrame, fields: Sequence[str] = tuple(JSON_KEYS), *, year_as_text: bool = False
 ) -> DataFrame:
-    """Add the named fields of each JSON `payload`, and `is_object`, which is false if it is broken.
+    """Add the named fields of each JSON `payload`, and `is_object`, false for a broken one.
 
     A missing or mistyped field is null; so are all fields of a broken message. The year and the
     coordinates may come as numbers or as strings. Fields that aren't asked for aren't converted.
     """
-    key_types = {
-        JSON_KEYS[name]: "variant" if name in COUNT_FIELDS else "string" for name in fields
-    }
 
     def typed(name: str) -> Column:
         value = F.col("_object")[JSON_KEYS[name]]
-        if name in COUNT_FIELDS:
-            return json_int(value)
-        if name in ("latitud", "longitud"):
-            return parse_decimal(value)
+        if name in COORDINATE_FIELDS:
+            return F.when(is_finite(value), value)
         return parse_int(value) if name == "anio" and not year_as_text else value
 
-    # `from_json` interprets its argument, so the text is prepared beforehand in generated code.
-    texts = with_parsed(messages, {"_object": enclose(decode_utf8("payload"))})
-    parsed = with_parsed(texts, {"_object": parse_enclosed(F.col("_object"), key_types)})
-    objects = parsed.withColumn("_object", complete_object(F.col("_object")))
+    key_types = {JSON_KEYS[name]: _JSON_TYPES[name] for name in fields}
+    texts = with_parsed(messages, {"_object": decode_utf8("payload")})
+    objects = with_parsed(texts, {"_object": parse_object(F.col("_object"), key_types)})
     columns = {name: typed(name) for name in fields} | {"is_object": F.col("_object").isNotNull()}
-    return with_parsed(objects, columns).drop("_object")
+    return objects.withColumns(columns).drop("_object")
 
 
 def decode_delimited(messages: DataFrame) -> DataFrame:

@@ -2,6 +2,7 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
+from landfall.filesystem import size_in_bytes
 from landfall.schema import ARRIVALS_SCHEMA, MESSAGE_SCHEMA
 
 SCHEMAS = {
@@ -13,6 +14,8 @@ SCHEMAS = {
     "text_messages": MESSAGE_SCHEMA,
 }
 
+_SMALL_TABLE_BYTES = 8 * 2**20
+
 
 def table_path(data_dir: str, name: str) -> str:
     """Where a raw table lies within a data folder."""
@@ -22,3 +25,15 @@ def table_path(data_dir: str, name: str) -> str:
 def load(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     """Read a raw table. Its schema is declared, so no file is opened until a result is needed."""
     return spark.read.schema(SCHEMAS[name]).parquet(table_path(data_dir, name))
+
+
+def load_for_parsing(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
+    """As `load`, for rows that cost far more to parse than to move.
+
+    A small table is often one row group, which only one task can read, so it is dealt out to all
+    cores. A larger one has splits enough and isn't shuffled.
+    """
+    table = load(spark, data_dir, name)
+    if size_in_bytes(spark, table_path(data_dir, name)) > _SMALL_TABLE_BYTES:
+        return table
+    return table.repartition(spark.sparkContext.defaultParallelism)

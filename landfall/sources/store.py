@@ -1,18 +1,20 @@
 """Parquet tables that a job updates together, all or nothing.
 
 Plain Parquet can't replace a table while it is being read, nor change two tables at once. So a
-commit writes new folders beside the old ones and then creates one marker file:
+commit has Spark write new folders beside the old ones, and then names the current folders of all
+tables in one small manifest:
 
-    <store>/<table>/<commit>/[part=<n>/]*.parquet
-    <store>/_commits/<commit>
+    <store>/<table>/<version>/[part=<n>/]*.parquet
+    <store>/_commits/<number>.json
 
-Readers ignore folders without a marker, so a job that dies halfway leaves no trace in the tables.
+Readers follow the latest manifest, so a job that dies halfway leaves no trace in the tables.
 A store has one writer at a time and any number of readers.
 """
 
-from collections import defaultdict
+import json
+from collections import Counter, deque
 from collections.abc import Collection, Mapping
-from dataclasses import dataclass
+from dataclasses import asdict, dataclass
 from functools import partial
 from uuid import uuid4
 
@@ -21,11 +23,16 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from landfall import filesystem
+from landfall.filesystem import OwnPath
 from landfall.workspace import run_together
 
 # A replaced version stays for this many further commits, for readers that are still on it.
 KEPT_VERSIONS = 100
 
+# Once an appended table has this many small folders, the next commit rewrites them as one.
+MAX_SMALL_FOLDERS = 16
+_SMALL_BYTES = 64 * 2**20
+
 
 @dataclass(frozen=True)
 class Table:
@@ -46,6 +53,16 @@ class Table:
         return [row[0] for row in rows.select(F.expr(self.partition_by)).distinct().collect()]
 
 
+@dataclass(frozen=True)
+class _Folder:
+    """One entry of a manifest: the rows that one commit wrote to one partition of a table."""
+
+    table: str
+    version: str
+    partition: int | None
+    size: int
+
+
 class Store:
     """The folder in which one job keeps its tables."""
 
@@ -53,27 +70,32 @@ class Store:
         self.spark = spark
         self.path = str(path).rstrip("/")
         self._kept_versions = kept_versions
-        self._own_versions: dict[Table, dict[filesystem.OwnFolder, set[str]]] = defaultdict(dict)
+        self._in_use: list[OwnPath] = []
+        self._replaced: deque[list[OwnPath]] = deque()
 
     def last_commit(self) -> int:
         """The number of the latest commit; -1 in a new store."""
-        commits = filesystem.list_names(self.spark, f"{self.path}/_commits")
-        return int(commits[-1].split("-")[0]) if commits else -1
+        names = filesystem.list_names(self.spark, f"{self.path}/_commits")
+        numbers = [int(name.removesuffix(".json")) for name in names if name.endswith(".json")]
+        return max(numbers, default=-1)
 
     def partitions(self, table: Table) -> list[int]:
-        """The partitions that were ever written to a table, in ascending order."""
-        return sorted({int(piece.split("=")[1]) for piece, _ in self._committed_pieces(table)})
+        """The partitions of a table that hold rows, in ascending order."""
+        return sorted({folder.partition for folder in self._folders_of(table)})
 
     def read(self, table: Table, partitions: Collection[int] | None = None) -> DataFrame:
         """A table's current rows, or those of some partitions. Later commits don't affect them."""
-        pieces = self._committed_pieces(table)
+        folders = self._folders_of(table)
         if partitions is not None:
-            wanted = {f"part={partition}" for partition in partitions}
-            pieces = [(piece, path) for piece, path in pieces if piece in wanted]
-        paths = [path for _, path in pieces] if table.append else list(dict(pieces).values())
-        if not paths:
-            return self.spark.createDataFrame([], table.schema).limit(0)
-        return self.spark.read.schema(table.schema).parquet(*paths)
+            folders = [folder for folder in folders if folder.partition in partitions]
+        return self._rows(table, folders)
+
+    def read_all(self) -> dict[str, DataFrame]:
+        """Every table that was written to, by name, all as of the same commit."""
+        paths: dict[str, list[str]] = {}
+        for folder in self._manifest(self.last_commit()):
+            paths.setdefault(folder.table, []).append(self._locate(folder))
+        return {name: self.spark.read.parquet(*paths[name]) for name in sorted(paths)}
 
     def commit(
         self,
@@ -86,59 +108,88 @@ class Store:
         `number` defaults to the next one. `clear` names partitions to replace even if the commit
         has no rows for them.
         """
-        number = self.last_commit() + 1 if number is None else number
-        name = f"{number:012d}-{uuid4().hex}"
-        folders = {
-            table: filesystem.OwnFolder(self.spark, f"{self.path}/{table.name}/{name}")
-            for table in changes
-        }
+        last = self.last_commit()
+        number = last + 1 if number is None else number
+        if number <= last:
+            raise ValueError(f"{self.path} is at commit {last} and can't take commit {number}")
+        version = f"{number:012d}-{uuid4().hex}"
+        current = self._manifest(last)
+        absorbed = {table: _small_folders(table, current) for table in changes}
         run_together(
             self.spark,
-            [partial(_write, table, rows, folders[table].path) for table, rows in changes.items()],
+            [partial(self._write, t, rows, absorbed[t], version) for t, rows in changes.items()],
         )
-        for table, partitions in (clear or {}).items():
-            for partition in partitions:
-                filesystem.make_folder(self.spark, f"{folders[table].path}/part={partition}")
-        filesystem.make_marker(self.spark, f"{self.path}/_commits/{name}")
-        for table, folder in folders.items():
-            if not table.append:
-                self._own_versions[table][folder] = set(self._pieces(table, folder.path))
-                self._remove_replaced_versions(table)
-
-    def _committed_pieces(self, table: Table) -> list[tuple[str, str]]:
-        """The name and path of every piece of every committed version, oldest first."""
-        home = f"{self.path}/{table.name}"
-        return [
-            (piece, f"{home}/{commit}/{piece}")
-            for commit in filesystem.list_names(self.spark, home)
-            if filesystem.exists(self.spark, f"{self.path}/_commits/{commit}")
-            for piece in self._pieces(table, f"{home}/{commit}")
-        ]
-
-    def _pieces(self, table: Table, folder: str) -> list[str]:
-        """The separately replaceable parts of one version: its partitions, or all of it."""
-        if table.partition_by is None:
-            return [""]
-        names = filesystem.list_names(self.spark, folder)
-        return [name for name in names if name.startswith("part=")]
-
-    def _remove_replaced_versions(self, table: Table) -> None:
-        """Keep a long-running stream from filling the disk. Earlier runs' folders are left."""
-        versions = self._own_versions[table]
-        replaced: set[str] = set()
-        for folder in list(reversed(versions))[self._kept_versions :]:
-            if versions[folder] <= replaced:
-                folder.remove()
-                del versions[folder]
-            else:
-                replaced |= versions[folder]
-
-
-def _write(table: Table, rows: DataFrame, folder: str) -> None:
-    fields = StructType.fromDDL(table.schema)
-    rows = rows.selectExpr(*[f"cast({f.name} as {f.dataType.simpleString()})" for f in fields])
-    if table.partition_by is None:
-        rows.write.mode("append").parquet(folder)
-    else:
-        grouped = rows.withColumn("part", F.expr(table.partition_by)).hint("rebalance", "part")
-        grouped.write.mode("append").partitionBy("part").parquet(folder)
+
+        for table in changes:
+            written = self._written_folders(table, version)
+            replaced = {*(clear or {}).get(table, ()), *(() if table.append else written)}
+            outdated = {f for f in current if f.table == table.name and f.partition in replaced}
+            current = (current - outdated - absorbed[table]) | set(written.values())
+        self._publish(number, current)
+
+    def _manifest_path(self, number: int) -> str:
+        return f"{self.path}/_commits/{number:012d}.json"
+
+    def _manifest(self, number: int) -> set[_Folder]:
+        if number < 0:
+            return set()
+        text = filesystem.read_text(self.spark, self._manifest_path(number))
+        return {_Folder(**entry) for entry in json.loads(text)}
+
+    def _folders_of(self, table: Table) -> list[_Folder]:
+        return [f for f in self._manifest(self.last_commit()) if f.table == table.name]
+
+    def _locate(self, folder: _Folder) -> str:
+        return _partition_path(f"{self.path}/{folder.table}/{folder.version}", folder.partition)
+
+    def _rows(self, table: Table, folders: Collection[_Folder]) -> DataFrame:
+        if not folders:
+            return self.spark.createDataFrame([], table.schema).limit(0)
+        return self.spark.read.schema(table.schema).parquet(*sorted(map(self._locate, folders)))
+
+    def _write(self, table: Table, rows: DataFrame, absorbed: set[_Folder], version: str) -> None:
+        fields = StructType.fromDDL(table.schema)
+        rows = rows.selectExpr(*[f"cast({f.name} as {f.dataType.simpleString()})" for f in fields])
+        if absorbed:
+            rows = self._rows(table, absorbed).unionByName(rows).hint("rebalance")
+        writer = rows.write
+        if table.partition_by is not None:
+            grouped = rows.withColumn("part", F.expr(table.partition_by)).hint("rebalance", "part")
+            writer = grouped.write.partitionBy("part")
+        target = OwnPath.new_folder(self.spark, f"{self.path}/{table.name}/{version}")
+        self._in_use.append(target)
+        writer.mode("append").parquet(target.path)
+
+    def _written_folders(self, table: Table, version: str) -> dict[int | None, _Folder]:
+        root = f"{self.path}/{table.name}/{version}"
+        partitions: list[int | None] = [None]
+        if table.partition_by is not None:
+            names = filesystem.list_names(self.spark, root)
+            partitions = [int(n.removeprefix("part=")) for n in names if n.startswith("part=")]
+        folders = {}
+        for partition in partitions:
+            size = filesystem.size_in_bytes(self.spark, _partition_path(root, partition))
+            folders[partition] = _Folder(table.name, version, partition, size)
+        return folders
+
+    def _publish(self, number: int, folders: set[_Folder]) -> None:
+        """Write the manifest, then remove what this run wrote and has long since replaced."""
+        text = json.dumps([asdict(folder) for folder in sorted(folders, key=self._locate)])
+        manifest = OwnPath.new_file(self.spark, self._manifest_path(number), text)
+        needed = {f"{self.path}/{folder.table}/{folder.version}" for folder in folders}
+        self._replaced.append([own for own in self._in_use if own.path not in needed])
+        self._in_use = [own for own in self._in_use if own.path in needed] + [manifest]
+        while len(self._replaced) > self._kept_versions:
+            for own in self._replaced.popleft():
+                own.remove()
+
+
+def _partition_path(root: str, partition: int | None) -> str:
+    return root if partition is None else f"{root}/part={partition}"
+
+
+def _small_folders(table: Table, folders: set[_Folder]) -> set[_Folder]:
+    """A table's small folders in those partitions where they have piled up."""
+    small = [f for f in folders if f.table == table.name and f.size < _SMALL_BYTES]
+    per_partition = Counter(folder.partition for folder in small)
+    return {folder for folder in small if per_partition[folder.partition] >= MAX_SMALL_FOLDERS}

@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 
 from landfall import filesystem
 from landfall.schema import MESSAGE_SCHEMA
+from landfall.sources.folders import folder_reader
 
 START_POSITIONS = ("latest", "earliest")
 
@@ -43,7 +44,7 @@ class KafkaTopic:
         return {"kafka.bootstrap.servers": self.servers, "topic": self.name, "kafka.acks": "all"}
 
     def subscribe(self, spark: SparkSession, start: str, state_dir: str) -> DataFrame:
-        """Stream the topic. `start` matters on a job's first run; later its checkpoint decides."""
+        """Stream the topic. `start` matters on a job's first run; then its checkpoint decides."""
         records = spark.readStream.format("kafka").options(**self.read_options(start)).load()
         return from_kafka_records(records)
 
@@ -63,19 +64,19 @@ class FolderTopic:
     def subscribe(self, spark: SparkSession, start: str, state_dir: str) -> DataFrame:
         """Stream the folder's files, oldest first.
 
-        `latest` skips the files that were there when the job first ran. That moment is kept in the
-        job's `state_dir`, so files that arrive while the job is stopped are still read.
+        `latest` skips the files that were there when the job first ran. As with Kafka, only the
+        first run's `start` counts: it is kept in the job's `state_dir`, so a restart skips nothing.
         """
         if start not in START_POSITIONS:
             raise ValueError(f"start must be one of {START_POSITIONS}, not {start!r}")
-        reader = spark.readStream.schema(MESSAGE_SCHEMA)
-        if self.files_per_batch:
-            reader = reader.option("maxFilesPerTrigger", self.files_per_batch)
-        messages = reader.parquet(self.path)
-        if start == "earliest":
+        reader = folder_reader(spark, self.path, self.files_per_batch)
+        messages = reader.load(format="parquet", schema=MESSAGE_SCHEMA)
+        first_start = f"{state_dir}/_start"
+        if not filesystem.exists(spark, first_start):
+            filesystem.OwnPath.new_file(spark, first_start, start)
+        if filesystem.read_text(spark, first_start) == "earliest":
             return messages
-        filesystem.make_marker(spark, f"{state_dir}/_subscribed")
-        since = F.lit(filesystem.modified_millis(spark, f"{state_dir}/_subscribed"))
+        since = filesystem.modified_millis(spark, first_start)
         return messages.where(F.unix_millis("_metadata.file_modification_time") >= since)
 
     def read(self, spark: SparkSession) -> DataFrame:
@@ -83,7 +84,7 @@ class FolderTopic:
         return spark.read.schema(MESSAGE_SCHEMA).parquet(self.path)
 
     def publish(self, messages: DataFrame) -> None:
-        """Add each payload as a message. Every call opens a new shard, so identities never clash."""
+        """Add each payload as a message, in a new shard so that identities never clash."""
         self.append(
             messages.select(
                 F.lit(time.time_ns()).alias("shard_id"),

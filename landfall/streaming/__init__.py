@@ -1,7 +1,7 @@
 """Structured Streaming jobs.
 
-Every `start_*` function takes a stream and a `Store`, and returns the running query. The store holds
-the job's checkpoint and its result tables, so starting it again with the same store resumes where it
-stopped, losing nothing and counting nothing twice. A job starts a batch each `every` seconds until
-it is stopped; with `every=None` it works through what is there and then ends.
+Every `start_*` function takes a stream and a `Store`, and returns the running query. The store
+holds the job's checkpoint and its result tables, so starting it again with the same store resumes
+where it stopped, losing nothing and counting nothing twice. A job starts a batch each `every`
+seconds until it is stopped; with `every=None` it works through what is there and then ends.
 """

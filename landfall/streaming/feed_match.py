@@ -1,24 +1,26 @@
 """Which JSON messages also came as delimited text.
 
-A text message is a JSON message's twin if both report the same month, nationality and total and were
-sent close together. A stream-to-stream join would produce every such pair, which is quadratic for a
-popular report, and would keep both topics in its state. Here both topics are appended to a table by
-day, and twins are counted as the difference of two running sums, so no pair is ever formed. Each
-batch recounts only the reports and hours it touches.
+A text message is a JSON message's twin if both report the same month, nationality and total and
+were sent close together. A stream-to-stream join would produce every such pair, which is quadratic
+for a popular report, and would keep both topics in its state. Here both topics are appended to a
+table by day and twins are counted by a running sum, so no pair is ever formed. Each batch recounts
+only the reports and hours it touches.
 """
 
 from datetime import timedelta
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from landfall.functions.numbers import floor_div
+from landfall.operators.lookup import join_lookup
+from landfall.operators.running import running
 from landfall.schema import MESSAGE_ID
 from landfall.sources.messages import decode_delimited, decode_json
 from landfall.sources.store import Store, Table
 from landfall.streaming.runner import start_stream
-from landfall.workspace import cached
+from landfall.workspace import materialize
 
 _REPORT = ("mes", "nacionalidad", "total")
 _HOUR_MICROS = 3600 * 10**6
@@ -32,8 +34,10 @@ SIGHTINGS = Table(
     partition_by=f"(sent - pmod(sent, {_DAY_MICROS})) div {_DAY_MICROS}",
 )
 
-# A message gets a new row whenever it is recounted. No count is ever too high, so its greatest holds.
-TWIN_COUNTS = Table("twin_counts", "shard_id bigint, msg_offset bigint, n_twins bigint", append=True)
+# A message gets a new row whenever it is recounted. No count is too high, so its greatest holds.
+TWIN_COUNTS = Table(
+    "twin_counts", "shard_id bigint, msg_offset bigint, n_twins bigint", append=True
+)
 
 
 def start_feed_match(
@@ -48,23 +52,14 @@ def start_feed_match(
     reach = within // timedelta(microseconds=1)
 
     def apply_batch(batch: DataFrame, number: int) -> None:
-        with cached(batch) as new:
-            # A new message changes counts within one reach, and those depend on one reach more.
-            touched = new.select(*_REPORT, _hours_within(2 * reach).alias("hour"))
-            days = SIGHTINGS.partitions_of(touched.withColumn("sent", F.col("hour") * _HOUR_MICROS))
-            nearby = (
-                store.read(SIGHTINGS, days)
-                .withColumn("hour", floor_div("sent", _HOUR_MICROS))
-                .join(touched.distinct(), [*_REPORT, "hour"], "left_semi")
-                .drop("hour")
-            )
-            counts = count_twins(nearby.unionByName(new), reach)
-            store.commit({SIGHTINGS: new, TWIN_COUNTS: counts}, number)
-
-    both = _sightings(decode_json(json_messages, _REPORT), is_json=True).unionByName(
-        _sightings(decode_delimited(text_messages).dropna(subset=_REPORT), is_json=False)
-    )
-    return start_stream(both, store, apply_batch, every)
+        new = materialize(batch)
+        # A new message changes counts within one reach, and those depend on one reach more.
+        affected = _stored_near(store, new, 2 * reach).unionByName(new)
+        store.commit({SIGHTINGS: new, TWIN_COUNTS: count_twins(affected, reach)}, number)
+
+    in_json = _sightings(decode_json(json_messages, _REPORT), is_json=True)
+    in_text = _sightings(decode_delimited(text_messages).dropna(subset=_REPORT), is_json=False)
+    return start_stream(in_json.unionByName(in_text), store, apply_batch, every)
 
 
 def twins(store: Store) -> DataFrame:
@@ -75,28 +70,21 @@ def twins(store: Store) -> DataFrame:
 def count_twins(sightings: DataFrame, reach: int) -> DataFrame:
     """For each JSON sighting, the text sightings of its report within `reach` microseconds.
 
-    Sightings are first reduced to one row per report and instant, and a window covers one hour of one
-    report with its margins, so a popular report is shared among many tasks.
+    Along each report's timeline, a text message adds one where its reach begins and takes it away
+    where it ends. The sum is thus 0 again after every report, so all timelines can be laid end to
+    end and cut into even ranges, however many messages share a report or an instant.
     """
-    in_json = sightings.where("is_json")
-    instants = (
-        in_json.unionByName(sightings.where("not is_json").distinct())
-        .groupBy(*_REPORT, "sent")
-        .agg(F.count_if(~F.col("is_json")).alias("n_text"))
-    )
-    timeline = Window.partitionBy(*_REPORT, "hour").orderBy("sent")
-
-    def texts_until(offset: int) -> Column:
-        frame = timeline.rangeBetween(Window.unboundedPreceding, offset)
-        return F.coalesce(F.sum("n_text").over(frame), F.lit(0))
-
-    counted = (
-        instants.withColumn("hour", _hours_within(reach))
-        .withColumn("n_twins", texts_until(reach) - texts_until(-reach - 1))
-        .where((F.col("hour") == floor_div("sent", _HOUR_MICROS)) & (F.col("n_twins") > 0))
-    )
-    matched = in_json.join(counted, [*_REPORT, "sent"], "left")
-    return matched.select(*MESSAGE_ID, F.coalesce("n_twins", F.lit(0)).alias("n_twins"))
+
+    def change(by: int, after: int) -> Column:
+        return F.struct(F.lit(by).alias("change"), (F.col("sent") + after).alias("at"))
+
+    in_reach = F.array(change(1, -reach), change(-1, reach + 1))
+    changes = F.when(F.col("is_json"), F.array(change(0, 0))).otherwise(in_reach)
+    timeline = sightings.distinct().select(*_REPORT, "is_json", *MESSAGE_ID, F.inline(changes))
+    # Leading with a number makes most comparisons of the sort cheap.
+    order = [F.hash(*_REPORT), *map(F.col, [*_REPORT, "at", "is_json", *MESSAGE_ID])]
+    counted = running(timeline, [], order, {"n_twins": (F.sum, F.col("change"))})
+    return counted.where("is_json").select(*MESSAGE_ID, "n_twins")
 
 
 def _sightings(decoded: DataFrame, is_json: bool) -> DataFrame:
@@ -104,7 +92,12 @@ def _sightings(decoded: DataFrame, is_json: bool) -> DataFrame:
     return decoded.select(F.lit(is_json).alias("is_json"), *MESSAGE_ID, *_REPORT, sent)
 
 
-def _hours_within(micros: int) -> Column:
-    """One row for each clock hour that comes within `micros` of a sighting."""
+def _stored_near(store: Store, new: DataFrame, micros: int) -> DataFrame:
+    """The stored sightings of the new ones' reports, in the clock hours within `micros` of them."""
     first, last = (floor_div(F.col("sent") + offset, _HOUR_MICROS) for offset in (-micros, micros))
-    return F.explode(F.sequence(first, last))
+    hour = F.explode(F.sequence(first, last)).alias("hour")
+    touched = materialize(new.select(*_REPORT, hour).distinct())
+    days = SIGHTINGS.partitions_of(touched.withColumn("sent", F.col("hour") * _HOUR_MICROS))
+    stored = store.read(SIGHTINGS, days).withColumn("hour", floor_div("sent", _HOUR_MICROS))
+    near = join_lookup(stored, touched, touched.columns, spread_by="msg_offset", how="inner")
+    return near.drop("hour")

@@ -10,7 +10,7 @@ from landfall.reporting import log
 from landfall.sources.landing import number_lines
 from landfall.sources.store import Store, Table
 from landfall.streaming.runner import REFRESH_SECONDS, start_stream
-from landfall.workspace import cached
+from landfall.workspace import cached, materialize
 
 LOADED = Table(
     "loaded",
@@ -36,7 +36,8 @@ def start_landing_ingest(
 
     def apply_batch(batch: DataFrame, number: int) -> None:
         lines = number_lines(batch)
-        with cached(file_headers(lines)) as headers, cached(_checked(lines, headers)) as records:
+        headers = materialize(file_headers(lines))
+        with cached(_checked(lines, headers)) as records:
             log.info("landing batch %d: %d data lines", number, records.count())
             is_good = F.col("reason").isNull()
             contributions = records.groupBy("file_id").agg(

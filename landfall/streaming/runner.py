@@ -1,20 +1,21 @@
 """Running a stream into a store, each micro-batch exactly once."""
 
-from collections.abc import Callable, Sequence
+from collections.abc import Callable
 from urllib.parse import urlparse
 
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from landfall import filesystem
 from landfall.session import default_settings, is_local
 from landfall.sources.store import Store, Table
-from landfall.workspace import cached
+from landfall.workspace import cached, scratch_scope
 
 REFRESH_SECONDS = 5.0
 
-_STREAMING = "org.apache.spark.sql.execution.streaming"
+_PACKAGE = "org.apache.spark.sql.execution.streaming"
+_ROCKS_DB_STATE = f"{_PACKAGE}.state.RocksDBStateStoreProvider"
+_LOCAL_CHECKPOINTS = f"{_PACKAGE}.checkpointing.FileSystemBasedCheckpointFileManager"
 
 
 def start_stream(
@@ -36,7 +37,8 @@ def start_stream(
 
     def apply_once(rows: DataFrame, number: int) -> None:
         if number > last_applied:
-            apply_batch(rows, number)
+            with scratch_scope():
+                apply_batch(rows, number)
         else:
             rows.write.format("noop").mode("append").save()
 
@@ -70,41 +72,36 @@ def keep_replacing(
     return start_stream(totals, store, replace, every, "complete")
 
 
-def keep_upserting(
-    changes: DataFrame,
+def keep_merging(
+    stream: DataFrame,
     store: Store,
     table: Table,
-    keys: Sequence[str],
-    newest_by: Sequence[str],
+    combine: Callable[[DataFrame], DataFrame],
     every: float | None,
 ) -> StreamingQuery:
-    """Keep in a partitioned table, for each key, the streamed row that is greatest by `newest_by`.
+    """Keep a partitioned table equal to `combine` of all rows streamed so far.
 
-    A batch rewrites only the partitions it has rows for, and applying it again changes nothing.
+    `combine` reduces rows in the table's shape to one per key, and must give the same whether it
+    sees them at once or in steps. The table is then the only state: a batch reads and rewrites just
+    the partitions it has rows for, so a row may come any time and old keys cost nothing.
     """
-    others = [name for name in changes.columns if name not in (*keys, *newest_by)]
-
-    def newest(rows: DataFrame) -> DataFrame:
-        winner = F.max(F.struct(*newest_by, *others)).alias("winner")
-        return rows.groupBy(*keys).agg(winner).select(*keys, "winner.*")
 
-    def upsert(batch: DataFrame, number: int) -> None:
-        with cached(batch) as rows:
-            stored = store.read(table, table.partitions_of(rows))
-            store.commit({table: newest(stored.unionByName(rows))}, number)
+    def merge(batch: DataFrame, number: int) -> None:
+        with cached(combine(batch)) as new:
+            stored = store.read(table, table.partitions_of(new))
+            store.commit({table: combine(stored.unionByName(new))}, number)
 
-    return start_stream(changes, store, upsert, every, "update")
+    return start_stream(stream, store, merge, every)
 
 
 def _state_settings(store: Store) -> dict[str, str]:
     """Keep state off the heap, and checkpoint only what each batch changes."""
     settings = {
-        "spark.sql.streaming.stateStore.providerClass": f"{_STREAMING}.state.RocksDBStateStoreProvider",
+        "spark.sql.streaming.stateStore.providerClass": _ROCKS_DB_STATE,
         "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
     }
     if is_local(store.spark) and urlparse(store.path).scheme in ("", "file"):
         # On a local disk, Spark's default checkpoint manager starts a process for every rename.
-        manager = f"{_STREAMING}.checkpointing.FileSystemBasedCheckpointFileManager"
-        settings["spark.sql.streaming.checkpointFileManagerClass"] = manager
+        settings["spark.sql.streaming.checkpointFileManagerClass"] = _LOCAL_CHECKPOINTS
         settings["spark.sql.shuffle.partitions"] = str(store.spark.sparkContext.defaultParallelism)
     return settings

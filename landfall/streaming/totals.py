@@ -28,6 +28,11 @@ CONTINENT_TOTALS = Table(
 DEFAULT_VIEW = "top_paises"
 
 
+def visitor_reports(json_messages: DataFrame) -> DataFrame:
+    """JSON messages with the two fields that visitor totals need: `nacionalidad` and `total`."""
+    return decode_json(json_messages, ["nacionalidad", "total"])
+
+
 def message_totals(messages: DataFrame, *keys: Column | str) -> DataFrame:
     """`n_messages` and `total_visitantes` of decoded messages by the given keys."""
     return messages.groupBy(*keys).agg(
@@ -47,7 +52,8 @@ def start_record_counts(
     """Count delimited messages per nationality, and log the whole table after each batch."""
 
     def show(counts: DataFrame) -> None:
-        show_table("records per nationality", counts.orderBy(*largest_first("n_messages", "nacionalidad")))
+        order = largest_first("n_messages", "nacionalidad")
+        show_table("records per nationality", counts.orderBy(*order))
 
     records = decode_delimited(text_messages)
     counts = records.groupBy("nacionalidad").agg(F.count("*").alias("n_messages"))
@@ -65,10 +71,12 @@ def start_visitor_totals(
 
     After a restart the view is complete at once, even if no new message comes.
     """
-    totals = message_totals(decode_json(json_messages, ["nacionalidad", "total"]), "nacionalidad")
-    return keep_replacing(
-        totals, store, VISITOR_TOTALS, every, on_update=lambda rows: rows.createOrReplaceTempView(view)
-    )
+
+    def serve(current: DataFrame) -> None:
+        current.createOrReplaceTempView(view)
+
+    totals = message_totals(visitor_reports(json_messages), "nacionalidad")
+    return keep_replacing(totals, store, VISITOR_TOTALS, every, on_update=serve)
 
 
 def start_continent_totals(
@@ -80,8 +88,8 @@ def start_continent_totals(
 ) -> StreamingQuery:
     """Sum visitors per continent, by looking each message's code up in the code list.
 
-    The running sums are kept per code and the list is joined to those. So the join doesn't grow with
-    the stream, and restarting with a corrected list also corrects the past.
+    The running sums are kept per code and the list is joined to those. So the join doesn't grow
+    with the stream, and restarting with a corrected list also corrects the past.
     """
 
     def by_continent(by_code: DataFrame) -> DataFrame:

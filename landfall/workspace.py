@@ -4,14 +4,17 @@ import tempfile
 from collections.abc import Callable, Iterable, Iterator
 from concurrent.futures import ThreadPoolExecutor
 from contextlib import contextmanager
+from contextvars import ContextVar
 from uuid import uuid4
 
 from pyspark import inheritable_thread_target
 from pyspark.sql import DataFrame, SparkSession
 
-from landfall.filesystem import OwnFolder
+from landfall.filesystem import OwnPath
 from landfall.session import is_local
 
+_scoped_folders: ContextVar[list[OwnPath] | None] = ContextVar("scoped_folders", default=None)
+
 
 def shared_root(spark: SparkSession) -> str:
     """The folder that every executor can reach, as named by `spark.checkpoint.dir`."""
@@ -24,12 +27,28 @@ def shared_root(spark: SparkSession) -> str:
 
 
 def scratch_folder(spark: SparkSession, label: str) -> str:
-    """A new, empty shared folder that lasts until the application ends."""
-    folder = OwnFolder(spark, f"{shared_root(spark)}/landfall-{label}-{uuid4().hex}")
-    folder.remove_on_exit()
+    """A new, empty shared folder. It lasts until its `scratch_scope` or the application ends."""
+    folder = OwnPath.new_folder(spark, f"{shared_root(spark)}/landfall-{label}-{uuid4().hex}")
+    if (scope := _scoped_folders.get()) is None:
+        folder.remove_on_exit()
+    else:
+        scope.append(folder)
     return folder.path
 
 
+@contextmanager
+def scratch_scope() -> Iterator[None]:
+    """Remove the scratch folders made within the block at its end, for jobs that never exit."""
+    folders: list[OwnPath] = []
+    token = _scoped_folders.set(folders)
+    try:
+        yield
+    finally:
+        _scoped_folders.reset(token)
+        for folder in folders:
+            folder.remove()
+
+
 def materialize(df: DataFrame) -> DataFrame:
     """Compute a frame once into a shared Parquet table and continue from that table.
 

@@ -1,16 +1,31 @@
+import logging
 import os
 
 import pytest
 
-from landfall.session import build_session
+from landfall.session import build_session, default_settings
 from landfall.sources.store import Store
-from tests.odd_tables import write_archive
+from tests.odd_tables import HEADER, write_archive
+
+# Ten records that are made up for the tests, with each kind of gap and a value on each threshold.
+TEN_RECORDS = """\
+2018,Enero,Venezuela,862,"30,000","29,998",2,"60,000","6.42,-66.59"
+2018,Febrero,Venezuela,862,"20,000","30,000",,"50,000","6.42, -66.59"
+2018,Enero,Perú,604,"2,500","2,500",0,"5,000","(-9.19, -75.02)"
+2019,Enero,Perú,604,,"5,001",0,"5,001",
+2019,Marzo,"Corea, República de",410,30,90,0,120,"35.9,127.8,0"
+2019,Abril,España,724,0,0,0,0,"40.46,x"
+2019,Mayo,Apátrida,,1,3,0,4,0
+2020,Junio,España,724,5,5,0,,"40.46,-3.75"
+2020,Julio,,999,60,60,0,120,"0,0"
+2020,Agosto,Chile,152,1,1,0,n/d,"-35.68,-71.54"
+"""
 
 
 @pytest.fixture(scope="session")
 def spark(tmp_path_factory):
     settings = {
-        "spark.sql.shuffle.partitions": "8",
+        "spark.sql.shuffle.partitions": "4",
         "spark.checkpoint.dir": str(tmp_path_factory.mktemp("checkpoints")),
         "spark.sql.warehouse.dir": str(tmp_path_factory.mktemp("warehouse")),
         # A zone that is off by a fraction of an hour shows any result that leans on the session's.
@@ -44,3 +59,23 @@ def data_dir(request):
 @pytest.fixture
 def store(spark, tmp_path):
     return Store(spark, str(tmp_path / "store"))
+
+
+@pytest.fixture
+def arrivals_csv(tmp_path):
+    path = tmp_path / "arrivals.csv"
+    path.write_text(f"{HEADER}\n{TEN_RECORDS}", encoding="utf-8")
+    return str(path)
+
+
+@pytest.fixture
+def logged(caplog):
+    caplog.set_level(logging.INFO, logger="landfall")
+    return caplog
+
+
+@pytest.fixture
+def many_partitions(spark):
+    """Keep shuffles as wide as they are on large data, where Spark can't merge them into one."""
+    with default_settings(spark, {"spark.sql.adaptive.coalescePartitions.enabled": "false"}):
+        yield

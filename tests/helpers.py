@@ -2,15 +2,21 @@
 
 import json
 import math
+from collections.abc import Iterable
+from contextlib import redirect_stdout
 from datetime import UTC, datetime, timedelta
+from io import StringIO
 from pathlib import Path
 
 import duckdb
 import pyarrow as pa
 import pytest
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql.pandas.types import to_arrow_schema
+from pyspark.sql.types import StructType
 
-from landfall.schema import ARRIVAL_FIELDS, ARRIVALS_SCHEMA, MESSAGE_SCHEMA
+from landfall.plans.catalog import with_steps
+from landfall.schema import ARRIVAL_FIELDS, ARRIVALS_SCHEMA, MESSAGE_SCHEMA, MONTH_NAMES
 from landfall.sources.raw_tables import SCHEMAS, table_path
 
 START = datetime(2025, 3, 1, tzinfo=UTC)
@@ -28,6 +34,15 @@ SOUND_RECORD = {
 }
 
 
+def arrow_table(content: Iterable[tuple], ddl: str) -> pa.Table:
+    schema = to_arrow_schema(StructType.fromDDL(ddl))
+    return pa.Table.from_pylist([dict(zip(schema.names, row)) for row in content], schema)
+
+
+def frame(spark: SparkSession, content: Iterable[tuple], ddl: str) -> DataFrame:
+    return spark.createDataFrame(arrow_table(content, ddl), ddl)
+
+
 def record_rows(changes: list[dict]) -> list[tuple]:
     """Raw records numbered from 1, each a sound one but for the given fields."""
     return [
@@ -37,7 +52,27 @@ def record_rows(changes: list[dict]) -> list[tuple]:
 
 
 def records(spark: SparkSession, changes: list[dict]) -> DataFrame:
-    return spark.createDataFrame(record_rows(changes), ARRIVALS_SCHEMA)
+    return frame(spark, record_rows(changes), ARRIVALS_SCHEMA)
+
+
+def monthly_records(name: str, totals: Iterable[float | None], first_year: int) -> list[dict]:
+    """Changes for `records` that make one nationality's series from January on; None is a gap."""
+    return [
+        {
+            "nacionalidad": name,
+            "anio": str(first_year + n // 12),
+            "mes": MONTH_NAMES[n % 12],
+            "total": str(int(total)),
+        }
+        for n, total in enumerate(totals)
+        if total is not None
+    ]
+
+
+def code_list(spark: SparkSession, names: Iterable[str]) -> DataFrame:
+    """A code list that numbers the names from `001`."""
+    entries = [(f"{code:03d}", name, None) for code, name in enumerate(names, start=1)]
+    return frame(spark, entries, SCHEMAS["country_codes"])
 
 
 def message(offset: int, payload: dict | str | bytes | None, minutes: float = 0, shard: int = 0):
@@ -50,7 +85,7 @@ def message(offset: int, payload: dict | str | bytes | None, minutes: float = 0,
 
 
 def messages(spark: SparkSession, captured: list[tuple]) -> DataFrame:
-    return spark.createDataFrame(captured, MESSAGE_SCHEMA)
+    return frame(spark, captured, MESSAGE_SCHEMA)
 
 
 def open_duckdb(data_dir: str) -> duckdb.DuckDBPyConnection:
@@ -63,6 +98,17 @@ def open_duckdb(data_dir: str) -> duckdb.DuckDBPyConnection:
     return connection
 
 
+def select(data_dir: str, statement: str) -> list[tuple]:
+    """The rows of a DuckDB statement over the raw tables and the library's shared SQL steps."""
+    return rows(open_duckdb(data_dir).sql(with_steps(statement)).to_arrow_table())
+
+
+def physical_plan(df: DataFrame) -> str:
+    with redirect_stdout(StringIO()) as printed:
+        df.explain()
+    return printed.getvalue()
+
+
 def rows(table: DataFrame | pa.Table) -> list[tuple]:
     """A table's rows as tuples in a fixed order, nulls last and timestamps in UTC."""
     table = table.toArrow() if isinstance(table, DataFrame) else table

@@ -1,21 +1,20 @@
-"""A small archive of awkward rows. All of them, the corrupted text too, are made up for the tests."""
+"""A small archive of awkward rows. All, the corrupted text too, are made up for the tests."""
 
 import math
 from datetime import date
 from itertools import cycle
 from pathlib import Path
 
-import pyarrow as pa
 import pyarrow.parquet as pq
-from pyspark.sql.pandas.types import to_arrow_schema
-from pyspark.sql.types import StructType
 
 from landfall.schema import ARRIVAL_FIELDS, MONTH_NAMES
 from landfall.sources.raw_tables import SCHEMAS, table_path
-from tests.helpers import message, record_rows
+from tests.helpers import arrow_table, message, record_rows
 
 BOM = "\N{ZERO WIDTH NO-BREAK SPACE}"
-HEADER = "Año,Mes,Nacionalidad,Codigo Iso 3166,Femenino,Masculino,Indefinido,Total,Latitud - Longitud"
+HEADER = (
+    "Año,Mes,Nacionalidad,Codigo Iso 3166,Femenino,Masculino,Indefinido,Total,Latitud - Longitud"
+)
 
 
 def _values(text: str) -> list[str | None]:
@@ -118,7 +117,9 @@ def arrivals() -> list[tuple]:
         for n in range(30)
         if n not in (11, 12, 10 + len(name))
     ]
-    changes += [{"nacionalidad": f"link {n // 2}", "codigo_iso": f"c{(n + 1) // 2}"} for n in range(24)]
+    changes += [
+        {"nacionalidad": f"link {n // 2}", "codigo_iso": f"c{(n + 1) // 2}"} for n in range(24)
+    ]
     return record_rows(changes)[::-1]
 
 
@@ -204,7 +205,6 @@ def country_codes() -> list[tuple]:
 def write_archive(folder: Path, *, empty: bool = False) -> str:
     """Write the six tables, or only their schemas, and return the folder."""
     for build in (arrivals, csv_lines, json_messages, text_messages, rate_periods, country_codes):
-        schema = to_arrow_schema(StructType.fromDDL(SCHEMAS[build.__name__]))
-        content = [] if empty else [dict(zip(schema.names, row)) for row in build()]
-        pq.write_table(pa.Table.from_pylist(content, schema), table_path(folder, build.__name__))
+        table = arrow_table([] if empty else build(), SCHEMAS[build.__name__])
+        pq.write_table(table, table_path(folder, build.__name__))
     return str(folder)

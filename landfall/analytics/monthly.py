@@ -61,14 +61,14 @@ def growth(raw: DataFrame) -> DataFrame:
     )
 
 
-def visitors_by_month_of_year(raw: DataFrame) -> DataFrame:
-    """One row per nationality with its visitors in the twelve `MONTH_COLUMNS`, over all years."""
+def visitors_by_month_of_year(raw: DataFrame, *more_keys: str) -> DataFrame:
+    """Visitors in the twelve `MONTH_COLUMNS`, per nationality and any further keys."""
     sums = [
         F.sum(F.when(F.col("month_no") == number, F.col("total")).otherwise(0)).alias(name)
         for number, name in enumerate(MONTH_COLUMNS, start=1)
     ]
     records = usable_records(raw, "nacionalidad", "anio", "month_no")
-    return records.groupBy("nacionalidad").agg(*sums)
+    return records.groupBy("nacionalidad", *more_keys).agg(*sums)
 
 
 def seasonal_profile(raw: DataFrame) -> DataFrame:

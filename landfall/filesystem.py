@@ -46,9 +46,10 @@ def modified_millis(spark: SparkSession, path: str) -> int:
 
 
 def make_folder(spark: SparkSession, path: str) -> None:
-    """Create a folder and its parents unless they exist."""
+    """Create a folder and its parents unless something is there."""
     system, location = _resolve(spark, path)
-    system.mkdirs(location)
+    if not system.exists(location):
+        system.mkdirs(location)
 
 
 def read_text(spark: SparkSession, path: str) -> str:

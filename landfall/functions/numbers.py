@@ -62,3 +62,10 @@ def floor_div(number: Column | str, divisor: int) -> Column:
     number = as_column(number)
     truncated = F.call_function("div", number, F.lit(divisor))
     return truncated - (number < truncated * divisor).cast("int")
+
+
+def array_median(numbers: Column | str) -> Column:
+    """The median of an array's non-null numbers; null if there are none."""
+    ordered = F.sort_array(F.array_compact(as_column(numbers)))
+    lower, upper = F.shiftright(F.size(ordered) - 1, 1), F.shiftright(F.size(ordered), 1)
+    return (F.get(ordered, lower) + F.get(ordered, upper)) / 2

@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 
 from landfall.analytics.cleaning import mark_usable, visitors_by
 from landfall.analytics.deliveries import file_headers, parse_lines
+from landfall.sources.landing import number_lines, watch_landing
 from landfall.sources.store import Store, Table
 from landfall.workspace import materialize, scratch_scope
 
@@ -47,6 +48,23 @@ def merge_files(lines: DataFrame, store: Store) -> int:
     return n_new
 
 
+def merge_landed(folder: str, store: Store) -> int:
+    """Merge the new files below a landing folder, and return how many they are.
+
+    The folder is read as a stream that ends once it has caught up, so old files aren't even opened.
+    """
+    n_new = 0
+
+    def merge(batch: DataFrame, _number: int) -> None:
+        nonlocal n_new
+        n_new += merge_files(number_lines(batch), store)
+
+    lines = watch_landing(store.spark, folder)
+    writer = lines.writeStream.foreachBatch(merge).trigger(availableNow=True)
+    writer.start(checkpointLocation=store.checkpoint).awaitTermination()
+    return n_new
+
+
 def current_totals(store: Store) -> DataFrame:
     """The totals, with a `status` that says whether files `inserted` or `updated` each row."""
     status = (

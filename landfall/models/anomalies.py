@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 
 from landfall.analytics.monthly import monthly_visitors
 from landfall.functions.months import first_day
+from landfall.functions.numbers import array_median
 from landfall.workspace import materialize
 
 # Shorter or patchier series, such as those of rare misspellings, have no normal to depart from.
@@ -139,14 +140,15 @@ def _with_steps(months: DataFrame) -> DataFrame:
     A step lasts if both spans after it differ the same way from both spans before it.
     """
     residual = F.col("residual")
-    span = _series().rowsBetween(0, SHIFT_SPAN - 1)
+    span = F.collect_list(residual).over(_series().rowsBetween(0, SHIFT_SPAN - 1))
     levels = [F.lead("level", n * SHIFT_SPAN).over(_series()) for n in (-2, -1, 0, 1)]
     before, after = levels[:2], levels[2:]
     rise, fall = F.least(*after) - F.greatest(*before), F.greatest(*after) - F.least(*before)
     has_both_sides = before[-1].isNotNull() & after[0].isNotNull()
     noise = _noise(F.col("jitter"), Window.partitionBy("nacionalidad"))
     return (
-        months.withColumn("level", F.when(F.count("*").over(span) == SHIFT_SPAN, _median(span)))
+        months.withColumn("span", span)
+        .withColumn("level", F.when(F.size("span") == SHIFT_SPAN, array_median("span")))
         .withColumn("jitter", (residual - F.lag(residual).over(_series())) / math.sqrt(2))
         .withColumn("step", F.when(has_both_sides, F.when(rise > 0, rise).when(fall < 0, fall)))
         .withColumn("step_noise", noise * math.sqrt(math.pi / SHIFT_SPAN))
@@ -171,13 +173,6 @@ def _series() -> WindowSpec:
     return Window.partitionBy("nacionalidad").orderBy("month")
 
 
-def _median(frame: WindowSpec) -> Column:
-    """The median residual in a sliding frame, which Spark's `median` doesn't accept."""
-    ordered = F.sort_array(F.collect_list("residual").over(frame))
-    lower, upper = F.shiftright(F.size(ordered) - 1, 1), F.shiftright(F.size(ordered), 1)
-    return (F.get(ordered, lower) + F.get(ordered, upper)) / 2
-
-
 def _noise(deviation: Column, group: WindowSpec) -> Column:
     """A standard deviation that outliers don't inflate."""
     return F.greatest(F.median(F.abs(deviation)).over(group) / _MAD_PER_SIGMA, F.lit(_MIN_NOISE))

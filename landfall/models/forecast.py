@@ -1,19 +1,24 @@
 """Each listed country's monthly visitors, forecast a year ahead.
 
-The forecast is next year's level times the month's share of a year. Both come from medians, so a
-collapse such as a closed border, or one freak month, doesn't carry into later years.
+The forecast is the coming year's level times the month's share of a year. Both come from medians,
+so a collapse such as a closed border, or one freak month, doesn't carry into later years. Most
+countries have few records, so growth is pulled towards that of the market, and a month's share
+towards those of its neighbours.
 """
 
-from pyspark.sql import DataFrame, Window
+import math
+
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from landfall.analytics.monthly import monthly_visitors
+from landfall.analytics.monthly import MONTH_COLUMNS, visitors_by_month_of_year
 from landfall.analytics.names import listed_only
-from landfall.functions.numbers import floor_div
+from landfall.functions.numbers import array_median, floor_div
 from landfall.workspace import materialize
 
 _LEVEL_YEARS = 3
-_MAX_YEARLY_GROWTH = 1.25
+_GROWTH_SPAN_YEARS = 10
+_MAX_GROWTH = math.log(1.25)
 
 
 def forecast_year(raw: DataFrame, country_codes: DataFrame, year: int = 2024) -> DataFrame:
@@ -22,15 +27,27 @@ def forecast_year(raw: DataFrame, country_codes: DataFrame, year: int = 2024) ->
     Both predictions use earlier years only. The baseline is the country's average month, in whole
     visitors.
     """
-    monthly = materialize(listed_only(monthly_visitors(raw), country_codes))
-    history = monthly.where(F.col("anio") < year)
+    years = materialize(listed_only(visitors_by_month_of_year(raw, "anio"), country_codes))
+    history = years.where(F.col("anio") < year)
     known_years = sorted(row.anio for row in history.select("anio").distinct().collect())
-    actual = monthly.where(F.col("anio") == year).select("nacionalidad", "month_no", "visitors")
+    countries = materialize(_fit(history))
+    market_growth = countries.agg(F.median("growth")).first()[0] or 0.0
+    actual = years.where(F.col("anio") == year).select(
+        "nacionalidad", F.array(*MONTH_COLUMNS).alias("actual")
+    )
+    month = F.col("month")
     return (
-        _predict(_with_empty_months(history, known_years), known_years, year)
-        .join(actual, ["nacionalidad", "month_no"], "left")
-        .withColumn("actual", F.coalesce("visitors", F.lit(0)))
-        .select("nacionalidad", "month_no", "actual", "baseline", "forecast")
+        countries.join(actual, "nacionalidad", "left")
+        .withColumn("growth", _moderated(F.col("growth"), market_growth))
+        .withColumn("level", _level(known_years[-_LEVEL_YEARS:], year))
+        .withColumn("month", F.explode(F.lit(list(range(12)))))
+        .select(
+            "nacionalidad",
+            (month + 1).alias("month_no"),
+            F.coalesce(F.get("actual", month), F.lit(0)).alias("actual"),
+            floor_div("visitors", 12 * max(len(known_years), 1)).alias("baseline"),
+            F.coalesce(F.col("level") * _smoothed_share(month), F.lit(0.0)).alias("forecast"),
+        )
     )
 
 
@@ -43,43 +60,49 @@ def forecast_errors(forecasts: DataFrame) -> DataFrame:
     )
 
 
-def _with_empty_months(history: DataFrame, known_years: list[int]) -> DataFrame:
-    """Every month of the known years since a country's first, with 0 where it had no record."""
-    calendar = (
-        history.groupBy("nacionalidad")
-        .agg(F.min("anio").alias("first_year"))
-        .withColumn("anio", F.explode(F.lit(known_years).cast("array<int>")))
-        .where(F.col("anio") >= F.col("first_year"))
-        .select("nacionalidad", "anio", F.explode(F.lit(list(range(1, 13)))).alias("month_no"))
-    )
-    months = calendar.join(history, ["nacionalidad", "anio", "month_no"], "left")
-    return months.fillna(0, "visitors").drop("month")
-
-
-def _predict(months: DataFrame, known_years: list[int], year: int) -> DataFrame:
-    country = Window.partitionBy("nacionalidad")
-    same_month = Window.partitionBy("nacionalidad", "month_no").orderBy("anio")
-    yearly, anio = F.col("yearly"), F.col("anio")
-
-    ratio = F.try_divide(yearly, F.lag(yearly).over(same_month))
-    usual_growth = F.coalesce(F.median("change").over(country), F.lit(1.0))
-    limits = F.lit(1 / _MAX_YEARLY_GROWTH), F.lit(_MAX_YEARLY_GROWTH)
-    years = (
-        months.repartition("nacionalidad")
-        .withColumn("yearly", F.sum("visitors").over(Window.partitionBy("nacionalidad", "anio")))
-        .withColumn("change", F.pow(ratio, 1 / (anio - F.lag(anio).over(same_month))))
-        .withColumn("growth", F.greatest(limits[0], F.least(usual_growth, limits[1])))
-    )
-    carried_forward = yearly * F.pow("growth", year - anio)
-    seasons = years.groupBy("nacionalidad", "month_no").agg(
-        F.sum("visitors").alias("summed"),
-        F.median(F.when(anio.isin(known_years[-_LEVEL_YEARS:]), carried_forward)).alias("level"),
-        F.median(F.try_divide("visitors", yearly)).alias("share"),
-    )
-    n_months = 12 * max(len(known_years), 1)
-    return seasons.select(
-        "nacionalidad",
-        "month_no",
-        floor_div(F.sum("summed").over(country), n_months).alias("baseline"),
-        F.coalesce(F.col("level") * F.col("share"), F.lit(0.0)).alias("forecast"),
+def _fit(history: DataFrame) -> DataFrame:
+    """Per country: its visitors `by_year`, the usual `shares` of the months, and its `growth`.
+
+    Growth is the median yearly change of log visitors over spans of one to ten years.
+    """
+    timeline = Window.partitionBy("nacionalidad").orderBy("anio")
+
+    def change(value: Column, span: int) -> Column:
+        return value - F.lag(value, span).over(timeline)
+
+    spans = range(1, _GROWTH_SPAN_YEARS + 1)
+    slopes = [change(F.log("yearly"), span) / change(F.col("anio"), span) for span in spans]
+    shares = [F.median(F.try_divide(month, "yearly")) for month in MONTH_COLUMNS]
+    return (
+        history.withColumn("yearly", sum(F.col(month) for month in MONTH_COLUMNS))
+        .withColumn("slopes", F.array(*slopes))
+        .groupBy("nacionalidad")
+        .agg(
+            F.sum("yearly").alias("visitors"),
+            F.min("anio").alias("first_year"),
+            F.map_from_entries(F.collect_list(F.struct("anio", "yearly"))).alias("by_year"),
+            F.array(*shares).alias("shares"),
+            array_median(F.flatten(F.collect_list("slopes"))).alias("growth"),
+        )
     )
+
+
+def _moderated(growth: Column, market_growth: float) -> Column:
+    halfway = (F.coalesce(growth, F.lit(market_growth)) + market_growth) / 2
+    return F.greatest(F.lit(-_MAX_GROWTH), F.least(halfway, F.lit(_MAX_GROWTH)))
+
+
+def _level(recent_years: list[int], year: int) -> Column:
+    """The median of a country's recent years, each carried forward to `year` by its growth."""
+
+    def carried_forward(past: Column) -> Column:
+        visitors = F.coalesce(F.try_element_at("by_year", past), F.lit(0))
+        grown = visitors * F.exp(F.col("growth") * (year - past))
+        return F.when(past >= F.col("first_year"), grown)
+
+    return array_median(F.transform(F.lit(recent_years).cast("array<int>"), carried_forward))
+
+
+def _smoothed_share(month: Column) -> Column:
+    before, own, after = (F.get("shares", F.pmod(month + step, F.lit(12))) for step in (-1, 0, 1))
+    return (before + 2 * own + after) / 4

@@ -1,4 +1,7 @@
-"""The batch jobs, run on the archive into scratch folders. Each returns what its job wrote."""
+"""The batch jobs, run on the archive into scratch folders. Each returns what its job wrote.
+
+Replayed inputs and intermediate tables are removed as soon as the job is done.
+"""
 
 from functools import partial, reduce
 
@@ -20,13 +23,14 @@ from landfall.sources.raw_tables import load
 from landfall.sources.replay import replay_arrivals_csv, replay_rates_csv
 from landfall.sources.store import Store
 from landfall.sources.topics import FolderTopic
-from landfall.workspace import scratch_folder
+from landfall.workspace import scratch_folder, scratch_scope
 
 
 def first_look(spark: SparkSession, data_dir: str) -> DataFrame:
     """Exchange rates read from CSV: those `above` 5000 and the `top` twenty, by `section`."""
-    report = look_job.first_look(spark, replay_rates_csv(spark, data_dir))
-    report = save_report(report, scratch_folder(spark, "first-look"))
+    output = scratch_folder(spark, "first-look")
+    with scratch_scope():
+        report = save_report(look_job.first_look(spark, replay_rates_csv(spark, data_dir)), output)
     return _sections({"above": report["above"], "top": report["top"]}).select(
         "section",
         "place",
@@ -39,7 +43,8 @@ def first_look(spark: SparkSession, data_dir: str) -> DataFrame:
 def clean_export(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every record of the cleaned CSV export, and whether the outlier export has it too."""
     output = scratch_folder(spark, "clean-export")
-    export_job.clean_export(replay_arrivals_csv(spark, data_dir), output)
+    with scratch_scope():
+        export_job.clean_export(replay_arrivals_csv(spark, data_dir), output)
     cleaned = read_csv(spark, f"{output}/cleaned", export_job.EXPORT_SCHEMA)
     outliers = read_csv(spark, f"{output}/outliers", export_job.EXPORT_SCHEMA)
     flags = outliers.select("row_id", F.lit(True).alias("is_outlier"))
@@ -48,8 +53,10 @@ def clean_export(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def migration_report(spark: SparkSession, data_dir: str) -> DataFrame:
     """The migration report's results as one table by `section`, with each figure in `amount`."""
-    report = report_job.migration_report(replay_arrivals_csv(spark, data_dir))
-    report = save_report(report, scratch_folder(spark, "migration-report"))
+    output = scratch_folder(spark, "migration-report")
+    with scratch_scope():
+        raw = replay_arrivals_csv(spark, data_dir)
+        report = save_report(report_job.migration_report(raw), output)
 
     def section(table: str, figure: str) -> DataFrame:
         return report[table].withColumn("amount", F.col(figure).cast("bigint"))
@@ -81,7 +88,8 @@ def publish_messages(spark: SparkSession, data_dir: str) -> DataFrame:
     """The JSON messages published from the arrivals CSV, decoded again."""
     output = scratch_folder(spark, "publish")
     topic = FolderTopic(f"{output}/topic")
-    publish(replay_arrivals_csv(spark, data_dir), topic, f"{output}/rejects")
+    with scratch_scope():
+        publish(replay_arrivals_csv(spark, data_dir), topic, f"{output}/rejects")
     return decode_published(topic.read(spark))
 
 

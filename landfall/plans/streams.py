@@ -3,6 +3,7 @@
 from collections import deque
 from collections.abc import Callable
 from concurrent.futures import ThreadPoolExecutor
+from functools import partial
 from uuid import uuid4
 
 from pyspark.sql import DataFrame, SparkSession
@@ -32,43 +33,47 @@ from landfall.streaming import (
     totals,
     windows,
 )
-from landfall.workspace import scratch_folder
+from landfall.workspace import scratch_folder, scratch_scope
+
+_JSON, _TEXT = "json_messages", "text_messages"
 
 
 def stream_record_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Delimited messages per nationality."""
-    store = _catch_up(totals.start_record_counts, replay_topic(spark, data_dir, "text_messages"))
-    return store.read(totals.RECORD_COUNTS)
+    return _replay(spark, data_dir, totals.start_record_counts, _TEXT).read(totals.RECORD_COUNTS)
 
 
 def stream_running_sum(spark: SparkSession, data_dir: str) -> DataFrame:
     """Messages and visitors of every nationality, from the named table of running totals."""
-    messages, view = replay_topic(spark, data_dir, "json_messages"), _new_view()
-    _catch_up(totals.start_visitor_totals, messages, view=view)
+    view = _new_view()
+    _replay(spark, data_dir, partial(totals.start_visitor_totals, view=view), _JSON)
     return spark.table(view)
 
 
 def stream_top_nationalities(spark: SparkSession, data_dir: str) -> DataFrame:
     """The twenty nationalities with the most visitors in the JSON topic."""
-    board = _final_leaderboard(replay_topic(spark, data_dir, "json_messages"))
+    store = _new_store(spark)
+    with scratch_scope():
+        board = _final_leaderboard(replay_topic(spark, data_dir, _JSON), store)
     return board.select("place", "nacionalidad", "total_visitantes")
 
 
 def publish_to_leaderboard(spark: SparkSession, data_dir: str) -> DataFrame:
     """The top twenty at the end of the whole chain: CSV, JSON messages, stream, leaderboard."""
-    output = scratch_folder(spark, "publish")
-    topic = FolderTopic(f"{output}/topic")
-    publish(replay_arrivals_csv(spark, data_dir), topic, f"{output}/rejects")
-    board = _final_leaderboard(replay_capture(spark, topic.path))
+    store, rejects = _new_store(spark), f"{scratch_folder(spark, 'publish')}/rejects"
+    with scratch_scope():
+        topic = FolderTopic(scratch_folder(spark, "topic"))
+        publish(replay_arrivals_csv(spark, data_dir), topic, rejects)
+        board = _final_leaderboard(replay_capture(spark, topic.path), store)
     return board.select("place", "nacionalidad", "total_visitantes", "n_messages")
 
 
 def live_leaderboard_snapshots(spark: SparkSession, data_dir: str) -> DataFrame:
     """The top twenty as recorded every five seconds during a paced replay, and at its end."""
-    messages = replay_topic(spark, data_dir, "json_messages", batches=6)
     history, view = _new_store(spark), _new_view()
-    query = totals.start_visitor_totals(messages, _new_store(spark), view=view, every=1.5)
-    with ThreadPoolExecutor(1) as watcher:
+    with scratch_scope(), ThreadPoolExecutor(1) as watcher:
+        messages = replay_topic(spark, data_dir, _JSON, batches=6)
+        query = totals.start_visitor_totals(messages, _new_store(spark), view=view, every=1.5)
         boards = leaderboard.watch_leaderboard(spark, query, view)
         recording = watcher.submit(leaderboard.record_snapshots, boards, history)
         try:
@@ -76,6 +81,7 @@ def live_leaderboard_snapshots(spark: SparkSession, data_dir: str) -> DataFrame:
         finally:
             query.stop()
         recording.result()
+    spark.catalog.dropTempView(view)
     return history.read(leaderboard.SNAPSHOTS)
 
 
@@ -84,92 +90,90 @@ def stream_totals_restart(spark: SparkSession, data_dir: str) -> DataFrame:
 
     The job is restarted to read that backlog, and once more with nothing new to serve the result.
     """
-    messages = load(spark, data_dir, "json_messages")
+    messages, folder = load(spark, data_dir, _JSON), scratch_folder(spark, "stream")
     sent = F.unix_micros("sent_at")
     halfway = messages.agg(F.avg(sent)).first()[0] or 0
-    topic, folder = FolderTopic(scratch_folder(spark, "topic")), scratch_folder(spark, "stream")
 
-    def run_job() -> DataFrame:
+    def run_job(topic: FolderTopic) -> DataFrame:
         store, view = Store(spark, folder), _new_view()
         stream = topic.subscribe(spark, "earliest", folder)
         totals.start_visitor_totals(stream, store, view=view, every=None).awaitTermination()
         return spark.table(view)
 
-    for has_arrived in (sent < halfway, sent >= halfway):
-        topic.append(messages.where(has_arrived))
-        run_job()
-    return run_job()
+    with scratch_scope():
+        topic = FolderTopic(scratch_folder(spark, "topic"))
+        for has_arrived in (sent < halfway, sent >= halfway):
+            topic.append(messages.where(has_arrived))
+            run_job(topic)
+        return run_job(topic)
 
 
 def stream_continent_totals(spark: SparkSession, data_dir: str) -> DataFrame:
     """Messages and visitors per continent."""
-    messages = replay_topic(spark, data_dir, "json_messages")
     codes = load(spark, data_dir, "country_codes")
-    return _catch_up(totals.start_continent_totals, messages, codes).read(totals.CONTINENT_TOTALS)
+    start = partial(totals.start_continent_totals, country_codes=codes)
+    return _replay(spark, data_dir, start, _JSON).read(totals.CONTINENT_TOTALS)
 
 
 def stream_dedup_totals(spark: SparkSession, data_dir: str) -> DataFrame:
     """Messages and visitors per nationality, counting a redelivered message once."""
-    messages = replay_topic(spark, data_dir, "json_messages")
-    return _catch_up(redeliveries.start_deduplicated_totals, messages).read(totals.VISITOR_TOTALS)
+    store = _replay(spark, data_dir, redeliveries.start_deduplicated_totals, _JSON)
+    return store.read(totals.VISITOR_TOTALS)
 
 
 def stream_dead_letters(spark: SparkSession, data_dir: str) -> DataFrame:
     """Whether each JSON message was accepted, or why not."""
-    messages = replay_topic(spark, data_dir, "json_messages")
-    return dead_letters.outcomes(_catch_up(dead_letters.start_dead_letters, messages))
+    return dead_letters.outcomes(_replay(spark, data_dir, dead_letters.start_dead_letters, _JSON))
 
 
 def stream_monthly_upsert(spark: SparkSession, data_dir: str) -> DataFrame:
     """The latest report for each year, month and nationality."""
-    messages = replay_topic(spark, data_dir, "json_messages")
-    store = _catch_up(latest_reports.start_latest_reports, messages)
+    store = _replay(spark, data_dir, latest_reports.start_latest_reports, _JSON)
     return store.read(latest_reports.LATEST_REPORTS)
 
 
 def stream_hourly_totals(spark: SparkSession, data_dir: str) -> DataFrame:
     """Messages and visitors per hour of sending and nationality."""
-    messages = replay_topic(spark, data_dir, "json_messages")
-    return _catch_up(windows.start_hourly_totals, messages).read(windows.HOURLY_TOTALS)
+    return _replay(spark, data_dir, windows.start_hourly_totals, _JSON).read(windows.HOURLY_TOTALS)
 
 
 def stream_sliding_leaderboard(spark: SparkSession, data_dir: str) -> DataFrame:
     """The top twenty nationalities of the last 24 hours, every six hours."""
-    messages = replay_topic(spark, data_dir, "json_messages")
-    return windows.sliding_leaderboards(_catch_up(windows.start_sliding_totals, messages))
+    store = _replay(spark, data_dir, windows.start_sliding_totals, _JSON)
+    return windows.sliding_leaderboards(store)
 
 
 def stream_threshold_alerts(spark: SparkSession, data_dir: str) -> DataFrame:
     """The hour in which each nationality's running total first passed 50,000."""
-    messages = replay_topic(spark, data_dir, "json_messages")
-    return _catch_up(alerts.start_threshold_alerts, messages).read(alerts.ALERTS)
+    return _replay(spark, data_dir, alerts.start_threshold_alerts, _JSON).read(alerts.ALERTS)
 
 
 def stream_send_sessions(spark: SparkSession, data_dir: str) -> DataFrame:
     """The runs of sending on each shard of the delimited topic."""
-    messages = replay_topic(spark, data_dir, "text_messages")
-    return _catch_up(sessions.start_send_sessions, messages).read(sessions.SEND_SESSIONS)
+    store = _replay(spark, data_dir, sessions.start_send_sessions, _TEXT)
+    return store.read(sessions.SEND_SESSIONS)
 
 
 def stream_feed_match(spark: SparkSession, data_dir: str) -> DataFrame:
     """How many delimited messages repeat each JSON message within ten minutes."""
-    topics = [replay_topic(spark, data_dir, name) for name in ("json_messages", "text_messages")]
-    return feed_match.twins(_catch_up(feed_match.start_feed_match, *topics))
+    return feed_match.twins(_replay(spark, data_dir, feed_match.start_feed_match, _JSON, _TEXT))
 
 
 def stream_frequent_nationalities(spark: SparkSession, data_dir: str) -> DataFrame:
     """The twenty most frequent nationalities of the delimited topic, from bounded state."""
-    messages = replay_topic(spark, data_dir, "text_messages")
-    return frequent.most_frequent(_catch_up(frequent.start_frequent_nationalities, messages))
+    store = _replay(spark, data_dir, frequent.start_frequent_nationalities, _TEXT)
+    return frequent.most_frequent(store)
 
 
 def stream_landing_ingest(spark: SparkSession, data_dir: str) -> DataFrame:
     """The lines loaded and rejected, and the visitors loaded, for each delivered file."""
-    landed = replay_deliveries(load(spark, data_dir, "csv_lines"))
-    ledger = _catch_up(landing_ingest.start_landing_ingest, landed).read(landing_ingest.LEDGER)
+    store = _new_store(spark)
+    with scratch_scope():
+        landed = replay_deliveries(load(spark, data_dir, "csv_lines"))
+        landing_ingest.start_landing_ingest(landed, store, every=None).awaitTermination()
     delivery = F.regexp_extract("file_id", r"/file_id=(-?[0-9]+)/part=", 1).cast("bigint")
     sums = [F.sum(name).alias(name) for name in ("n_loaded", "n_rejected", "visitors")]
-    return ledger.groupBy(delivery.alias("file_id")).agg(*sums)
+    return store.read(landing_ingest.LEDGER).groupBy(delivery.alias("file_id")).agg(*sums)
 
 
 def _new_store(spark: SparkSession) -> Store:
@@ -181,14 +185,18 @@ def _new_view() -> str:
     return f"{totals.DEFAULT_VIEW}_{uuid4().hex}"
 
 
-def _catch_up(start: Callable[..., StreamingQuery], *inputs: DataFrame, **options: str) -> Store:
-    """Run a job on a new store until it has worked through its inputs."""
-    store = _new_store(inputs[0].sparkSession)
-    start(*inputs, store, every=None, **options).awaitTermination()
+def _replay(
+    spark: SparkSession, data_dir: str, start: Callable[..., StreamingQuery], *topics: str
+) -> Store:
+    """Run a job on a new store until it has worked through the archived topics."""
+    store = _new_store(spark)
+    with scratch_scope():
+        streams = [replay_topic(spark, data_dir, topic) for topic in topics]
+        start(*streams, store, every=None).awaitTermination()
     return store
 
 
-def _final_leaderboard(json_messages: DataFrame) -> DataFrame:
-    spark, view = json_messages.sparkSession, _new_view()
-    query = totals.start_visitor_totals(json_messages, _new_store(spark), view=view, every=None)
-    return deque(leaderboard.watch_leaderboard(spark, query, view), maxlen=1).pop()
+def _final_leaderboard(json_messages: DataFrame, store: Store) -> DataFrame:
+    view = _new_view()
+    query = totals.start_visitor_totals(json_messages, store, view=view, every=None)
+    return deque(leaderboard.watch_leaderboard(store.spark, query, view), maxlen=1).pop()

@@ -19,6 +19,8 @@ from landfall.workspace import materialize
 # RFC 4180: quotes are doubled, backslashes mean nothing and white space belongs to the value.
 _DIALECT = {
     "escape": '"',
+    # Left unset this is NUL, which the reader would then drop from quoted values.
+    "charToEscapeQuoteEscaping": '"',
     "ignoreLeadingWhiteSpace": False,
     "ignoreTrailingWhiteSpace": False,
 }
@@ -47,39 +49,17 @@ def read_csv(
 def read_large_csv(spark: SparkSession, path: str | list[str]) -> DataFrame:
     """Read CSV files that share a header as text, many tasks per file, although values span lines.
 
-    A line continues a record if an odd number of quotes precedes it in its file, and a running sum
-    finds that without any task reading a whole file. The price is a copy and a shuffle of the
-    lines. A quote that is never closed fails the job, since it would swallow the records after it.
+    A line with a quoted field would be badly quoted as part of a value. So it is a whole record and
+    is parsed where it lies. Only the other lines are copied and shuffled to be put together. A
+    quote that is never closed fails the job, since it would swallow the records after it.
     """
-    line = F.col("value")
-    lines = materialize(
-        spark.read.text(path, lineSep="\n").select(
-            F.col("_metadata.file_path").alias("file"),
-            F.col("_metadata.file_block_start").alias("split"),
-            F.monotonically_increasing_id().alias("position"),
-            has_odd_quotes(line).cast("int").alias("toggle"),
-            line,
-        )
-    )
-    is_filled = without_carriage_return(line) != ""
-    sums = {"toggles": (F.sum, F.col("toggle")), "filled_lines": (F.sum, is_filled.cast("int"))}
-    lines = running(lines, ["file"], [F.col("position")], sums, block=F.col("split"))
-    lines = lines.where(F.col("filled_lines") > 1)
-
-    continues = (F.col("toggles") - F.col("toggle")).bitwiseAND(1) == 1
-    is_piece = continues | (F.col("toggle") == 1)
-    unclosed = F.raise_error(F.concat(F.lit("a quote is left open in "), "file"))
-    piece = F.when(continues & ~continues_quoted_value(line), unclosed).otherwise(line)
-    pieces = F.sort_array(F.collect_list(F.struct("split", "position", piece.alias("piece"))))
-    rejoined = (
-        lines.where(is_piece)
-        .groupBy("file", F.shiftright(F.col("toggles") + 1, 1))
-        .agg(F.array_join(pieces["piece"], "\n").alias("value"))
-    )
-    records = lines.where(~is_piece & is_filled).select(line).union(rejoined.select(line))
+    line, text = F.col("value"), without_carriage_return("value")
+    lines = spark.read.text(path, lineSep="\n")
+    header = lines.where(text != "").select(text).first()[0]
+    is_record = ~has_odd_quotes(line) & ~continues_quoted_value(line) & (text != header)
+    records = lines.where(is_record).union(_join_pieces(lines.where(~is_record)))
     schema = read_csv(spark, path, line_breaks=False).schema.toDDL()
-    fields = F.from_csv(without_carriage_return(line), schema, _DIALECT)
-    return records.select(fields.alias("fields")).select("fields.*")
+    return records.select(F.from_csv(text, schema, _DIALECT).alias("fields")).select("fields.*")
 
 
 def write_csv(df: DataFrame, path: str, rows_per_file: int = 0) -> None:
@@ -116,3 +96,38 @@ def read_csv_in_order(
     files = rows.groupBy("_file").agg((through_this_file - F.max("_position")).alias("_shift"))
     shifted = join_lookup(rows, materialize(files), ["_file"], spread_by="_position")
     return shifted.select(*columns, (F.col("_position") + F.col("_shift")).alias("place"))
+
+
+def _join_pieces(lines: DataFrame) -> DataFrame:
+    """The records that lines make up, without each file's first.
+
+    A line continues a record if an odd number of quotes precedes it in its file, and a running sum
+    finds that without any task reading a whole file.
+    """
+    line = F.col("value")
+    placed = materialize(
+        lines.select(
+            F.col("_metadata.file_path").alias("file"),
+            F.col("_metadata.file_block_start").alias("split"),
+            F.monotonically_increasing_id().alias("position"),
+            has_odd_quotes(line).cast("int").alias("toggle"),
+            line,
+        )
+    )
+    is_filled = without_carriage_return(line) != ""
+    sums = {"toggles": (F.sum, F.col("toggle")), "filled_lines": (F.sum, is_filled.cast("int"))}
+    counted = running(placed, ["file"], [F.col("position")], sums, block=F.col("split"))
+    counted = counted.where(F.col("filled_lines") > 1)
+
+    continues = (F.col("toggles") - F.col("toggle")).bitwiseAND(1) == 1
+    is_piece = continues | (F.col("toggle") == 1)
+    ends_open = F.col("toggles_overall").bitwiseAND(1) == 1
+    unclosed = F.raise_error(F.concat(F.lit("a quote is left open in "), "file"))
+    piece = F.when(ends_open | continues & ~continues_quoted_value(line), unclosed).otherwise(line)
+    pieces = F.sort_array(F.collect_list(F.struct("split", "position", piece.alias("piece"))))
+    rejoined = (
+        counted.where(is_piece)
+        .groupBy("file", F.shiftright(F.col("toggles") + 1, 1))
+        .agg(F.array_join(pieces["piece"], "\n").alias("value"))
+    )
+    return counted.where(~is_piece & is_filled).select(line).union(rejoined.select(line))

@@ -64,11 +64,12 @@ class _Folder:
 
 
 class Store:
-    """The folder in which one job keeps its tables."""
+    """The folder in which one job keeps its tables and, if it streams, its checkpoint."""
 
     def __init__(self, spark: SparkSession, path: str, kept_versions: int = KEPT_VERSIONS):
         self.spark = spark
         self.path = str(path).rstrip("/")
+        self.checkpoint = f"{self.path}/_checkpoint"
         self._kept_versions = kept_versions
         self._in_use: list[OwnPath] = []
         self._replaced: deque[list[OwnPath]] = deque()

@@ -9,7 +9,7 @@ from pyspark.sql.streaming import StreamingQuery
 from landfall import filesystem
 from landfall.session import default_settings, is_local
 from landfall.sources.store import Store, Table
-from landfall.workspace import cached, scratch_scope
+from landfall.workspace import materialize, scratch_scope
 
 REFRESH_SECONDS = 5.0
 
@@ -30,9 +30,8 @@ def start_stream(
     After a failure Spark offers the last batch again. If that batch had been committed, it is
     computed for the sake of the stream's own state but not applied a second time.
     """
-    checkpoint = f"{store.path}/_checkpoint"
     last_applied = store.last_commit()
-    if last_applied >= 0 and not filesystem.exists(store.spark, checkpoint):
+    if last_applied >= 0 and not filesystem.exists(store.spark, store.checkpoint):
         raise RuntimeError(f"{store.path} has tables but no checkpoint to resume them from")
 
     def apply_once(rows: DataFrame, number: int) -> None:
@@ -45,7 +44,7 @@ def start_stream(
     trigger = {"availableNow": True} if every is None else {"processingTime": f"{every} seconds"}
     writer = stream.writeStream.outputMode(output_mode).foreachBatch(apply_once).trigger(**trigger)
     with default_settings(stream.sparkSession, _state_settings(store)):
-        return writer.start(checkpointLocation=checkpoint)
+        return writer.start(checkpointLocation=store.checkpoint)
 
 
 def keep_replacing(
@@ -87,9 +86,9 @@ def keep_merging(
     """
 
     def merge(batch: DataFrame, number: int) -> None:
-        with cached(combine(batch)) as new:
-            stored = store.read(table, table.partitions_of(new))
-            store.commit({table: combine(stored.unionByName(new))}, number)
+        new = materialize(combine(batch))
+        stored = store.read(table, table.partitions_of(new))
+        store.commit({table: combine(stored.unionByName(new))}, number)
 
     return start_stream(stream, store, merge, every)
 

@@ -1,6 +1,7 @@
 """Reading and writing CSV. The broken files are made up for the tests."""
 
 import csv
+from itertools import product
 from pathlib import Path
 
 import pytest
@@ -8,11 +9,11 @@ from pyspark.errors import PySparkException
 from pyspark.sql import functions as F
 
 from landfall.analytics.cleaning import blank_to_null
-from landfall.analytics.deliveries import scan_text
 from landfall.session import default_settings
 from landfall.sources import csv_files
 from landfall.sources.arrivals_csv import published_columns, read_arrivals_csv
-from landfall.sources.landing import read_landing
+from landfall.sources.landing import watch_landing
+from landfall.streaming.landing_ingest import LOADED, start_landing_ingest
 from tests.helpers import records, rows
 from tests.odd_tables import BOM, HEADER, NAMES
 
@@ -31,7 +32,7 @@ def write(path: Path, *lines: str, ending: str = "\n") -> str:
 
 @pytest.mark.parametrize("max_bytes_per_task", [2**30, 1])
 def test_every_text_survives_writing_and_reading(spark, tmp_path, small_splits, max_bytes_per_task):
-    names = [*NAMES, "a\n\nb", '"\n"', "\n", ",\n" * 600]
+    names = [*NAMES, ",\n" * 600, *map("".join, product(["", *'a ,"\\\r\n\x00'], repeat=3))]
     original = records(spark, [{"nacionalidad": name, "latitud_longitud": name} for name in names])
     csv_files.write_csv(published_columns(original).coalesce(2), f"{tmp_path}/out")
     read_back = read_arrivals_csv(spark, f"{tmp_path}/out", max_bytes_per_task)
@@ -62,6 +63,12 @@ def test_a_file_without_line_breaks_in_values_is_shared_among_tasks(spark, tmp_p
     assert len({row.task for row in found}) > 1
 
 
+def test_a_large_file_may_quote_everything_and_have_windows_endings(spark, tmp_path, small_splits):
+    lines = [BOM + '"a","b"', *['"1","x"', '",","two\r\n\r\nlines"', "", '"a","b"'] * 50]
+    found = csv_files.read_large_csv(spark, write(tmp_path / "all.csv", *lines, ending="\r\n"))
+    assert rows(found) == sorted([("1", "x"), (",", "two\r\n\r\nlines"), ("a", "b")] * 50)
+
+
 def test_a_missing_required_column_is_named(spark, tmp_path):
     path = write(tmp_path / "wrong.csv", HEADER.replace("Total", "Suma"))
     with pytest.raises(ValueError, match="no 'Total' column"):
@@ -92,11 +99,11 @@ def test_sorted_files_keep_one_order_and_share_a_common_value(spark, tmp_path, m
     assert rows(placed.select("place", "id")) == list(enumerate(in_order, start=1))
 
 
-def test_a_landed_file_keeps_its_header_when_tasks_share_it(spark, tmp_path, small_splits):
-    write(tmp_path / "a.csv", "Total,Mes", *[f"{n},Enero" for n in range(300)], ending="\r\n")
-    write(tmp_path / "b.csv", BOM + "Mes,Total", "Mayo,-1")
-    found = scan_text(read_landing(spark, str(tmp_path)))
-    assert rows(found.select(F.col("total").cast("int"), "mes", "status")) == [
-        (-1, "Mayo", "ok"),
-        *[(n, "Enero", "ok") for n in range(300)],
-    ]
+def test_a_landed_file_keeps_its_header_when_tasks_share_it(spark, tmp_path, store, small_splits):
+    folder = tmp_path / "landing"
+    folder.mkdir()
+    write(folder / "a.csv", "Total,Mes", *[f"{n},Enero" for n in range(300)], ending="\r\n")
+    write(folder / "b.csv", BOM + "Mes,Total", "Mayo,-1")
+    start_landing_ingest(watch_landing(spark, str(folder)), store, every=None).awaitTermination()
+    loaded = store.read(LOADED).select("total", "mes")
+    assert rows(loaded) == [(-1, "Mayo"), *[(n, "Enero") for n in range(300)]]

@@ -110,8 +110,20 @@ def test_encoded_messages_decode_to_the_published_records(spark, data_dir):
     assert Counter(tuple(message.values()) for message in sent) == Counter(published)
 
 
-def test_the_types_of_the_exchange_rates_are_inferred(spark, sample_dir):
-    assert rows(conversions.schema_report(spark, sample_dir)) == [
+def test_frequent_nationalities_are_counted_within_a_thousandth(spark, data_dir):
+    statement = "SELECT nacionalidad, count(*) FROM text_records WHERE nacionalidad > '' GROUP BY 1"
+    truth = Counter(dict(select(data_dir, statement)))
+    found = rows(streams.stream_frequent_nationalities(spark, data_dir))
+    slack = truth.total() / 1000
+    assert [row[0] for row in found] == list(range(1, min(len(truth), 20) + 1))
+    for (_, name, count, n_total), (_, count_at_place) in zip(found, truth.most_common()):
+        assert n_total == truth.total()
+        assert abs(count - truth[name]) <= slack and abs(count - count_at_place) <= slack
+
+
+@pytest.mark.parametrize("data_dir", ["sample", "odd"], indirect=True)
+def test_the_types_of_the_exchange_rates_are_inferred(spark, data_dir):
+    assert rows(conversions.schema_report(spark, data_dir)) == [
         (1, "VALOR", "double", True),
         (2, "VIGENCIADESDE", "date", True),
         (3, "VIGENCIAHASTA", "date", True),

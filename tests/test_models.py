@@ -7,6 +7,7 @@ import pytest
 
 from landfall.models import anomalies, clusters, forecast, imputation
 from landfall.plans import learning
+from landfall.sources.raw_tables import load
 from tests.helpers import code_list, monthly_records, records, rows, select
 
 MONTHS = np.arange(120)
@@ -75,6 +76,13 @@ def test_the_forecast_beats_the_baseline_on_the_sample(spark, sample_dir):
     assert errors.forecast_error < 0.8 * errors.baseline_error
 
 
+@pytest.mark.parametrize("year", [2017, 2018, 2023])
+def test_the_forecast_would_have_beaten_the_baseline_in_earlier_years(spark, sample_dir, year):
+    tables = [load(spark, sample_dir, name) for name in ("arrivals", "country_codes")]
+    errors = forecast.forecast_errors(forecast.forecast_year(*tables, year)).first()
+    assert errors.forecast_error < errors.baseline_error
+
+
 def test_every_country_with_a_past_gets_twelve_forecasts(spark, data_dir):
     statement = """SELECT nacionalidad, wanted::INT,
             sum(if(anio = 2024 AND month_no = wanted, visitors, 0))::BIGINT,
@@ -144,6 +152,10 @@ def test_planted_events_are_found_and_nothing_else(spark):
     assert rows(shared) == [("collapse", date(2019 + n // 12, n % 12 + 1, 1), 7) for n in range(14)]
 
 
+def test_short_series_of_awkward_records_raise_no_alarm(spark, odd_dir):
+    assert learning.unusual_months(spark, odd_dir).collect() == []
+
+
 @pytest.mark.parametrize(
     "query", [learning.seasonal_clusters, learning.origin_clusters, learning.unusual_months]
 )

@@ -1,12 +1,19 @@
 """Every named query whose result SQL can state returns what DuckDB makes of that SQL."""
 
+from functools import partial
+
 import pytest
 
 from landfall.plans.catalog import QUERIES, expected_sql
+from landfall.workspace import run_together
 from tests.helpers import assert_same_table, open_duckdb
 
 
 @pytest.mark.parametrize("name", [name for name in QUERIES if expected_sql(name)])
-def test_query_equals_its_sql(spark, data_dir, name):
-    expected = open_duckdb(data_dir).sql(expected_sql(name)).to_arrow_table()
-    assert_same_table(QUERIES[name](spark, data_dir), expected)
+def test_query_equals_its_sql(spark, sample_dir, odd_dir, empty_dir, name):
+    def compare(data_dir: str) -> None:
+        expected = open_duckdb(data_dir).sql(expected_sql(name)).to_arrow_table()
+        assert_same_table(QUERIES[name](spark, data_dir), expected)
+
+    # On so little data a query leaves most cores idle, so the three archives run side by side.
+    run_together(spark, [partial(compare, folder) for folder in (sample_dir, odd_dir, empty_dir)])

@@ -23,7 +23,7 @@ MIN_COVERAGE = 0.5
 # Fewer series than this in a month say nothing about the market as a whole.
 MIN_MARKET_SERIES = 5
 
-# A shift is judged on two spans of this many months on each side, or on one at the series' ends.
+# A shift is measured on two spans of this many months on each side, or one at the series' ends.
 SHIFT_SPAN = 12
 
 # The median absolute deviation of normal noise, in standard deviations.
@@ -135,7 +135,7 @@ def _without_market(months: DataFrame) -> DataFrame:
 
 
 def _with_steps(months: DataFrame) -> DataFrame:
-    """Add the lasting `step` in level at each month, if any, and the `step_noise` to judge it by.
+    """Add the lasting `step` in level at each month, if any, and the `step_noise` to weigh it by.
 
     A step lasts if both spans after it differ the same way from both spans before it.
     """

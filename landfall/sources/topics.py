@@ -16,8 +16,9 @@ from landfall.sources.folders import folder_reader
 
 START_POSITIONS = ("latest", "earliest")
 
-# Decoding costs far more than reading, so files are written in pieces that many tasks can share.
-_ROW_GROUP_BYTES = 2 * 2**20
+# Decoding costs far more than reading, so files are written in small row groups that many tasks can
+# share. Payloads seldom repeat, so a dictionary would only be built to be thrown away.
+_PARQUET_OPTIONS = {"parquet.block.size": 2 * 2**20, "parquet.enable.dictionary": False}
 
 
 @dataclass(frozen=True)
@@ -96,8 +97,8 @@ class FolderTopic:
 
     def append(self, messages: DataFrame, messages_per_file: int = 0) -> None:
         """Add messages that already have an identity, such as captured ones."""
-        options = {"maxRecordsPerFile": messages_per_file, "parquet.block.size": _ROW_GROUP_BYTES}
-        messages.write.mode("append").options(**options).parquet(self.path)
+        writer = messages.write.options(**_PARQUET_OPTIONS, maxRecordsPerFile=messages_per_file)
+        writer.mode("append").parquet(self.path)
 
 
 Topic = KafkaTopic | FolderTopic

@@ -7,6 +7,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql.streaming import StreamingQuery
 
 from landfall import filesystem
+from landfall.reporting import log
 from landfall.session import default_settings, is_local
 from landfall.sources.store import Store, Table
 from landfall.workspace import materialize, scratch_scope
@@ -38,6 +39,7 @@ def start_stream(
         if number > last_applied:
             with scratch_scope():
                 apply_batch(rows, number)
+            log.info("batch %d committed to %s", number, store.path)
         else:
             rows.write.format("noop").mode("append").save()
 

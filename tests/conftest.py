@@ -3,6 +3,7 @@ import os
 
 import pytest
 
+from landfall import workspace
 from landfall.session import build_session, default_settings
 from landfall.sources.store import Store
 from tests.odd_tables import HEADER, write_archive
@@ -26,7 +27,6 @@ TEN_RECORDS = """\
 def spark(tmp_path_factory):
     settings = {
         "spark.sql.shuffle.partitions": "4",
-        "spark.checkpoint.dir": str(tmp_path_factory.mktemp("checkpoints")),
         "spark.sql.warehouse.dir": str(tmp_path_factory.mktemp("warehouse")),
         # A zone that is off by a fraction of an hour shows any result that leans on the session's.
         "spark.sql.session.timeZone": "Asia/Kathmandu",
@@ -61,6 +61,14 @@ def store(spark, tmp_path):
     return Store(spark, str(tmp_path / "store"))
 
 
+@pytest.fixture
+def scratch(tmp_path, monkeypatch):
+    """A shared folder for one test alone, in which it can see what is left behind."""
+    folder = tmp_path / "scratch"
+    monkeypatch.setattr(workspace, "shared_root", lambda spark: str(folder))
+    return folder
+
+
 @pytest.fixture
 def arrivals_csv(tmp_path):
     path = tmp_path / "arrivals.csv"

@@ -1,6 +1,6 @@
 """Tables that are updated together, and the scratch folders beside them."""
 
-from pathlib import Path
+from types import SimpleNamespace
 
 import pytest
 from pyspark.errors import PySparkException
@@ -79,18 +79,19 @@ def test_small_appends_do_not_pile_up(spark, store, monkeypatch, partition_by):
     assert len(store.read(table).inputFiles()) <= 3
 
 
-def test_scratch_tables_lie_in_the_shared_folder_until_their_scope_ends(spark):
+def test_a_scratch_table_lasts_until_its_own_scope_ends(spark, scratch):
     outside = workspace.materialize(spark.range(3))
     with workspace.scratch_scope():
-        folder = Path(workspace.scratch_folder(spark, "test"))
-        assert folder.is_dir() and folder.parent == Path(spark.conf.get("spark.checkpoint.dir"))
-    assert not folder.exists()
+        workspace.materialize(spark.range(5))
+        assert len(list(scratch.iterdir())) == 2
+    assert len(list(scratch.iterdir())) == 1
     assert ids(outside) == [0, 1, 2]
 
 
-def test_a_cluster_without_a_shared_folder_is_refused(spark, monkeypatch):
-    monkeypatch.setattr(workspace, "is_local", lambda session: False)
-    monkeypatch.setattr(spark.conf, "get", lambda key, default: default)
-    monkeypatch.setattr(spark.sparkContext, "getCheckpointDir", lambda: None)
+def test_a_cluster_must_name_its_shared_folder():
+    context = SimpleNamespace(master="yarn", getCheckpointDir=lambda: None)
+    cluster = SimpleNamespace(conf={}, sparkContext=context)
     with pytest.raises(RuntimeError, match="spark.checkpoint.dir"):
-        workspace.shared_root(spark)
+        workspace.shared_root(cluster)
+    cluster.conf["spark.checkpoint.dir"] = "hdfs:///scratch/"
+    assert workspace.shared_root(cluster) == "hdfs:///scratch"

@@ -201,17 +201,15 @@ def test_a_late_message_joins_two_runs_of_sending(spark, tmp_path):
     assert runs == [(0, at(0), at(120), 6, 9), (0, at(151), at(151), 1, 2)]
 
 
-def test_twins_are_found_whichever_topic_is_late(spark, tmp_path):
+def test_twins_are_found_whichever_topic_is_late(spark, tmp_path, scratch):
     def text(offset: int, minutes: float):
         return message(offset, "2020,Enero,Chile,152,1,2,3", minutes)
 
-    scratch = Path(spark.conf.get("spark.checkpoint.dir"))
-    before = set(scratch.iterdir())
     job = Job(spark, tmp_path, feed_match.start_feed_match, n_topics=2)
     job.run([message(0, report(3), 0), message(1, report(4), 0)], [text(0, 10), text(1, 500)])
     store = job.run([message(2, report(3), 495)], [text(0, 10), text(2, -10), text(3, -10.01)])
     assert rows(feed_match.twins(store)) == [(0, 0, 2), (0, 1, 0), (0, 2, 1)]
-    assert set(scratch.iterdir()) == before
+    assert list(scratch.iterdir()) == []
 
 
 def test_twins_of_one_report_at_one_instant_are_counted_across_tasks(spark, many_partitions):

@@ -9,6 +9,7 @@ from landfall.operators.ranking import largest_first, top_k
 from landfall.operators.statistics import schema_report, summarize
 from landfall.reporting import Report
 from landfall.sources.csv_files import read_csv
+from landfall.workspace import materialize
 
 
 def first_look(
@@ -18,7 +19,7 @@ def first_look(
 
     The tables are its `schema`, a `preview` of 20 rows, a `summary` of every column, the rows with
     `column` strictly `above` the threshold, and the `top` `k` rows by that column, with ties going
-    by the other columns from left to right.
+    by the other columns from left to right. After the inference, the CSV is parsed only once.
     """
     table = read_csv(spark, path, infer_types=True, line_breaks=False)
     if column not in table.columns:
@@ -27,6 +28,7 @@ def first_look(
     if not isinstance(table.schema[column].dataType, NumericType):
         # One stray word makes the whole column text, which would rank 9 above 10.
         values = table.withColumn(column, as_column(column).try_cast("double"))
+    values = materialize(values)
     others = [name for name in table.columns if name != column]
     return {
         "schema": schema_report(table),

@@ -1,8 +1,9 @@
 """The raw inputs as they are archived: one Parquet file or folder per table."""
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql.types import StructType
 
-from landfall.filesystem import size_in_bytes
+from landfall.filesystem import require_absent, size_in_bytes
 from landfall.schema import ARRIVALS_SCHEMA, MESSAGE_SCHEMA
 
 SCHEMAS = {
@@ -22,6 +23,12 @@ def table_path(data_dir: str, name: str) -> str:
     return f"{data_dir}/{name}.parquet"
 
 
+def save(table: DataFrame, data_dir: str, name: str) -> None:
+    """Add a raw table to a data folder that doesn't have it yet."""
+    require_absent(table.sparkSession, table_path(data_dir, name))
+    table.to(StructType.fromDDL(SCHEMAS[name])).write.parquet(table_path(data_dir, name))
+
+
 def load(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     """Read a raw table. Its schema is declared, so no file is opened until a result is needed."""
     return spark.read.schema(SCHEMAS[name]).parquet(table_path(data_dir, name))

@@ -53,6 +53,11 @@ class Table:
         return [row[0] for row in rows.select(F.expr(self.partition_by)).distinct().collect()]
 
 
+def week_of(timestamp: str) -> str:
+    """A SQL expression to partition by: the weeks since 1970, the same in every time zone."""
+    return f"unix_seconds({timestamp}) div {7 * 24 * 3600}"
+
+
 @dataclass(frozen=True)
 class _Folder:
     """One entry of a manifest: the rows that one commit wrote to one partition of a table."""
@@ -115,18 +120,16 @@ class Store:
             raise ValueError(f"{self.path} is at commit {last} and can't take commit {number}")
         version = f"{number:012d}-{uuid4().hex}"
         current = self._manifest(last)
-        absorbed = {table: _small_folders(table, current) for table in changes}
-        run_together(
-            self.spark,
-            [partial(self._write, t, rows, absorbed[t], version) for t, rows in changes.items()],
-        )
-
-        for table in changes:
-            written = self._written_folders(table, version)
-            replaced = {*(clear or {}).get(table, ()), *(() if table.append else written)}
-            outdated = {f for f in current if f.table == table.name and f.partition in replaced}
-            current = (current - outdated - absorbed[table]) | set(written.values())
-        self._publish(number, current)
+
+        def update(table: Table) -> set[_Folder]:
+            cleared = (clear or {}).get(table, ())
+            folders = {f for f in current if f.table == table.name and f.partition not in cleared}
+            return self._update(table, folders, changes[table], version)
+
+        changed = {table.name for table in changes}
+        untouched = {folder for folder in current if folder.table not in changed}
+        updated = run_together(self.spark, [partial(update, table) for table in changes])
+        self._publish(number, untouched.union(*updated))
 
     def _manifest_path(self, number: int) -> str:
         return f"{self.path}/_commits/{number:012d}.json"
@@ -148,30 +151,35 @@ class Store:
             return self.spark.createDataFrame([], table.schema).limit(0)
         return self.spark.read.schema(table.schema).parquet(*sorted(map(self._locate, folders)))
 
-    def _write(self, table: Table, rows: DataFrame, absorbed: set[_Folder], version: str) -> None:
+    def _update(
+        self, table: Table, folders: set[_Folder], rows: DataFrame, version: str
+    ) -> set[_Folder]:
+        """Write rows to a table that consists of `folders`, and return what it then consists of."""
         fields = StructType.fromDDL(table.schema)
         rows = rows.selectExpr(*[f"cast({f.name} as {f.dataType.simpleString()})" for f in fields])
-        if absorbed:
-            rows = self._rows(table, absorbed).unionByName(rows).hint("rebalance")
-        writer = rows.write
-        if table.partition_by is not None:
-            grouped = rows.withColumn("part", F.expr(table.partition_by)).hint("rebalance", "part")
-            writer = grouped.write.partitionBy("part")
-        target = OwnPath.new_folder(self.spark, f"{self.path}/{table.name}/{version}")
-        self._in_use.append(target)
-        writer.mode("append").parquet(target.path)
-
-    def _written_folders(self, table: Table, version: str) -> dict[int | None, _Folder]:
-        root = f"{self.path}/{table.name}/{version}"
-        partitions: list[int | None] = [None]
-        if table.partition_by is not None:
-            names = filesystem.list_names(self.spark, root)
-            partitions = [int(n.removeprefix("part=")) for n in names if n.startswith("part=")]
-        folders = {}
-        for partition in partitions:
-            size = filesystem.size_in_bytes(self.spark, _partition_path(root, partition))
-            folders[partition] = _Folder(table.name, version, partition, size)
-        return folders
+        if piled_up := _piled_up(folders):
+            rows = self._rows(table, piled_up).unionByName(rows).hint("rebalance")
+        written = self._write(table, rows, version)
+        if table.append:
+            return (folders - piled_up) | written
+        replaced = {folder.partition for folder in written}
+        return {folder for folder in folders if folder.partition not in replaced} | written
+
+    def _write(self, table: Table, rows: DataFrame, version: str) -> set[_Folder]:
+        root = OwnPath.new_folder(self.spark, f"{self.path}/{table.name}/{version}")
+        self._in_use.append(root)
+
+        def entry(partition: int | None) -> _Folder:
+            size = filesystem.size_in_bytes(self.spark, _partition_path(root.path, partition))
+            return _Folder(table.name, version, partition, size)
+
+        if table.partition_by is None:
+            rows.write.mode("append").parquet(root.path)
+            return {entry(None)}
+        grouped = rows.withColumn("part", F.expr(table.partition_by)).hint("rebalance", "part")
+        grouped.write.mode("append").partitionBy("part").parquet(root.path)
+        names = filesystem.list_names(self.spark, root.path)
+        return {entry(int(name.split("=")[1])) for name in names if name.startswith("part=")}
 
     def _publish(self, number: int, folders: set[_Folder]) -> None:
         """Write the manifest, then remove what this run wrote and has long since replaced."""
@@ -189,8 +197,8 @@ def _partition_path(root: str, partition: int | None) -> str:
     return root if partition is None else f"{root}/part={partition}"
 
 
-def _small_folders(table: Table, folders: set[_Folder]) -> set[_Folder]:
+def _piled_up(folders: set[_Folder]) -> set[_Folder]:
     """A table's small folders in those partitions where they have piled up."""
-    small = [f for f in folders if f.table == table.name and f.size < _SMALL_BYTES]
+    small = [folder for folder in folders if folder.size < _SMALL_BYTES]
     per_partition = Counter(folder.partition for folder in small)
     return {folder for folder in small if per_partition[folder.partition] >= MAX_SMALL_FOLDERS}

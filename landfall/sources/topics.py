@@ -16,6 +16,9 @@ from landfall.sources.folders import folder_reader
 
 START_POSITIONS = ("latest", "earliest")
 
+# Without a limit, one task would decode all that a busy Kafka partition adds to a batch.
+_MESSAGES_PER_TASK = 500_000
+
 # Decoding costs far more than reading, so files are written in small row groups that many tasks can
 # share. Payloads seldom repeat, so a dictionary would only be built to be thrown away.
 _PARQUET_OPTIONS = {"parquet.block.size": 2 * 2**20, "parquet.enable.dictionary": False}
@@ -35,6 +38,7 @@ class KafkaTopic:
             "kafka.bootstrap.servers": self.servers,
             "subscribe": self.name,
             "startingOffsets": start,
+            "maxRecordsPerPartition": str(_MESSAGES_PER_TASK),
         }
         if self.messages_per_batch:
             options["maxOffsetsPerTrigger"] = str(self.messages_per_batch)

@@ -143,7 +143,7 @@ def test_the_leaderboard_is_recorded_while_the_stream_runs(spark, tmp_path, stor
 
 def test_a_redelivery_is_recognised_after_a_restart(spark, tmp_path):
     offsets = [-(2**63), -65, -1, 0, 63, 64, 2**24, 2**63 - 1]
-    delivered = [message(offset, report(1)) for offset in offsets]
+    delivered = [message(offset, report(1), 9000 * n) for n, offset in enumerate(offsets)]
     job = Job(spark, tmp_path, redeliveries.start_deduplicated_totals)
     job.run(delivered[::2] * 2)
     store = job.run([*delivered, message(0, report(100), shard=1)])
@@ -264,6 +264,7 @@ def test_a_kafka_address_becomes_the_connectors_options():
         "kafka.bootstrap.servers": "one:9092,two:9092",
         "subscribe": "arrivals",
         "startingOffsets": "latest",
+        "maxRecordsPerPartition": "500000",
         "maxOffsetsPerTrigger": "500",
     }
     assert topic.write_options()["topic"] == "arrivals"

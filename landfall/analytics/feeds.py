@@ -2,13 +2,13 @@
 
 from collections.abc import Mapping
 from datetime import timedelta
-from functools import reduce
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from landfall.functions.numbers import floor_div, parse_count
 from landfall.functions.text import empty_to_null
+from landfall.operators.projection import stack
 from landfall.operators.running import running
 from landfall.schema import MESSAGE_ID
 from landfall.sources.messages import decode_json
@@ -58,10 +58,9 @@ def audit_shards(
     """
     shard = ["topic", "shard_id"]
     sent = F.unix_micros("sent_at").alias("sent")
-    labelled = [rows.withColumn("topic", F.lit(name)) for name, rows in topics.items()]
-    deliveries = reduce(DataFrame.unionByName, labelled).select("topic", *MESSAGE_ID, sent)
+    deliveries = stack(rows.withColumn("topic", F.lit(name)) for name, rows in topics.items())
     messages = running(
-        deliveries.groupBy(*shard, "msg_offset", "sent").count(),
+        deliveries.groupBy(*shard, "msg_offset", sent).count(),
         shard,
         [F.col("msg_offset")],
         {"latest": (F.max, F.col("sent"))},

@@ -1,6 +1,7 @@
-"""Projections that `select` and `withColumns` don't offer."""
+"""Small ways of shaping a frame that the DataFrame API doesn't offer."""
 
-from collections.abc import Mapping, Sequence
+from collections.abc import Iterable, Mapping, Sequence
+from functools import partial, reduce
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -27,3 +28,8 @@ def constant_rows(spark: SparkSession, rows: Sequence[Mapping[str, object]]) ->
     """A few literal rows. Unlike `createDataFrame`, this starts no Python worker."""
     structs = [F.struct(*[F.lit(value).alias(name) for name, value in row.items()]) for row in rows]
     return spark.range(0, 1, 1, 1).select(F.inline(F.array(*structs)))
+
+
+def stack(tables: Iterable[DataFrame]) -> DataFrame:
+    """The rows of all tables, matched by column name, with null for a column that one lacks."""
+    return reduce(partial(DataFrame.unionByName, allowMissingColumns=True), tables)

@@ -1,13 +1,13 @@
 """Schema and column statistics of any table, as tables."""
 
-from collections.abc import Sequence
+from collections.abc import Mapping, Sequence
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import NumericType
 
 from landfall.functions.text import as_column, empty_to_null
-from landfall.operators.projection import constant_rows
+from landfall.operators.projection import constant_rows, stack
 
 QUARTILES = {"p25": 25, "p50": 50, "p75": 75}
 
@@ -32,26 +32,28 @@ def schema_report(df: DataFrame) -> DataFrame:
 def summarize(
     df: DataFrame, columns: Sequence[str] | None = None, *, quartiles: bool = True
 ) -> DataFrame:
-    """One typed row of statistics per column, over its non-null values, in a single pass.
+    """One typed row of statistics per column, over its non-null values, reading each column once.
 
     Numeric columns get a count, mean, sample standard deviation, extremes and, unless switched off,
     estimated quartiles. Other columns get a count, and their extremes as `min_text` and `max_text`.
     """
-    columns = list(columns or df.columns)
-    statistics = [
-        _number_statistics(name, quartiles)
-        if isinstance(df.schema[name].dataType, NumericType)
-        else _text_statistics(name)
-        for name in columns
-    ]
-    # Taking the numeric rows first puts the text extremes last, wherever text columns stand.
-    names = dict.fromkeys(name for row in sorted(statistics, key=len, reverse=True) for name in row)
+    numeric, other = {}, {}
+    for name in columns or df.columns:
+        if isinstance(df.schema[name].dataType, NumericType):
+            numeric[name] = _number_statistics(name, quartiles)
+        else:
+            other[name] = _text_statistics(name)
+    # Extremes of text would take the sums out of generated code, so the two kinds are kept apart.
+    return stack(_row_per_column(df, statistics) for statistics in (numeric, other) if statistics)
+
+
+def _row_per_column(df: DataFrame, statistics: Mapping[str, Mapping[str, Column]]) -> DataFrame:
     rows = [
         F.struct(
             F.lit(column).alias("column_name"),
-            *[row.get(name, F.lit(None)).alias(name) for name in names],
+            *[figure.alias(name) for name, figure in figures.items()],
         )
-        for column, row in zip(columns, statistics)
+        for column, figures in statistics.items()
     ]
     return df.agg(F.array(*rows).alias("rows")).select(F.inline("rows"))
 

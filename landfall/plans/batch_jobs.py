@@ -3,8 +3,6 @@
 Replayed inputs and intermediate tables are removed as soon as the job is done.
 """
 
-from functools import partial, reduce
-
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -16,6 +14,7 @@ from landfall.jobs import migration_report as report_job
 from landfall.jobs import monthly_totals
 from landfall.jobs.publish import publish
 from landfall.jobs.validate import validate
+from landfall.operators.projection import stack
 from landfall.reporting import Report, save_report
 from landfall.sources.csv_files import read_csv, read_csv_in_order
 from landfall.sources.messages import decode_published
@@ -127,5 +126,4 @@ def merge_deliveries(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def _sections(tables: Report) -> DataFrame:
-    labelled = [table.withColumn("section", F.lit(name)) for name, table in tables.items()]
-    return reduce(partial(DataFrame.unionByName, allowMissingColumns=True), labelled)
+    return stack(table.withColumn("section", F.lit(name)) for name, table in tables.items())

@@ -13,6 +13,7 @@ from pyspark.sql.streaming import StreamingQuery
 from landfall.jobs.publish import publish
 from landfall.sources.raw_tables import load
 from landfall.sources.replay import (
+    archived_file_id,
     replay_arrivals_csv,
     replay_capture,
     replay_deliveries,
@@ -171,9 +172,9 @@ def stream_landing_ingest(spark: SparkSession, data_dir: str) -> DataFrame:
     with scratch_scope():
         landed = replay_deliveries(load(spark, data_dir, "csv_lines"))
         landing_ingest.start_landing_ingest(landed, store, every=None).awaitTermination()
-    delivery = F.regexp_extract("file_id", r"/file_id=(-?[0-9]+)/part=", 1).cast("bigint")
+    delivery = archived_file_id("file_id").alias("file_id")
     sums = [F.sum(name).alias(name) for name in ("n_loaded", "n_rejected", "visitors")]
-    return store.read(landing_ingest.LEDGER).groupBy(delivery.alias("file_id")).agg(*sums)
+    return store.read(landing_ingest.LEDGER).groupBy(delivery).agg(*sums)
 
 
 def _new_store(spark: SparkSession) -> Store:

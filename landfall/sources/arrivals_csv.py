@@ -2,7 +2,6 @@
 
 import re
 from collections import defaultdict
-from functools import partial, reduce
 from urllib.parse import unquote
 
 from pyspark.sql import DataFrame, SparkSession
@@ -10,6 +9,7 @@ from pyspark.sql import functions as F
 
 from landfall.functions.csv_fields import continues_quoted_value, has_odd_quotes
 from landfall.functions.text import as_column
+from landfall.operators.projection import stack
 from landfall.schema import ARRIVAL_HEADERS, OPTIONAL_FIELDS
 from landfall.sources.csv_files import read_csv, read_large_csv
 
@@ -21,7 +21,7 @@ def read_arrivals_csv(
 ) -> DataFrame:
     """Read published arrivals files as text, under the standard column names and with a `row_id`.
 
-    A first, cheap pass inspects the files. It lets files with different headers share a folder, and
+    A first pass inspects the files' lines. It lets files with different headers share a folder, and
     picks for each the fastest reader that keeps its records whole without overloading a task.
 
     Unless every file has a `row_id` column, records are numbered as they are read.
@@ -33,8 +33,7 @@ def read_arrivals_csv(
     ]
     if not frames:
         raise ValueError(f"no CSV file with a header at {path}")
-    union = partial(DataFrame.unionByName, allowMissingColumns=True)
-    records = reduce(union, map(standard_columns, frames))
+    records = stack(map(standard_columns, frames))
     if all("row_id" in frame.columns for frame in frames):
         return records
     return records.select(F.monotonically_increasing_id().alias("row_id"), *ARRIVAL_HEADERS)

@@ -6,7 +6,7 @@ job as the CSV files, landing folder or topic it once was, with every row and va
 
 import math
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from landfall import filesystem
@@ -66,7 +66,7 @@ def replay_capture(spark: SparkSession, path: str, batches: int = MIN_BATCHES) -
 
 
 def replay_deliveries(lines: DataFrame, lines_per_part: int = _MAX_ROWS_PER_FILE) -> DataFrame:
-    """Stream archived CSV lines from a landing folder that holds `file_id=<n>/` per delivery.
+    """Stream archived CSV lines from a landing folder; `archived_file_id` leads back from a path.
 
     A delivery too large for one task to write lands in several parts, each under its header.
     """
@@ -83,11 +83,12 @@ def replay_deliveries(lines: DataFrame, lines_per_part: int = _MAX_ROWS_PER_FILE
     folder = f"{scratch_folder(spark, 'landing')}/files"
     (
         join_lookup(lines, deliveries, ["file_id"], spread_by="line_no")
-        .select("file_id", F.explode(parts).alias("part"), "line_no", "line_text")
-        .repartition("file_id", "part")
-        .sortWithinPartitions("file_id", "part", "line_no")
+        .withColumn("part", F.explode(parts))
+        .select(F.concat_ws("_", "file_id", "part").alias("delivery"), "line_no", "line_text")
+        .repartition("delivery")
+        .sortWithinPartitions("delivery", "line_no")
         .drop("line_no")
-        .write.partitionBy("file_id", "part")
+        .write.partitionBy("delivery")
         .option("maxRecordsPerFile", 0)
         .text(folder, lineSep="\r\n")
     )
@@ -95,6 +96,11 @@ def replay_deliveries(lines: DataFrame, lines_per_part: int = _MAX_ROWS_PER_FILE
     return watch_landing(spark, folder, _files_per_batch(spark, folder, n_files, MIN_BATCHES))
 
 
+def archived_file_id(path: str) -> Column:
+    """The `file_id` of the delivery that `replay_deliveries` landed at the path in a column."""
+    return F.regexp_extract(path, r"/delivery=(-?[0-9]+)_[0-9]+/[^/]+\z", 1).cast("bigint")
+
+
 def _rows_per_file(table: DataFrame, batches: int) -> int:
     """A file size that gives every core work in each batch, without files being tiny or huge."""
     per_batch = max(table.count(), 1) / batches

@@ -8,7 +8,9 @@ from pathlib import Path
 import pytest
 from pyspark.errors import StreamingQueryException
 
+from landfall.sources import replay
 from landfall.sources.landing import watch_landing
+from landfall.sources.raw_tables import SCHEMAS
 from landfall.sources.store import Store
 from landfall.sources.topics import FolderTopic, KafkaTopic, from_kafka_records, open_topic
 from landfall.streaming import (
@@ -257,6 +259,26 @@ def test_landed_files_load_once_however_old_they_are(spark, tmp_path):
     assert rows(rejected) == [("bad_quotes", 'Abril,"5'), ("bad_total", "Julio,n/d")]
 
 
+def test_a_large_archived_delivery_lands_in_parts_that_all_have_its_header(spark, store):
+    content = [(-7, -1, "Total"), *[(-7, n, str(n)) for n in range(100)]]
+    landed = replay.replay_deliveries(frame(spark, content, SCHEMAS["csv_lines"]), 30)
+    landing_ingest.start_landing_ingest(landed, store, every=None).awaitTermination()
+    loaded = store.read(landing_ingest.LOADED).select(replay.archived_file_id("file_id"), "total")
+    assert rows(loaded) == [(-7, n) for n in range(100)]
+    assert store.read(landing_ingest.LEDGER).count() == 4
+
+
+@pytest.mark.parametrize("messages_per_file", [1, 6])
+def test_a_capture_is_replayed_in_several_batches(spark, tmp_path, store, messages_per_file):
+    capture = FolderTopic(f"{tmp_path}/capture")
+    sent = messages(spark, [message(n, report(1)) for n in range(6)])
+    capture.append(sent.coalesce(1), messages_per_file)
+    stream = replay.replay_capture(spark, capture.path)
+    query = totals.start_visitor_totals(stream, store, every=None)
+    query.awaitTermination()
+    assert [progress.numInputRows for progress in query.recentProgress] == [2, 2, 2]
+
+
 def test_a_kafka_address_becomes_the_connectors_options():
     topic = open_topic("kafka://one:9092,two:9092/arrivals", batch_size=500)
     assert topic == KafkaTopic("one:9092,two:9092", "arrivals", 500)

@@ -19,6 +19,8 @@ def build_session(
         "spark.sql.files.openCostInBytes": "512k",
         # Likewise, monthly series are few bytes but pass through many windows.
         "spark.sql.adaptive.coalescePartitions.minPartitionSize": "128k",
+        # A task that writes to only a few partitions then needn't sort its rows first.
+        "spark.sql.maxConcurrentOutputFileWriters": "4",
         # Recording each expression's Python call site takes longer than planning the query.
         "spark.python.sql.dataFrameDebugging.enabled": "false",
         "spark.ui.enabled": "false",
@@ -32,14 +34,22 @@ def is_local(spark: SparkSession) -> bool:
     return spark.sparkContext.master.startswith("local")
 
 
+def where_unset(spark: SparkSession, settings: Mapping[str, str]) -> dict[str, str]:
+    """Those settings for which the session has no value of its own."""
+    return {key: value for key, value in settings.items() if spark.conf.get(key, None) is None}
+
+
 @contextmanager
-def default_settings(spark: SparkSession, settings: Mapping[str, str]) -> Iterator[None]:
-    """Apply, for the length of the block, those settings that the session leaves unset."""
-    unset = [key for key in settings if spark.conf.get(key, None) is None]
-    for key in unset:
-        spark.conf.set(key, settings[key])
+def temporary_settings(spark: SparkSession, settings: Mapping[str, str]) -> Iterator[None]:
+    """Apply settings for the length of the block, and then put back what was there."""
+    before = {key: spark.conf.get(key, None) for key in settings}
+    for key, value in settings.items():
+        spark.conf.set(key, value)
     try:
         yield
     finally:
-        for key in unset:
-            spark.conf.unset(key)
+        for key, value in before.items():
+            if value is None:
+                spark.conf.unset(key)
+            else:
+                spark.conf.set(key, value)

@@ -1,6 +1,7 @@
 """Running a stream into a store, each micro-batch exactly once."""
 
 from collections.abc import Callable
+from threading import Lock
 from urllib.parse import urlparse
 
 from pyspark.sql import DataFrame
@@ -8,12 +9,19 @@ from pyspark.sql.streaming import StreamingQuery
 
 from landfall import filesystem
 from landfall.reporting import log
-from landfall.session import default_settings, is_local
+from landfall.session import is_local, temporary_settings, where_unset
 from landfall.sources.store import Store, Table
 from landfall.workspace import materialize, scratch_scope
 
 REFRESH_SECONDS = 5.0
 
+# Each partition of state writes files in every batch and is never merged with others. Sums by name
+# need far fewer than a session sized for shuffling records would give them.
+MAX_STATE_PARTITIONS = 256
+
+_starting = Lock()
+
+_PARTITIONS = "spark.sql.shuffle.partitions"
 _PACKAGE = "org.apache.spark.sql.execution.streaming"
 _ROCKS_DB_STATE = f"{_PACKAGE}.state.RocksDBStateStoreProvider"
 _LOCAL_CHECKPOINTS = f"{_PACKAGE}.checkpointing.FileSystemBasedCheckpointFileManager"
@@ -45,8 +53,11 @@ def start_stream(
 
     trigger = {"availableNow": True} if every is None else {"processingTime": f"{every} seconds"}
     writer = stream.writeStream.outputMode(output_mode).foreachBatch(apply_once).trigger(**trigger)
-    with default_settings(stream.sparkSession, _state_settings(store)):
-        return writer.start(checkpointLocation=store.checkpoint)
+    # A query copies the session's settings as it starts, so they are needed only that long.
+    with _starting:
+        settings = _stream_settings(store, has_state=output_mode != "append")
+        with temporary_settings(stream.sparkSession, settings):
+            return writer.start(checkpointLocation=store.checkpoint)
 
 
 def keep_replacing(
@@ -95,14 +106,18 @@ def keep_merging(
     return start_stream(stream, store, merge, every)
 
 
-def _state_settings(store: Store) -> dict[str, str]:
-    """Keep state off the heap, and checkpoint only what each batch changes."""
-    settings = {
+def _stream_settings(store: Store, has_state: bool) -> dict[str, str]:
+    """Keep state off the heap and in few partitions, and checkpoint only what a batch changes."""
+    spark = store.spark
+    defaults = {
         "spark.sql.streaming.stateStore.providerClass": _ROCKS_DB_STATE,
         "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
     }
-    if is_local(store.spark) and urlparse(store.path).scheme in ("", "file"):
+    if is_local(spark) and urlparse(store.path).scheme in ("", "file"):
         # On a local disk, Spark's default checkpoint manager starts a process for every rename.
-        settings["spark.sql.streaming.checkpointFileManagerClass"] = _LOCAL_CHECKPOINTS
-        settings["spark.sql.shuffle.partitions"] = str(store.spark.sparkContext.defaultParallelism)
+        defaults["spark.sql.streaming.checkpointFileManagerClass"] = _LOCAL_CHECKPOINTS
+    settings = where_unset(spark, defaults)
+    if has_state:
+        most = spark.sparkContext.defaultParallelism if is_local(spark) else MAX_STATE_PARTITIONS
+        settings[_PARTITIONS] = str(min(int(spark.conf.get(_PARTITIONS)), most))
     return settings

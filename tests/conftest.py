@@ -4,7 +4,7 @@ import os
 import pytest
 
 from landfall import workspace
-from landfall.session import build_session, default_settings
+from landfall.session import build_session, temporary_settings
 from landfall.sources.store import Store
 from tests.odd_tables import HEADER, write_archive
 
@@ -85,5 +85,5 @@ def logged(caplog):
 @pytest.fixture
 def many_partitions(spark):
     """Keep shuffles as wide as they are on large data, where Spark can't merge them into one."""
-    with default_settings(spark, {"spark.sql.adaptive.coalescePartitions.enabled": "false"}):
+    with temporary_settings(spark, {"spark.sql.adaptive.coalescePartitions.enabled": "false"}):
         yield

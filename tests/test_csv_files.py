@@ -9,7 +9,7 @@ from pyspark.errors import PySparkException
 from pyspark.sql import functions as F
 
 from landfall.analytics.cleaning import blank_to_null
-from landfall.session import default_settings
+from landfall.session import temporary_settings
 from landfall.sources import csv_files
 from landfall.sources.arrivals_csv import published_columns, read_arrivals_csv
 from landfall.sources.landing import watch_landing
@@ -21,7 +21,7 @@ from tests.odd_tables import BOM, HEADER, NAMES
 @pytest.fixture
 def small_splits(spark):
     """Have several tasks share even a small file."""
-    with default_settings(spark, {"spark.sql.files.maxPartitionBytes": "700"}):
+    with temporary_settings(spark, {"spark.sql.files.maxPartitionBytes": "700"}):
         yield
 
 

@@ -8,6 +8,7 @@ from pathlib import Path
 import pytest
 from pyspark.errors import StreamingQueryException
 
+from landfall.session import temporary_settings
 from landfall.sources import replay
 from landfall.sources.landing import watch_landing
 from landfall.sources.raw_tables import SCHEMAS
@@ -118,6 +119,15 @@ def test_a_batch_that_fails_counts_once(spark, tmp_path, monkeypatch, start, tab
     assert rows(store.read(table).select("n_messages", "total_visitantes")) == [(2, 15)]
 
 
+def test_state_gets_few_partitions_and_the_session_keeps_its_settings(spark, tmp_path):
+    with temporary_settings(spark, {"spark.sql.shuffle.partitions": "5000"}):
+        before = spark.conf.getAll
+        store = Job(spark, tmp_path, totals.start_visitor_totals).run([message(0, report(1))])
+        assert spark.conf.getAll == before
+    partitions = list(Path(store.checkpoint).glob("state/0/[0-9]*"))
+    assert len(partitions) == spark.sparkContext.defaultParallelism
+
+
 def test_tables_without_their_checkpoint_are_not_resumed(spark, tmp_path, store):
     store.commit({totals.VISITOR_TOTALS: store.read(totals.VISITOR_TOTALS)})
     with pytest.raises(RuntimeError, match="no checkpoint"):

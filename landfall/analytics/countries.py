@@ -3,13 +3,14 @@
 The matching runs on the distinct pairs of name and code, not on the records.
 """
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from landfall.analytics.cleaning import visitors_by
 from landfall.functions.text import empty_to_null, name_key, padded_code
 from landfall.operators.edit_distance import join_within_edits
 from landfall.operators.lookup import join_lookup
+from landfall.operators.ranking import leader
 from landfall.workspace import materialize
 
 # The kinds of evidence for a country, from strongest to weakest.
@@ -74,3 +75,32 @@ def visitors_by_country(resolved: DataFrame) -> DataFrame:
         F.sum("visitors").alias("visitors"),
         F.sum(F.when(is_official, 0).otherwise(F.col("visitors"))).alias("misfiled_visitors"),
     )
+
+
+def renames(raw: DataFrame, min_records: int = 3) -> DataFrame:
+    """The codes whose usual name changed, with the old name's last year and the new one's first.
+
+    In a series by name, a rename looks like one market vanishing and another appearing. A name is
+    usual in a year if it has most of the code's records, and at least `min_records` of them. A
+    change only of case, accents or spacing is no rename.
+    """
+    n_records, name = F.col("n_records"), F.col("nacionalidad")
+    coded = raw.withColumn("codigo_iso", padded_code("codigo_iso")).dropna(subset="codigo_iso")
+    usual_names = (
+        visitors_by(coded, "codigo_iso", "anio", "nacionalidad")
+        .groupBy("codigo_iso", "anio")
+        .agg(
+            leader(name, n_records).alias("nacionalidad"),
+            F.max(n_records).alias("n_usual"),
+            F.sum(n_records).alias("n_records"),
+        )
+        .where((F.col("n_usual") >= min_records) & (F.col("n_usual") * 2 > n_records))
+    )
+    timeline = Window.partitionBy("codigo_iso").orderBy("anio")
+    return usual_names.select(
+        "codigo_iso",
+        F.lag(name).over(timeline).alias("former_name"),
+        F.lag("anio").over(timeline).alias("last_year"),
+        name.alias("new_name"),
+        F.col("anio").alias("first_year"),
+    ).where(name_key("former_name") != name_key("new_name"))

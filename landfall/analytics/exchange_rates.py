@@ -1,11 +1,13 @@
-"""Visitors beside the exchange rate that was valid when they came."""
+"""Quotes of the exchange rate: which to distrust, and which were valid when visitors came."""
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from landfall.analytics.cleaning import visitors_by
 from landfall.functions.months import first_day, month_index, month_index_of
 from landfall.functions.numbers import is_finite
+from landfall.operators.lookup import join_lookup
+from landfall.operators.quantiles import exact_quantiles
 from landfall.workspace import materialize
 
 
@@ -17,7 +19,7 @@ def monthly_rates(rates: DataFrame, first_month: int, last_month: int) -> DataFr
     """
     start, end = F.col("vigenciadesde"), F.col("vigenciahasta")
     periods = (
-        rates.where(is_finite("valor") & (F.col("valor") > 0) & (start <= end))
+        rates.where(_has_value() & _has_period())
         .groupBy(start, end)
         .agg(F.count("*").alias("n_quotes"), F.sum("valor").alias("summed"))
     )
@@ -52,3 +54,34 @@ def visitors_and_rate(raw: DataFrame, rates: DataFrame) -> DataFrame:
         .withColumn("month_start", first_day("month"))
         .select("month_start", "visitors", "n_quotes", "days_covered", "mean_rate")
     )
+
+
+def suspect_quotes(rates: DataFrame, factor: float = 2) -> DataFrame:
+    """The quotes that shouldn't be trusted, each with the first `reason` that applies.
+
+    That is `no_value`, `bad_period`, or `too_high` or `too_low` by more than `factor`. The last two
+    are measured against `usual_rate`, the median of the quotes that start in the same month. They
+    catch a slipped decimal point, which passes every other check and distorts a month's mean.
+    """
+    value, usual = F.col("valor"), F.col("usual_rate")
+    quotes = rates.withColumn("month", month_index_of("vigenciadesde"))
+    medians = exact_quantiles(quotes.where(_has_value()), ["month"], "valor", {"usual_rate": 50})
+    reason = (
+        F.when(~_has_value().eqNullSafe(True), "no_value")
+        .when(~_has_period().eqNullSafe(True), "bad_period")
+        .when(value > usual * factor, "too_high")
+        .when(value < usual / factor, "too_low")
+    )
+    return (
+        join_lookup(quotes, materialize(medians), ["month"], spread_by="valor")
+        .select(*rates.columns, usual, reason.alias("reason"))
+        .dropna(subset="reason")
+    )
+
+
+def _has_value() -> Column:
+    return is_finite("valor") & (F.col("valor") > 0)
+
+
+def _has_period() -> Column:
+    return F.col("vigenciadesde") <= F.col("vigenciahasta")

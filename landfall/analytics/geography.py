@@ -4,6 +4,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from landfall.analytics.cleaning import usable_records, with_coordinates
+from landfall.functions.coordinates import distance_km
 from landfall.functions.numbers import floor_div
 from landfall.operators.lookup import join_lookup
 from landfall.operators.ranking import leader
@@ -22,22 +23,30 @@ def repair_coordinates(raw: DataFrame) -> DataFrame:
     That is `own` if the record names a real place, `filled` if it takes the most frequent place of
     its nationality instead, and `none` if there is no such place.
     """
-    records = with_coordinates(raw, on_map_only=True)
-    records = records.select("row_id", "nacionalidad", "latitud", "longitud")
-    has_own = F.col("latitud").isNotNull()
-    usual_places = materialize(
-        records.where(has_own & (F.col("nacionalidad") != ""))
-        .groupBy("nacionalidad", "latitud", "longitud")
-        .count()
-        .groupBy("nacionalidad")
-        .agg(leader(F.struct("latitud", "longitud"), "count").alias("usual"))
-    )
-    origin = F.when(has_own, "own").when(F.col("usual").isNotNull(), "filled").otherwise("none")
-    return join_lookup(records, usual_places, ["nacionalidad"], spread_by="row_id").select(
+    has_own, has_usual = F.col("latitud").isNotNull(), F.col("usual").isNotNull()
+    return _with_usual_place(raw).select(
         "row_id",
         F.coalesce("latitud", "usual.latitud").alias("latitud"),
         F.coalesce("longitud", "usual.longitud").alias("longitud"),
-        origin.alias("origin"),
+        F.when(has_own, "own").when(has_usual, "filled").otherwise("none").alias("origin"),
+    )
+
+
+def misplaced_coordinates(raw: DataFrame, max_km: float = 2000) -> DataFrame:
+    """Records that name a real place, but one far from the most frequent of their nationality.
+
+    They pass every check of form, yet put visitors in the wrong part of the map. `is_swapped` says
+    whether exchanging latitude and longitude would bring the place within reach.
+    """
+    latitude, longitude = F.col("latitud"), F.col("longitud")
+    usual = F.col("usual.latitud"), F.col("usual.longitud")
+    is_swapped = longitude.between(-90, 90) & (distance_km((longitude, latitude), usual) <= max_km)
+    return (
+        _with_usual_place(raw)
+        .withColumn("distance_km", distance_km((latitude, longitude), usual))
+        .where(F.col("distance_km") > max_km)
+        .withColumn("is_swapped", is_swapped)
+        .drop("usual")
     )
 
 
@@ -57,3 +66,18 @@ def origin_grid(raw: DataFrame, degrees: int = 5) -> DataFrame:
             F.count_distinct(F.nullif("nacionalidad", F.lit(""))).alias("n_nationalities"),
         )
     )
+
+
+def _with_usual_place(raw: DataFrame) -> DataFrame:
+    """Each record's own place, if real, and the `usual` one of its nationality, if it has any."""
+    columns = ["row_id", "nacionalidad", "latitud", "longitud"]
+    records = with_coordinates(raw, on_map_only=True).select(*columns)
+    usual_places = materialize(
+        records.where(F.col("latitud").isNotNull() & (F.col("nacionalidad") != ""))
+        .groupBy("nacionalidad", "latitud", "longitud")
+        .count()
+        .groupBy("nacionalidad")
+        .agg(leader(F.struct("latitud", "longitud"), "count").alias("usual"))
+    )
+    joined = join_lookup(records, usual_places, ["nacionalidad"], spread_by="row_id")
+    return joined.select(*columns, "usual")

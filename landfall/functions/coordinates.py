@@ -1,11 +1,14 @@
 """Coordinates published as one `lat,lon` text."""
 
+from collections.abc import Sequence
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 from landfall.functions.numbers import DECIMAL_PATTERN, is_finite
 from landfall.functions.text import as_column
 
+_EARTH_RADIUS_KM = 6371
 _PAIR_PATTERN = rf"\A\s*+{DECIMAL_PATTERN}\s*+,\s*+{DECIMAL_PATTERN}\s*+\z"
 
 
@@ -29,3 +32,11 @@ def is_on_map(point: Column) -> Column:
     latitude, longitude = point["latitud"], point["longitud"]
     in_range = latitude.between(-90, 90) & longitude.between(-180, 180)
     return in_range & ((latitude != 0) | (longitude != 0))
+
+
+def distance_km(first: Sequence[Column], second: Sequence[Column]) -> Column:
+    """The great-circle distance between two pairs of latitude and longitude in degrees."""
+    lat_1, lon_1, lat_2, lon_2 = map(F.radians, [*first, *second])
+    across, along = F.sin((lat_2 - lat_1) / 2), F.sin((lon_2 - lon_1) / 2)
+    haversine = across**2 + F.cos(lat_1) * F.cos(lat_2) * along**2
+    return 2 * _EARTH_RADIUS_KM * F.atan2(F.sqrt(haversine), F.sqrt(F.abs(1 - haversine)))

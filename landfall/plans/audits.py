@@ -1,4 +1,4 @@
-"""Data quality: faults in records, names, delivered files and message topics."""
+"""Data quality: faults in records, names, rates, delivered files and message topics."""
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -6,6 +6,7 @@ from landfall.analytics import (
     cleaning,
     countries,
     deliveries,
+    exchange_rates,
     feeds,
     geography,
     names,
@@ -45,6 +46,16 @@ def repair_coordinates(spark: SparkSession, data_dir: str) -> DataFrame:
     return geography.repair_coordinates(load(spark, data_dir, "arrivals"))
 
 
+def misplaced_coordinates(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Records whose coordinates are well formed but far from their nationality's usual place."""
+    return geography.misplaced_coordinates(load(spark, data_dir, "arrivals"))
+
+
+def suspect_rates(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Exchange rate quotes without a usable value or period, or far from their month's median."""
+    return exchange_rates.suspect_quotes(load(spark, data_dir, "rate_periods"))
+
+
 def merge_name_spellings(spark: SparkSession, data_dir: str) -> DataFrame:
     """Visitors per nationality, merging spellings that differ in case, accents or spacing."""
     return names.merge_spellings(load(spark, data_dir, "arrivals"))
@@ -68,6 +79,11 @@ def resolve_nationalities(spark: SparkSession, data_dir: str) -> DataFrame:
     return countries.resolve_countries(load(spark, data_dir, "arrivals"), codes)
 
 
+def country_renames(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The countries whose usual name changed, and when."""
+    return countries.renames(load(spark, data_dir, "arrivals"))
+
+
 def nationality_identities(spark: SparkSession, data_dir: str) -> DataFrame:
     """Groups of names that are linked through shared country codes."""
     return names.identity_groups(load(spark, data_dir, "arrivals"))

@@ -1,10 +1,3 @@
-WITH usual AS (
-    SELECT nacionalidad, latitud, longitud
-    FROM typed_arrivals
-    WHERE on_map
-    GROUP BY nacionalidad, latitud, longitud
-    QUALIFY row_number() OVER (PARTITION BY nacionalidad ORDER BY count(*) DESC, latitud, longitud) = 1
-)
 SELECT row_id, if(on_map, a.latitud, u.latitud) AS latitud, if(on_map, a.longitud, u.longitud) AS longitud,
     CASE WHEN on_map THEN 'own' WHEN u.latitud IS NOT NULL THEN 'filled' ELSE 'none' END AS origin
-FROM typed_arrivals a LEFT JOIN usual u USING (nacionalidad)
+FROM typed_arrivals a LEFT JOIN usual_places u USING (nacionalidad)

@@ -1,13 +1,8 @@
 -- Each filed name and code with its country, found by comparing it with the whole code list. DuckDB
 -- counts edits in bytes, so each pair's characters are first mapped to ASCII.
-WITH folded AS (
-    SELECT written, trim(regexp_replace(
-        translate(regexp_replace(lower(written), '[\x{0300}-\x{036F}]', '', 'g'), 'áéíóúüñ', 'aeiouun'),
-        '[[:space:]]+', ' ', 'g'), ' ') AS plain
-    FROM (SELECT nacionalidad AS written FROM arrivals UNION SELECT nombre FROM country_codes)
-), filed AS (
+WITH filed AS (
     SELECT nacionalidad, code, plain AS spelling, count(*) AS n_records, sum(total_n)::BIGINT AS visitors
-    FROM typed_arrivals LEFT JOIN folded ON written = nacionalidad
+    FROM typed_arrivals LEFT JOIN folded_names ON written = nacionalidad
     WHERE total_n >= 0
     GROUP BY ALL
 ), compared AS (
@@ -17,7 +12,7 @@ WITH folded AS (
         levenshtein(translate(near, letters, stand_ins), translate(plain, letters, stand_ins)) AS edits,
         CASE WHEN edits = 0 THEN 1 WHEN code = codigo_iso THEN 2
             WHEN edits <= 2 AND edits * 4 <= length(plain) THEN 3 END AS strength
-    FROM filed LEFT JOIN (SELECT * FROM country_codes JOIN folded ON written = nombre) ON true
+    FROM filed LEFT JOIN (SELECT * FROM country_codes JOIN folded_names ON written = nombre) ON true
 )
 SELECT nacionalidad, code AS codigo_iso, n_records, visitors,
     if(strength IS NULL, NULL, c.codigo_iso) AS country_code,

@@ -120,6 +120,10 @@ def arrivals() -> list[tuple]:
     changes += [
         {"nacionalidad": f"link {n // 2}", "codigo_iso": f"c{(n + 1) // 2}"} for n in range(24)
     ]
+    usual_names = {"2015": "Zaire", "2016": "ZAIRE", "2018": "Congo", "2019": "Congo"}
+    filed = [*usual_names.items(), ("2019", "Zaire")] * 3 + [("2017", "Kongo")]
+    changes += [{"anio": year, "nacionalidad": name, "codigo_iso": "18"} for year, name in filed]
+    changes += [{"latitud_longitud": "-75.02,-9.19"}]
     return record_rows(changes)[::-1]
 
 

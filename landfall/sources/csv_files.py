@@ -49,9 +49,9 @@ def read_csv(
 def read_large_csv(spark: SparkSession, path: str | list[str]) -> DataFrame:
     """Read CSV files that share a header as text, many tasks per file, although values span lines.
 
-    A line with a quoted field would be badly quoted as part of a value. So it is a whole record and
-    is parsed where it lies. Only the other lines are copied and shuffled to be put together. A
-    quote that is never closed fails the job, since it would swallow the records after it.
+    Inside a value all quotes are doubled, so a line that opens and closes a quoted field must be a
+    whole record, and is parsed where it lies. Only the other lines are copied and shuffled to be
+    put together. A quote that is never closed fails the job, since it would swallow later records.
     """
     line, text = F.col("value"), without_carriage_return("value")
     lines = spark.read.text(path, lineSep="\n")
@@ -84,7 +84,11 @@ def write_sorted_csv(df: DataFrame, order: Sequence[Column], path: str) -> None:
 def read_csv_in_order(
     spark: SparkSession, path: str, schema: StructType | str, columns: Sequence[str]
 ) -> DataFrame:
-    """Read some columns of a CSV folder, with each row's `place` when files go by name."""
+    """Read some columns of a CSV folder, with each row's `place` when files go by name.
+
+    One task reads each file and numbers its rows consecutively. So only one row per file is sorted,
+    to find how far that file's numbers must be shifted, and the records themselves don't move.
+    """
     rows = materialize(
         read_csv(spark, path, schema).select(
             *columns,

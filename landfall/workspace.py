@@ -41,7 +41,7 @@ def scratch_folder(spark: SparkSession, label: str) -> str:
 
 @contextmanager
 def scratch_scope() -> Iterator[None]:
-    """Remove the scratch folders made within the block at its end, for jobs that never exit."""
+    """Remove the scratch folders that this thread makes within the block when it ends."""
     folders: list[OwnPath] = []
     token = _scoped_folders.set(folders)
     try:

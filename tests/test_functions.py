@@ -1,4 +1,7 @@
-"""Column expressions, on hand-picked values and against Python's own parsers."""
+"""Column expressions, on hand-picked values and against Python's own parsers.
+
+The broken and corrupted texts are made up for the tests.
+"""
 
 import csv
 import json

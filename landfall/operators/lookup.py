@@ -2,9 +2,11 @@
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from landfall.workspace import materialize
+
 MAX_BROADCAST_BYTES = 32 * 2**20
 _ROW_OVERHEAD_BYTES = 64
 
@@ -40,16 +42,16 @@ def _salted_join(
     tasks = int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
     fair_share = max(rows.count() / tasks, 1)
     key_hash = F.xxhash64(*keys)
-    # Fewer keys than there are tasks can exceed one task's share, which bounds this broadcast.
-    heavy_keys = F.broadcast(
+    heavy_keys = materialize(
         rows.groupBy(key_hash.alias("_key"))
         .agg(F.ceil(F.count("*") / fair_share).alias("_ways"))
         .where(F.col("_ways") > 1)
     )
     ways = F.coalesce("_ways", F.lit(1))
 
-    def salted(df: DataFrame, salt) -> DataFrame:
-        marked = df.withColumn("_key", key_hash).join(heavy_keys, "_key", "left")
+    def salted(df: DataFrame, salt: Column) -> DataFrame:
+        # Fewer keys than there are tasks can exceed one task's share, which bounds this broadcast.
+        marked = df.withColumn("_key", key_hash).join(F.broadcast(heavy_keys), "_key", "left")
         return marked.withColumn("_salt", salt).drop("_key", "_ways")
 
     spread_rows = salted(rows, F.pmod(F.xxhash64(spread_by), ways))

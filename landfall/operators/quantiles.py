@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import IntegerType
 
 from landfall.operators.running import running
+from landfall.workspace import materialize
 
 # A 32-bit value falls in one of 65,536 blocks of 65,536 values each, so neither a block nor the
 # list of blocks can grow with the data.
@@ -23,8 +24,9 @@ def exact_quantiles(
     """
     value = F.col(column)
     counts = df.where(value.isNotNull()).groupBy(*keys, column).agg(F.count("*").alias("_n"))
-    is_int = df.schema[column].dataType == IntegerType()
-    block = F.shiftright(value, _INT_BLOCK_BITS) if is_int else None
+    block = None
+    if df.schema[column].dataType == IntegerType():
+        counts, block = materialize(counts), F.shiftright(value, _INT_BLOCK_BITS)
     positions = running(counts, keys, [value], {"_last": (F.sum, F.col("_n"))}, block)
 
     def at(percent: int) -> Column:

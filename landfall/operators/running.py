@@ -27,8 +27,9 @@ def running(
     `aggregates` maps a new column name to `F.sum`, `F.min` or `F.max` and the value to apply it to.
     Column `name` covers the rows up to and including this one; `name_overall` the whole group.
 
-    `block` cuts a group into pieces of bounded size and must never decrease along `order`. Without
-    one, blocks are sampled ranges of the order, written out once so that they can't shift.
+    `block` cuts a group into pieces of bounded size and must never decrease along `order`; `df` is
+    then read twice. Without one, blocks are sampled ranges of the order, written out once so that
+    they can't shift.
     """
     if block is None:
         ranges = df.repartitionByRange(*keys, *order)

@@ -18,6 +18,9 @@ SNAPSHOTS = Table(
     append=True,
 )
 
+# In seconds. Spark refuses to wait for a query with a timeout of 0.
+_SHORTEST_WAIT = 0.01
+
 
 def leaderboard(spark: SparkSession, view: str = DEFAULT_VIEW, k: int = 20) -> DataFrame:
     """The `k` nationalities with the most visitors so far."""
@@ -35,8 +38,12 @@ def watch_leaderboard(
 
     The beat follows the clock, so neither a long batch nor a slow reader makes it drift.
     """
-    started = time.monotonic()
-    while not query.awaitTermination(max(every - (time.monotonic() - started) % every, 0.01)):
+    started, beat = time.monotonic(), max(every, _SHORTEST_WAIT)
+
+    def until_next_beat() -> float:
+        return max(beat - (time.monotonic() - started) % beat, _SHORTEST_WAIT)
+
+    while not query.awaitTermination(until_next_beat()):
         yield leaderboard(spark, view, k)
     yield leaderboard(spark, view, k)
 

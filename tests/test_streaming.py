@@ -134,13 +134,14 @@ def test_tables_without_their_checkpoint_are_not_resumed(spark, tmp_path, store)
         Job(spark, tmp_path, totals.start_visitor_totals).run()
 
 
-def test_the_leaderboard_is_recorded_while_the_stream_runs(spark, tmp_path, store):
+@pytest.mark.parametrize("every", [0, 0.1])
+def test_the_leaderboard_is_recorded_while_the_stream_runs(spark, tmp_path, store, every):
     topic, history = FolderTopic(f"{tmp_path}/topic"), Store(spark, f"{tmp_path}/history")
     stream = topic.subscribe(spark, "earliest", store.path)
     query = totals.start_visitor_totals(stream, store, view="live", every=0.1)
 
     def boards():
-        watch = leaderboard.watch_leaderboard(spark, query, "live", k=1, every=0.1)
+        watch = leaderboard.watch_leaderboard(spark, query, "live", k=1, every=every)
         for offset, (total, name) in enumerate([(5, "Chile"), (9, "Perú")]):
             topic.append(messages(spark, [message(offset, report(total, name))]))
             query.processAllAvailable()

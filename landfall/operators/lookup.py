@@ -4,11 +4,13 @@ from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import ArrayType, BinaryType, DataType, MapType, StringType, StructType
 
+from landfall.session import shuffle_partitions
 from landfall.workspace import materialize
 
 MAX_BROADCAST_BYTES = 32 * 2**20
-_ROW_OVERHEAD_BYTES = 64
+_ROW_OVERHEAD_BYTES = 48
 
 
 def join_lookup(
@@ -32,14 +34,30 @@ def join_lookup(
 
 
 def _measured_bytes(df: DataFrame) -> int:
-    row_bytes = F.octet_length(F.to_json(F.struct("*"))) + _ROW_OVERHEAD_BYTES
+    row_bytes = _value_bytes(F.struct("*"), df.schema) + _ROW_OVERHEAD_BYTES
     return df.agg(F.sum(row_bytes)).first()[0] or 0
 
 
+def _value_bytes(value: Column, kind: DataType) -> Column:
+    """What a value takes in a row: one eight-byte slot, plus its content if that varies."""
+    slot = F.lit(8).cast("long")
+    if isinstance(kind, StructType):
+        return sum((_value_bytes(value[field.name], field.dataType) for field in kind), slot)
+    if isinstance(kind, ArrayType):
+        items = F.aggregate(value, slot, lambda n, item: n + _value_bytes(item, kind.elementType))
+        return F.coalesce(items, slot)
+    if isinstance(kind, MapType):
+        keys = _value_bytes(F.map_keys(value), ArrayType(kind.keyType))
+        return keys + _value_bytes(F.map_values(value), ArrayType(kind.valueType))
+    if isinstance(kind, StringType | BinaryType):
+        return F.coalesce(slot + F.octet_length(value), slot)
+    return slot
+
+
 def _salted_join(
     rows: DataFrame, lookup: DataFrame, keys: Sequence[str], spread_by: str, how: str
 ) -> DataFrame:
-    tasks = int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    tasks = shuffle_partitions(rows.sparkSession)
     fair_share = max(rows.count() / tasks, 1)
     key_hash = F.xxhash64(*keys)
     heavy_keys = materialize(

@@ -31,7 +31,12 @@ def build_session(
 
 def is_local(spark: SparkSession) -> bool:
     """Whether all tasks run on this machine."""
-    return spark.sparkContext.master.startswith("local")
+    return spark.sparkContext.master.partition("[")[0] == "local"
+
+
+def shuffle_partitions(spark: SparkSession) -> int:
+    """How many ways the session splits a shuffle, which the user sizes for the data."""
+    return int(spark.conf.get("spark.sql.shuffle.partitions"))
 
 
 def where_unset(spark: SparkSession, settings: Mapping[str, str]) -> dict[str, str]:

@@ -58,9 +58,15 @@ def materialize(df: DataFrame) -> DataFrame:
     This cuts the lineage in a way that survives the loss of executors, and later readers get
     column pruning, filter pushdown and a true size for join planning.
     """
-    spark = df.sparkSession
+    return materialize_result(df.sparkSession, lambda: df)
+
+
+def materialize_result(spark: SparkSession, build: Callable[[], DataFrame]) -> DataFrame:
+    """Materialize what `build` returns, and remove the scratch tables that it made on the way."""
     path = f"{scratch_folder(spark, 'table')}/rows"
-    df.write.parquet(path)
+    with scratch_scope():
+        df = build()
+        df.write.parquet(path)
     return spark.read.schema(df.schema).parquet(path)
 
 

@@ -209,7 +209,7 @@ def _cue_words(tokens: Tokens, is_toxic: np.ndarray) -> np.ndarray:
     is_cue = np.zeros(len(tokens.words), bool)
     texts = np.split(tokens.codes, tokens.bounds[1:-1])
     toxic, clean = (
-        [np.unique(text) for text in _originals([texts[n] for n in np.flatnonzero(chosen)])]
+        [np.unique(text) for text in _unrepeated([texts[n] for n in np.flatnonzero(chosen)])]
         for chosen in (is_toxic, ~is_toxic)
     )
     if not toxic or not clean:
@@ -230,16 +230,15 @@ def _cue_words(tokens: Tokens, is_toxic: np.ndarray) -> np.ndarray:
     return is_cue
 
 
-def _originals(texts: list[np.ndarray]) -> Iterator[np.ndarray]:
-    """Leave out texts that mostly repeat earlier ones, or every word of a copy would be a cue."""
-    is_seen = np.zeros(8 * sum(map(len, texts)) + 1009, bool)
+def _unrepeated(texts: list[np.ndarray]) -> Iterator[np.ndarray]:
+    """Each text less the passages of earlier ones, or every word of a copied text would be a cue."""
+    is_seen = np.zeros(16 * sum(map(len, texts)) + 1009, bool)
     for text in texts:
         words = text.astype(np.int64)
-        triples = (words * 1_000_003 + np.roll(words, 1)) * 998_244_353 + np.roll(words, 2)
-        slots = triples % len(is_seen)
-        if 2 * is_seen[slots].sum() < len(text):
-            is_seen[slots] = True
-            yield text
+        in_context = (words * 1_000_003 + np.roll(words, 1)) * 998_244_353 + np.roll(words, -1)
+        slots = in_context % len(is_seen)
+        yield text[~is_seen[slots]]
+        is_seen[slots] = True
 
 
 def _batches(features: np.ndarray, tokens: Tokens, tags: np.ndarray) -> Iterator[tuple]:

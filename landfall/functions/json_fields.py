@@ -1,15 +1,16 @@
 """Strict reading of JSON objects whose fields may be missing or mistyped.
 
-`from_json` alone falls short in two ways. It ignores whatever follows the first value of a text,
-and it reports a mistyped field just as it reports broken syntax.
+`from_json` alone falls short in three ways. It ignores whatever follows the first value of a text,
+it lets some malformed escapes through, and it reports a mistyped field just as broken syntax.
 """
 
-from collections.abc import Callable, Mapping
+import secrets
+from collections.abc import Callable, Iterable, Mapping
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-from landfall.functions.numbers import parse_decimal
+from landfall.functions.numbers import parse_decimal, parse_int
 
 _STRICT_JSON = {
     "allowSingleQuotes": "false",
@@ -17,8 +18,12 @@ _STRICT_JSON = {
     "columnNameOfCorruptRecord": "broken",
 }
 
-# For each field type, one that takes any JSON value and keeps enough of it to be converted.
-_ACCEPTS_ANYTHING = {"string": "string", "int": "variant", "double": "string"}
+# A key that no sender can know, and that never appears in a result.
+_SEAL = f"k{secrets.token_hex(8)}"
+
+_BAD_UNICODE_ESCAPE = r"\\(?<!\\\\)(?:\\\\)*+u(?![0-9A-Fa-f]{4})"
+_STRING_BODY = r'(?:[^"\\]++|\\.)*+'
+_KEY_OR_STRING_VALUE = rf'(")(?:({_STRING_BODY}"\s*+:)|{_STRING_BODY}("))'
 
 
 def parse_object(text: Column, key_types: Mapping[str, str]) -> Column:
@@ -29,13 +34,29 @@ def parse_object(text: Column, key_types: Mapping[str, str]) -> Column:
     A missing or mistyped field is null and spoils no other.
     """
 
-    def converted(found: Column) -> Column:
-        return F.struct(*[_convert(found[key], to).alias(key) for key, to in key_types.items()])
+    def converted(texts: Column) -> Column:
+        def with_bare(bare: Column) -> Column:
+            readers = {
+                "string": lambda key: texts[key],
+                "double": lambda key: parse_decimal(texts[key]),
+                "int": lambda key: parse_int(bare[key]),
+            }
+            return F.struct(*[readers[to](key).alias(key) for key, to in key_types.items()])
+
+        return _once(bare_values(text, key_types), with_bare)
 
-    # Nearly every text has the declared types. Only the others pay for a second, lenient reading.
-    lenient_types = {key: _ACCEPTS_ANYTHING[data_type] for key, data_type in key_types.items()}
+    # Nearly every text has the declared types. Only the others pay for a lenient reading, in which
+    # any value passes as text, so that no field has a say in whether the object is complete.
     as_declared = _parse_whole(text, key_types, lambda found: found)
-    return F.coalesce(as_declared, _parse_whole(text, lenient_types, converted))
+    lenient = _parse_whole(text, dict.fromkeys(key_types, "string"), converted)
+    has_bad_escape = text.contains("\\u") & text.rlike(_BAD_UNICODE_ESCAPE)
+    return F.when(~has_bad_escape, F.coalesce(as_declared, lenient))
+
+
+def bare_values(text: Column, keys: Iterable[str]) -> Column:
+    """For a JSON object, a struct with the JSON text of each key's value; empty for a string."""
+    emptied = F.regexp_replace(text, _KEY_OR_STRING_VALUE, "$1$2$3")
+    return _parse_whole(emptied, dict.fromkeys(keys, "string"), lambda found: found)
 
 
 def _parse_whole(
@@ -43,22 +64,23 @@ def _parse_whole(
 ) -> Column:
     """`finish` of the object that a text holds; null if anything in the text fails to parse.
 
-    The text is enclosed in an object whose last key the parser only reaches if nothing follows.
+    The text goes into a sealed array, before a sealed last item. It is one whole value only if that
+    item comes second; a text that closes the array can neither reopen it nor forge the item.
     """
 
     def if_whole(parsed: Column) -> Column:
-        found = parsed["found"]
-        is_whole = parsed["broken"].isNull() & parsed["end_of_text"] & (F.size(found) == 1)
-        return F.when(is_whole & F.get(found, 0).isNotNull(), finish(F.get(found, 0)))
+        found, last = F.get(parsed[_SEAL], 0), F.get(parsed[_SEAL], 1)
+        return F.when(parsed["broken"].isNull() & last[_SEAL] & found.isNotNull(), unsealed(found))
+
+    def unsealed(found: Column) -> Column:
+        return finish(F.struct(*[found[key].alias(key) for key in key_types]))
 
     fields = ", ".join(f"`{key}` {data_type}" for key, data_type in key_types.items())
-    schema = f"found array<struct<{fields}>>, end_of_text boolean, broken string"
-    enclosed = F.concat(F.lit('{"found":['), text, F.lit('],"end_of_text":true}'))
-    # As the argument of a lambda, the text is parsed once however often the result is used.
-    return F.get(F.transform(F.array(F.from_json(enclosed, schema, _STRICT_JSON)), if_whole), 0)
+    schema = f"{_SEAL} array<struct<{fields}, {_SEAL} boolean>>, broken string"
+    enclosed = F.concat(F.lit(f'{{"{_SEAL}":['), text, F.lit(f',{{"{_SEAL}":true}}]}}'))
+    return _once(F.from_json(enclosed, schema, _STRICT_JSON), if_whole)
 
 
-def _convert(value: Column, data_type: str) -> Column:
-    if data_type == "int":
-        return F.when(F.schema_of_variant(value) == "BIGINT", value.try_cast("int"))
-    return parse_decimal(value) if data_type == "double" else value
+def _once(value: Column, use: Callable[[Column], Column]) -> Column:
+    """As the argument of a lambda, a value is computed once however often it is used."""
+    return F.get(F.transform(F.array(value), use), 0)

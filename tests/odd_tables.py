@@ -55,6 +55,10 @@ JSON_TEXTS = [
     b'{"Nacionalidad": "Chile", "Total": 1},{"Total": 2}',
     b'{"Nacionalidad": "Chile", "Total": 1},"more": {}',
     b'{"Nacionalidad": "Chile", "Total": 1,}',
+    b'{"Nacionalidad":"X","Total":5}],"x":[',
+    b'{"Nacionalidad":"X","Total":5}],"end_of_text":true} junk',
+    '{"Nacionalidad":"X\\u00ŁŁ","Total":5}',
+    b'{"Nacionalidad":"X","Total":5,"Femenino":{"a":1,"a":2}}',
     b'{"Nacionalidad": "Chile", "Total": 1',
     b'{"Total": 1, "Nacionalidad": "Chi',
     b'{"Nacionalidad": "Chile", "Total": NaN}',
@@ -162,6 +166,8 @@ def json_messages() -> list[tuple]:
         {**report, "Año": year, "Nacionalidad": name, "Codigo Iso 3166": code, "Total": 25_000}
         for name, year, code in zip(NAMES * 3, cycle([*YEARS, 2020]), cycle(CODES))
     ]
+    sound = {**report, "Nacionalidad": "Perú", "Femenino": 4, "Masculino": 6, "Total": 10}
+    payloads += [{**sound, "Año": year} for year in ("2020", 2020, 2020, 2020.0, "", None, -5)]
     return _captured(payloads, report)
 
 

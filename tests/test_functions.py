@@ -111,6 +111,12 @@ def test_a_mistyped_json_field_spoils_no_other(spark):
         '{"s": [1], "i": "7", "d": " 2.5 "}': ("[1]", None, 2.5),
         '{"s": 4, "i": 7.0, "d": true}': ("4", None, None),
         '{"i": {"i": 1}, "i": 3}': (None, 3, None),
+        '{"s": "a:", "i": 3, "d": {"a": 1, "a": 2}}': ("a:", 3, None),
+        '{"s": "a", "i": {"a": 1, "a": 2}}': ("a", None, None),
+        '{"i": 1, "i": "1", "s": "\\\\uZ\\":"}': ('\\uZ":', None, None),
+        '{"s": "\\u00ŁŁ"}': None,
+        '{"i": 5}],"x":[': None,
+        '{"i": 5}]} junk': None,
         "{}": (None, None, None),
         "null": None,
     }

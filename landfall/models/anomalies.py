@@ -2,8 +2,11 @@
 
 The model is additive in the logarithm of monthly visitors: a trend, a term per month of the year, a
 level that may jump at a lasting shift, and a market term that all nationalities share in a month.
-Every part is a median, so the events being looked for don't distort what counts as normal. Apart
-from the market term, all steps are windows within one nationality's months.
+Every part is a median, so the events being looked for don't distort what counts as normal.
+
+Every series is scored by the same model. A short one leans on what all have in common: the pooled
+season counts as one more year of its own, and its noise is pulled towards the pooled noise. In what is
+pooled, a series weighs as much as it has months with records.
 """
 
 import math
@@ -11,17 +14,14 @@ import math
 from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
-from landfall.analytics.monthly import monthly_visitors
-from landfall.functions.months import first_day
+from landfall.analytics.cleaning import visitors_by
+from landfall.functions.months import first_day, month_index
 from landfall.functions.numbers import array_median
 from landfall.workspace import materialize
 
-# Shorter or patchier series, such as those of rare misspellings, have no normal to depart from.
-MIN_MONTHS = 36
-MIN_COVERAGE = 0.5
-
-# Fewer series than this in a month say nothing about the market as a whole.
-MIN_MARKET_SERIES = 5
+# The market term is held back by so many imagined series in which nothing happens, so that the event
+# of a lone series isn't taken for the market's.
+CALM_SERIES = 2
 
 # A shift is measured on two spans of this many months on each side, or one at the series' ends.
 SHIFT_SPAN = 12
@@ -36,102 +36,154 @@ def unusual_months(raw: DataFrame, min_score: float = 4.0, min_ratio: float = 1.
 
     `expected` is what a normal month would have brought, and for a shift what it would have brought
     at the old level. `ratio` is the size of the event as a factor, and `score` its size in standard
-    deviations of the nationality's own noise. Both must pass their minimum, up or down.
-    `is_market_wide` marks a month that is unusual only as far as it was for everyone, as when the
-    border closes. A month without records inside a series counts as 0 visitors.
+    deviations of the nationality's noise. Both must pass their minimum, up or down, and a surge always
+    has more visitors than expected. `is_market_wide` marks a month that is unusual only as far as it
+    was for everyone, as when the border closes. `n_months` is the evidence: the nationality's months
+    with records. A month without records inside a series counts as 0 visitors.
     """
 
     def stands_out(change: Column, noise: Column) -> Column:
         return F.abs(change) >= F.greatest(min_score * noise, F.lit(math.log(min_ratio)))
 
     step, step_noise, own, noise = map(F.col, ("step", "step_noise", "own", "noise"))
-    months = _with_steps(_without_market(_with_residuals(_unbroken_series(raw))))
-    months = _with_stretches(months, is_large=stands_out(step, step_noise))
-    stretch = Window.partitionBy("nacionalidad", "stretch")
+    months = _without_market(_without_season(_with_swings(_unbroken_series(raw))))
+    months = _with_stretches(_with_steps(months), is_large=stands_out(step, step_noise))
+    stretch = Window.partitionBy("nacionalidad", "stretch", "is_padding")
     months = months.withColumn("own", F.col("residual") - F.median("residual").over(stretch))
-    months = months.withColumn("noise", _noise(own, stretch))
-
-    departure = own + F.col("market")
-    odd_month = _event(("surge", "collapse"), departure, noise, departure, ~stands_out(own, noise))
-    shift = _event(("shift_up", "shift_down"), step, step_noise, departure + step, F.lit(False))
+    months = months.withColumn("normal", _without_excess(own + F.col("market")))
+    # Counts scatter by at least their square root, which is a large part of a small count.
+    chance = 1 / F.sqrt(F.greatest("normal", "visitors") + 1)
+    months = months.withColumn("noise", F.greatest(_noise(own, stretch), chance))
+
+    normal, cushion, visitors = F.col("normal"), F.col("cushion"), F.col("visitors")
+    departure = F.log((visitors + cushion) / (normal + cushion))
+    is_shared = ~stands_out(own, noise) & (F.abs("market") > F.abs(own))
+    ratio = (visitors + 1) / (normal + 1)
+    odd_month = _event(("surge", "collapse"), normal, ratio, departure / noise, is_shared)
+    old_level = _without_excess(departure + step)
+    shift = _event(("shift_up", "shift_down"), old_level, F.exp(step), step / step_noise, F.lit(False))
     is_odd = stands_out(departure, noise) & ~F.col("is_padding")
-    events = F.array(F.when(is_odd, odd_month), F.when(F.col("is_shift"), shift))
+    events = F.array_compact(F.array(F.when(is_odd, odd_month), F.when(F.col("is_shift"), shift)))
     month_start = first_day("month").alias("month_start")
-    return months.select("nacionalidad", month_start, "visitors", F.inline(F.array_compact(events)))
+    return months.select("nacionalidad", month_start, "visitors", F.inline(events), "n_months")
 
 
 def _event(
-    kinds: tuple[str, str], change: Column, noise: Column, excess: Column, is_shared: Column
+    kinds: tuple[str, str], expected: Column, ratio: Column, score: Column, is_shared: Column
 ) -> Column:
-    """The result columns of an event in a month whose log visitors are `excess` above normal."""
-    market_leads = F.abs(F.col("market")) > F.abs(F.col("own"))
     return F.struct(
-        F.when(change > 0, kinds[0]).otherwise(kinds[1]).alias("kind"),
-        F.greatest(F.expm1(F.log1p("visitors") - excess), F.lit(0.0)).alias("expected"),
-        F.exp(change).alias("ratio"),
-        (change / noise).alias("score"),
-        (is_shared & market_leads).alias("is_market_wide"),
+        F.when(score > 0, kinds[0]).otherwise(kinds[1]).alias("kind"),
+        expected.alias("expected"),
+        ratio.alias("ratio"),
+        score.alias("score"),
+        is_shared.alias("is_market_wide"),
     )
 
 
+def _without_excess(excess: Column) -> Column:
+    """A month's visitors if their logarithm were lower by `excess`; never below 0."""
+    cushion = F.col("cushion")
+    return F.greatest((F.col("visitors") + cushion) * F.exp(-excess) - cushion, F.lit(0.0))
+
+
 def _unbroken_series(raw: DataFrame) -> DataFrame:
-    """Every month from first to last of the nationalities with enough history.
+    """Every month from each nationality's first to its last.
 
     A series that starts or ends far from when most do gets a span of empty months as padding on
-    that side, so that a new or vanished market shows as a shift.
+    that side, so that a new or vanished market shows as a shift. In a patchy series an empty month
+    is nothing special, so a `cushion` that grows with its `gap_share` is added before the logarithm.
     """
-    first, last, n_months = F.col("first"), F.col("last"), F.size("visitors")
+    first, last, month = F.col("first"), F.col("last"), month_index("anio", "month_no")
+    gap_share = 1 - F.count("*") / (F.max(month) - F.min(month) + 1)
     series = materialize(
-        monthly_visitors(raw)
+        visitors_by(raw, "nacionalidad", "anio", "month_no")
         .groupBy("nacionalidad")
         .agg(
-            F.min("month").alias("first"),
-            F.max("month").alias("last"),
-            F.map_from_entries(F.collect_list(F.struct("month", "visitors"))).alias("visitors"),
+            F.min(month).alias("first"),
+            F.max(month).alias("last"),
+            F.count("*").alias("n_months"),
+            F.avg("n_records").alias("records_a_month"),
+            gap_share.alias("gap_share"),
+            (1 + gap_share * F.avg("visitors")).alias("cushion"),
+            F.map_from_entries(F.collect_list(F.struct(month, "visitors"))).alias("visitors"),
         )
-        .where((n_months >= MIN_MONTHS) & (n_months >= (last - first + 1) * MIN_COVERAGE))
     )
-    usual_first, usual_last = series.agg(*[F.median(end) for end in (first, last)]).first()
+    usual_first, usual_last = series.agg(_pooled(first), _pooled(last)).first()
     start = F.when(first - SHIFT_SPAN >= usual_first, first - SHIFT_SPAN).otherwise(first)
     end = F.when(last + SHIFT_SPAN <= usual_last, last + SHIFT_SPAN).otherwise(last)
-    return series.withColumn("month", F.explode(F.sequence(start, end))).select(
-        "nacionalidad",
-        "month",
-        F.coalesce(F.try_element_at("visitors", "month"), F.lit(0)).alias("visitors"),
-        (~F.col("month").between(first, last)).alias("is_padding"),
+    return (
+        series.withColumn("month", F.explode(F.sequence(start, end)))
+        .withColumn("visitors", F.coalesce(F.try_element_at("visitors", "month"), F.lit(0)))
+        .withColumn("is_padding", ~F.col("month").between(first, last))
+        .withColumn("season", F.pmod("month", F.lit(12)))
+        .drop("first", "last")
     )
 
 
-def _with_residuals(series: DataFrame) -> DataFrame:
-    """Add the `residual` that is left of log visitors without level, trend and season."""
+def _with_swings(series: DataFrame) -> DataFrame:
+    """Add log visitors without their trend, and their `swing` about the surrounding year.
+
+    Measuring seasons against that year keeps a shift in level from blurring them. Near the ends of
+    a series the closest whole year stands in.
+    """
     nationality = Window.partitionBy("nacionalidad")
-    season = Window.partitionBy("nacionalidad", F.pmod("month", F.lit(12)))
-    size = F.log1p("visitors")
-    yearly_change = size - F.lag(size, 12).over(_series())
-    detrended = size - F.median("yearly_change").over(nationality) * F.col("month") / 12
-    # Seasons are measured against the surrounding year, so that a shift in level doesn't blur them.
-    surrounding_year = _series().rowsBetween(-6, 5)
+    size = F.log(F.col("visitors") + F.col("cushion"))
+    yearly_change = _observed(size) - F.lag(_observed(size), 12).over(_series())
+    n_changes = F.count("yearly_change").over(nationality)
+    trend = F.median("yearly_change").over(nationality) * n_changes / (n_changes + 1)
+    detrended, around = _observed(F.col("detrended")), _series().rowsBetween(-6, 5)
+    whole_year = F.when(F.count(detrended).over(around) == 12, F.avg(detrended).over(around))
+    whole_series = _series().rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
+    closest_year = F.coalesce(
+        F.last("year", ignorenulls=True).over(_series()),
+        F.first("year", ignorenulls=True).over(whole_series),
+    )
     return (
         series.withColumn("yearly_change", yearly_change)
-        .withColumn("detrended", detrended)
-        .withColumn("swing", F.col("detrended") - F.avg("detrended").over(surrounding_year))
-        .withColumn("residual", F.col("detrended") - F.median("swing").over(season))
-        .withColumn("residual", F.col("residual") - F.median("residual").over(nationality))
-        .select(*series.columns, "residual")
+        .withColumn("detrended", size - F.coalesce(trend, F.lit(0)) * F.col("month") / 12)
+        .withColumn("year", whole_year)
+        .withColumn("swing", detrended - closest_year)
+        .drop("yearly_change", "year")
+    )
+
+
+def _without_season(months: DataFrame) -> DataFrame:
+    """Add the `residual` that is left without level, trend and season, and its monthly `jitter`."""
+    months = materialize(months)
+    pooled = months.groupBy("season").agg(F.ifnull(_pooled("swing"), F.lit(0.0)).alias("pooled"))
+    own_swings = F.collect_list("swing").over(Window.partitionBy("nacionalidad", "season"))
+    residual = F.col("residual")
+    level = F.median(_observed(residual)).over(Window.partitionBy("nacionalidad"))
+    jitter = (_observed(residual) - F.lag(_observed(residual)).over(_series())) / math.sqrt(2)
+    return (
+        months.join(F.broadcast(pooled), "season")
+        .withColumn("swings", F.array_append(own_swings, F.col("pooled")))
+        .withColumn("residual", F.col("detrended") - array_median("swings"))
+        .withColumn("residual", residual - level)
+        .withColumn("jitter", jitter)
+        .drop("season", "detrended", "swing", "swings", "pooled")
     )
 
 
 def _without_market(months: DataFrame) -> DataFrame:
     """Move the part of `residual` that all nationalities share in a month to `market`.
 
-    Otherwise a long general collapse would pass for two lasting shifts in every series.
+    Otherwise a long general collapse would pass for two lasting shifts in every series. Also adds
+    the `usual_noise` of series with as many records a month.
     """
     months = materialize(months)
-    shared = F.when(F.count("*") >= MIN_MARKET_SERIES, F.percentile_approx("residual", 0.5))
-    market = months.groupBy("month").agg(shared.otherwise(0.0).alias("market"))
+    votes = months.where(~F.col("is_padding")).select("month", "residual", "n_months")
+    calm = votes.groupBy("month").agg(F.lit(0.0), CALM_SERIES * F.max("n_months"))
+    market = votes.union(calm).groupBy("month").agg(_pooled("residual").alias("market"))
+    precision = F.sqrt("records_a_month")
+    record_noise = months.agg(_pooled(F.abs("jitter") * precision)).first()[0] or 0
     # The range of plausible years bounds this side at 2,412 rows.
-    with_market = months.join(F.broadcast(market), "month")
-    return with_market.withColumn("residual", F.col("residual") - F.col("market"))
+    with_market = months.join(F.broadcast(market), "month", "left").fillna(0, "market")
+    usual_noise = F.greatest(record_noise / _MAD_PER_SIGMA / precision, F.lit(_MIN_NOISE))
+    # The cushion of a patchy series damps the market's swings along with its own.
+    felt = F.col("market") * (1 - F.col("gap_share"))
+    columns = {"market": felt, "residual": F.col("residual") - felt, "usual_noise": usual_noise}
+    return with_market.withColumns(columns)
 
 
 def _with_steps(months: DataFrame) -> DataFrame:
@@ -149,7 +201,6 @@ def _with_steps(months: DataFrame) -> DataFrame:
     return (
         months.withColumn("span", span)
         .withColumn("level", F.when(F.size("span") == SHIFT_SPAN, array_median("span")))
-        .withColumn("jitter", (residual - F.lag(residual).over(_series())) / math.sqrt(2))
         .withColumn("step", F.when(has_both_sides, F.when(rise > 0, rise).when(fall < 0, fall)))
         .withColumn("step_noise", noise * math.sqrt(math.pi / SHIFT_SPAN))
     )
@@ -173,6 +224,19 @@ def _series() -> WindowSpec:
     return Window.partitionBy("nacionalidad").orderBy("month")
 
 
+def _observed(value: Column) -> Column:
+    return F.when(~F.col("is_padding"), value)
+
+
+def _pooled(value: Column | str) -> Column:
+    """A median over series, weighted by their months. Rounding bounds the values it must hold."""
+    return F.percentile(F.round(value, 3), 0.5, F.col("n_months"))
+
+
 def _noise(deviation: Column, group: WindowSpec) -> Column:
-    """A standard deviation that outliers don't inflate."""
-    return F.greatest(F.median(F.abs(deviation)).over(group) / _MAD_PER_SIGMA, F.lit(_MIN_NOISE))
+    """A standard deviation that outliers don't inflate, nor few months or many gaps deflate."""
+    own = F.greatest(F.median(F.abs(deviation)).over(group) / _MAD_PER_SIGMA, F.lit(_MIN_NOISE))
+    # The first year of a series goes into its season and says nothing about its noise.
+    trust = F.greatest(1 - 12 / F.col("n_months"), F.lit(0.0))
+    pulled = F.pow(own, trust) * F.pow("usual_noise", 1 - trust)
+    return F.greatest(pulled, F.sqrt("gap_share"))

@@ -152,8 +152,23 @@ def test_planted_events_are_found_and_nothing_else(spark):
     assert rows(shared) == [("collapse", date(2019 + n // 12, n % 12 + 1, 1), 7) for n in range(14)]
 
 
-def test_short_series_of_awkward_records_raise_no_alarm(spark, odd_dir):
-    assert learning.unusual_months(spark, odd_dir).collect() == []
+def test_an_event_in_a_series_of_two_years_is_found(spark):
+    series = {name: seasonal_series(44 * n) for n, name in enumerate("abcd")}
+    series["d"][110] *= 4
+    series["d"] = [*[None] * 96, *series["d"][96:]]
+    events = anomalies.unusual_months(from_series(spark, series))
+    assert rows(events.select("nacionalidad", "month_start", "kind", "n_months")) == [
+        ("d", date(2023, 1, 1), "shift_up", 24),
+        ("d", date(2024, 3, 1), "surge", 24),
+    ]
+
+
+@pytest.mark.parametrize("data_dir", ["sample", "odd"], indirect=True)
+def test_a_surge_has_more_visitors_than_expected_and_a_collapse_fewer(spark, data_dir):
+    events = learning.unusual_months(spark, data_dir).where("kind IN ('surge', 'collapse')").collect()
+    assert events
+    for event in events:
+        assert (event.kind == "surge") == (event.visitors > event.expected) == (event.ratio > 1)
 
 
 @pytest.mark.parametrize(

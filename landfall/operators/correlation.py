@@ -1,88 +1,35 @@
-"""A correlation matrix of series with gaps, computed tile by tile.
+"""A correlation matrix of series with gaps."""
 
-Joining series on their time step would shuffle one row for every pair and step. Instead each series
-travels as one short array to the tiles in its row and column of the matrix, and a task computes a
-tile of fixed size. Only the result has a row per pair.
-"""
-
-import math
-
-import numpy as np
-import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from landfall.session import shuffle_partitions
 from landfall.workspace import materialize
 
-SERIES_PER_BLOCK = 128
-
 
 def correlate_series(
-    points: DataFrame,
-    name: str,
-    step: str,
-    value: str,
-    min_common: int,
-    series_per_block: int = SERIES_PER_BLOCK,
+    points: DataFrame, name: str, step: str, value: str, min_common: int
 ) -> DataFrame:
     """The Pearson correlation of every two series over the steps both have a value for.
 
-    `points` has one row per text `name` and integer `step`, and a bounded number of steps. The
-    result has `name_a` before `name_b`, `n_common` of at least `min_common`, and a `correlation`
-    that is null where either series is constant over the common steps.
+    `points` has one row per `name` and `step`, and the caller bounds the number of each. The result
+    has `name_a` before `name_b`, `n_common` of at least `min_common`, and a `correlation` that is
+    null where either series is constant over the common steps.
     """
-    series = materialize(
-        points.groupBy(F.col(name).alias("name"))
-        .agg(F.collect_list(F.struct(step, F.col(value).cast("double").alias(value))).alias("all"))
-        .select("name", F.col("all")[step].alias("steps"), F.col("all")[value].alias("values"))
+    # Taking off a series' lowest value keeps small swings of large values from being rounded away.
+    excess = F.col(value) - F.min(value).over(Window.partitionBy(name))
+    points = materialize(points.select(name, step, excess.alias(value)))
+    # The points are few bytes but many pairs, so adaptive execution mustn't merge their partitions.
+    points = points.repartition(shuffle_partitions(points.sparkSession), step)
+    left, right = (points.toDF(f"name_{side}", step, side) for side in "ab")
+    # This is `corr`, except that `corr` fails in ANSI mode where a series is constant.
+    pearson = F.try_divide(F.covar_pop("a", "b"), F.stddev_pop("a") * F.stddev_pop("b"))
+    both_vary = (F.min("a") < F.max("a")) & (F.min("b") < F.max("b"))
+    correlation = F.when(both_vary, F.greatest(F.lit(-1.0), F.least(pearson, F.lit(1.0))))
+    return (
+        left.join(right, step)
+        .where(F.col("name_a") < F.col("name_b"))
+        .groupBy("name_a", "name_b")
+        .agg(F.count("*").cast("int").alias("n_common"), correlation.alias("correlation"))
+        .where(F.col("n_common") >= min_common)
     )
-    n_blocks = max(math.ceil(series.count() / series_per_block), 1)
-    tiles = (
-        series.withColumn("block", F.pmod(F.hash("name"), F.lit(n_blocks)))
-        .withColumn("other", F.explode(F.sequence(F.lit(0), F.lit(n_blocks - 1))))
-        .withColumns({"low": F.least("block", "other"), "high": F.greatest("block", "other")})
-    )
-    schema = "name_a string, name_b string, n_common int, correlation double"
-    return tiles.groupBy("low", "high").applyInArrow(_tile_function(min_common), schema)
-
-
-def _tile_function(min_common: int):
-    """Build the task's work as a closure, so that executors don't need this package installed."""
-
-    def deviations(values: np.ndarray, known: np.ndarray) -> np.ndarray:
-        # Subtracting the lowest value first makes a constant series exactly zero.
-        lowest = np.where(known, values, np.inf).min(axis=1, keepdims=True)
-        shifted = np.where(known, values - lowest, 0.0)
-        mean = shifted.sum(axis=1, keepdims=True) / known.sum(axis=1, keepdims=True)
-        return np.where(known, shifted - mean, 0.0)
-
-    def correlate_tile(tile: pa.Table) -> pa.Table:
-        tile = tile.sort_by("name")
-        steps, values = tile["steps"].combine_chunks(), tile["values"].combine_chunks()
-        all_steps, columns = np.unique(steps.flatten().to_numpy(), return_inverse=True)
-        matrix = np.full((len(tile), len(all_steps)), np.nan)
-        matrix[steps.value_parent_indices().to_numpy(), columns] = values.flatten().to_numpy()
-        known = ~np.isnan(matrix)
-
-        n_common = known.astype(np.int32) @ known.T.astype(np.int32)
-        block, other = tile["block"].to_numpy(), tile["other"].to_numpy()
-        wanted = (other[:, None] == block[None, :]) & (n_common >= max(min_common, 1))
-        first, second = np.nonzero(np.triu(wanted, k=1))
-
-        correlation = np.empty(len(first))
-        for row in np.unique(first):
-            partners = second[first == row]
-            both = known[row] & known[partners]
-            x, y = deviations(matrix[row], both), deviations(matrix[partners], both)
-            spread = np.sqrt((x * x).sum(axis=1) * (y * y).sum(axis=1))
-            correlation[first == row] = (x * y).sum(axis=1) / np.where(spread > 0, spread, np.nan)
-        return pa.table(
-            {
-                "name_a": tile["name"].take(first),
-                "name_b": tile["name"].take(second),
-                "n_common": n_common[first, second],
-                "correlation": pa.array(correlation.clip(-1, 1), mask=np.isnan(correlation)),
-            }
-        )
-
-    return correlate_tile

@@ -71,10 +71,11 @@ def converge(points: DataFrame, centres: Sequence[Centre], tolerance: float) ->
     """Move the centres until each has points and lies within `tolerance` of their mean.
 
     A centre without points restarts at the point farthest from any centre. It is dropped only if
-    every point already is a centre.
+    every point already is a centre. If rounding makes the centres go round in a circle, it fails.
     """
-    centres = list(centres)
-    while True:
+    centres, visited = list(centres), set()
+    while tuple(centres) not in visited:
+        visited.add(tuple(centres))
         means = cluster_means(points, centres)
         if None in means:
             farthest = assign(points, centres).orderBy(F.desc("distance"), "point").first()
@@ -86,3 +87,4 @@ def converge(points: DataFrame, centres: Sequence[Centre], tolerance: float) ->
             return centres
         else:
             centres = means
+    raise ArithmeticError(f"the centres repeat themselves without coming within {tolerance}")

@@ -127,8 +127,7 @@ def test_edit_join_misses_no_pair(spark, max_edits):
     assert set(rows(found)) == {pair for pair in distances if pair[2] <= max_edits}
 
 
-@pytest.mark.parametrize("series_per_block", [3, 128])
-def test_correlations_do_not_depend_on_the_tiling(spark, series_per_block):
+def test_correlations_of_large_values_with_gaps_equal_numpys(spark):
     chance = random.Random(4)
     series = {
         name: {step: 10**12 + chance.randrange(50) for step in chance.sample(range(20), 13)}
@@ -137,7 +136,7 @@ def test_correlations_do_not_depend_on_the_tiling(spark, series_per_block):
     series["flat"] = dict.fromkeys(range(20), 3)
     points = [(name, *point) for name, values in series.items() for point in values.items()]
     table = frame(spark, points, "name string, step int, value bigint")
-    found = rows(correlate_series(table, "name", "step", "value", 9, series_per_block))
+    found = rows(correlate_series(table, "name", "step", "value", 9))
 
     expected = []
     for a, b in combinations(sorted(series), 2):

@@ -66,4 +66,4 @@ def test_filters_on_decoded_fields_do_not_repeat_the_parsing(spark, sample_dir):
     ],
 )
 def test_matching_never_joins_everything_with_everything(plan, query):
-    assert not re.search("CartesianProduct|NestedLoopJoin", plan(query))
+    assert not re.search("CartesianProduct|NestedLoopJoin|Python|Arrow", plan(query))

@@ -16,9 +16,6 @@ from landfall.workspace import materialize
 # The kinds of evidence for a country, from strongest to weakest.
 EVIDENCE = ("name", "code", "near_name", "none")
 
-# A short name is near to almost any other, so each edit needs this many letters of official name.
-_LETTERS_PER_EDIT = 4
-
 
 def resolve_countries(raw: DataFrame, country_codes: DataFrame, max_edits: int = 2) -> DataFrame:
     """For each name and code filed together in usable records, the country they stand for.
@@ -26,7 +23,8 @@ def resolve_countries(raw: DataFrame, country_codes: DataFrame, max_edits: int =
     `matched_by` is the first that applies: `name`, an official one but for case, accents and
     spacing; `code`, a listed one, which also catches former names; `near_name`, within `max_edits`
     of an official name; or `none`. Among equals, the country with the filed code wins, and then the
-    one with the lowest code.
+    one with the lowest code. For a near name, `edit_share` is its edits per letter of the official
+    name. A short name is near to almost any other, so a high share is weak evidence.
     """
     keys = {"name": empty_to_null("nacionalidad"), "code": padded_code("codigo_iso")}
     filed = materialize(visitors_by(raw.withColumns(keys), *keys).drop("max_total"))
@@ -41,7 +39,6 @@ def resolve_countries(raw: DataFrame, country_codes: DataFrame, max_edits: int =
     distance = F.col("distance")
     spellings = filed.withColumn("_spelling", name_key("name"))
     similar = join_within_edits(spellings, "_spelling", official, "_official", max_edits)
-    similar = similar.where(distance * _LETTERS_PER_EDIT <= F.length("_official"))
     listed = official.withColumn("code", F.col("codigo_iso"))
     same_code = join_lookup(filed, listed, ["code"], spread_by="name", how="inner")
     best = (
@@ -52,6 +49,8 @@ def resolve_countries(raw: DataFrame, country_codes: DataFrame, max_edits: int =
         .agg(F.min("match").alias("match"))
     )
     strength = F.coalesce(F.col("match.strength").cast("int"), F.lit(len(EVIDENCE)))
+    edits = F.nullif(F.col("match.distance"), F.lit(0))
+    edit_share = edits / F.greatest(F.length(name_key(F.col("match.nombre"))), F.lit(1))
     return best.select(
         F.col("name").alias("nacionalidad"),
         F.col("code").alias("codigo_iso"),
@@ -60,16 +59,21 @@ def resolve_countries(raw: DataFrame, country_codes: DataFrame, max_edits: int =
         F.col("match.codigo_iso").alias("country_code"),
         F.col("match.nombre").alias("country_name"),
         F.element_at(F.lit(list(EVIDENCE)), strength).alias("matched_by"),
+        edit_share.alias("edit_share"),
     )
 
 
-def visitors_by_country(resolved: DataFrame) -> DataFrame:
+def visitors_by_country(resolved: DataFrame, max_edit_share: float = 0.25) -> DataFrame:
     """Totals per official country from `resolve_countries`, with one null row for the unresolved.
 
-    `misfiled_visitors` are those that a ranking by exact name doesn't credit to the country.
+    `misfiled_visitors` are those that a ranking by exact name doesn't credit to the country. A near
+    name beyond `max_edit_share` counts as unresolved.
     """
+    is_trusted = F.coalesce("edit_share", F.lit(0)) <= max_edit_share
+    country = {name: F.when(is_trusted, F.col(name)) for name in ("country_code", "country_name")}
     is_official = F.col("nacionalidad") == F.col("country_name")
-    return resolved.groupBy("country_code", "country_name").agg(
+    by_country = resolved.withColumns(country).groupBy(*country)
+    return by_country.agg(
         F.count_distinct("nacionalidad").alias("n_spellings"),
         F.sum("n_records").alias("n_records"),
         F.sum("visitors").alias("visitors"),
@@ -77,12 +81,13 @@ def visitors_by_country(resolved: DataFrame) -> DataFrame:
     )
 
 
-def renames(raw: DataFrame, min_records: int = 3) -> DataFrame:
+def renames(raw: DataFrame) -> DataFrame:
     """The codes whose usual name changed, with the old name's last year and the new one's first.
 
     In a series by name, a rename looks like one market vanishing and another appearing. A name is
-    usual in a year if it has most of the code's records, and at least `min_records` of them. A
-    change only of case, accents or spacing is no rename.
+    usual in a year if it has most of the code's records. `former_records` and `new_records` are
+    their numbers in those two years: one or two may be just a slip. A change only of case, accents
+    or spacing is no rename.
     """
     n_records, name = F.col("n_records"), F.col("nacionalidad")
     coded = raw.withColumn("codigo_iso", padded_code("codigo_iso")).dropna(subset="codigo_iso")
@@ -94,7 +99,7 @@ def renames(raw: DataFrame, min_records: int = 3) -> DataFrame:
             F.max(n_records).alias("n_usual"),
             F.sum(n_records).alias("n_records"),
         )
-        .where((F.col("n_usual") >= min_records) & (F.col("n_usual") * 2 > n_records))
+        .where(F.col("n_usual") * 2 > n_records)
     )
     timeline = Window.partitionBy("codigo_iso").orderBy("anio")
     return usual_names.select(
@@ -103,4 +108,6 @@ def renames(raw: DataFrame, min_records: int = 3) -> DataFrame:
         F.lag("anio").over(timeline).alias("last_year"),
         name.alias("new_name"),
         F.col("anio").alias("first_year"),
+        F.lag("n_usual").over(timeline).alias("former_records"),
+        F.col("n_usual").alias("new_records"),
     ).where(name_key("former_name") != name_key("new_name"))

@@ -1,32 +1,31 @@
 """How much a month's figures still change after the bulk of its records is in."""
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from landfall.analytics.cleaning import usable_records
 from landfall.functions.months import first_day, month_index
 from landfall.functions.numbers import percentage
-from landfall.operators.statistics import QUANTILE_ACCURACY
+from landfall.operators.quantiles import exact_quantiles
 
 
 def late_filings(raw: DataFrame) -> DataFrame:
     """Per calendar month: its records and visitors, those filed late, and the revision they caused.
 
     Records carry no filing date, only their order of filing in `row_id`. So a record counts as late
-    if about half of the next month's records were filed before it. That middle filing is estimated,
-    and unlike the first one, a few mistyped years don't move it. `revision_pct` is the late
-    visitors as a percentage of the timely ones.
+    if half of the next calendar month's records were filed before it. Unlike the first of those
+    filings, a few mistyped years don't move the middle one. `revision_pct` is the late visitors as
+    a percentage of the timely ones.
     """
     month = month_index("anio", "month_no").alias("month")
     records = usable_records(raw, "anio", "month_no").select(month, "row_id", "total")
-    middle = F.percentile_approx("row_id", 0.5, QUANTILE_ACCURACY)
-    # The range of plausible years bounds this window and this broadcast at 2,412 rows.
-    next_middle = F.lead(middle).over(Window.orderBy("month"))
-    deadlines = F.broadcast(records.groupBy("month").agg(next_middle.alias("deadline")))
+    middles = exact_quantiles(records, ["month"], "row_id", {"deadline": 50})
+    # The range of plausible years bounds this broadcast at 2,412 rows.
+    deadlines = F.broadcast(middles.withColumn("month", F.col("month") - 1))
     is_late = F.col("row_id") > F.col("deadline")
     late = F.col("late_visitors")
     return (
-        records.join(deadlines, "month")
+        records.join(deadlines, "month", "left")
         .groupBy(first_day("month").alias("month_start"))
         .agg(
             F.count("*").alias("n_records"),

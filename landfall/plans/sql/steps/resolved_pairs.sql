@@ -11,13 +11,14 @@ WITH filed AS (
         array_to_string(list_sort(list_distinct(string_split(near || plain, ''))), '') AS letters,
         levenshtein(translate(near, letters, stand_ins), translate(plain, letters, stand_ins)) AS edits,
         CASE WHEN edits = 0 THEN 1 WHEN code = codigo_iso THEN 2
-            WHEN edits <= 2 AND edits * 4 <= length(plain) THEN 3 END AS strength
+            WHEN edits <= 2 THEN 3 END AS strength
     FROM filed LEFT JOIN (SELECT * FROM country_codes JOIN folded_names ON written = nombre) ON true
 )
 SELECT nacionalidad, code AS codigo_iso, n_records, visitors,
     if(strength IS NULL, NULL, c.codigo_iso) AS country_code,
     if(strength IS NULL, NULL, nombre) AS country_name,
-    coalesce(['name', 'code', 'near_name'][strength], 'none') AS matched_by
+    coalesce(['name', 'code', 'near_name'][strength], 'none') AS matched_by,
+    if(strength = 3, edits / greatest(length(plain), 1), NULL) AS edit_share
 FROM compared c
 QUALIFY row_number() OVER (PARTITION BY nacionalidad, code
     ORDER BY strength, edits, code IS DISTINCT FROM c.codigo_iso, c.codigo_iso) = 1

@@ -39,10 +39,10 @@ def size_in_bytes(spark: SparkSession, path: str) -> int:
     return system.getContentSummary(location).getLength()
 
 
-def modified_millis(spark: SparkSession, path: str) -> int:
-    """When a file was last changed, in milliseconds since 1970."""
+def qualified(spark: SparkSession, path: str) -> str:
+    """A path in full, with its scheme, so that its different spellings become equal."""
     system, location = _resolve(spark, path)
-    return system.getFileStatus(location).getModificationTime()
+    return system.makeQualified(location).toString()
 
 
 def make_folder(spark: SparkSession, path: str) -> None:

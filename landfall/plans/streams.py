@@ -2,7 +2,6 @@
 
 from collections import deque
 from collections.abc import Callable
-from concurrent.futures import ThreadPoolExecutor
 from functools import partial
 from uuid import uuid4
 
@@ -70,18 +69,15 @@ def publish_to_leaderboard(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def live_leaderboard_snapshots(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The top twenty as recorded every five seconds during a paced replay, and at its end."""
+    """The top twenty as recorded every five seconds while the topic is read, and at its end."""
     history, view = _new_store(spark), _new_view()
-    with scratch_scope(), ThreadPoolExecutor(1) as watcher:
+    with scratch_scope():
         messages = replay_topic(spark, data_dir, _JSON, batches=6)
-        query = totals.start_visitor_totals(messages, _new_store(spark), view=view, every=1.5)
-        boards = leaderboard.watch_leaderboard(spark, query, view)
-        recording = watcher.submit(leaderboard.record_snapshots, boards, history)
+        query = totals.start_visitor_totals(messages, _new_store(spark), view=view, every=None)
         try:
-            query.processAllAvailable()
+            leaderboard.record_snapshots(leaderboard.watch_leaderboard(spark, query, view), history)
         finally:
             query.stop()
-        recording.result()
     spark.catalog.dropTempView(view)
     return history.read(leaderboard.SNAPSHOTS)
 
@@ -152,7 +148,7 @@ def stream_threshold_alerts(spark: SparkSession, data_dir: str) -> DataFrame:
 def stream_send_sessions(spark: SparkSession, data_dir: str) -> DataFrame:
     """The runs of sending on each shard of the delimited topic."""
     store = _replay(spark, data_dir, sessions.start_send_sessions, _TEXT)
-    return store.read(sessions.SEND_SESSIONS)
+    return sessions.send_sessions(store)
 
 
 def stream_feed_match(spark: SparkSession, data_dir: str) -> DataFrame:

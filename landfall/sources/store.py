@@ -1,21 +1,20 @@
-"""Parquet tables that a job updates together, all or nothing.
+"""A job's output as batch-numbered Parquet folders, which a marker makes visible together.
 
-Plain Parquet can't replace a table while it is being read, nor change two tables at once. So a
-commit has Spark write new folders beside the old ones, and then names the current folders of all
-tables in one small manifest:
+    <store>/<table>/<batch>-<attempt>/[part=<n>/]*.parquet
+    <store>/_commits/<batch>.json
 
-    <store>/<table>/<version>/[part=<n>/]*.parquet
-    <store>/_commits/<number>.json
-
-Readers follow the latest manifest, so a job that dies halfway leaves no trace in the tables.
-A store has one writer at a time and any number of readers.
+A marker names only what its own batch wrote and superseded. Folders without one, left by a job that
+died halfway, are never read. A store has one writer at a time and any number of readers.
 """
 
 import json
-from collections import Counter, deque
+import time
+from collections import Counter, defaultdict
 from collections.abc import Collection, Mapping
-from dataclasses import asdict, dataclass
+from dataclasses import dataclass
+from datetime import timedelta
 from functools import partial
+from threading import RLock
 from uuid import uuid4
 
 from pyspark.sql import DataFrame, SparkSession
@@ -26,13 +25,6 @@ from landfall import filesystem
 from landfall.filesystem import OwnPath
 from landfall.workspace import run_together
 
-# A replaced version stays for this many further commits, for readers that are still on it.
-KEPT_VERSIONS = 100
-
-# Once an appended table has this many small folders, the next commit rewrites them as one.
-MAX_SMALL_FOLDERS = 16
-_SMALL_BYTES = 64 * 2**20
-
 
 @dataclass(frozen=True)
 class Table:
@@ -58,50 +50,50 @@ def week_of(timestamp: str) -> str:
     return f"unix_seconds({timestamp}) div {7 * 24 * 3600}"
 
 
-@dataclass(frozen=True)
-class _Folder:
-    """One entry of a manifest: the rows that one commit wrote to one partition of a table."""
-
-    table: str
-    version: str
-    partition: int | None
-    size: int
-
-
 class Store:
     """The folder in which one job keeps its tables and, if it streams, its checkpoint."""
 
-    def __init__(self, spark: SparkSession, path: str, kept_versions: int = KEPT_VERSIONS):
+    def __init__(self, spark: SparkSession, path: str):
         self.spark = spark
         self.path = str(path).rstrip("/")
         self.checkpoint = f"{self.path}/_checkpoint"
-        self._kept_versions = kept_versions
-        self._in_use: list[OwnPath] = []
-        self._replaced: deque[list[OwnPath]] = deque()
+        self._lock = RLock()
+        self._last = -1
+        self._folders: dict[str, dict[int | None, list[str]]] = defaultdict(dict)
+        self._uses: Counter[str] = Counter()
+        self._own: dict[str, OwnPath] = {}
+        self._superseded: list[tuple[float, OwnPath]] = []
 
     def last_commit(self) -> int:
-        """The number of the latest commit; -1 in a new store."""
-        names = filesystem.list_names(self.spark, f"{self.path}/_commits")
-        numbers = [int(name.removesuffix(".json")) for name in names if name.endswith(".json")]
-        return max(numbers, default=-1)
+        """The number of the latest commit; -1 in a new store. Each marker is read only once."""
+        with self._lock:
+            while filesystem.exists(self.spark, marker := self._marker(self._last + 1)):
+                for name, change in json.loads(filesystem.read_text(self.spark, marker)).items():
+                    self._note(name, **change)
+                self._last += 1
+            return self._last
 
     def partitions(self, table: Table) -> list[int]:
         """The partitions of a table that hold rows, in ascending order."""
-        return sorted({folder.partition for folder in self._folders_of(table)})
+        with self._lock:
+            self.last_commit()
+            return sorted(self._folders[table.name])
 
     def read(self, table: Table, partitions: Collection[int] | None = None) -> DataFrame:
         """A table's current rows, or those of some partitions. Later commits don't affect them."""
-        folders = self._folders_of(table)
-        if partitions is not None:
-            folders = [folder for folder in folders if folder.partition in partitions]
-        return self._rows(table, folders)
+        with self._lock:
+            self.last_commit()
+            paths = self._paths(table.name, partitions)
+        if not paths:
+            return self.spark.createDataFrame([], table.schema).limit(0)
+        return self.spark.read.schema(table.schema).parquet(*paths)
 
     def read_all(self) -> dict[str, DataFrame]:
         """Every table that was written to, by name, all as of the same commit."""
-        paths: dict[str, list[str]] = {}
-        for folder in self._manifest(self.last_commit()):
-            paths.setdefault(folder.table, []).append(self._locate(folder))
-        return {name: self.spark.read.parquet(*paths[name]) for name in sorted(paths)}
+        with self._lock:
+            self.last_commit()
+            paths = {name: self._paths(name) for name in sorted(self._folders)}
+        return {name: self.spark.read.parquet(*paths[name]) for name in paths if paths[name]}
 
     def commit(
         self,
@@ -109,96 +101,72 @@ class Store:
         number: int | None = None,
         clear: Mapping[Table, Collection[int]] | None = None,
     ) -> None:
-        """Write rows to several tables and make them all visible at once.
+        """Write rows to several tables and make them all visible at once. Nothing is removed.
 
-        `number` defaults to the next one. `clear` names partitions to replace even if the commit
-        has no rows for them.
+        `number`, if given, must be the next one. `clear` names partitions to replace even if the
+        commit has no rows for them or only appends.
         """
         last = self.last_commit()
-        number = last + 1 if number is None else number
-        if number <= last:
+        if number not in (None, last + 1):
             raise ValueError(f"{self.path} is at commit {last} and can't take commit {number}")
-        version = f"{number:012d}-{uuid4().hex}"
-        current = self._manifest(last)
+        batch = f"{last + 1:012d}-{uuid4().hex}"
 
-        def update(table: Table) -> set[_Folder]:
-            cleared = (clear or {}).get(table, ())
-            folders = {f for f in current if f.table == table.name and f.partition not in cleared}
-            return self._update(table, folders, changes[table], version)
+        def write(table: Table) -> tuple[str, dict]:
+            written = self._write(table, changes[table], batch)
+            replaced = {*(clear or {}).get(table, ()), *([] if table.append else written)}
+            return table.name, {"batch": batch, "written": written, "replaced": list(replaced)}
 
-        changed = {table.name for table in changes}
-        untouched = {folder for folder in current if folder.table not in changed}
-        updated = run_together(self.spark, [partial(update, table) for table in changes])
-        self._publish(number, untouched.union(*updated))
+        marker = dict(run_together(self.spark, [partial(write, table) for table in changes]))
+        self._publish(last + 1, marker)
+        self.last_commit()
 
-    def _manifest_path(self, number: int) -> str:
-        return f"{self.path}/_commits/{number:012d}.json"
-
-    def _manifest(self, number: int) -> set[_Folder]:
-        if number < 0:
-            return set()
-        text = filesystem.read_text(self.spark, self._manifest_path(number))
-        return {_Folder(**entry) for entry in json.loads(text)}
+    def expire(self, older_than: timedelta) -> None:
+        """Remove the folders that this run wrote and superseded over `older_than` ago.
 
-    def _folders_of(self, table: Table) -> list[_Folder]:
-        return [f for f in self._manifest(self.last_commit()) if f.table == table.name]
-
-    def _locate(self, folder: _Folder) -> str:
-        return _partition_path(f"{self.path}/{folder.table}/{folder.version}", folder.partition)
+        Choose an age beyond the slowest reader's. Folders from earlier runs are never removed.
+        """
+        deadline = time.monotonic() - older_than.total_seconds()
+        with self._lock:
+            while self._superseded and self._superseded[0][0] <= deadline:
+                self._superseded.pop(0)[1].remove()
 
-    def _rows(self, table: Table, folders: Collection[_Folder]) -> DataFrame:
-        if not folders:
-            return self.spark.createDataFrame([], table.schema).limit(0)
-        return self.spark.read.schema(table.schema).parquet(*sorted(map(self._locate, folders)))
+    def _marker(self, number: int) -> str:
+        return f"{self.path}/_commits/{number:012d}.json"
 
-    def _update(
-        self, table: Table, folders: set[_Folder], rows: DataFrame, version: str
-    ) -> set[_Folder]:
-        """Write rows to a table that consists of `folders`, and return what it then consists of."""
+    def _publish(self, number: int, marker: dict) -> None:
+        OwnPath.new_file(self.spark, self._marker(number), json.dumps(marker))
+
+    def _note(self, name: str, batch: str, written: list, replaced: list) -> None:
+        folders, new = self._folders[name], f"{self.path}/{name}/{batch}"
+        outdated = [folder for partition in replaced for folder in folders.pop(partition, [])]
+        for partition in written:
+            folders.setdefault(partition, []).append(new)
+        self._uses[new] = len(written)
+        self._uses.subtract(outdated)
+        for folder in {new, *outdated}:
+            if not self._uses[folder]:
+                del self._uses[folder]
+                if own := self._own.pop(folder, None):
+                    self._superseded.append((time.monotonic(), own))
+
+    def _paths(self, name: str, partitions: Collection[int] | None = None) -> list[str]:
+        folders = self._folders[name]
+        return sorted(
+            folder if partition is None else f"{folder}/part={partition}"
+            for partition in (folders if partitions is None else set(partitions))
+            for folder in folders.get(partition, [])
+        )
+
+    def _write(self, table: Table, rows: DataFrame, batch: str) -> list[int | None]:
+        """Write a new folder, and return the partitions in it."""
+        path = f"{self.path}/{table.name}/{batch}"
+        self._own[path] = OwnPath.new_folder(self.spark, path)
         fields = StructType.fromDDL(table.schema)
         rows = rows.selectExpr(*[f"cast({f.name} as {f.dataType.simpleString()})" for f in fields])
-        if piled_up := _piled_up(folders):
-            rows = self._rows(table, piled_up).unionByName(rows).hint("rebalance")
-        written = self._write(table, rows, version)
-        if table.append:
-            return (folders - piled_up) | written
-        replaced = {folder.partition for folder in written}
-        return {folder for folder in folders if folder.partition not in replaced} | written
-
-    def _write(self, table: Table, rows: DataFrame, version: str) -> set[_Folder]:
-        root = OwnPath.new_folder(self.spark, f"{self.path}/{table.name}/{version}")
-        self._in_use.append(root)
-
-        def entry(partition: int | None) -> _Folder:
-            size = filesystem.size_in_bytes(self.spark, _partition_path(root.path, partition))
-            return _Folder(table.name, version, partition, size)
-
         if table.partition_by is None:
-            rows.write.mode("append").parquet(root.path)
-            return {entry(None)}
+            rows.write.mode("append").parquet(path)
+            return [None]
         grouped = rows.withColumn("part", F.expr(table.partition_by)).hint("rebalance", "part")
-        grouped.write.mode("append").partitionBy("part").parquet(root.path)
-        names = filesystem.list_names(self.spark, root.path)
-        return {entry(int(name.split("=")[1])) for name in names if name.startswith("part=")}
-
-    def _publish(self, number: int, folders: set[_Folder]) -> None:
-        """Write the manifest, then remove what this run wrote and has long since replaced."""
-        text = json.dumps([asdict(folder) for folder in sorted(folders, key=self._locate)])
-        manifest = OwnPath.new_file(self.spark, self._manifest_path(number), text)
-        needed = {f"{self.path}/{folder.table}/{folder.version}" for folder in folders}
-        self._replaced.append([own for own in self._in_use if own.path not in needed])
-        self._in_use = [own for own in self._in_use if own.path in needed] + [manifest]
-        while len(self._replaced) > self._kept_versions:
-            for own in self._replaced.popleft():
-                own.remove()
-
-
-def _partition_path(root: str, partition: int | None) -> str:
-    return root if partition is None else f"{root}/part={partition}"
-
-
-def _piled_up(folders: set[_Folder]) -> set[_Folder]:
-    """A table's small folders in those partitions where they have piled up."""
-    small = [folder for folder in folders if folder.size < _SMALL_BYTES]
-    per_partition = Counter(folder.partition for folder in small)
-    return {folder for folder in small if per_partition[folder.partition] >= MAX_SMALL_FOLDERS}
+        grouped.write.mode("append").partitionBy("part").parquet(path)
+        names = filesystem.list_names(self.spark, path)
+        return [int(name.removeprefix("part=")) for name in names if name.startswith("part=")]

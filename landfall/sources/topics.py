@@ -6,6 +6,7 @@ frame with a `payload` column to publish, so no job knows which of the two it is
 
 import time
 from dataclasses import dataclass
+from uuid import NAMESPACE_URL, uuid4, uuid5
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -53,6 +54,11 @@ class KafkaTopic:
         records = spark.readStream.format("kafka").options(**self.read_options(start)).load()
         return from_kafka_records(records)
 
+    def read(self, spark: SparkSession) -> DataFrame:
+        """Everything that the topic still holds, as a batch."""
+        records = spark.read.format("kafka").options(**self.read_options("earliest")).load()
+        return from_kafka_records(records)
+
     def publish(self, messages: DataFrame) -> None:
         """Send each payload, unkeyed and at least once, and wait until all are acknowledged."""
         values = messages.select(F.col("payload").alias("value"))
@@ -69,23 +75,34 @@ class FolderTopic:
     def subscribe(self, spark: SparkSession, start: str, state_dir: str) -> DataFrame:
         """Stream the folder's files, oldest first.
 
-        `latest` skips the files that were there when the job first ran. As with Kafka, only the
-        first run's `start` counts: it is kept in the job's `state_dir`, so a restart skips nothing.
+        `latest` skips exactly the files that were there when the job first ran, whatever the dates
+        of later ones. As with Kafka, only the first run's `start` counts: the names to skip are kept
+        in the job's `state_dir`, so a restart skips nothing more.
         """
         if start not in START_POSITIONS:
             raise ValueError(f"start must be one of {START_POSITIONS}, not {start!r}")
-        reader = folder_reader(spark, self.path, self.files_per_batch)
-        messages = reader.load(format="parquet", schema=MESSAGE_SCHEMA)
-        first_start = f"{state_dir}/_start"
+        messages, file = self.from_start(spark), F.col("_metadata.file_name")
+        starts = f"{state_dir}/_starts"
+        first_start = f"{starts}/{uuid5(NAMESPACE_URL, filesystem.qualified(spark, self.path))}"
         if not filesystem.exists(spark, first_start):
-            filesystem.OwnPath.new_file(spark, first_start, start)
-        if filesystem.read_text(spark, first_start) == "earliest":
+            skipped = f"skipped-{uuid4().hex}" if start == "latest" else ""
+            if skipped:
+                present = self.read(spark).select(file.alias("file")).distinct()
+                present.write.parquet(f"{starts}/{skipped}")
+            filesystem.OwnPath.new_file(spark, first_start, skipped)
+        if not (skipped := filesystem.read_text(spark, first_start)):
             return messages
-        since = filesystem.modified_millis(spark, first_start)
-        return messages.where(F.unix_millis("_metadata.file_modification_time") >= since)
+        to_skip = spark.read.parquet(f"{starts}/{skipped}")
+        return messages.withColumn("file", file).join(to_skip, "file", "anti").drop("file")
+
+    def from_start(self, spark: SparkSession) -> DataFrame:
+        """Stream every file that is or will be in the folder, oldest first."""
+        reader = folder_reader(spark, self.path, self.files_per_batch)
+        return reader.load(format="parquet", schema=MESSAGE_SCHEMA)
 
     def read(self, spark: SparkSession) -> DataFrame:
-        """Everything published so far, as a batch."""
+        """Everything published so far, as a batch. A missing folder is created."""
+        filesystem.make_folder(spark, self.path)
         return spark.read.schema(MESSAGE_SCHEMA).parquet(self.path)
 
     def publish(self, messages: DataFrame) -> None:

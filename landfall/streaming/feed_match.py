@@ -3,8 +3,8 @@
 A text message is a JSON message's twin if both report the same month, nationality and total and
 were sent close together. A stream-to-stream join would produce every such pair, which is quadratic
 for a popular report, and would keep both topics in its state. Here both topics are appended to a
-table by day and twins are counted by a running sum, so no pair is ever formed. Each batch recounts
-only the reports and hours it touches.
+table by time of sending and twins are counted by a running sum, so no pair is ever formed. A batch
+opens only the periods it touches, recounts only its own reports, and stores only changed counts.
 """
 
 from datetime import timedelta
@@ -24,17 +24,17 @@ from landfall.workspace import materialize
 
 _REPORT = ("mes", "nacionalidad", "total")
 _HOUR_MICROS = 3600 * 10**6
-_DAY_MICROS = 24 * _HOUR_MICROS
+_PERIOD_MICROS = 6 * _HOUR_MICROS
 
 SIGHTINGS = Table(
     "sightings",
     "is_json boolean, shard_id bigint, msg_offset bigint, mes string, nacionalidad string, "
     "total int, sent bigint",
     append=True,
-    partition_by=f"(sent - pmod(sent, {_DAY_MICROS})) div {_DAY_MICROS}",
+    partition_by=f"(sent - pmod(sent, {_PERIOD_MICROS})) div {_PERIOD_MICROS}",
 )
 
-# A message gets a new row whenever it is recounted. No count is too high, so its greatest holds.
+# A message gets a new row whenever it gains a twin, so its greatest count holds.
 TWIN_COUNTS = Table(
     "twin_counts", "shard_id bigint, msg_offset bigint, n_twins bigint", append=True
 )
@@ -54,8 +54,8 @@ def start_feed_match(
     def apply_batch(batch: DataFrame, number: int) -> None:
         new = materialize(batch)
         # A new message changes counts within one reach, and those depend on one reach more.
-        affected = _stored_near(store, new, 2 * reach).unionByName(new)
-        store.commit({SIGHTINGS: new, TWIN_COUNTS: count_twins(affected, reach)}, number)
+        counts = count_twins(new, reach, earlier=_stored_near(store, new, 2 * reach))
+        store.commit({SIGHTINGS: new, TWIN_COUNTS: counts}, number)
 
     in_json = _sightings(decode_json(json_messages, _REPORT), is_json=True)
     in_text = _sightings(decode_delimited(text_messages).dropna(subset=_REPORT), is_json=False)
@@ -67,9 +67,11 @@ def twins(store: Store) -> DataFrame:
     return store.read(TWIN_COUNTS).groupBy(*MESSAGE_ID).agg(F.max("n_twins").alias("n_twins"))
 
 
-def count_twins(sightings: DataFrame, reach: int) -> DataFrame:
+def count_twins(sightings: DataFrame, reach: int, earlier: DataFrame | None = None) -> DataFrame:
     """For each JSON sighting, the text sightings of its report within `reach` microseconds.
 
+    `earlier` sightings count as twins too, but get a row only if they have gained one.
+
     Along each report's timeline, a text message adds one where its reach begins and takes it away
     where it ends. The sum is thus 0 again after every report, so all timelines can be laid end to
     end and cut into even ranges, however many messages share a report or an instant.
@@ -80,11 +82,16 @@ def count_twins(sightings: DataFrame, reach: int) -> DataFrame:
 
     in_reach = F.array(change(1, -reach), change(-1, reach + 1))
     changes = F.when(F.col("is_json"), F.array(change(0, 0))).otherwise(in_reach)
-    timeline = sightings.distinct().select(*_REPORT, "is_json", *MESSAGE_ID, F.inline(changes))
+    marked = sightings.withColumn("is_new", F.lit(1))
+    if earlier is not None:
+        marked = marked.unionByName(earlier.withColumn("is_new", F.lit(0)))
+    distinct = marked.groupBy(*sightings.columns).agg(F.min("is_new").alias("is_new"))
+    timeline = distinct.select(*_REPORT, "is_json", "is_new", *MESSAGE_ID, F.inline(changes))
     # Leading with a number makes most comparisons of the sort cheap.
     order = [F.hash(*_REPORT), *map(F.col, [*_REPORT, "at", "is_json", *MESSAGE_ID])]
-    counted = running(timeline, [], order, {"n_twins": (F.sum, F.col("change"))})
-    return counted.where("is_json").select(*MESSAGE_ID, "n_twins")
+    sums = {"n_twins": F.col("change"), "n_gained": F.col("change") * F.col("is_new")}
+    counted = running(timeline, [], order, {name: (F.sum, sums[name]) for name in sums})
+    return counted.where("is_json AND is_new + n_gained > 0").select(*MESSAGE_ID, "n_twins")
 
 
 def _sightings(decoded: DataFrame, is_json: bool) -> DataFrame:
@@ -97,7 +104,7 @@ def _stored_near(store: Store, new: DataFrame, micros: int) -> DataFrame:
     first, last = (floor_div(F.col("sent") + offset, _HOUR_MICROS) for offset in (-micros, micros))
     hour = F.explode(F.sequence(first, last)).alias("hour")
     touched = materialize(new.select(*_REPORT, hour).distinct())
-    days = SIGHTINGS.partitions_of(touched.withColumn("sent", F.col("hour") * _HOUR_MICROS))
-    stored = store.read(SIGHTINGS, days).withColumn("hour", floor_div("sent", _HOUR_MICROS))
+    periods = SIGHTINGS.partitions_of(touched.withColumn("sent", F.col("hour") * _HOUR_MICROS))
+    stored = store.read(SIGHTINGS, periods).withColumn("hour", floor_div("sent", _HOUR_MICROS))
     near = join_lookup(stored, touched, touched.columns, spread_by="msg_offset", how="inner")
     return near.drop("hour")

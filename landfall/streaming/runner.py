@@ -1,6 +1,7 @@
 """Running a stream into a store, each micro-batch exactly once."""
 
 from collections.abc import Callable
+from datetime import timedelta
 from threading import Lock
 from urllib.parse import urlparse
 
@@ -15,9 +16,12 @@ from landfall.workspace import materialize, scratch_scope
 
 REFRESH_SECONDS = 5.0
 
-# Each partition of state writes files in every batch and is never merged with others. Sums by name
-# need far fewer than a session sized for shuffling records would give them.
-MAX_STATE_PARTITIONS = 256
+# Two session settings. Each partition of state writes files in every batch, so a session that is
+# sized for shuffling records may want fewer of them than its shuffle partitions, the default.
+STATE_PARTITIONS = "spark.landfall.statePartitions"
+# A running job removes what it superseded so many hours ago. No reader should take longer.
+KEEP_HOURS = "spark.landfall.keepSupersededHours"
+DEFAULT_KEEP_HOURS = 24
 
 _starting = Lock()
 
@@ -43,11 +47,14 @@ def start_stream(
     if last_applied >= 0 and not filesystem.exists(store.spark, store.checkpoint):
         raise RuntimeError(f"{store.path} has tables but no checkpoint to resume them from")
 
+    keep = timedelta(hours=float(store.spark.conf.get(KEEP_HOURS, str(DEFAULT_KEEP_HOURS))))
+
     def apply_once(rows: DataFrame, number: int) -> None:
         if number > last_applied:
             with scratch_scope():
                 apply_batch(rows, number)
             log.info("batch %d committed to %s", number, store.path)
+            store.expire(older_than=keep)
         else:
             rows.write.format("noop").mode("append").save()
 
@@ -107,7 +114,7 @@ def keep_merging(
 
 
 def _stream_settings(store: Store, has_state: bool) -> dict[str, str]:
-    """Keep state off the heap and in few partitions, and checkpoint only what a batch changes."""
+    """Keep state off the heap, and checkpoint only what a batch changes."""
     spark = store.spark
     defaults = {
         "spark.sql.streaming.stateStore.providerClass": _ROCKS_DB_STATE,
@@ -117,7 +124,6 @@ def _stream_settings(store: Store, has_state: bool) -> dict[str, str]:
         # On a local disk, Spark's default checkpoint manager starts a process for every rename.
         defaults["spark.sql.streaming.checkpointFileManagerClass"] = _LOCAL_CHECKPOINTS
     settings = where_unset(spark, defaults)
-    if has_state:
-        most = spark.sparkContext.defaultParallelism if is_local(spark) else MAX_STATE_PARTITIONS
-        settings[_PARTITIONS] = str(min(int(spark.conf.get(_PARTITIONS)), most))
+    if has_state and (partitions := spark.conf.get(STATE_PARTITIONS, None)):
+        settings[_PARTITIONS] = partitions
     return settings

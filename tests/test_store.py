@@ -1,5 +1,6 @@
 """Tables that are updated together, and the scratch folders beside them."""
 
+from datetime import timedelta
 from types import SimpleNamespace
 
 import pytest
@@ -7,7 +8,6 @@ from pyspark.errors import PySparkException
 from pyspark.sql import functions as F
 
 from landfall import workspace
-from landfall.sources import store as store_module
 from landfall.sources.store import Store, Table
 from tests.helpers import rows
 
@@ -53,30 +53,35 @@ def test_a_commit_that_fails_halfway_changes_no_table(spark, store):
 
 
 def test_a_commit_number_is_taken_only_once(spark, store):
-    store.commit({HISTORY: spark.range(1)}, 4)
-    with pytest.raises(ValueError, match="is at commit 4"):
-        Store(spark, store.path).commit({HISTORY: spark.range(1)}, 4)
+    store.commit({HISTORY: spark.range(1)}, 0)
+    with pytest.raises(ValueError, match="is at commit 0"):
+        Store(spark, store.path).commit({HISTORY: spark.range(1)}, 0)
 
 
-def test_a_run_removes_its_own_replaced_versions_and_no_others(spark, tmp_path):
+def test_expiry_removes_only_what_this_run_superseded_long_enough_ago(spark, tmp_path):
+    def batches(table: Table) -> list[int]:
+        return sorted(int(folder.name[:12]) for folder in (tmp_path / table.name).iterdir())
+
     Store(spark, str(tmp_path)).commit({LATEST: spark.range(1)})
-    store = Store(spark, str(tmp_path), kept_versions=1)
+    store = Store(spark, str(tmp_path))
     store.commit({BY_TENS: spark.range(0, 20, 10)})
-    for number in range(2, 6):
+    for number in (2, 3):
         store.commit({LATEST: spark.range(number), BY_TENS: spark.range(number, number + 1)})
-    assert sorted(int(folder.name[:12]) for folder in (tmp_path / "latest").iterdir()) == [0, 4, 5]
-    assert sorted(int(file.stem) for file in tmp_path.glob("_commits/*.json")) == [0, 4, 5]
-    assert ids(store.read(BY_TENS)) == [5, 10]
-
-
-@pytest.mark.parametrize("partition_by", [None, "id & 1"])
-def test_small_appends_do_not_pile_up(spark, store, monkeypatch, partition_by):
-    monkeypatch.setattr(store_module, "MAX_SMALL_FOLDERS", 2)
-    table = Table("history", "id bigint", append=True, partition_by=partition_by)
-    for number in range(7):
-        store.commit({table: spark.range(number, number + 1, 1, 1)})
-    assert ids(store.read(table)) == list(range(7))
-    assert len(store.read(table).inputFiles()) <= 3
+    store.expire(older_than=timedelta(hours=1))
+    assert (batches(LATEST), batches(BY_TENS)) == ([0, 2, 3], [1, 2, 3])
+    store.expire(older_than=timedelta(0))
+    assert (batches(LATEST), batches(BY_TENS)) == ([0, 3], [1, 3])
+    assert ids(store.read(BY_TENS)) == [3, 10]
+
+
+def test_a_reader_survives_a_hundred_commits_whose_markers_do_not_grow(spark, tmp_path):
+    store = Store(spark, str(tmp_path))
+    store.commit({LATEST: spark.range(1)})
+    earlier = store.read(LATEST)
+    for number in range(1, 102):
+        store.commit({LATEST: spark.range(number, number + 1, 1, 1)})
+    assert (ids(earlier), ids(Store(spark, store.path).read(LATEST))) == ([0], [101])
+    assert len({marker.stat().st_size for marker in tmp_path.glob("_commits/*.json")}) == 1
 
 
 def test_a_scratch_table_lasts_until_its_own_scope_ends(spark, scratch):

@@ -23,6 +23,7 @@ from landfall.streaming import (
     latest_reports,
     leaderboard,
     redeliveries,
+    runner,
     sessions,
     totals,
     windows,
@@ -88,6 +89,16 @@ def test_latest_skips_the_past_but_not_what_comes_during_a_stop(spark, tmp_path)
     assert rows(store.read(totals.VISITOR_TOTALS)) == [("Chile", 1, 5)]
 
 
+def test_latest_counts_a_new_file_with_an_old_date_once(spark, tmp_path):
+    job = Job(spark, tmp_path, totals.start_visitor_totals)
+    job.run([message(0, report(100))], position="latest")
+    job.send([message(1, report(5))])
+    for file in Path(job.topics[0].path).iterdir():
+        os.utime(file, (1e9, 1e9))
+    for _ in range(2):
+        assert rows(job.run(position="latest").read(totals.VISITOR_TOTALS)) == [("Chile", 1, 5)]
+
+
 def test_only_the_first_runs_start_position_counts(spark, tmp_path):
     job = Job(spark, tmp_path, totals.start_visitor_totals)
     job.run([message(0, report(100))], position="earliest")
@@ -119,13 +130,14 @@ def test_a_batch_that_fails_counts_once(spark, tmp_path, monkeypatch, start, tab
     assert rows(store.read(table).select("n_messages", "total_visitantes")) == [(2, 15)]
 
 
-def test_state_gets_few_partitions_and_the_session_keeps_its_settings(spark, tmp_path):
-    with temporary_settings(spark, {"spark.sql.shuffle.partitions": "5000"}):
+def test_state_gets_its_own_partitions_and_the_session_keeps_its_settings(spark, tmp_path):
+    settings = {"spark.sql.shuffle.partitions": "5000", runner.STATE_PARTITIONS: "3"}
+    with temporary_settings(spark, settings):
         before = spark.conf.getAll
         store = Job(spark, tmp_path, totals.start_visitor_totals).run([message(0, report(1))])
         assert spark.conf.getAll == before
     partitions = list(Path(store.checkpoint).glob("state/0/[0-9]*"))
-    assert len(partitions) == spark.sparkContext.defaultParallelism
+    assert len(partitions) == 3
 
 
 def test_tables_without_their_checkpoint_are_not_resumed(spark, tmp_path, store):
@@ -208,12 +220,45 @@ def test_a_late_message_moves_an_alert_earlier_and_state_stays_small(spark, tmp_
 def test_a_late_message_joins_two_runs_of_sending(spark, tmp_path):
     job = Job(spark, tmp_path, sessions.start_send_sessions)
     store = job.run([message(n, "ab", minutes) for n, minutes in enumerate([0, 30, 60, 120, 151])])
-    assert store.read(sessions.SEND_SESSIONS).count() == 3
+    assert sessions.send_sessions(store).count() == 3
     job.run([message(5, None, 90), message(6, "a", 1)])
-    runs = rows(store.read(sessions.SEND_SESSIONS))
+    runs = rows(sessions.send_sessions(store))
     assert runs == [(0, at(0), at(120), 6, 9), (0, at(151), at(151), 1, 2)]
 
 
+def test_a_run_of_sending_may_cross_into_the_next_stored_week(spark, tmp_path):
+    thursday = 5 * 24 * 60
+    lot = [message(0, "a", thursday - 10), message(1, "a", thursday + 20)]
+    store = Job(spark, tmp_path, sessions.start_send_sessions).run(lot)
+    assert len(store.partitions(sessions.WEEKLY_RUNS)) == 2
+    assert rows(sessions.send_sessions(store)) == [(0, at(thursday - 10), at(thursday + 20), 2, 2)]
+
+
+@pytest.mark.parametrize(
+    ("start", "table", "n_topics"),
+    [
+        (alerts.start_threshold_alerts, alerts.ALERT_HOURS, 1),
+        (sessions.start_send_sessions, sessions.WEEKLY_RUNS, 1),
+        (feed_match.start_feed_match, feed_match.SIGHTINGS, 2),
+    ],
+)
+def test_one_message_touches_one_stored_file(spark, tmp_path, monkeypatch, start, table, n_topics):
+    def watched(*arguments):
+        opened.update((stored := read(*arguments)).inputFiles())
+        return stored
+
+    job, fortnight = Job(spark, tmp_path, start, n_topics), 14 * 24 * 60
+    store = job.run([message(n, report(3, f"name {n}"), 90 + n * fortnight) for n in range(6)])
+    before, read, opened = set(store.read(table).inputFiles()), Store.read, set()
+    with monkeypatch.context() as patch:
+        patch.setattr(Store, "read", watched)
+        job.run([message(9, report(3, "name 2"), 91 + 2 * fortnight)])
+    after = set(store.read(table).inputFiles())
+    assert len(before) > 3
+    assert (len(opened), len(after - before)) == (1, 1) and before - after <= opened
+    assert store.read(feed_match.TWIN_COUNTS).count() == (7 if n_topics == 2 else 0)
+
+
 def test_twins_are_found_whichever_topic_is_late(spark, tmp_path, scratch):
     def text(offset: int, minutes: float):
         return message(offset, "2020,Enero,Chile,152,1,2,3", minutes)

@@ -93,11 +93,11 @@ def has_readable_counts() -> Column:
     return reduce(and_, [parse_count_or_zero(name).isNotNull() for name in COUNT_FIELDS])
 
 
-def publishable(raw: DataFrame) -> DataFrame:
-    """The records with readable counts, in the shape of a message. A missing count is 0."""
+def publishable(raw: DataFrame, *keep: str) -> DataFrame:
+    """The records with readable counts: the columns to `keep`, then a message's. A gap is 0."""
     counts = {name: parse_count_or_zero(name) for name in COUNT_FIELDS}
     accepted = with_parsed(blank_to_null(raw), counts).dropna(subset=COUNT_FIELDS)
-    return with_coordinates(accepted, on_map_only=False).select(*JSON_KEYS)
+    return with_coordinates(accepted, on_map_only=False).select(*keep, *JSON_KEYS)
 
 
 def unpublishable(raw: DataFrame) -> DataFrame:

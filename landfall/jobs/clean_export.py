@@ -5,12 +5,14 @@ from functools import partial
 from pyspark.sql import DataFrame
 
 from landfall.analytics.cleaning import fill_gaps
+from landfall.analytics.deliveries import describe_layouts
 from landfall.analytics.overview import above, count_records, largest_records
 from landfall.filesystem import require_absent
 from landfall.operators.ranking import largest_first
 from landfall.operators.statistics import schema_report, summarize
 from landfall.reporting import Report, save_report
 from landfall.schema import OUTLIER_TOTAL
+from landfall.sources.arrivals_csv import ArrivalsCsv
 from landfall.sources.csv_files import write_csv, write_sorted_csv
 from landfall.workspace import materialize, run_together
 
@@ -21,34 +23,36 @@ EXPORT_SCHEMA = (
 )
 
 
-def clean_export(raw: DataFrame, output: str, threshold: int = OUTLIER_TOTAL) -> Report:
+def clean_export(delivery: ArrivalsCsv, output: str, threshold: int = OUTLIER_TOTAL) -> Report:
     """Write three CSV folders and a report below `output`, and return the report.
 
     `cleaned` has every record, `outliers` those with a total over the threshold, and `sorted` every
     record by total descending. Nothing is written if any of them exists. The input is parsed once,
-    into a columnar table from which each output reads only what it needs.
+    into a columnar table from which each output reads only what it needs. Badly quoted lines are no
+    records; the report's `set_aside_lines` has them unchanged.
     """
+    raw, files = delivery.records, delivery.files
     spark = raw.sparkSession
     folders = {name: f"{output}/{name}" for name in ("cleaned", "outliers", "sorted", "report")}
     require_absent(spark, *folders.values())
     cleaned = materialize(fill_gaps(raw))
-    run_together(
-        spark,
-        [
-            partial(write_csv, cleaned, folders["cleaned"]),
-            partial(write_csv, above(cleaned, "total", threshold), folders["outliers"]),
-            partial(export_sorted, cleaned, folders["sorted"]),
-        ],
-    )
     most_records_first = largest_first("n_records", "nacionalidad")
     report = {
+        "delivered_schema": describe_layouts(files.headers, files.records),
+        "set_aside_lines": files.set_aside,
         "schema": schema_report(cleaned),
         "preview": raw.limit(5),
         "largest_records": largest_records(cleaned),
         "statistics": summarize(cleaned.drop("row_id"), quartiles=False),
         "records_per_nationality": count_records(cleaned, "nacionalidad").sort(most_records_first),
     }
-    return save_report(report, folders["report"])
+    writes = [
+        partial(write_csv, cleaned, folders["cleaned"]),
+        partial(write_csv, above(cleaned, "total", threshold), folders["outliers"]),
+        partial(export_sorted, cleaned, folders["sorted"]),
+        partial(save_report, report, folders["report"]),
+    ]
+    return run_together(spark, writes)[-1]
 
 
 def export_sorted(cleaned: DataFrame, folder: str) -> None:

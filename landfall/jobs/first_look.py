@@ -8,7 +8,7 @@ from landfall.functions.text import as_column
 from landfall.operators.ranking import largest_first, top_k
 from landfall.operators.statistics import schema_report, summarize
 from landfall.reporting import Report
-from landfall.sources.csv_files import read_csv
+from landfall.sources.csv_scan import scan_csv
 from landfall.workspace import materialize
 
 
@@ -19,9 +19,10 @@ def first_look(
 
     The tables are its `schema`, a `preview` of 20 rows, a `summary` of every column, the rows with
     `column` strictly `above` the threshold, and the `top` `k` rows by that column, with ties going
-    by the other columns from left to right. After the inference, the CSV is parsed only once.
+    by the other columns from left to right. `set_aside_lines` has the badly quoted lines.
     """
-    table = read_csv(spark, path, infer_types=True, line_breaks=False)
+    files = scan_csv(spark, path)
+    table = files.typed()
     if column not in table.columns:
         raise ValueError(f"no column {column!r} among {table.columns}")
     values = table
@@ -32,6 +33,7 @@ def first_look(
     others = [name for name in table.columns if name != column]
     return {
         "schema": schema_report(table),
+        "set_aside_lines": files.set_aside,
         "preview": table.limit(20),
         "summary": summarize(values),
         "above": above(values, column, threshold),

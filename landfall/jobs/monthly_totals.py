@@ -5,14 +5,18 @@ from pyspark.sql import functions as F
 
 from landfall.analytics.cleaning import visitors_by
 from landfall.functions.numbers import parse_int
+from landfall.operators.projection import constant_rows
 from landfall.reporting import log
 from landfall.sources.store import Store, Table
+from landfall.workspace import cached
 
 MONTHLY_TOTALS = Table(
     "monthly_totals",
     "anio int, month_no int, nacionalidad string, n_records bigint, visitors bigint, max_total int",
     partition_by="anio",
 )
+# One row for each load. `anio` is the reloaded year, and null for a load of all years.
+LOADS = Table("loads", "load_no bigint, anio int, n_used bigint, n_unusable bigint", append=True)
 
 
 def load_all(raw: DataFrame, store: Store) -> int:
@@ -25,14 +29,16 @@ def reload_year(raw: DataFrame, store: Store, year: int) -> int:
 
     A record belongs to the year it names, whenever it was filed.
     """
-    return _load(raw.where(parse_int("anio") == year), store, [year])
+    return _load(raw.where(parse_int("anio") == year), store, year)
 
 
-def _load(raw: DataFrame, store: Store, years: list[int] | None) -> int:
-    totals = visitors_by(raw, "anio", "month_no", "nacionalidad")
-    replaced = store.partitions(MONTHLY_TOTALS) if years is None else years
-    store.commit({MONTHLY_TOTALS: totals}, clear={MONTHLY_TOTALS: replaced})
-    n_used = store.read(MONTHLY_TOTALS, years).agg(F.sum("n_records")).first()[0] or 0
-    n_unusable = raw.count() - n_used
+def _load(raw: DataFrame, store: Store, year: int | None) -> int:
+    with cached(visitors_by(raw, "anio", "month_no", "nacionalidad")) as totals:
+        n_used = totals.agg(F.sum("n_records")).first()[0] or 0
+        n_unusable = raw.count() - n_used
+        load = {"load_no": store.last_commit() + 1, "anio": year}
+        report = constant_rows(store.spark, [load | {"n_used": n_used, "n_unusable": n_unusable}])
+        replaced = store.partitions(MONTHLY_TOTALS) if year is None else [year]
+        store.commit({MONTHLY_TOTALS: totals, LOADS: report}, clear={MONTHLY_TOTALS: replaced})
     log.info("monthly totals: %d records used, %d unusable", n_used, n_unusable)
     return n_unusable

@@ -1,19 +1,78 @@
-"""Publishing arrival records as JSON messages."""
+"""Publishing arrival records as JSON messages, and completing a publication that broke off."""
+
+from functools import partial, reduce
+from operator import and_
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from landfall.analytics.cleaning import publishable, unpublishable
+from landfall.filesystem import require_absent
+from landfall.functions.json_fields import bare_values
+from landfall.functions.text import decode_utf8, empty_to_null
+from landfall.operators.projection import with_parsed
+from landfall.operators.running import running
+from landfall.schema import COUNT_FIELDS, JSON_KEYS, MESSAGE_ID
+from landfall.sources.arrivals_csv import ArrivalsCsv
 from landfall.sources.csv_files import write_csv
-from landfall.sources.messages import encode_json
+from landfall.sources.messages import decode_json, encode_json
 from landfall.sources.topics import Topic
+from landfall.workspace import materialize, materialize_result, run_together
+
+_NAMING_FIELDS = ("anio", "mes", "nacionalidad")
+MATCHED_FIELDS = (*_NAMING_FIELDS, *COUNT_FIELDS)
 
 
-def publish(raw: DataFrame, topic: Topic, rejects: str) -> None:
+def publish(delivery: ArrivalsCsv, topic: Topic, rejects: str) -> None:
     """Send one message per record with readable counts, and return when all are written.
 
-    The other records go unchanged to the new CSV folder `rejects`, which can be corrected and fed
-    back in. It is written first, so repeating a run by mistake fails before anything is sent twice.
-    Executors send their own rows; nothing is shuffled.
+    The other records go unchanged to the CSV folder `rejects/records`, which can be corrected and
+    fed back in, and badly quoted lines to `rejects/lines`. These are written first, so repeating a
+    run by mistake fails before anything is sent twice. Executors send their own rows.
+    """
+    _write_rejects(delivery, rejects)
+    topic.publish(encode_json(publishable(delivery.records)))
+
+
+def backfill(delivery: ArrivalsCsv, topic: Topic, rejects: str) -> DataFrame:
+    """As `publish`, but send only the records that the topic lacks, and return those.
+
+    Earlier messages stay as they are, so running it against a complete topic sends nothing.
+    """
+    raw = delivery.records
+    _write_rejects(delivery, rejects)
+    spark = raw.sparkSession
+    lacking = materialize_result(spark, lambda: unsent(raw, topic.read(spark)))
+    topic.publish(encode_json(lacking))
+    return lacking
+
+
+def unsent(raw: DataFrame, messages: DataFrame) -> DataFrame:
+    """The publishable records, with their `row_id`, that no message stands for.
+
+    Messages carry no id, so among records equal in `MATCHED_FIELDS`, n messages cover the first n.
+    A running balance finds the rest, however many records are equal.
     """
-    write_csv(unpublishable(raw), rejects)
-    topic.publish(encode_json(publishable(raw)))
+    owed = publishable(raw, "row_id").withColumn("change", F.lit(1))
+    sent = _reports(messages).groupBy(*MATCHED_FIELDS).agg((-F.count("*")).alias("change"))
+    ledger = materialize(owed.unionByName(sent, allowMissingColumns=True))
+    balance = {"balance": (F.sum, F.col("change"))}
+    balanced = running(ledger, MATCHED_FIELDS, [F.asc_nulls_first("row_id")], balance)
+    return balanced.where(F.col("balance") > 0).select("row_id", *JSON_KEYS)
+
+
+def _reports(messages: DataFrame) -> DataFrame:
+    """Each message, once, whose year, month and nationality are strings, integers or null."""
+    keys = [JSON_KEYS[name] for name in _NAMING_FIELDS]
+    objects = decode_json(messages, MATCHED_FIELDS, year_as_text=True).dropna(subset=COUNT_FIELDS)
+    objects = with_parsed(objects, {"bare": bare_values(decode_utf8("payload"), keys)})
+    is_text = [F.ifnull(F.col("bare")[key], F.lit("")).rlike(r"\A-?[0-9]*\z") for key in keys]
+    names = [empty_to_null(name).alias(name) for name in _NAMING_FIELDS]
+    return objects.where(reduce(and_, is_text)).select(*MESSAGE_ID, *names, *COUNT_FIELDS).distinct()
+
+
+def _write_rejects(delivery: ArrivalsCsv, folder: str) -> None:
+    spark = delivery.records.sparkSession
+    require_absent(spark, folder)
+    tables = {"records": unpublishable(delivery.records), "lines": delivery.files.set_aside}
+    run_together(spark, [partial(write_csv, tables[name], f"{folder}/{name}") for name in tables])

@@ -13,7 +13,7 @@ from landfall.analytics import (
     quality,
     revisions,
 )
-from landfall.sources.raw_tables import load, load_for_parsing
+from landfall.sources.raw_tables import load
 
 
 def publish_rejects(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -94,6 +94,11 @@ def csv_schema_inference(spark: SparkSession, data_dir: str) -> DataFrame:
     return deliveries.infer_schemas(load(spark, data_dir, "csv_lines"))
 
 
+def delivered_schema(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The layouts of the delivered files, with their missing, extra and renamed columns."""
+    return deliveries.delivered_schema(load(spark, data_dir, "csv_lines"))
+
+
 def csv_file_audit(spark: SparkSession, data_dir: str) -> DataFrame:
     """Delivered files that are empty or repeat an earlier delivery."""
     return deliveries.audit_files(load(spark, data_dir, "csv_lines"))
@@ -101,7 +106,7 @@ def csv_file_audit(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def reconcile_feed_with_file(spark: SparkSession, data_dir: str) -> DataFrame:
     """What the JSON topic delivered against what the arrivals file holds."""
-    messages = load_for_parsing(spark, data_dir, "json_messages")
+    messages = load(spark, data_dir, "json_messages")
     return feeds.reconcile(load(spark, data_dir, "arrivals"), messages)
 
 

@@ -12,11 +12,11 @@ from landfall.jobs import first_look as look_job
 from landfall.jobs import merge_deliveries as merge_job
 from landfall.jobs import migration_report as report_job
 from landfall.jobs import monthly_totals
-from landfall.jobs.publish import publish
+from landfall.jobs.publish import MATCHED_FIELDS, backfill, publish
 from landfall.jobs.validate import validate
 from landfall.operators.projection import stack
 from landfall.reporting import Report, save_report
-from landfall.sources.csv_files import read_csv, read_csv_in_order
+from landfall.sources.csv_files import read_csv_in_order, read_export
 from landfall.sources.messages import decode_published
 from landfall.sources.raw_tables import load
 from landfall.sources.replay import replay_arrivals_csv, replay_rates_csv
@@ -44,8 +44,8 @@ def clean_export(spark: SparkSession, data_dir: str) -> DataFrame:
     output = scratch_folder(spark, "clean-export")
     with scratch_scope():
         export_job.clean_export(replay_arrivals_csv(spark, data_dir), output)
-    cleaned = read_csv(spark, f"{output}/cleaned", export_job.EXPORT_SCHEMA)
-    outliers = read_csv(spark, f"{output}/outliers", export_job.EXPORT_SCHEMA)
+    cleaned = read_export(spark, f"{output}/cleaned", export_job.EXPORT_SCHEMA)
+    outliers = read_export(spark, f"{output}/outliers", export_job.EXPORT_SCHEMA)
     flags = outliers.select("row_id", F.lit(True).alias("is_outlier"))
     return cleaned.join(flags, "row_id", "left").fillna(False, "is_outlier")
 
@@ -92,6 +92,15 @@ def publish_messages(spark: SparkSession, data_dir: str) -> DataFrame:
     return decode_published(topic.read(spark))
 
 
+def backfill_topic(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The records that the JSON topic lacked, as sent to a copy of it to complete it."""
+    output = scratch_folder(spark, "backfill")
+    topic = FolderTopic(f"{output}/topic")
+    topic.append(load(spark, data_dir, "json_messages"))
+    sent = backfill(replay_arrivals_csv(spark, data_dir), topic, f"{output}/rejects")
+    return sent.select("row_id", *MATCHED_FIELDS)
+
+
 def validate_arrivals(spark: SparkSession, data_dir: str) -> DataFrame:
     """One row per quarantined record and rule it breaks."""
     output = f"{scratch_folder(spark, 'validate')}/records"

@@ -11,8 +11,8 @@ from landfall.functions.text import decode_utf8
 from landfall.operators import statistics
 from landfall.schema import COUNT_FIELDS, DELIMITED_FIELDS, JSON_KEYS, MESSAGE_ID
 from landfall.sources import messages
-from landfall.sources.csv_files import read_csv
-from landfall.sources.raw_tables import load, load_for_parsing
+from landfall.sources.csv_scan import scan_csv
+from landfall.sources.raw_tables import load
 from landfall.sources.replay import replay_arrivals_csv, replay_rates_csv
 
 
@@ -33,7 +33,7 @@ def schema_report(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def csv_sink(spark: SparkSession, data_dir: str) -> DataFrame:
     """The arrivals, written as CSV under their published headers and read back as standard text."""
-    return replay_arrivals_csv(spark, data_dir)
+    return replay_arrivals_csv(spark, data_dir).records
 
 
 def csv_scan_text(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -98,12 +98,12 @@ def parse_delimited(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def json_decode(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every JSON message as nine typed fields."""
-    decoded = messages.decode_json(load_for_parsing(spark, data_dir, "json_messages"))
+    decoded = messages.decode_json(load(spark, data_dir, "json_messages"))
     return decoded.select(*MESSAGE_ID, *JSON_KEYS)
 
 
 def _inferred_rates(spark: SparkSession, data_dir: str) -> DataFrame:
-    return read_csv(spark, replay_rates_csv(spark, data_dir), infer_types=True, line_breaks=False)
+    return scan_csv(spark, replay_rates_csv(spark, data_dir)).typed()
 
 
 def _counts(spark: SparkSession, data_dir: str, parse: Callable[[str], Column]) -> DataFrame:

@@ -2,10 +2,10 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from landfall.models import anomalies, clusters, forecast, imputation, seasons
-from landfall.reporting import log
+from landfall.jobs import predict
+from landfall.models import anomalies, clusters, seasons
 from landfall.sources.raw_tables import load
-from landfall.workspace import materialize
+from landfall.workspace import scratch_folder
 
 
 def seasonal_adjustment(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -35,15 +35,13 @@ def unusual_months(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def forecast_monthly_visitors(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each country's forecast for the months of 2024 beside what happened. Logs the errors."""
+    """Each country's forecast for the months of 2024 beside what happened."""
     codes = load(spark, data_dir, "country_codes")
-    forecasts = materialize(forecast.forecast_year(load(spark, data_dir, "arrivals"), codes))
-    log.info("forecast errors: %s", forecast.forecast_errors(forecasts).first().asDict())
-    return forecasts
+    output = scratch_folder(spark, "forecast")
+    return predict.write_forecasts(load(spark, data_dir, "arrivals"), codes, output)["forecasts"]
 
 
 def impute_female_counts(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Estimates for missing female counts, and for those of 2024 as a test. Logs the errors."""
-    estimates = materialize(imputation.estimate_female_counts(load(spark, data_dir, "arrivals")))
-    log.info("estimate errors: %s", imputation.estimate_errors(estimates).first().asDict())
-    return estimates
+    """Estimates for missing female counts, and for those of 2024 as a test."""
+    output = scratch_folder(spark, "estimates")
+    return predict.write_female_estimates(load(spark, data_dir, "arrivals"), output)["estimates"]

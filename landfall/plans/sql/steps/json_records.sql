@@ -22,5 +22,7 @@ WITH objects AS (
 SELECT shard_id, msg_offset, sent_at, payload, document IS NOT NULL AS is_object,
     texts[1] AS anio, texts[2] AS mes, texts[3] AS nacionalidad, texts[4] AS codigo_iso,
     integers[5] AS femenino, integers[6] AS masculino, integers[7] AS total,
-    texts[8] AS latitud, texts[9] AS longitud
+    texts[8] AS latitud, texts[9] AS longitud,
+    len([item FOR item IN found[1:3] IF NOT regexp_matches(item::VARCHAR, '^("|null$|-?[0-9]+$)')]) = 0
+        AS is_named_by_text
 FROM converted

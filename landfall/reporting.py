@@ -12,6 +12,8 @@ log = logging.getLogger("landfall")
 
 Report = dict[str, DataFrame]
 
+PREVIEW_ROWS = 20
+
 
 def show_table(title: str, table: DataFrame, max_rows: int | None = None) -> None:
     """Log a table at INFO level as tab-separated lines: all of it, or its first `max_rows`.
@@ -26,10 +28,11 @@ def show_table(title: str, table: DataFrame, max_rows: int | None = None) -> Non
         log.info("..." if position == max_rows else "\t".join(map(_cell, row)))
 
 
-def show_report(report: Report, max_rows: int | None = 20) -> None:
-    """Log each table of a report under its name."""
+def show_report(report: Report, ranking_rows: int = PREVIEW_ROWS) -> None:
+    """Log the start of each table of a report; of a ranking, which has a `place`, `ranking_rows`."""
     for name, table in report.items():
-        show_table(name, table, max_rows)
+        is_ranking = "place" in table.columns
+        show_table(name, table, max(ranking_rows, PREVIEW_ROWS) if is_ranking else PREVIEW_ROWS)
 
 
 def save_report(report: Report, folder: str) -> Report:

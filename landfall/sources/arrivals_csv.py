@@ -1,85 +1,39 @@
 """The published arrivals CSV, in any of the layouts it comes in."""
 
-import re
-from collections import defaultdict
-from urllib.parse import unquote
+from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from landfall.functions.csv_fields import continues_quoted_value, has_odd_quotes
-from landfall.functions.text import as_column
-from landfall.operators.projection import stack
 from landfall.schema import ARRIVAL_HEADERS, OPTIONAL_FIELDS
-from landfall.sources.csv_files import read_csv, read_large_csv
+from landfall.sources.csv_scan import CsvScan, scan_csv
 
-MAX_BYTES_PER_TASK = 512 * 2**20
 
+@dataclass(frozen=True)
+class ArrivalsCsv:
+    """The `records` as text under the standard names, and the `files` as they were delivered."""
 
-def read_arrivals_csv(
-    spark: SparkSession, path: str, max_bytes_per_task: int = MAX_BYTES_PER_TASK
-) -> DataFrame:
-    """Read published arrivals files as text, under the standard column names and with a `row_id`.
+    records: DataFrame
+    files: CsvScan
 
-    A first pass inspects the files' lines. It lets files with different headers share a folder, and
-    picks for each the fastest reader that keeps its records whole without overloading a task.
-
-    Unless every file has a `row_id` column, records are numbered as they are read.
-    """
-    layouts = _files_by_layout(spark, path, max_bytes_per_task)
-    frames = [
-        read_large_csv(spark, files) if is_large else read_csv(spark, files, line_breaks=breaks)
-        for (_, breaks, is_large), files in layouts.items()
-    ]
-    if not frames:
-        raise ValueError(f"no CSV file with a header at {path}")
-    records = stack(map(standard_columns, frames))
-    if all("row_id" in frame.columns for frame in frames):
-        return records
-    return records.select(F.monotonically_increasing_id().alias("row_id"), *ARRIVAL_HEADERS)
 
+def read_arrivals_csv(spark: SparkSession, path: str) -> ArrivalsCsv:
+    """Read published arrivals files. Badly quoted lines are in `files.set_aside`, not in `records`.
 
-def standard_columns(published: DataFrame) -> DataFrame:
-    """Rename published headers to the standard names. Absent optional columns are null."""
-    columns = [F.col("row_id").cast("bigint")] if "row_id" in published.columns else []
+    Unless every file has a `row_id` column, that id follows the files' names and the order of lines.
+    """
+    files = scan_csv(spark, path)
+    has_ids = all("row_id" in names for names in files.layouts)
+    row_id = files.column("row_id").cast("bigint") if has_ids else F.col("place")
+    columns = [row_id.alias("row_id")]
     for name, headers in ARRIVAL_HEADERS.items():
-        header = next((found for found in published.columns if found in (*headers, name)), None)
-        if header is None and name not in OPTIONAL_FIELDS:
-            raise ValueError(f"no {headers[0]!r} column among {published.columns}")
-        value = F.lit(None) if header is None else as_column(header)
-        columns.append(value.cast("string").alias(name))
-    return published.select(*columns)
+        for names in files.layouts:
+            if name not in OPTIONAL_FIELDS and {*headers, name}.isdisjoint(names):
+                raise ValueError(f"no {headers[0]!r} column among {names}")
+        columns.append(files.column(*headers, name).alias(name))
+    return ArrivalsCsv(files.records.select(*columns), files)
 
 
 def published_columns(arrivals: DataFrame) -> DataFrame:
     """Rename the standard columns to the headers that the published files usually have."""
     return arrivals.withColumnsRenamed({name: known[0] for name, known in ARRIVAL_HEADERS.items()})
-
-
-def _files_by_layout(
-    spark: SparkSession, path: str, max_bytes_per_task: int
-) -> dict[tuple[str, bool, bool], list[str]]:
-    """File paths by header, whether a value spans lines, and whether such a file is also large."""
-    line = F.col("value")
-    lines = spark.read.text(path).select(
-        "_metadata.file_path",
-        "_metadata.file_size",
-        F.struct("_metadata.file_block_start", F.monotonically_increasing_id()).alias("position"),
-        line,
-    )
-    breaks = F.bool_or(has_odd_quotes(line) & continues_quoted_value(line))
-    layouts = (
-        lines.where(line != "")
-        .groupBy("file_path")
-        .agg(F.min_by(line, "position"), breaks, breaks & (F.max("file_size") > max_bytes_per_task))
-    )
-    groups = defaultdict(list)
-    # One short row per file, which is no more than Spark's own listing of the folder.
-    for file, *layout in sorted(layouts.collect()):
-        groups[tuple(layout)].append(_literal_path(file))
-    return groups
-
-
-def _literal_path(uri: str) -> str:
-    """A file's URI as a path that a reader won't take for a pattern."""
-    return re.sub(r"[\\*?{}\[\]]", r"\\\g<0>", unquote(uri))

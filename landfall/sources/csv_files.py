@@ -1,4 +1,7 @@
-"""Headed UTF-8 CSV files, read and written so that every text survives unchanged."""
+"""Writing headed UTF-8 CSV so that every text survives, and reading such exports back.
+
+Files from anywhere else may be badly quoted or huge, and are read by `csv_scan`.
+"""
 
 from collections.abc import Sequence
 
@@ -7,13 +10,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from landfall.filesystem import require_absent
-from landfall.functions.csv_fields import (
-    continues_quoted_value,
-    has_odd_quotes,
-    without_carriage_return,
-)
 from landfall.operators.lookup import join_lookup
-from landfall.operators.running import running
 from landfall.workspace import materialize
 
 # RFC 4180: quotes are doubled, backslashes mean nothing and white space belongs to the value.
@@ -29,39 +26,12 @@ _DIALECT = {
 _MAX_ORDERED_FILES = 100_000
 
 
-def read_csv(
-    spark: SparkSession,
-    path: str | list[str],
-    schema: StructType | str | None = None,
-    *,
-    infer_types: bool = False,
-    line_breaks: bool = True,
-) -> DataFrame:
-    """Read CSV files that share a header; one with another header fails the job. Empty is null.
-
-    Columns are text unless a `schema` is given or `infer_types` is set, which costs an extra pass.
-    With `line_breaks`, quoted values may span lines, but each file is read by a single task.
-    """
-    options = {"inferSchema": infer_types, "multiLine": line_breaks, "enforceSchema": False}
+def read_export(spark: SparkSession, path: str, schema: StructType | str) -> DataFrame:
+    """Read back what `write_csv` wrote. One task wrote each file, so one task reads it."""
+    options = {"multiLine": True, "enforceSchema": False}
     return spark.read.options(**_DIALECT, **options).csv(path, schema, header=True)
 
 
-def read_large_csv(spark: SparkSession, path: str | list[str]) -> DataFrame:
-    """Read CSV files that share a header as text, many tasks per file, although values span lines.
-
-    Inside a value all quotes are doubled, so a line that opens and closes a quoted field must be a
-    whole record, and is parsed where it lies. Only the other lines are copied and shuffled to be
-    put together. A quote that is never closed fails the job, since it would swallow later records.
-    """
-    line, text = F.col("value"), without_carriage_return("value")
-    lines = spark.read.text(path, lineSep="\n")
-    header = lines.where(text != "").select(text).first()[0]
-    is_record = ~has_odd_quotes(line) & ~continues_quoted_value(line) & (text != header)
-    records = lines.where(is_record).union(_join_pieces(lines.where(~is_record)))
-    schema = read_csv(spark, path, line_breaks=False).schema.toDDL()
-    return records.select(F.from_csv(text, schema, _DIALECT).alias("fields")).select("fields.*")
-
-
 def write_csv(df: DataFrame, path: str, rows_per_file: int = 0) -> None:
     """Write a new CSV folder, by default one file per task. Nothing is ever overwritten."""
     require_absent(df.sparkSession, path)
@@ -90,7 +60,7 @@ def read_csv_in_order(
     to find how far that file's numbers must be shifted, and the records themselves don't move.
     """
     rows = materialize(
-        read_csv(spark, path, schema).select(
+        read_export(spark, path, schema).select(
             *columns,
             F.col("_metadata.file_name").alias("_file"),
             F.monotonically_increasing_id().alias("_position"),
@@ -100,38 +70,3 @@ def read_csv_in_order(
     files = rows.groupBy("_file").agg((through_this_file - F.max("_position")).alias("_shift"))
     shifted = join_lookup(rows, materialize(files), ["_file"], spread_by="_position")
     return shifted.select(*columns, (F.col("_position") + F.col("_shift")).alias("place"))
-
-
-def _join_pieces(lines: DataFrame) -> DataFrame:
-    """The records that lines make up, without each file's first.
-
-    A line continues a record if an odd number of quotes precedes it in its file, and a running sum
-    finds that without any task reading a whole file.
-    """
-    line = F.col("value")
-    placed = materialize(
-        lines.select(
-            F.col("_metadata.file_path").alias("file"),
-            F.col("_metadata.file_block_start").alias("split"),
-            F.monotonically_increasing_id().alias("position"),
-            has_odd_quotes(line).cast("int").alias("toggle"),
-            line,
-        )
-    )
-    is_filled = without_carriage_return(line) != ""
-    sums = {"toggles": (F.sum, F.col("toggle")), "filled_lines": (F.sum, is_filled.cast("int"))}
-    counted = running(placed, ["file"], [F.col("position")], sums, block=F.col("split"))
-    counted = counted.where(F.col("filled_lines") > 1)
-
-    continues = (F.col("toggles") - F.col("toggle")).bitwiseAND(1) == 1
-    is_piece = continues | (F.col("toggle") == 1)
-    ends_open = F.col("toggles_overall").bitwiseAND(1) == 1
-    unclosed = F.raise_error(F.concat(F.lit("a quote is left open in "), "file"))
-    piece = F.when(ends_open | continues & ~continues_quoted_value(line), unclosed).otherwise(line)
-    pieces = F.sort_array(F.collect_list(F.struct("split", "position", piece.alias("piece"))))
-    rejoined = (
-        counted.where(is_piece)
-        .groupBy("file", F.shiftright(F.col("toggles") + 1, 1))
-        .agg(F.array_join(pieces["piece"], "\n").alias("value"))
-    )
-    return counted.where(~is_piece & is_filled).select(line).union(rejoined.select(line))

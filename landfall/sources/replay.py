@@ -11,8 +11,8 @@ from pyspark.sql import functions as F
 
 from landfall import filesystem
 from landfall.operators.lookup import join_lookup
-from landfall.sources.arrivals_csv import published_columns, standard_columns
-from landfall.sources.csv_files import read_csv, write_csv
+from landfall.sources.arrivals_csv import ArrivalsCsv, published_columns, read_arrivals_csv
+from landfall.sources.csv_files import write_csv
 from landfall.sources.landing import watch_landing
 from landfall.sources.raw_tables import load, table_path
 from landfall.sources.topics import FolderTopic
@@ -32,10 +32,10 @@ def as_csv_folder(table: DataFrame) -> str:
     return folder
 
 
-def replay_arrivals_csv(spark: SparkSession, data_dir: str) -> DataFrame:
+def replay_arrivals_csv(spark: SparkSession, data_dir: str) -> ArrivalsCsv:
     """The archived arrivals, read from CSV files in their published layout."""
     folder = as_csv_folder(published_columns(load(spark, data_dir, "arrivals")))
-    return standard_columns(read_csv(spark, folder))
+    return read_arrivals_csv(spark, folder)
 
 
 def replay_rates_csv(spark: SparkSession, data_dir: str) -> str:
@@ -62,7 +62,7 @@ def replay_capture(spark: SparkSession, path: str, batches: int = MIN_BATCHES) -
         FolderTopic(path).append(capture, _rows_per_file(capture, batches))
     n_files = len(FolderTopic(path).read(spark).inputFiles())
     topic = FolderTopic(path, _files_per_batch(spark, path, n_files, batches))
-    return topic.subscribe(spark, "earliest", path)
+    return topic.from_start(spark)
 
 
 def replay_deliveries(lines: DataFrame, lines_per_part: int = _MAX_ROWS_PER_FILE) -> DataFrame:

@@ -9,18 +9,18 @@ from landfall.jobs import merge_deliveries, monthly_totals
 from landfall.jobs.clean_export import EXPORT_SCHEMA, clean_export
 from landfall.jobs.first_look import first_look
 from landfall.jobs.migration_report import migration_report
-from landfall.jobs.publish import publish
+from landfall.jobs.publish import backfill, publish
 from landfall.jobs.validate import validate
 from landfall.sources.arrivals_csv import read_arrivals_csv
-from landfall.sources.csv_files import read_csv
+from landfall.sources.csv_files import read_export
 from landfall.sources.raw_tables import SCHEMAS
 from landfall.sources.store import Store
 from landfall.sources.topics import FolderTopic
-from tests.helpers import frame, records, rows
+from tests.helpers import frame, messages, records, rows
 
 
 @pytest.fixture
-def raw(spark, arrivals_csv):
+def delivery(spark, arrivals_csv):
     return read_arrivals_csv(spark, arrivals_csv)
 
 
@@ -45,10 +45,10 @@ def test_first_look_ranks_numbers_even_if_a_word_is_among_them(spark, tmp_path):
     assert column(first_look(spark, str(tmp_path))["top"], "VALOR") == [10, 9, None]
 
 
-def test_clean_export_fills_gaps_and_writes_three_folders(spark, raw, tmp_path):
-    report = clean_export(raw, f"{tmp_path}/out")
+def test_clean_export_fills_gaps_and_writes_three_folders(spark, delivery, tmp_path):
+    report = clean_export(delivery, f"{tmp_path}/out")
     cleaned, outliers, by_total = (
-        read_csv(spark, f"{tmp_path}/out/{name}", EXPORT_SCHEMA)
+        read_export(spark, f"{tmp_path}/out/{name}", EXPORT_SCHEMA)
         for name in ("cleaned", "outliers", "sorted")
     )
     assert column(cleaned, "total") == [60000, 50000, 5000, 5001, 120, 0, 4, 0, 120, None]
@@ -61,15 +61,15 @@ def test_clean_export_fills_gaps_and_writes_three_folders(spark, raw, tmp_path):
     assert report["preview"].count() == 5
 
 
-def test_clean_export_writes_nothing_if_one_output_exists(raw, tmp_path):
+def test_clean_export_writes_nothing_if_one_output_exists(delivery, tmp_path):
     (tmp_path / "out" / "sorted").mkdir(parents=True)
     with pytest.raises(FileExistsError):
-        clean_export(raw, f"{tmp_path}/out")
+        clean_export(delivery, f"{tmp_path}/out")
     assert [folder.name for folder in (tmp_path / "out").iterdir()] == ["sorted"]
 
 
-def test_migration_report_drops_incomplete_records_but_keeps_unreadable_ones(raw):
-    report = migration_report(raw)
+def test_migration_report_drops_incomplete_records_but_keeps_unreadable_ones(delivery):
+    report = migration_report(delivery)
     assert rows(report["records_per_year"]) == [(2018, 3, 1), (2019, 3, 2), (2020, 2, 3)]
     assert rows(report["extremes"]) == [(60000, 0)]
     assert column(report["high_months"], "total") == [60000, 50000, 5001]
@@ -84,9 +84,9 @@ def test_migration_report_drops_incomplete_records_but_keeps_unreadable_ones(raw
     ]
 
 
-def test_publish_sends_readable_records_and_sets_the_others_aside(spark, raw, tmp_path):
+def test_publish_sends_readable_records_and_sets_the_others_aside(spark, delivery, tmp_path):
     topic = FolderTopic(f"{tmp_path}/topic")
-    publish(raw, topic, f"{tmp_path}/rejects")
+    publish(delivery, topic, f"{tmp_path}/rejects")
     sent = [json.loads(payload) for payload in column(topic.read(spark), "payload")]
     assert [message["Total"] for message in sent] == [60000, 50000, 5000, 5001, 120, 0, 4, 0, 120]
     assert [message["Latitud"] for message in sent] == [6.42, 6.42, *[None] * 5, 40.46, 0]
@@ -101,13 +101,46 @@ def test_publish_sends_readable_records_and_sets_the_others_aside(spark, raw, tm
         "Latitud": 0,
         "Longitud": 0,
     }
-    assert column(read_arrivals_csv(spark, f"{tmp_path}/rejects"), "total") == ["n/d"]
+    rejected = read_arrivals_csv(spark, f"{tmp_path}/rejects/records").records
+    assert column(rejected, "total") == ["n/d"]
 
     with pytest.raises(FileExistsError, match="already exists"):
-        publish(raw, topic, f"{tmp_path}/rejects")
+        publish(delivery, topic, f"{tmp_path}/rejects")
     assert topic.read(spark).count() == len(sent)
 
 
+def test_a_backfill_sends_what_is_lacking_and_then_nothing(spark, delivery, tmp_path):
+    complete, broken_off = FolderTopic(f"{tmp_path}/complete"), FolderTopic(f"{tmp_path}/broken")
+    publish(delivery, complete, f"{tmp_path}/rejects")
+    sent = rows(complete.read(spark))
+    broken_off.append(messages(spark, sent[:4] * 2))
+    runs = [backfill(delivery, broken_off, f"{tmp_path}/rejects-{n}").count() for n in range(2)]
+    assert runs == [5, 0]
+    payloads = column(broken_off.read(spark).distinct(), "payload")
+    assert sorted(payloads) == sorted(row[-1] for row in sent)
+
+
+def test_a_report_shows_the_delivered_columns_and_the_lines_that_are_no_records(spark, tmp_path):
+    header = "Año,Mes,Nacionalidad,Codigo_Iso,Femenino,Masculino,Total,Radicado"
+    broken = '2020,Enero,"Perú,604,1,2,3,7'
+    (tmp_path / "in.csv").write_bytes(f"{header}\n{broken}\n2020,Mayo,Chile,1,1,2,3,7.5".encode())
+    delivery = read_arrivals_csv(spark, f"{tmp_path}/in.csv")
+    report = migration_report(delivery)
+    changed = report["delivered_schema"].where("status <> 'standard'").drop("layout_id", "n_files")
+    assert rows(changed) == [
+        (4, "Codigo_Iso", "renamed", "int"),
+        (8, "Radicado", "extra", "double"),
+        (None, "Indefinido", "missing", None),
+        (None, "Latitud - Longitud", "missing", None),
+    ]
+    assert rows(report["set_aside_lines"].drop("file_id")) == [(2, broken)]
+
+    topic = FolderTopic(f"{tmp_path}/topic")
+    publish(delivery, topic, f"{tmp_path}/rejects")
+    refused = read_export(spark, f"{tmp_path}/rejects/lines", report["set_aside_lines"].schema)
+    assert (topic.read(spark).count(), column(refused, "line_text")) == (1, [broken])
+
+
 def test_validation_puts_each_record_unchanged_in_one_table(spark, tmp_path):
     raw = records(spark, [{}, {"total": "11", "mes": ""}, {"codigo_iso": "4"}])
     codes = frame(spark, [("604", "Perú", None)], SCHEMAS["country_codes"])
@@ -132,6 +165,8 @@ def test_reloading_a_year_replaces_it_and_touches_no_other(spark, store):
     monthly_totals.reload_year(corrected, store, 2021)
     assert rows(store.read(table)) == [(2019, 1, "Perú", 1, 10, 10), (2020, 1, "Perú", 1, 7, 7)]
     assert store.read(table, [2019]).inputFiles() == untouched
+    loads = store.read(monthly_totals.LOADS)
+    assert rows(loads) == [(0, None, 4, 1), (1, 2020, 1, 0), (2, 2021, 0, 0)]
 
 
 def test_a_delivery_is_merged_exactly_once_even_after_a_failure(spark, store, monkeypatch):

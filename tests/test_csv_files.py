@@ -5,13 +5,13 @@ from itertools import product
 from pathlib import Path
 
 import pytest
-from pyspark.errors import PySparkException
 from pyspark.sql import functions as F
 
 from landfall.analytics.cleaning import blank_to_null
 from landfall.session import temporary_settings
 from landfall.sources import csv_files
 from landfall.sources.arrivals_csv import published_columns, read_arrivals_csv
+from landfall.sources.csv_scan import scan_csv
 from landfall.sources.landing import watch_landing
 from landfall.streaming.landing_ingest import LOADED, start_landing_ingest
 from tests.helpers import records, rows
@@ -30,12 +30,11 @@ def write(path: Path, *lines: str, ending: str = "\n") -> str:
     return str(path)
 
 
-@pytest.mark.parametrize("max_bytes_per_task", [2**30, 1])
-def test_every_text_survives_writing_and_reading(spark, tmp_path, small_splits, max_bytes_per_task):
+def test_every_text_survives_writing_and_reading(spark, tmp_path, small_splits):
     names = [*NAMES, ",\n" * 600, *map("".join, product(["", *'a ,"\\\r\n\x00'], repeat=3))]
     original = records(spark, [{"nacionalidad": name, "latitud_longitud": name} for name in names])
     csv_files.write_csv(published_columns(original).coalesce(2), f"{tmp_path}/out")
-    read_back = read_arrivals_csv(spark, f"{tmp_path}/out", max_bytes_per_task)
+    read_back = read_arrivals_csv(spark, f"{tmp_path}/out").records
     assert rows(read_back) == rows(blank_to_null(original))
 
 
@@ -46,7 +45,7 @@ def test_files_of_different_layouts_share_a_folder(spark, tmp_path):
     fewer = "Total,Radicado,Codigo_Iso,Nacionalidad,Mes,Año,Masculino,Femenino"
     write(tmp_path / "fewer.csv", fewer, '9,x,410,"Co\nrea",Julio,2022,5,4')
     write(tmp_path / "header only.csv", HEADER)
-    arrivals = read_arrivals_csv(spark, str(tmp_path))
+    arrivals = read_arrivals_csv(spark, str(tmp_path)).records
     assert rows(arrivals.drop("row_id")) == [
         ("2020", "Enero", "Perú", "604", "1", "2", "0", "3", "1,2"),
         ("2021", "Mayo", "Chile", "152", "1", "1", None, "2", None),
@@ -55,9 +54,9 @@ def test_files_of_different_layouts_share_a_folder(spark, tmp_path):
     assert len({row[0] for row in rows(arrivals)}) == 3
 
 
-def test_a_file_without_line_breaks_in_values_is_shared_among_tasks(spark, tmp_path, small_splits):
+def test_a_file_is_shared_among_tasks(spark, tmp_path, small_splits):
     lines = [f"2020,Enero,Perú,604,1,2,0,{total}," for total in range(100)]
-    arrivals = read_arrivals_csv(spark, write(tmp_path / "long.csv", HEADER, *lines))
+    arrivals = read_arrivals_csv(spark, write(tmp_path / "long.csv", HEADER, *lines)).records
     found = arrivals.select("row_id", "total", F.spark_partition_id().alias("task")).collect()
     assert [int(row.total) for row in sorted(found)] == list(range(100))
     assert len({row.task for row in found}) > 1
@@ -65,7 +64,7 @@ def test_a_file_without_line_breaks_in_values_is_shared_among_tasks(spark, tmp_p
 
 def test_a_large_file_may_quote_everything_and_have_windows_endings(spark, tmp_path, small_splits):
     lines = [BOM + '"a","b"', *['"1","x"', '",","two\r\n\r\nlines"', "", '"a","b"'] * 50]
-    found = csv_files.read_large_csv(spark, write(tmp_path / "all.csv", *lines, ending="\r\n"))
+    found = scan_csv(spark, write(tmp_path / "all.csv", *lines, ending="\r\n")).typed()
     assert rows(found) == sorted([("1", "x"), (",", "two\r\n\r\nlines"), ("a", "b")] * 50)
 
 
@@ -75,10 +74,33 @@ def test_a_missing_required_column_is_named(spark, tmp_path):
         read_arrivals_csv(spark, path)
 
 
-def test_an_open_quote_does_not_swallow_the_records_after_it(spark, tmp_path):
-    path = write(tmp_path / "open.csv", "a,b", '1,"open', '2,"x"', "3,y")
-    with pytest.raises(PySparkException, match="a quote is left open"):
-        csv_files.read_large_csv(spark, path).collect()
+@pytest.mark.parametrize("split_bytes", ["1500", "128m"])
+def test_badly_quoted_lines_are_set_aside_and_swallow_nothing(spark, tmp_path, split_bytes):
+    faults = {3: '3,"open,x', 400: '400,Cote d"Ivoire,x', 700: '700,x,"open', 900: '900,5",x'}
+    lines = [faults.get(n, f"{n},plain,x") for n in range(2, 1000)]
+    path = write(tmp_path / "open.csv", "a,b,c", *lines, '1000,"two', "1001,plain,x", 'lines",x')
+    with temporary_settings(spark, {"spark.sql.files.maxPartitionBytes": split_bytes}):
+        files = scan_csv(spark, path)
+    sound = [(n, "plain", "x") for n in range(2, 1000) if n not in faults]
+    assert rows(files.typed()) == [*sound, (1000, "two\n1001,plain,x\nlines", "x")]
+    assert rows(files.set_aside.drop("file_id")) == list(faults.items())
+
+
+def test_row_ids_follow_file_names_and_lines_whatever_the_sizes(spark, tmp_path):
+    def line(total: int, name: str = "Perú") -> str:
+        return f"2020,Enero,{name},604,1,2,0,{total},"
+
+    write(tmp_path / "2019.csv", HEADER, line(0), line(1, '"Pe\nrú"'), line(2))
+    write(tmp_path / "2020.csv", "", HEADER, *map(line, range(3, 90)))
+    arrivals = read_arrivals_csv(spark, str(tmp_path)).records
+    assert [int(total) for _, total in rows(arrivals.select("row_id", "total"))] == list(range(90))
+
+
+def test_each_column_gets_the_narrowest_type_of_its_values(spark, tmp_path):
+    lines = ["1,1,1,2020-01-01,2020-01-01,true,1,", "2,9999999999,NaN,,2020-01-01 10:00,FALSE,x,"]
+    table = scan_csv(spark, write(tmp_path / "types.csv", "a,b,c.d,e,f,g,h,i", *lines)).typed()
+    types = "int bigint double date timestamp boolean string string".split()
+    assert table.dtypes == list(zip("a b c.d e f g h i".split(), types))
 
 
 def test_a_written_folder_is_never_overwritten(spark, tmp_path):

@@ -1,8 +1,9 @@
 """Encoding texts with a vocabulary file of the `tokenizers` library."""
 
 import os
-from collections.abc import Callable
-from itertools import chain
+from collections.abc import Callable, Iterable
+from functools import partial
+from itertools import chain, pairwise
 from pathlib import Path
 
 import numpy as np
@@ -10,12 +11,17 @@ import pyarrow as pa
 import pyarrow.compute as pc
 from pyspark.sql import SparkSession
 from tokenizers import Tokenizer
+from tokenizers.models import BPE
 from tokenizers.pre_tokenizers import ByteLevel
 
 from landfall.llm import chunks
 from landfall.llm.batches import ID_TYPE, binaries, bounds_of, buffers
 
-_CHUNKS_PER_CALL = 256
+_WORDS_PER_CALL = 64
+# Latin, Greek or Cyrillic letters after at most one blank, which the splitter leaves in one piece.
+_PLAIN_WORD = "^ ?[A-Za-zÀ-ÖØ-öø-ɏΑ-ΡΣ-ώЀ-џ]+$"
+# A byte-level vocabulary spells these bytes as themselves, and the others as U+0100 onwards.
+_PRINTABLE_BYTES = [*range(0x21, 0x7F), *range(0xA1, 0xAD), *range(0xAE, 0x100)]
 
 
 class DocumentEncoder:
@@ -33,25 +39,11 @@ class DocumentEncoder:
         tokenizer.no_padding()
         self._end_id = end_id
         self._added = tokenizer.get_added_tokens_decoder()
-        vocabulary = tokenizer.get_vocab()
-        splitter = tokenizer.pre_tokenizer
-        self._by_word = (
-            tokenizer.normalizer is None
-            and isinstance(splitter, ByteLevel)
-            and splitter.use_regex
-            and not splitter.add_prefix_space
-            and all(letter in vocabulary for letter in ByteLevel.alphabet())
-        )
-        # A byte-level token is spelt with one character for each byte that it stands for.
-        self._token_bytes = np.zeros(max(vocabulary.values()) + 1, np.int64)
-        self._token_bytes[list(vocabulary.values())] = list(map(len, vocabulary))
-        for token_id, token in self._added.items():
-            self._token_bytes[token_id] = len(token.content.encode())
-        self._table = chunks.ChunkTable(_word_segmenter(tokenizer, self._token_bytes))
+        self._table = chunks.ChunkTable(_WordSegmenter(tokenizer)) if _is_by_word(tokenizer) else None
 
     def __call__(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
         """The ids of all texts end to end, and the bounds of each text in them."""
-        content, bounds = buffers(self._words(texts) if self._by_word else self._whole(texts))
+        content, bounds = buffers(self._words(texts) if self._table else self._whole(texts))
         bounds = bounds // ID_TYPE.itemsize
         ids = np.insert(content.view(ID_TYPE), bounds[1:], self._end_id)
         return ids, bounds + np.arange(len(bounds))
@@ -77,21 +69,70 @@ def ship_encoder(spark: SparkSession, path: str, end_id: int) -> Callable[[], Do
     return lambda: DocumentEncoder(definition.value, end_id)
 
 
-def _word_segmenter(
-    tokenizer: Tokenizer, token_bytes: np.ndarray
-) -> Callable[[list[bytes]], list[bytes]]:
-    def encode(words: list[bytes]) -> list[int]:
-        batch = [[word.decode() for word in words]]
-        options = {"is_pretokenized": True, "add_special_tokens": False}
-        return tokenizer.encode_batch_fast(batch, **options)[0].ids
-
-    def segment(words: list[bytes]) -> list[bytes]:
-        calls = (words[n : n + _CHUNKS_PER_CALL] for n in range(0, len(words), _CHUNKS_PER_CALL))
-        ids = np.fromiter(chain.from_iterable(map(encode, calls)), ID_TYPE)
-        first_ids = np.searchsorted(bounds_of(token_bytes[ids]), bounds_of(list(map(len, words))))
-        return binaries(ids, first_ids * ID_TYPE.itemsize).to_numpy(zero_copy_only=False).tolist()
-
-    return segment
+class _WordSegmenter:
+    """Has a byte-level tokenizer encode many words at once, and tells their ids apart again."""
+
+    def __init__(self, tokenizer: Tokenizer):
+        self._tokenizer, self._bare_model = tokenizer, Tokenizer(tokenizer.model)
+        is_printable = np.isin(np.arange(256), _PRINTABLE_BYTES)
+        self._letters = np.where(is_printable, np.arange(256), 255 + np.cumsum(~is_printable))
+        self._fence = chr(self._letters[0])
+        vocabulary, added = tokenizer.get_vocab(), tokenizer.get_added_tokens_decoder()
+        self._fence_id = vocabulary[self._fence]
+        added_texts = pa.array([token.content for token in added.values()], pa.string())
+        self._can_fence = (
+            "".join(vocabulary).count(self._fence) == 1
+            and not tokenizer.model.ignore_merges
+            and not pc.any(pc.match_substring_regex(added_texts, r"^[ \pL]*$")).as_py()
+        )
+        self._token_bytes = np.zeros(max(vocabulary.values()) + 1, np.int64)
+        self._token_bytes[list(vocabulary.values())] = list(map(len, vocabulary))
+        self._token_bytes[list(added)] = pc.binary_length(added_texts).to_numpy()
+
+    def __call__(self, spelt: list[bytes]) -> list[bytes]:
+        words, found = pa.array(spelt, pa.large_string()), np.empty(len(spelt), object)
+        is_plain = pc.match_substring_regex(words, _PLAIN_WORD).to_numpy(zero_copy_only=False)
+        is_plain = is_plain & self._can_fence
+        for chosen, encode in ((is_plain, self._encode_fenced), (~is_plain, self._encode_any)):
+            some = words.filter(chosen)
+            ids = encode(some)
+            first_ids = np.searchsorted(bounds_of(self._token_bytes[ids]), buffers(some)[1])
+            per_word = binaries(ids, first_ids * ID_TYPE.itemsize)
+            found[chosen] = per_word.to_numpy(zero_copy_only=False)
+        return found.tolist()
+
+    def _encode_any(self, words: pa.Array) -> np.ndarray:
+        starts = range(0, len(words), _WORDS_PER_CALL)
+        calls = (words.slice(start, _WORDS_PER_CALL).to_pylist() for start in starts)
+        return _ids(self._tokenizer, calls, is_pretokenized=True)
+
+    def _encode_fenced(self, words: pa.Array) -> np.ndarray:
+        """Skip the splitter, which costs more than the merging. No merge crosses a zero byte."""
+        content, bounds = buffers(words)
+        fenced = self._letters.astype("<u2")[np.insert(content, bounds[1:], 0)]
+        text = fenced.tobytes().decode("utf-16-le")
+        cuts = [*(bounds + np.arange(len(bounds)))[::_WORDS_PER_CALL], len(text)]
+        ids = _ids(self._bare_model, (text[start:end] for start, end in pairwise(cuts)))
+        return ids[ids != self._fence_id]
+
+
+def _ids(tokenizer: Tokenizer, inputs: Iterable, **options: bool) -> np.ndarray:
+    encode = partial(tokenizer.encode_batch_fast, add_special_tokens=False, **options)
+    return np.fromiter(chain.from_iterable(encode([each])[0].ids for each in inputs), ID_TYPE)
+
+
+def _is_by_word(tokenizer: Tokenizer) -> bool:
+    """Whether a tokenizer is a plain byte-level BPE, which spells each byte with one letter."""
+    splitter, model = tokenizer.pre_tokenizer, tokenizer.model
+    return (
+        tokenizer.normalizer is None
+        and isinstance(splitter, ByteLevel)
+        and splitter.use_regex
+        and not splitter.add_prefix_space
+        and isinstance(model, BPE)
+        and not (model.dropout or model.continuing_subword_prefix or model.end_of_word_suffix)
+        and None not in map(model.token_to_id, ByteLevel.alphabet())
+    )
 
 
 def _certain_word_starts(content: np.ndarray) -> np.ndarray:

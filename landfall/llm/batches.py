@@ -5,8 +5,11 @@ from collections.abc import Callable, Iterable, Iterator
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import Column
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
+
+from landfall.session import where_unset
 
 SLICE_BYTES = 2 * 2**20
 ID_TYPE = np.dtype("<u4")
@@ -59,6 +62,17 @@ def regroup(
         yield pa.concat_batches(waiting)
 
 
+def map_batches(rows: DataFrame, work: Callable, schema: StructType | str) -> DataFrame:
+    """`mapInArrow` for long rows: batches are bounded in bytes, and tasks give their memory back."""
+
+    def tidily(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        yield from work(batches)
+        release_memory()
+
+    _bound_batches(rows.sparkSession)
+    return rows.mapInArrow(tidily, schema)
+
+
 def map_slices(
     prepare: Callable[[], Callable[..., pa.Array]], result_type: str, *columns: Column
 ) -> Column:
@@ -72,10 +86,25 @@ def map_slices(
         compute = prepare()
         for batch in regroup(map(pa.RecordBatch.from_struct_array, structs), "input0"):
             yield compute(*batch.columns)
+        release_memory()
 
+    _bound_batches(SparkSession.active())
     return over_slices(F.struct(*[column.alias(f"input{n}") for n, column in enumerate(columns)]))
 
 
+def release_memory() -> None:
+    """Return freed memory to the system, which a reused Python process otherwise holds on to."""
+    pa.default_memory_pool().release_unused()
+    pa.system_memory_pool().release_unused()
+
+
+def _bound_batches(spark: SparkSession) -> None:
+    # Spark's default allows 64 MB, for which an executor keeps several times as much off its heap.
+    wanted = {"spark.sql.execution.arrow.maxBytesPerBatch": str(SLICE_BYTES)}
+    for key, value in where_unset(spark, wanted).items():
+        spark.conf.set(key, value)
+
+
 def _sizes(values: pa.Array) -> np.ndarray:
     if pa.types.is_list(values.type):
         return pc.list_value_length(values).fill_null(0).to_numpy() * np.int64(ID_TYPE.itemsize)

@@ -21,7 +21,7 @@ from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from landfall.filesystem import require_absent
-from landfall.llm.batches import regroup, unroll
+from landfall.llm.batches import map_batches, regroup, unroll
 from landfall.llm.corpus import attach, let, row_key, whole_text
 from landfall.llm.cuckoo import CuckooFilter, ShardedFilters
 from landfall.operators.lookup import MAX_BROADCAST_BYTES, join_lookup
@@ -161,7 +161,7 @@ class LineIndex:
         rows = docs.select(row_key(), whole_text().alias("text"))
         key_type = rows.schema["row_key"].dataType.simpleString()
         schema = f"row_key {key_type}, line_no int, key_high long, key_low long"
-        return rows.mapInArrow(keyed, schema)
+        return map_batches(rows, keyed, schema)
 
     def _withdrawals(self, docs: DataFrame) -> DataFrame:
         leaving = docs.select(F.col("doc_id").alias("leaving")).distinct()

@@ -13,7 +13,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from landfall.llm.batches import ID_TYPE, binaries, bounds_of, regroup, unroll
+from landfall.llm.batches import ID_TYPE, binaries, bounds_of, map_batches, regroup, unroll
 from landfall.llm.corpus import ids_and_texts
 from landfall.llm.tokenizer import ship_encoder
 from landfall.operators.running import number_rows
@@ -51,7 +51,7 @@ def cut_pieces(docs: DataFrame, tokenizer_path: str, capacity: int, end_id: int)
             yield pa.record_batch(columns)
 
     schema = "doc_id long, piece int, start long, length long, ids binary"
-    return ids_and_texts(docs).mapInArrow(cut, schema)
+    return map_batches(ids_and_texts(docs), cut, schema)
 
 
 def pack(pieces: DataFrame, capacity: int) -> DataFrame:

@@ -18,7 +18,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import NumericType
 
-from landfall.llm.batches import buffers, map_slices
+from landfall.llm.batches import buffers, map_slices, release_memory
 from landfall.llm.corpus import whole_text
 from landfall.llm.training import (
     MAX_BYTES,
@@ -120,12 +120,14 @@ def fit(
     """
     known = labels.select("doc_id", F.col("label").try_cast("int").alias("label"))
     hashes = _hashes(docs, metadata).alias("metadata")
-    sample = labelled_sample(docs, known, max_rows, max_bytes, hashes)
-    return _learn(sample, tuple(metadata), n_features, rank)
+    shape = 1 + rank, n_features
+    model = _learn(labelled_sample(docs, known, max_rows, max_bytes, hashes), tuple(metadata), shape)
+    release_memory()
+    return model
 
 
-def _learn(sample: pa.Table, metadata: Sequence[str], n_features: int, rank: int) -> QualityModel:
-    weights = np.zeros((1 + rank, n_features), np.float32)
+def _learn(sample: pa.Table, metadata: Sequence[str], shape: tuple[int, int]) -> QualityModel:
+    weights = np.zeros(shape, np.float32)
     if not len(sample):
         return QualityModel(weights, np.zeros(1), np.ones(1), metadata, 0)
 

@@ -28,7 +28,15 @@ from pyspark.sql.pandas.types import from_arrow_schema
 from sentencepiece import SentencePieceProcessor
 
 from landfall.llm import chunks
-from landfall.llm.batches import ID_TYPE, binaries, bounds_of, buffers, map_slices, regroup
+from landfall.llm.batches import (
+    ID_TYPE,
+    binaries,
+    bounds_of,
+    buffers,
+    map_batches,
+    map_slices,
+    regroup,
+)
 from landfall.llm.corpus import ids_and_texts
 from landfall.session import shuffle_partitions
 
@@ -87,7 +95,7 @@ def encode(
     # shuffle and skip the parcels of the other, because filters would split it into two scans.
     ordered = ids_and_texts(docs).sortWithinPartitions("doc_id", "text")
     schema = from_arrow_schema(_PARCEL)
-    sent = ordered.mapInArrow(split, schema).repartition(partitions, "address").groupBy("address")
+    sent = map_batches(ordered, split, schema).repartition(partitions, "address").groupBy("address")
     answers = sent.applyInArrow(segment, schema).groupBy("address")
     return sent.cogroup(answers).applyInArrow(assemble, "doc_id long, ids array<int>")
 

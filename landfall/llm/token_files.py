@@ -17,7 +17,7 @@ from pyspark.sql.pandas.types import from_arrow_schema
 
 from landfall.filesystem import require_absent
 from landfall.llm import rans
-from landfall.llm.batches import ID_TYPE, binaries, bounds_of, buffers, regroup
+from landfall.llm.batches import ID_TYPE, binaries, bounds_of, buffers, map_batches, regroup
 from landfall.llm.corpus import ids_and_texts
 from landfall.llm.tokenizer import ship_encoder
 from landfall.operators.lookup import join_lookup
@@ -71,7 +71,7 @@ def write_tokens(
 
     order = [F.asc_nulls_last("doc_id"), F.xxhash64("text")]
     ordered = ids_and_texts(docs).repartitionByRange(*order).sortWithinPartitions(*order)
-    frames = ordered.mapInArrow(to_frames, from_arrow_schema(_FRAME))
+    frames = map_batches(ordered, to_frames, from_arrow_schema(_FRAME))
     frames = frames.withColumn("part", F.spark_partition_id())
     frames.write.options(**_WRITE_OPTIONS).parquet(f"{path}/frames")
 
@@ -92,9 +92,8 @@ def read_tokens(spark: SparkSession, path: str) -> DataFrame:
         raise ValueError(f"{path} lacks some of the frames that were written")
     placed = join_lookup(frames, parts, ["part"], spread_by="start_in_part", how="inner")
     start = (F.col("part_start") + F.col("start_in_part")).alias("start")
-    return placed.select(start, "doc_ids", "lengths", "frame").mapInArrow(
-        _to_documents, "doc_id long, start long, n_tokens long, ids binary"
-    )
+    schema = "doc_id long, start long, n_tokens long, ids binary"
+    return map_batches(placed.select(start, "doc_ids", "lengths", "frame"), _to_documents, schema)
 
 
 def _part_sizes(frames: DataFrame) -> DataFrame:

@@ -12,6 +12,7 @@ almost only in toxic documents, and too often for chance.
 import re
 from collections.abc import Iterator
 from dataclasses import dataclass, replace
+from functools import partial
 from itertools import chain
 from typing import NamedTuple
 
@@ -22,7 +23,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from landfall.llm import linear_chain
-from landfall.llm.batches import bounds_of, map_slices, regroup
+from landfall.llm.batches import bounds_of, map_slices, regroup, release_memory
 from landfall.llm.corpus import whole_text
 from landfall.llm.training import (
     MAX_BYTES,
@@ -132,12 +133,15 @@ def fit(
     spans = (F.col("spans") if "spans" in labels.columns else F.lit(None)).cast(SPANS)
     label = F.col("label").try_cast("int").alias("label")
     known = labels.select("doc_id", label, spans.alias("spans"))
-    return _learn(labelled_sample(docs, known, max_rows, max_bytes))
+    model = _learn(labelled_sample(docs, known, max_rows, max_bytes))
+    release_memory()
+    return model
 
 
 def _learn(sample: pa.Table) -> ToxicityModel:
     is_toxic = sample["label"].to_numpy() == 1
     tokens = _tokenize_sample(sample)
+    release_memory()
     tags = _label_tokens(sample, tokens, is_toxic)
 
     toxic_words = tokens.words.take(np.unique(tokens.codes[tags]))
@@ -145,11 +149,13 @@ def _learn(sample: pa.Table) -> ToxicityModel:
     weights = np.zeros(2 + sum(1 + len(entries) for entries in listed))
     weights[0] = np.log((tags.sum() + 1e-6) / (len(tags) + 1))
     model = ToxicityModel(listed, weights, np.zeros(0))
-    batches = list(_batches(model.features(tokens.words), tokens, tags))
+    batch_from = partial(_batch, model.features(tokens.words), tokens, tags)
+    firsts = range(0, len(sample), _BATCH_DOCS)
     descent = Adagrad(weights, rate=0.7, decay=1e-3)
-    for batch in shuffled_epochs(batches, 3, 150):
-        descent.step(gradient(model, *batch))
+    for first in shuffled_epochs(firsts, 3, 150):
+        descent.step(gradient(model, *batch_from(first)))
 
+    batches = map(batch_from, firsts)
     summaries = [_summaries(model.marginals(rows, part)[0], part) for rows, part, _ in batches]
     return replace(model, calibration=_calibrate(summaries, is_toxic))
 
@@ -241,13 +247,12 @@ def _unrepeated(texts: list[np.ndarray]) -> Iterator[np.ndarray]:
         is_seen[slots] = True
 
 
-def _batches(features: np.ndarray, tokens: Tokens, tags: np.ndarray) -> Iterator[tuple]:
-    """The features, tokens and tags of a few texts at a time, with only the words that they use."""
-    for first in range(0, len(tokens.bounds) - 1, _BATCH_DOCS):
-        bounds = tokens.bounds[first : first + _BATCH_DOCS + 1]
-        used, codes = np.unique(tokens.codes[bounds[0] : bounds[-1]], return_inverse=True)
-        part = Tokens(tokens.words.take(used), codes.astype(np.int32), bounds - bounds[0])
-        yield features[:, used], part, tags[bounds[0] : bounds[-1]]
+def _batch(features: np.ndarray, tokens: Tokens, tags: np.ndarray, first: int) -> tuple:
+    """The features, tokens and tags of a few texts from `first` on, with only their own words."""
+    bounds = tokens.bounds[first : first + _BATCH_DOCS + 1]
+    used, codes = np.unique(tokens.codes[bounds[0] : bounds[-1]], return_inverse=True)
+    part = Tokens(tokens.words.take(used), codes, bounds - bounds[0])
+    return features[:, used], part, tags[bounds[0] : bounds[-1]]
 
 
 def _summaries(toxic: np.ndarray, tokens: Tokens) -> np.ndarray:

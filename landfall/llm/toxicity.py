@@ -111,9 +111,9 @@ class ToxicityModel:
     def _judge(self, texts: pa.Array) -> pa.Array:
         tokens = _tokenize(texts)
         toxic, _ = self.marginals(self.features(tokens.words), tokens)
-        spans = [[] for _ in texts]
-        for n in np.unique(tokens.owners()[toxic >= 0.5]):
-            spans[n] = _spans(texts[n].as_py(), toxic[tokens.bounds[n] : tokens.bounds[n + 1]] >= 0.5)
+        spans, offends = [[] for _ in texts], toxic >= 0.5
+        for n in np.unique(tokens.owners()[offends]):
+            spans[n] = _spans(texts[n].as_py(), offends[tokens.bounds[n] : tokens.bounds[n + 1]])
         scores = sigmoid(_summaries(toxic, tokens) @ self.calibration)
         return pa.StructArray.from_arrays([scores, pa.array(spans, _SPAN_TYPE)], ["score", "spans"])
 
@@ -196,7 +196,8 @@ def _forms(words: pa.Array) -> Iterator[pa.Array]:
     yield words
     lengths = pc.utf8_length(words)
     for length in _STEM_LENGTHS:
-        yield pc.if_else(pc.greater(lengths, length), pc.utf8_slice_codeunits(words, 0, length), None)
+        stems = pc.utf8_slice_codeunits(words, 0, length)
+        yield pc.if_else(pc.greater(lengths, length), stems, None)
 
 
 def _label_tokens(sample: pa.Table, tokens: Tokens, is_toxic: np.ndarray) -> np.ndarray:
@@ -230,7 +231,8 @@ def _cue_words(tokens: Tokens, is_toxic: np.ndarray) -> np.ndarray:
         share = np.clip(hits / np.maximum(hits + misses, 1), 1e-9, 1 - 1e-9)
         surprise = hits * np.log(share / by_chance) + misses * np.log((1 - share) / (1 - by_chance))
         # Among n candidates, chance alone reaches a log likelihood ratio of about log n.
-        is_significant = surprise >= np.log1p((hits + misses >= _CUE_DOCS).sum())
+        n_candidates = (1 + len(_STEM_LENGTHS)) * (hits + misses >= _CUE_DOCS).sum()
+        is_significant = surprise >= np.log1p(n_candidates)
         is_precise = share >= max(_CUE_PRECISION, by_chance)
         is_cue |= (is_spread & is_significant & is_precise)[cues] & (cues > 0)
     return is_cue

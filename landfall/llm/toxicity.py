@@ -1,8 +1,8 @@
 """Finding toxic spans with a linear-chain conditional random field (Lafferty et al., 2001).
 
 The field tags each token as clean or toxic from the word, its stems and its neighbours' tags.
-Forward-backward gives each token's probability; runs of likely tokens are the offending spans, and a
-logistic fit turns the probabilities of a document into its score.
+Forward-backward gives each token's probability; runs of likely tokens are the offending spans, and
+a logistic fit turns the probabilities of a document into its score.
 
 It learns from labelled tokens. Where annotators marked spans, those are the labels. Where they only
 judged whole documents, a token of a toxic document is labelled toxic if its word or stem is found
@@ -239,13 +239,14 @@ def _cue_words(tokens: Tokens, is_toxic: np.ndarray) -> np.ndarray:
 
 
 def _unrepeated(texts: list[np.ndarray]) -> Iterator[np.ndarray]:
-    """Each text less the passages of earlier ones, or every word of a copied text would be a cue."""
+    """The texts less near copies and repeated passages, all of whose words would pass for cues."""
     is_seen = np.zeros(16 * sum(map(len, texts)) + 1009, bool)
     for text in texts:
         words = text.astype(np.int64)
         in_context = (words * 1_000_003 + np.roll(words, 1)) * 998_244_353 + np.roll(words, -1)
         slots = in_context % len(is_seen)
-        yield text[~is_seen[slots]]
+        if 2 * is_seen[slots].sum() < len(text):
+            yield text[~is_seen[slots]]
         is_seen[slots] = True
 
 
@@ -270,15 +271,15 @@ def _summaries(toxic: np.ndarray, tokens: Tokens) -> np.ndarray:
 def _calibrate(summaries: list[np.ndarray], is_toxic: np.ndarray) -> np.ndarray:
     """Logistic regression in which more evidence never lowers a score, by coordinate descent.
 
-    It is pulled towards the rule that one probably toxic token makes a document toxic.
+    It is pulled gently towards the rule that one probably toxic token makes a document toxic.
     """
-    prior = np.array([-4.0, 6.0, 1.0, 1.0])
+    prior, pull = np.array([-4.0, 6.0, 1.0, 1.0]), 0.1
     rows, weights = np.vstack([np.zeros((0, len(prior))), *summaries]), prior.copy()
     for _ in range(100):
         for n, column in enumerate(rows.T):
             scores = sigmoid(rows @ weights)
-            slope = column @ (scores - is_toxic) + weights[n] - prior[n]
-            curvature = column**2 @ (scores * (1 - scores)) + 1
+            slope = column @ (scores - is_toxic) + pull * (weights[n] - prior[n])
+            curvature = column**2 @ (scores * (1 - scores)) + pull
             weights[n] -= np.clip(slope / curvature, -1, 1)
             weights[1:] = np.maximum(weights[1:], 0)
     return weights

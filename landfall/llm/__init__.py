@@ -4,8 +4,8 @@ Operators take a frame of documents with an integer `doc_id` and a `text`. A nul
 empty, and every text is processed whole, however long it is. Other columns are ignored or passed
 through; where an operator adds a column, it replaces any of the same name.
 
-Unless the session has its own `spark.sql.execution.arrow.maxBytesPerBatch`, operators that hand texts
-to Python set it to two megabytes.
+Unless the session has its own `spark.sql.execution.arrow.maxBytesPerBatch`, operators that hand
+texts to Python set it to two megabytes.
 """
 
 import sys

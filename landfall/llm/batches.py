@@ -63,7 +63,7 @@ def regroup(
 
 
 def map_batches(rows: DataFrame, work: Callable, schema: StructType | str) -> DataFrame:
-    """`mapInArrow` for long rows: batches are bounded in bytes, and tasks give their memory back."""
+    """`mapInArrow` for long rows: batches are bounded in bytes, and tasks give memory back."""
 
     def tidily(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         yield from work(batches)

@@ -1,8 +1,8 @@
 """Exact deduplication by Grace hashing (Kitsuregawa et al., 1983).
 
-Records are spilled to shared files and dealt into buckets by hash. A bucket that fits in memory goes
-through an open-addressing table that compares complete contents. One that doesn't is spilled again
-and dealt by another hash, until every bucket fits.
+Records are spilled to shared files and dealt into buckets by hash. A bucket that fits in memory
+goes through an open-addressing table that compares complete contents. One that doesn't is spilled
+again and dealt by another hash, until every bucket fits.
 
 No hash can split the copies of one text. Where they are many, they are dealt at random into parts
 that fit, and only the one record that stays of each part goes on.
@@ -36,8 +36,8 @@ def find_copies(docs: DataFrame, bucket_bytes: int = BUCKET_BYTES) -> DataFrame:
     """Group the rows whose texts are equal once each run of ASCII white space is one blank.
 
     Gives for every row its `doc_id`, the `keep_id` of the row that stays, `group_size`, `kept`, the
-    `text_sha256` of the normalised text, and its `row_key`. The smallest id stays, a null id only if
-    there is no other. Repeated rows count as copies, and exactly one row of a group is `kept`. A
+    `text_sha256` of the normalised text, and its `row_key`. The smallest id stays, a null id only
+    if there is no other. Repeated rows count as copies, and exactly one row of a group is `kept`. A
     null text equals an empty one. An empty table gives no rows, and other columns are dropped.
     """
     spark = docs.sparkSession

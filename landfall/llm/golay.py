@@ -1,9 +1,9 @@
 """Fuzzy keys from the binary Golay code: 64-bit values within three bits always share a key.
 
 The code is perfect: each 23-bit word is within three bits of exactly one of 4,096 codewords, its
-*home*. A word's *nearby* codewords are the homes of the word and of its 23 neighbours; there are one
-or six. Words one bit apart have each other's home nearby, and words two bits apart both have the home
-of a word between them.
+*home*. A word's *nearby* codewords are the homes of the word and of its 23 neighbours; there are
+one or six. Words one bit apart have each other's home nearby, and words two bits apart both have
+the home of a word between them.
 
 A value is cut into three segments, over which up to three errors can fall in only two ways:
 

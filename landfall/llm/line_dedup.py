@@ -1,9 +1,10 @@
 """Removing the lines that many documents share, from an index that can be updated and undone.
 
-A line's key is the line without ASCII white space at its ends and with A-Z in lower case; it is held
-as a 128-bit digest. Exact tables record which document has which key, and in how many documents each
-key is. Sharded cuckoo filters hold the keys at or over the threshold, in about three bytes each, so
-tasks clear nearly every other line on the spot and only the rest is checked against the counts.
+A line's key is the line without ASCII white space at its ends and with A-Z in lower case; it is
+held as a 128-bit digest. Exact tables record which document has which key, and in how many
+documents each key is. Sharded cuckoo filters hold the keys at or over the threshold, in about three
+bytes each, so tasks clear nearly every other line on the spot and only the rest is checked against
+the counts.
 
 Documents can be added and deleted. A key enters its filter when its count reaches the threshold and
 leaves when the count falls below it; a filter that runs full is rebuilt from the counts.
@@ -119,11 +120,12 @@ class LineIndex:
             return F.array_join(F.transform(kept, lambda number: lines[number]), "\n")
 
         lines = F.split(text, "\n")
+        kept_text = F.when(dropped.isNull(), text).otherwise(let(lines, without_dropped))
         cleaned = (
             F.col("row")
             .withField("n_lines", F.size(lines).cast("long"))
             .withField("n_dropped", F.coalesce(F.array_size(dropped), F.lit(0)).cast("long"))
-            .withField("text", F.when(dropped.isNull(), text).otherwise(let(lines, without_dropped)))
+            .withField("text", kept_text)
         )
         return attach(docs, drops).select(cleaned.alias("row")).select("row.*")
 

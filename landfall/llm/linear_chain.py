@@ -5,8 +5,8 @@ are both tagged 1. If a chain is taken to start and end with tag 0, that is the
 other three transition weights only shift the evidence.
 
 With two tags a message is one number, the odds of tag 1, and a step of the recursion maps it by
-`(a x + b) / (c x + d)`. Such maps compose like matrices, so the messages of all chains are found by a
-parallel prefix scan, in linear work and with no loop over the tokens.
+`(a x + b) / (c x + d)`. Such maps compose like matrices, so the messages of all chains are found by
+a parallel prefix scan, in linear work and with no loop over the tokens.
 """
 
 import numpy as np

@@ -1,11 +1,12 @@
 """Order MinHash (Marçais et al., 2019): fingerprints that reflect edit distance.
 
-Plain MinHash sees a text as a set of k-mers. Here each k-mer is numbered by its occurrence, so repeats
-count. Each of several hash orders selects its few smallest k-mers, which are put back in text order
-and hashed as a tuple. Two texts agree on a tuple only if they share those k-mers in the same order.
+Plain MinHash sees a text as a set of k-mers. Here each k-mer is numbered by its occurrence, so
+repeats count. Each of several hash orders selects its few smallest k-mers, which are put back in
+text order and hashed as a tuple. Two texts agree on a tuple only if they share those k-mers in the
+same order.
 
-The orders are rotations of one hash circle, so a text is hashed and sorted once rather than once for
-each order. Everything is a built-in expression over one row: there is no shuffle and no Python.
+The orders are rotations of one hash circle, so a text is hashed and sorted once rather than once
+for each order. Everything is a built-in expression over one row: there is no shuffle and no Python.
 """
 
 from pyspark.sql import Column, DataFrame
@@ -27,8 +28,8 @@ def signature(
     """An array of `n_tuples` unsigned 32-bit hashes, of `tuple_size` k-mers each.
 
     A k-mer is `k` consecutive tokens, which lie between matches of `separator`. A text is padded at
-    both ends, so one with under `k` tokens has k-mers too. All texts that are null or without tokens
-    share one signature.
+    both ends, so one with under `k` tokens has k-mers too. All texts that are null or without
+    tokens share one signature.
     """
     tokens = F.array_remove(F.split(F.coalesce(text, F.lit("")), separator), "")
     padding = F.array_repeat(F.lit(0).cast("long"), k - 1)
@@ -86,8 +87,8 @@ def _number_occurrences(kmers: Column) -> Column:
 
 def _tuples(circle: Column, tuple_size: int, n_tuples: int) -> Column:
     def hash_from(first: Column) -> Column:
-        smallest = [circle[(first + n) % F.size(circle)] for n in range(tuple_size)]
-        entries = [F.struct(_position(x).alias("at"), _hash_part(x).alias("kmer")) for x in smallest]
+        least = [circle[(first + n) % F.size(circle)] for n in range(tuple_size)]
+        entries = [F.struct(_position(x).alias("at"), _hash_part(x).alias("kmer")) for x in least]
         return F.shiftrightunsigned(F.xxhash64(F.sort_array(F.array(*entries))["kmer"]), 32)
 
     origins = F.array(*[F.lit(n * 2**64 // n_tuples - 2**63).cast("long") for n in range(n_tuples)])

@@ -1,9 +1,9 @@
 """Packing documents into training sequences by best-two-fit (Friesen and Langston, 1991).
 
 Pieces of equal length are interchangeable, so the packing of a whole corpus follows from its
-histogram of lengths, which has at most `capacity` rows. It is planned once, as patterns that repeat,
-and Spark deals the pieces of each length to their places. No shard is packed on its own, so no room
-is lost between shards.
+histogram of lengths, which has at most `capacity` rows. It is planned once, as patterns that
+repeat, and Spark deals the pieces of each length to their places. No shard is packed on its own, so
+no room is lost between shards.
 """
 
 from collections.abc import Iterator
@@ -20,16 +20,16 @@ from landfall.operators.running import number_rows
 from landfall.session import shuffle_partitions
 from landfall.workspace import materialize
 
-_RUN_COLUMNS = ["length", "first_rank", "n_pieces", "per_sequence", "first_sequence", "first_offset"]
+_RUN_COLUMNS = "length first_rank n_pieces per_sequence first_sequence first_offset".split()
 
 
 def cut_pieces(docs: DataFrame, tokenizer_path: str, capacity: int, end_id: int) -> DataFrame:
     """Encode every text, append `end_id`, and cut only what is longer than `capacity`.
 
-    Gives `doc_id`, `piece` (from 0), `start`, `length` and `ids`, a binary of little-endian unsigned
-    32-bit integers. All of a document's pieces but the first are full. A null or empty text is one
-    piece with the end id. Repeated rows and null ids are cut like any other, an empty table gives
-    no pieces, and other columns are dropped.
+    Gives `doc_id`, `piece` (from 0), `start`, `length` and `ids`, a binary of little-endian
+    unsigned 32-bit integers. All of a document's pieces but the first are full. A null or empty
+    text is one piece with the end id. Repeated rows and null ids are cut like any other, an empty
+    table gives no pieces, and other columns are dropped.
     """
     new_encoder = ship_encoder(docs.sparkSession, tokenizer_path, end_id)
 

@@ -70,8 +70,8 @@ class QualityModel:
         """Add `score`, the probability that a document is good.
 
         Every row is scored from its whole text and metadata alone, whatever its id. A null text
-        scores as an empty one, and null metadata is a value of its own. A model that saw no examples
-        gives 0.5.
+        scores as an empty one, and null metadata is a value of its own. A model that saw no
+        examples gives 0.5.
         """
         return docs.withColumn("score", self._probability(docs))
 
@@ -116,12 +116,13 @@ def fit(
     """Learn from `labels` with a `doc_id` and a `label` that is 1 for good documents.
 
     `metadata` names further columns of `docs` to use: numbers by their order of magnitude, anything
-    else as a category. Fitting sees a sample of at most `max_rows` documents and `max_bytes` of text.
+    else as a category. Fitting sees a sample of at most `max_rows` documents and `max_bytes` of
+    text.
     """
     known = labels.select("doc_id", F.col("label").try_cast("int").alias("label"))
     hashes = _hashes(docs, metadata).alias("metadata")
     shape = 1 + rank, n_features
-    model = _learn(labelled_sample(docs, known, max_rows, max_bytes, hashes), tuple(metadata), shape)
+    model = _learn(labelled_sample(docs, known, max_rows, max_bytes, hashes), metadata, shape)
     release_memory()
     return model
 

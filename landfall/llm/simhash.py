@@ -1,8 +1,9 @@
 """Near-duplicate detection by SimHash (Charikar, 2002), with candidates from Golay-code keys.
 
 Only distinct fingerprints are searched, so any number of copies counts as one. Fingerprints that
-share a key meet in a *cell*, where their true distance is checked. Cells give back a spanning forest
-of their links rather than the pairs, and a crowded key is tiled into many cells of bounded size.
+share a key meet in a *cell*, where their true distance is checked. Cells give back a spanning
+forest of their links rather than the pairs, and a crowded key is tiled into many cells of bounded
+size.
 """
 
 import math

@@ -39,7 +39,8 @@ class DocumentEncoder:
         tokenizer.no_padding()
         self._end_id = end_id
         self._added = tokenizer.get_added_tokens_decoder()
-        self._table = chunks.ChunkTable(_WordSegmenter(tokenizer)) if _is_by_word(tokenizer) else None
+        by_word = _is_by_word(tokenizer)
+        self._table = chunks.ChunkTable(_WordSegmenter(tokenizer)) if by_word else None
 
     def __call__(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
         """The ids of all texts end to end, and the bounds of each text in them."""

@@ -23,9 +23,9 @@ def labelled_sample(
 ) -> pa.Table:
     """At most `max_rows` labelled documents with at most `max_bytes` of text, drawn by id hash.
 
-    `labels` has `doc_id`, `label` and perhaps more. The result has those columns, `text` and `extra`,
-    in the order drawn. Labels other than 0 and 1 are ignored, and of conflicting ones 1 counts. An id
-    is drawn once, and a text that would take over a quarter of the bytes isn't drawn.
+    `labels` has `doc_id`, `label` and perhaps more. The result has those columns, `text` and
+    `extra`, in the order drawn. Labels other than 0 and 1 are ignored, and of conflicting ones 1
+    counts. An id is drawn once, and a text that would take over a quarter of the bytes isn't drawn.
     """
     draw = F.xxhash64("doc_id")
     usable = labels.where(F.col("label").isin(0, 1)).join(docs.select("doc_id"), "doc_id", "semi")

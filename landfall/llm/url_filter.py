@@ -1,9 +1,9 @@
 """Judging web captures by the URL lists as they stood when each page was fetched.
 
-A list is a log of dated entries with the columns `list_name`, `pattern`, `action`, `effective_at` and,
-optionally, `expires_at`. A pattern is a domain, which covers its subdomains, with or without a path,
-which covers everything below it. Scheme, user, port, query and fragment play no part, nor does the
-case of a host. The action is `block`, `allow`, or `remove` to end an earlier entry.
+A list is a log of dated entries with the columns `list_name`, `pattern`, `action`, `effective_at`
+and, optionally, `expires_at`. A pattern is a domain, which covers its subdomains, with or without a
+path, which covers everything below it. Scheme, user, port, query and fragment play no part, nor
+does the case of a host. The action is `block`, `allow`, or `remove` to end an earlier entry.
 
 Captures and list changes are merged into one timeline for each pattern rather than joined in pairs,
 and timelines are cut into ranges, so neither a busy host nor a long history lands in one task.
@@ -30,8 +30,8 @@ def validity_intervals(entries: DataFrame) -> DataFrame:
     """Each `block` or `allow` entry with the time from `valid_from` up to, but not at, `valid_to`.
 
     An entry holds until it expires or its list has another for the same pattern; `valid_to` is null
-    while it still holds. Repeated entries count once, and of two that differ only in their expiry the
-    longer counts. An entry without a host, a date or a known action is ignored.
+    while it still holds. Repeated entries count once, and of two that differ only in their expiry
+    the longer counts. An entry without a host, a date or a known action is ignored.
     """
     expiry = F.col("expires_at") if "expires_at" in entries.columns else F.lit(None)
     expiry = expiry.try_cast("timestamp")
@@ -79,8 +79,8 @@ def judge_captures(captures: DataFrame, entries: DataFrame) -> DataFrame:
     Of the entries valid at that time, the one with the most host labels and path segments decides.
     Among equals `allow` wins, then the latest, then the last list and pattern by name. The columns
     `matched_list`, `matched_pattern` and `matched_since` are null where no entry applies, as for a
-    null or hostless URL or a null time; such a capture isn't blocked. Every row comes back, repeated
-    or not and however long its URL, with its other columns. Either table may be empty.
+    null or hostless URL or a null time; such a capture isn't blocked. Every row comes back,
+    repeated or not and however long its URL, with its other columns. Either table may be empty.
     """
     fetched_at = F.col("fetched_at").try_cast("timestamp").alias("fetched_at")
     rows = captures.select(F.struct("*").alias("row"), F.col("url").cast("string"), fetched_at)

@@ -44,7 +44,8 @@ def test_a_filter_holds_its_members_and_few_others_and_forgets_deleted_ones():
 
 
 def test_odd_rows(spark):
-    shared = ["Menu", "  MENU\t\r", "menu\nmenu\n\nÉ\nonce", "x\nmenu\né\n \nÉ", "É\n\né\nonce\nonce"]
+    shared = ["Menu", "  MENU\t\r", "menu\nmenu\n\nÉ\nonce"]
+    shared += ["x\nmenu\né\n \nÉ", "É\n\né\nonce\nonce"]
     rows = ODD_ROWS + list(enumerate(shared, start=30))
     docs = documents(spark, rows)
     cleaned = remove_repeated_lines(docs, min_docs=3)

@@ -13,7 +13,8 @@ from tests.llm.corpora import ODD_ROWS, bag, documents, prose
 def chained(*parts):
     seed = 42
     for part in parts:
-        seed = xxhash.xxh64_intdigest(struct.pack("<Q", part) if isinstance(part, int) else part, seed)
+        content = struct.pack("<Q", part) if isinstance(part, int) else part
+        seed = xxhash.xxh64_intdigest(content, seed)
     return seed
 
 

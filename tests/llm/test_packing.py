@@ -54,7 +54,8 @@ def test_every_id_of_odd_rows_lands_once_in_a_gapless_sequence(spark, many_parti
     vocabulary = tokenizer_file(BYTE_TOKENIZER)
     pieces = packing.cut_pieces(documents(spark, rows), vocabulary, capacity, end_id=2)
     placed = packing.pack(pieces, capacity)
-    sequences = {r.sequence_id: np.frombuffer(r.ids, "<u4") for r in packing.assemble(placed).collect()}
+    assembled = packing.assemble(placed).collect()
+    sequences = {r.sequence_id: np.frombuffer(r.ids, "<u4") for r in assembled}
 
     library, wanted = Tokenizer.from_file(vocabulary), Counter()
     for key, text in rows:

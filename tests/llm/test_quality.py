@@ -59,7 +59,8 @@ def test_odd_rows_are_scored_by_their_texts_alone(spark, model):
     docs = documents(spark, ODD_ROWS).withColumn("age", F.lit(None).cast("long"))
     scored = model.score(docs).select("text", "score").collect()
     assert len(scored) == len(ODD_ROWS) and all(0 <= row.score <= 1 for row in scored)
-    assert len({(row.text or "", row.score) for row in scored}) == len({t or "" for _, t in ODD_ROWS})
+    texts = {text or "" for _, text in ODD_ROWS}
+    assert len({(row.text or "", row.score) for row in scored}) == len(texts)
     assert model.score(docs.limit(0)).collect() == []
 
 
@@ -71,7 +72,8 @@ def test_a_model_without_examples_is_undecided_and_rejects_nothing(spark):
 
 
 def test_the_sample_keeps_its_bounds_and_ignores_partitioning(spark):
-    rows, known = [(n, "x" * 100) for n in range(50)] * 2, labels(spark, [(n, 1) for n in range(50)])
+    rows = [(n, "x" * 100) for n in range(50)] * 2
+    known = labels(spark, [(n, 1) for n in range(50)])
     by_rows = labelled_sample(documents(spark, rows, 1), known, 20, 10_000)["doc_id"].to_pylist()
     by_bytes = labelled_sample(documents(spark, rows, 5), known, 20, 950)["doc_id"].to_pylist()
     assert len(set(by_rows)) == 20 and by_bytes == by_rows[:9]

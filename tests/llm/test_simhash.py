@@ -55,7 +55,8 @@ def test_links_equal_those_of_all_pairs_in_crowds_and_chains(spark, max_distance
     for size in (300, 20, 5, 2, 2, 1):
         centre = random.getrandbits(64)
         for _ in range(size):
-            values.add(centre ^ sum(1 << bit for bit in random.sample(range(64), random.randint(1, 4))))
+            flipped = random.sample(range(64), random.randint(1, 4))
+            values.add(centre ^ sum(1 << bit for bit in flipped))
     values |= {centre ^ (2 ** (3 * step) - 1) for step in range(22)}
     values = set(map(signed, values))
 
@@ -83,7 +84,8 @@ def test_odd_rows_and_edited_copies(spark):
 
 
 def test_dropping_keeps_one_row_of_each_group_with_its_columns(spark):
-    docs = documents(spark, [(4, "a b"), (4, "a b"), (6, "A  b"), (None, "a b"), (8, None), (9, "")])
+    rows = [(4, "a b"), (4, "a b"), (6, "A  b"), (None, "a b"), (8, None), (9, "")]
+    docs = documents(spark, rows)
     kept = simhash.drop_near_copies(docs)
     assert kept.columns == docs.columns
     assert bag(kept, "doc_id", "text", "leads") == {(4, "a b", "mine"): 1, (8, None, "mine"): 1}

@@ -49,9 +49,11 @@ def test_odd_rows_come_back_as_one_stream_in_id_order(spark, tmp_path, many_part
     found = token_files.read_tokens(spark, path).orderBy("start").collect()
 
     library = Tokenizer.from_file(vocabulary)
-    wanted = [(key, *library.encode(text or "", add_special_tokens=False).ids, 0) for key, text in rows]
-    assert Counter((r.doc_id, *np.frombuffer(r.ids, "<u4").tolist()) for r in found) == Counter(wanted)
-    assert [r.doc_id for r in found] == sorted(key for key, _ in rows if key is not None) + [None] * 2
+    encoded = library.encode_batch([text or "" for _, text in rows], add_special_tokens=False)
+    wanted = Counter((key, *text.ids, 0) for (key, _), text in zip(rows, encoded))
+    assert Counter((r.doc_id, *np.frombuffer(r.ids, "<u4").tolist()) for r in found) == wanted
+    ascending = sorted(key for key, _ in rows if key is not None)
+    assert [r.doc_id for r in found] == [*ascending, None, None]
     assert [r.start for r in found] == np.cumsum([0, *(r.n_tokens for r in found[:-1])]).tolist()
     assert all(4 * r.n_tokens == len(r.ids) for r in found)
     assert len(list(Path(path).glob("frames/part-*"))) > 1

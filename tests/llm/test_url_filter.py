@@ -8,7 +8,9 @@ from landfall.llm.url_filter import ACTIONS, judge_captures, validity_intervals
 from tests.helpers import START, frame, rows
 from tests.llm.corpora import CLASHING, bag
 
-ENTRY = "list_name string, pattern string, action string, effective_at timestamp, expires_at timestamp"
+ENTRY = (
+    "list_name string, pattern string, action string, effective_at timestamp, expires_at timestamp"
+)
 
 
 def day(n):

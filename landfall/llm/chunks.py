@@ -41,7 +41,7 @@ def join_back(chunk_ids: pa.Array, codes: np.ndarray, bounds: np.ndarray) -> pa.
 class ChunkTable:
     """Remembers the ids of chunks. Past `max_bytes` it forgets the newest, and so rarest, half."""
 
-    def __init__(self, segment: Callable[[list[bytes]], list[bytes]], max_bytes: int = 96 * 2**20):
+    def __init__(self, segment: Callable[[list[bytes]], list[bytes]], max_bytes: int = 48 * 2**20):
         self._segment, self._max_bytes = segment, max_bytes
         self._known: dict[bytes, bytes] = {}
         self._bytes = 0

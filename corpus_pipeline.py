@@ -3,8 +3,8 @@
     python corpus_pipeline.py CORPUS OUTPUT
 
 A corpus is a folder with the Parquet tables `documents` and `labels`. Each stage takes the session,
-the documents that the stage before it kept, and the corpus folder, from whose labelled documents the
-classifiers learn. All but the last return the rows that they keep, with every column unchanged.
+the documents that the stage before it kept, and the corpus folder, from whose labelled documents
+the classifiers learn. All but the last return the rows that they keep, with every column unchanged.
 
 In every stage a null text counts as empty, long texts are read whole, no column's name is reserved,
 and an empty table gives an empty one.
@@ -58,8 +58,9 @@ STAGES = [
 def run(spark: SparkSession, sf_dir: str, output: str | None = None) -> DataFrame:
     """Apply the stages to a corpus, and return the result of the last.
 
-    Each result is written as Parquet to a folder below `output`, by default in shared scratch space,
-    and read back for the next stage. A run with the same `output` resumes after the finished stages.
+    Each result is written as Parquet to a folder below `output`, by default in shared scratch
+    space, and read back for the next stage. A run with the same `output` resumes after the finished
+    stages.
     """
     output = output or scratch_folder(spark, "pipeline")
     docs = read_table(spark, sf_dir, "documents")

@@ -88,7 +88,9 @@ def test_late_filings_equal_a_count_against_exact_medians(spark, data_dir):
             count(*) FILTER (row_id > deadline), sum(if(row_id > deadline, total_n, 0))::BIGINT
         FROM typed_arrivals JOIN (
             SELECT month_start,
-                lead(quantile_disc(row_id, 0.5)) OVER (ORDER BY month_start) AS deadline
+                min(quantile_disc(row_id, 0.5)) OVER (ORDER BY month_start
+                    RANGE BETWEEN INTERVAL 1 MONTH FOLLOWING AND INTERVAL 1 MONTH FOLLOWING
+                ) AS deadline
             FROM typed_arrivals WHERE month_start IS NOT NULL AND total_n >= 0 GROUP BY month_start
         ) USING (month_start) WHERE total_n >= 0 GROUP BY ALL"""
     found = audits.late_filings(spark, data_dir).drop("revision_pct")

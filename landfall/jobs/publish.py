@@ -68,7 +68,8 @@ def _reports(messages: DataFrame) -> DataFrame:
     objects = with_parsed(objects, {"bare": bare_values(decode_utf8("payload"), keys)})
     is_text = [F.ifnull(F.col("bare")[key], F.lit("")).rlike(r"\A-?[0-9]*\z") for key in keys]
     names = [empty_to_null(name).alias(name) for name in _NAMING_FIELDS]
-    return objects.where(reduce(and_, is_text)).select(*MESSAGE_ID, *names, *COUNT_FIELDS).distinct()
+    matchable = objects.where(reduce(and_, is_text))
+    return matchable.select(*MESSAGE_ID, *names, *COUNT_FIELDS).distinct()
 
 
 def _write_rejects(delivery: ArrivalsCsv, folder: str) -> None:

@@ -5,8 +5,8 @@ level that may jump at a lasting shift, and a market term that all nationalities
 Every part is a median, so the events being looked for don't distort what counts as normal.
 
 Every series is scored by the same model. A short one leans on what all have in common: the pooled
-season counts as one more year of its own, and its noise is pulled towards the pooled noise. In what is
-pooled, a series weighs as much as it has months with records.
+season counts as one more year of its own, and its noise is pulled towards the pooled noise. In what
+is pooled, a series weighs as much as it has months with records.
 """
 
 import math
@@ -19,8 +19,8 @@ from landfall.functions.months import first_day, month_index
 from landfall.functions.numbers import array_median
 from landfall.workspace import materialize
 
-# The market term is held back by so many imagined series in which nothing happens, so that the event
-# of a lone series isn't taken for the market's.
+# The market term is held back by so many imagined series in which nothing happens, so that the
+# event of a lone series isn't taken for the market's.
 CALM_SERIES = 2
 
 # A shift is measured on two spans of this many months on each side, or one at the series' ends.
@@ -36,10 +36,10 @@ def unusual_months(raw: DataFrame, min_score: float = 4.0, min_ratio: float = 1.
 
     `expected` is what a normal month would have brought, and for a shift what it would have brought
     at the old level. `ratio` is the size of the event as a factor, and `score` its size in standard
-    deviations of the nationality's noise. Both must pass their minimum, up or down, and a surge always
-    has more visitors than expected. `is_market_wide` marks a month that is unusual only as far as it
-    was for everyone, as when the border closes. `n_months` is the evidence: the nationality's months
-    with records. A month without records inside a series counts as 0 visitors.
+    deviations of the nationality's noise. Both must pass their minimum, up or down, and a surge
+    always has more visitors than expected. `is_market_wide` marks a month that is unusual only as
+    far as it was for everyone, as when the border closes. `n_months` is the evidence: the
+    nationality's months with records. A month without records inside a series counts as 0 visitors.
     """
 
     def stands_out(change: Column, noise: Column) -> Column:
@@ -60,8 +60,8 @@ def unusual_months(raw: DataFrame, min_score: float = 4.0, min_ratio: float = 1.
     is_shared = ~stands_out(own, noise) & (F.abs("market") > F.abs(own))
     ratio = (visitors + 1) / (normal + 1)
     odd_month = _event(("surge", "collapse"), normal, ratio, departure / noise, is_shared)
-    old_level = _without_excess(departure + step)
-    shift = _event(("shift_up", "shift_down"), old_level, F.exp(step), step / step_noise, F.lit(False))
+    old_level, step_score = _without_excess(departure + step), step / step_noise
+    shift = _event(("shift_up", "shift_down"), old_level, F.exp(step), step_score, F.lit(False))
     is_odd = stands_out(departure, noise) & ~F.col("is_padding")
     events = F.array_compact(F.array(F.when(is_odd, odd_month), F.when(F.col("is_shift"), shift)))
     month_start = first_day("month").alias("month_start")
@@ -91,7 +91,8 @@ def _unbroken_series(raw: DataFrame) -> DataFrame:
 
     A series that starts or ends far from when most do gets a span of empty months as padding on
     that side, so that a new or vanished market shows as a shift. In a patchy series an empty month
-    is nothing special, so a `cushion` that grows with its `gap_share` is added before the logarithm.
+    is nothing special, so a `cushion` that grows with its `gap_share` is added before the
+    logarithm.
     """
     first, last, month = F.col("first"), F.col("last"), month_index("anio", "month_no")
     gap_share = 1 - F.count("*") / (F.max(month) - F.min(month) + 1)

@@ -29,7 +29,7 @@ def show_table(title: str, table: DataFrame, max_rows: int | None = None) -> Non
 
 
 def show_report(report: Report, ranking_rows: int = PREVIEW_ROWS) -> None:
-    """Log the start of each table of a report; of a ranking, which has a `place`, `ranking_rows`."""
+    """Log the start of each table: `ranking_rows` of those that rank their rows by `place`."""
     for name, table in report.items():
         is_ranking = "place" in table.columns
         show_table(name, table, max(ranking_rows, PREVIEW_ROWS) if is_ranking else PREVIEW_ROWS)

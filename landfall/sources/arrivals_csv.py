@@ -20,7 +20,8 @@ class ArrivalsCsv:
 def read_arrivals_csv(spark: SparkSession, path: str) -> ArrivalsCsv:
     """Read published arrivals files. Badly quoted lines are in `files.set_aside`, not in `records`.
 
-    Unless every file has a `row_id` column, that id follows the files' names and the order of lines.
+    Unless every file has a `row_id` column, that id follows the files' names and the order of
+    lines.
     """
     files = scan_csv(spark, path)
     has_ids = all("row_id" in names for names in files.layouts)

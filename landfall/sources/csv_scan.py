@@ -33,8 +33,8 @@ class CsvScan:
 
     `records` has each record's `file_id` (the path), its file's header `names`, its `fields` as
     written, and its `place`, which rises with the file's name and the position in the file.
-    `set_aside` has the `file_id`, `line_no` and `line_text` of the badly quoted lines. `headers` has
-    the `file_id` and `names` of each file, and `layouts` lists the different headers.
+    `set_aside` has the `file_id`, `line_no` and `line_text` of the badly quoted lines. `headers`
+    has the `file_id` and `names` of each file, and `layouts` lists the different headers.
     """
 
     records: DataFrame
@@ -73,9 +73,10 @@ def scan_csv(spark: SparkSession, path: str, max_record_lines: int = MAX_RECORD_
     if not layouts:
         raise ValueError(f"no CSV file with a header at {path}")
     if None in layouts:
-        raise ValueError(f"{headers.where('names IS NULL').first().file_id} has a badly quoted header")
+        culprit = headers.where(F.col("names").isNull()).first().file_id
+        raise ValueError(f"{culprit} has a badly quoted header")
     if len(layouts) > _MAX_LAYOUTS:
-        raise ValueError(f"{path} has over {_MAX_LAYOUTS} different headers; do its files have any?")
+        raise ValueError(f"{path} has over {_MAX_LAYOUTS} headers; are its files really headed?")
 
     place = F.col("position") + F.col("shift")
     body = lines.join(splits, ["file_id", "split"]).withColumn("place", place)

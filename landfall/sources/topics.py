@@ -76,8 +76,8 @@ class FolderTopic:
         """Stream the folder's files, oldest first.
 
         `latest` skips exactly the files that were there when the job first ran, whatever the dates
-        of later ones. As with Kafka, only the first run's `start` counts: the names to skip are kept
-        in the job's `state_dir`, so a restart skips nothing more.
+        of later ones. As with Kafka, only the first run's `start` counts: the names to skip are
+        kept in the job's `state_dir`, so a restart skips nothing more.
         """
         if start not in START_POSITIONS:
             raise ValueError(f"start must be one of {START_POSITIONS}, not {start!r}")

@@ -12,7 +12,7 @@ from tests.helpers import code_list, frame, records, rows
 
 @pytest.fixture(scope="module")
 def resolved(spark):
-    filed = [("Perú", "1"), ("PERU", "2"), ("Birú", "1"), ("Pery", ""), ("Ax", ""), ("Nowhere", "9")]
+    filed = [("Perú", "1"), ("PERU", "2"), ("Birú", "1"), ("Pery", ""), ("Ax", ""), ("Nadie", "9")]
     raw = records(spark, [{"nacionalidad": name, "codigo_iso": code} for name, code in filed])
     return countries.resolve_countries(raw, code_list(spark, ["Perú", "Ab"]))
 
@@ -21,7 +21,7 @@ def test_a_name_beats_a_code_and_weak_evidence_shows(resolved):
     assert rows(resolved.select("nacionalidad", "country_name", "matched_by", "edit_share")) == [
         ("Ax", "Ab", "near_name", 0.5),
         ("Birú", "Perú", "code", None),
-        ("Nowhere", None, "none", None),
+        ("Nadie", None, "none", None),
         ("PERU", "Perú", "name", None),
         ("Pery", "Perú", "near_name", 0.25),
         ("Perú", "Perú", "name", None),
@@ -47,7 +47,8 @@ def test_one_lost_count_follows_from_the_others(spark):
 
 def test_far_and_swapped_coordinates(spark):
     places = ["0,45", "0,45", "1,46", "45,0", "0,135"]
-    found = geography.misplaced_coordinates(records(spark, [{"latitud_longitud": p} for p in places]))
+    raw = records(spark, [{"latitud_longitud": place} for place in places])
+    found = geography.misplaced_coordinates(raw)
     sixth, quarter = (pytest.approx(40_030 / parts, abs=5) for parts in (6, 4))
     wanted = [(4, sixth, True), (5, quarter, False)]
     assert rows(found.select("row_id", "distance_km", "is_swapped")) == wanted

@@ -165,7 +165,7 @@ def test_an_event_in_a_series_of_two_years_is_found(spark):
 
 @pytest.mark.parametrize("data_dir", ["sample", "odd"], indirect=True)
 def test_a_surge_has_more_visitors_than_expected_and_a_collapse_fewer(spark, data_dir):
-    events = learning.unusual_months(spark, data_dir).where("kind IN ('surge', 'collapse')").collect()
+    events = learning.unusual_months(spark, data_dir).where("kind NOT LIKE 'shift%'").collect()
     assert events
     for event in events:
         assert (event.kind == "surge") == (event.visitors > event.expected) == (event.ratio > 1)

@@ -9,8 +9,6 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from landfall.session import where_unset
-
 SLICE_BYTES = 2 * 2**20
 ID_TYPE = np.dtype("<u4")
 _ROW_BYTES = 32
@@ -100,9 +98,9 @@ def release_memory() -> None:
 
 def _bound_batches(spark: SparkSession) -> None:
     # Spark's default allows 64 MB, for which an executor keeps several times as much off its heap.
-    wanted = {"spark.sql.execution.arrow.maxBytesPerBatch": str(SLICE_BYTES)}
-    for key, value in where_unset(spark, wanted).items():
-        spark.conf.set(key, value)
+    setting = "spark.sql.execution.arrow.maxBytesPerBatch"
+    if spark.conf.get(setting, None) is None:
+        spark.conf.set(setting, str(SLICE_BYTES))
 
 
 def _sizes(values: pa.Array) -> np.ndarray:

@@ -2,8 +2,8 @@
 
 Only distinct fingerprints are searched, so any number of copies counts as one. Fingerprints that
 share a key meet in a *cell*, where their true distance is checked. Cells give back a spanning
-forest of their links rather than the pairs, and a crowded key is tiled into many cells of bounded
-size.
+forest of their links rather than the pairs. A crowded key is tiled into cells of bounded size, and
+one too crowded for a few tiles is first split by further bits, so the work stays linear.
 """
 
 import math
@@ -21,12 +21,14 @@ from landfall.llm.corpus import keep_leaders, row_key, whole_text
 from landfall.llm.golay import MAX_DISTANCE, GolayCode
 from landfall.operators.components import component_roots
 from landfall.operators.lookup import join_lookup
+from landfall.operators.projection import stack
 from landfall.session import shuffle_partitions
 from landfall.workspace import materialize, materialize_result
 
 SHINGLE_WORDS = 3
 SEED = 42
 CELL_ROWS = 512
+MAX_TILES = 32
 
 _KEYS_PER_FINGERPRINT = 33
 _GROUP_ROWS = 250_000
@@ -77,36 +79,75 @@ def drop_near_copies(
 
 
 def link_fingerprints(
-    distinct: DataFrame, max_distance: int = MAX_DISTANCE, cell_rows: int = CELL_ROWS
+    distinct: DataFrame,
+    max_distance: int = MAX_DISTANCE,
+    cell_rows: int = CELL_ROWS,
+    max_tiles: int = MAX_TILES,
 ) -> DataFrame:
-    """Map each stored, distinct `fingerprint` to the lowest of its chain, its `root`, if lower."""
+    """Map each stored, distinct `fingerprint` to the lowest of its chain, its `root`, if lower.
+
+    `cell_rows` and `max_tiles` only shape the work; every setting finds the same chains.
+    """
     if not 0 <= max_distance <= MAX_DISTANCE:
         raise ValueError(f"the keys only bring together fingerprints within {MAX_DISTANCE} bits")
     keyed = distinct.select("fingerprint").mapInArrow(_with_keys, "key long, fingerprint long")
+    n_rows, forests = distinct.count() * _KEYS_PER_FINGERPRINT, []
+    # Each split fixes some of the bits that still vary under a key, so this ends.
+    while True:
+        crowded = materialize(_crowded_keys(keyed, max_distance, cell_rows, max_tiles))
+        is_tiled = F.col("masks").isNull()
+        tiled_rows = F.sum(F.when(is_tiled, F.pow("n_tiles", 2) * cell_rows))
+        n_tiled, n_to_split = crowded.agg(tiled_rows, F.count("masks")).first()
+        marked = join_lookup(keyed, crowded, ["key"], spread_by="fingerprint")
+        forests.append(_link_cells(marked.where(is_tiled), n_rows + (n_tiled or 0), max_distance))
+        if not n_to_split:
+            break
+        parts = marked.select("key", "fingerprint", F.explode("masks").alias("mask"))
+        key = F.xxhash64("key", "mask", F.col("fingerprint").bitwiseAND(F.col("mask")))
+        keyed = materialize(parts.select(key.alias("key"), "fingerprint"))
+        n_rows = keyed.count()
+    roots = component_roots(stack(forests), "fingerprint", "root")
+    return roots.withColumnRenamed("node", "fingerprint")
+
+
+def _crowded_keys(keyed: DataFrame, max_distance: int, cell_rows: int, max_tiles: int) -> DataFrame:
+    """The keys that need several tiles, with the `masks` that split those that need too many.
+
+    The bits that vary under a key are dealt in turn to one mask more than there can be errors, so
+    two linked fingerprints agree on all bits of some mask.
+    """
     n_tiles = F.ceil(F.count("*") / cell_rows).cast("int").alias("n_tiles")
-    crowded = materialize(keyed.groupBy("key").agg(n_tiles).where(F.col("n_tiles") > 1))
+    varying = F.bit_or("fingerprint").bitwiseXOR(F.bit_and("fingerprint")).alias("varying")
+    bits = F.array(*[F.shiftleft(F.lit(1).cast("long"), n) for n in range(64)])
+    open_bits = F.filter(bits, lambda bit: bit.bitwiseAND(F.col("varying")) != 0)
+
+    def mask(turn: Column) -> Column:
+        dealt = F.filter(open_bits, lambda _, n: n % (max_distance + 1) == turn)
+        return F.aggregate(dealt, F.lit(0).cast("long"), lambda so_far, bit: so_far.bitwiseOR(bit))
 
+    masks = F.transform(F.sequence(F.lit(0), F.lit(max_distance)), mask)
+    is_split = (F.col("n_tiles") > max_tiles) & (F.bit_count("varying") > max_distance)
+    crowded = keyed.groupBy("key").agg(n_tiles, varying).where(F.col("n_tiles") > 1)
+    return crowded.select("key", "n_tiles", F.when(is_split, masks).alias("masks"))
+
+
+def _link_cells(keyed: DataFrame, n_rows: float, max_distance: int) -> DataFrame:
+    """Forests that span the verified links under each key. The cells hold about `n_rows` in all."""
     # A crowded key's fingerprints are dealt into tiles, and each two tiles make a cell.
     n_tiles = F.coalesce("n_tiles", F.lit(1))
     tile = F.pmod(F.xxhash64("fingerprint"), n_tiles)
     cell = F.xxhash64("key", F.least(tile, "other_tile"), F.greatest(tile, "other_tile"))
-    cells = (
-        join_lookup(keyed, crowded, ["key"], spread_by="fingerprint")
-        .withColumn("other_tile", F.explode(F.sequence(F.lit(0), n_tiles - 1)))
-        .select(cell.alias("cell"), "fingerprint")
-    )
+    paired = keyed.withColumn("other_tile", F.explode(F.sequence(F.lit(0), n_tiles - 1)))
+    cells = paired.select(cell.alias("cell"), "fingerprint")
 
     # Most cells hold one fingerprint, so a task takes many cells at a time.
-    tiled_rows = crowded.agg(F.sum(F.pow("n_tiles", 2) * cell_rows)).first()[0] or 0
-    n_rows = distinct.count() * _KEYS_PER_FINGERPRINT + tiled_rows
-    n_groups = max(math.ceil(n_rows / _GROUP_ROWS), 4 * shuffle_partitions(distinct.sparkSession))
+    n_groups = max(math.ceil(n_rows / _GROUP_ROWS), 4 * shuffle_partitions(keyed.sparkSession))
 
     def verify(group: pa.Table) -> pa.Table:
         return _spanning_forest(group, max_distance)
 
     groups = cells.withColumn("group", F.pmod("cell", F.lit(n_groups))).groupBy("group")
-    links = groups.applyInArrow(verify, "fingerprint long, root long")
-    return component_roots(links, "fingerprint", "root").withColumnRenamed("node", "fingerprint")
+    return groups.applyInArrow(verify, "fingerprint long, root long")
 
 
 def _simhash(text: bytes, shingle_words: int) -> int:

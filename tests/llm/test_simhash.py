@@ -98,3 +98,22 @@ def test_an_empty_table(spark):
 def test_a_distance_beyond_the_keys_is_refused(spark):
     with pytest.raises(ValueError, match="within 3 bits"):
         simhash.link_fingerprints(frame(spark, [], "fingerprint long"), max_distance=4)
+
+
+@pytest.mark.parametrize("max_distance", [1, 3])
+def test_splitting_very_crowded_keys_loses_no_link(spark, max_distance):
+    chance = np.random.default_rng(7)
+    # All share their 43 low bits, and so some keys. The bits that vary include the sign.
+    seeds = chance.integers(-(2**20), 2**20, 120) << 43
+    flips = np.bitwise_or.reduce(1 << chance.integers(43, 64, (max_distance, len(seeds))))
+    values = np.unique([seeds, seeds ^ flips])
+    is_linked = np.bitwise_count((values[:, None] ^ values).view(np.uint64)) <= max_distance
+    roots = values
+    for _ in values:
+        roots = np.where(is_linked, roots, roots.max()).min(axis=1)
+
+    distinct = spark.createDataFrame([(value,) for value in values.tolist()], "fingerprint long")
+    found = simhash.link_fingerprints(distinct.coalesce(1), max_distance, cell_rows=8, max_tiles=2)
+    expected = {value: root for value, root in zip(values, roots) if value != root}
+    assert dict(found.collect()) == expected
+    assert len(set(roots)) > 50

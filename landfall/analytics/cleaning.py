@@ -102,7 +102,8 @@ def publishable(raw: DataFrame, *keep: str) -> DataFrame:
 
 def unpublishable(raw: DataFrame) -> DataFrame:
     """The records that `publishable` leaves out, unchanged."""
-    return raw.where(~has_readable_counts())
+    counts = {name: F.col(name) for name in COUNT_FIELDS}
+    return with_parsed(raw, counts).where(~has_readable_counts())
 
 
 def unreadable_counts(raw: DataFrame) -> DataFrame:

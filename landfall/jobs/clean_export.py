@@ -38,7 +38,7 @@ def clean_export(delivery: ArrivalsCsv, output: str, threshold: int = OUTLIER_TO
     cleaned = materialize(fill_gaps(raw))
     most_records_first = largest_first("n_records", "nacionalidad")
     report = {
-        "delivered_schema": describe_layouts(files.headers, files.records),
+        "delivered_schema": describe_layouts(files.headers, files.records, "header_place"),
         "set_aside_lines": files.set_aside,
         "schema": schema_report(cleaned),
         "preview": raw.limit(5),

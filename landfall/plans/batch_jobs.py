@@ -16,6 +16,7 @@ from landfall.jobs.publish import MATCHED_FIELDS, backfill, publish
 from landfall.jobs.validate import validate
 from landfall.operators.projection import stack
 from landfall.reporting import Report, save_report
+from landfall.schema import OUTLIER_TOTAL
 from landfall.sources.csv_files import read_csv_in_order, read_export
 from landfall.sources.messages import decode_published
 from landfall.sources.raw_tables import load
@@ -47,7 +48,11 @@ def clean_export(spark: SparkSession, data_dir: str) -> DataFrame:
     cleaned = read_export(spark, f"{output}/cleaned", export_job.EXPORT_SCHEMA)
     outliers = read_export(spark, f"{output}/outliers", export_job.EXPORT_SCHEMA)
     flags = outliers.select("row_id", F.lit(True).alias("is_outlier"))
-    return cleaned.join(flags, "row_id", "left").fillna(False, "is_outlier")
+    # Only records over the threshold can be in the outlier folder, so no others are shuffled.
+    is_over = F.col("total") > OUTLIER_TOTAL
+    looked_up = cleaned.where(is_over).join(flags, "row_id", "left")
+    others = cleaned.where(~is_over | F.col("total").isNull())
+    return stack([looked_up, others]).fillna(False, "is_outlier")
 
 
 def migration_report(spark: SparkSession, data_dir: str) -> DataFrame:

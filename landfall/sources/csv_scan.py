@@ -34,7 +34,8 @@ class CsvScan:
     `records` has each record's `file_id` (the path), its file's header `names`, its `fields` as
     written, and its `place`, which rises with the file's name and the position in the file.
     `set_aside` has the `file_id`, `line_no` and `line_text` of the badly quoted lines. `headers`
-    has the `file_id` and `names` of each file, and `layouts` lists the different headers.
+    has the `file_id` and `names` of each file, and `layouts` lists the different headers. In
+    `records` and `headers`, `header_place` also identifies the file, and is cheaper to group by.
     """
 
     records: DataFrame
@@ -86,10 +87,11 @@ def scan_csv(spark: SparkSession, path: str, max_record_lines: int = MAX_RECORD_
     fields = F.when(is_alone, F.col("fields")).otherwise(F.col("joined_fields")).alias("fields")
     line_no = (F.col("place") - F.col("lines_before")).alias("line_no")
     is_broken = is_alone & F.col("fields").isNull() & ~F.col("line_text").isin("", "\r")
+    about_file = ["file_id", "header_place", "names"]
     return CsvScan(
-        records=body.select("file_id", "names", "place", fields).dropna(subset="fields"),
+        records=body.select(*about_file, "place", fields).dropna(subset="fields"),
         set_aside=body.where(is_broken).select("file_id", line_no, "line_text"),
-        headers=headers.select("file_id", "names"),
+        headers=headers.select(*about_file),
         layouts=sorted(layouts),
     )
 
@@ -113,12 +115,17 @@ def _split_lines(spark: SparkSession, path: str) -> DataFrame:
 def _describe_splits(lines: DataFrame) -> DataFrame:
     """Per split: the `shift` from a line's position to its place, and its file's header."""
     filled_position = F.when(F.col("is_filled"), F.col("position"))
-    splits = lines.groupBy("file_id", "split").agg(
-        F.count("*").alias("n_lines"),
-        F.max("position").alias("last"),
-        F.min(filled_position).alias("first_filled"),
-        F.min_by("fields", filled_position).alias("first_fields"),
+    splits = materialize(
+        lines.groupBy("file_id", "split").agg(
+            F.count("*").alias("n_lines"),
+            F.max("position").alias("last"),
+            F.min(filled_position).alias("first_filled"),
+        )
     )
+    # Choosing these fields in the aggregate would make it sort all lines, not just count them.
+    firsts = lines.selectExpr("position AS first_filled", "fields AS first_fields")
+    firsts = firsts.join(splits.select("first_filled"), "first_filled", "semi")
+    splits = splits.join(firsts, "first_filled", "left")
     # These windows see one row per split, as many as the scan has tasks to plan.
     lines_so_far = F.sum("n_lines").over(Window.orderBy("file_id", "split"))
     file = Window.partitionBy("file_id")

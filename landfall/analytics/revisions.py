@@ -1,13 +1,18 @@
 """How much a month's figures still change after the bulk of its records is in."""
 
-from pyspark.sql import DataFrame
+from datetime import date
+
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from landfall.analytics.cleaning import usable_records
-from landfall.functions.months import first_day, month_index
+from landfall.functions.months import first_day, month_index, month_index_of
 from landfall.functions.numbers import percentage
 from landfall.operators.quantiles import exact_quantiles
 
+# What the registry writes on a receipt whose day is unknown.
+_PLACEHOLDER_DAY = date(1970, 1, 1)
+
 
 def late_filings(raw: DataFrame) -> DataFrame:
     """Per calendar month: its records and visitors, those filed late, and the revision they caused.
@@ -15,7 +20,7 @@ def late_filings(raw: DataFrame) -> DataFrame:
     Records carry no filing date, only their order of filing in `row_id`. So a record counts as late
     if half of the next calendar month's records were filed before it. Unlike the first of those
     filings, a few mistyped years don't move the middle one. `revision_pct` is the late visitors as
-    a percentage of the timely ones.
+    a percentage of the timely ones. Where there are receipts, `filing_delays` has the true dates.
     """
     month = month_index("anio", "month_no").alias("month")
     records = usable_records(raw, "anio", "month_no").select(month, "row_id", "total")
@@ -35,3 +40,26 @@ def late_filings(raw: DataFrame) -> DataFrame:
         )
         .withColumn("revision_pct", percentage(late, F.col("visitors") - late))
     )
+
+
+def filing_delays(raw: DataFrame, receipts: DataFrame) -> DataFrame:
+    """Per calendar month and `delay_months`: the records and visitors filed that much later.
+
+    A record is dated by its first receipt, placeholder days aside. One without any has a null
+    delay, and one filed before the month that it names a negative delay. `known_pct` is the share
+    of the month's dated visitors that were in by then, which tells when a figure can be trusted.
+    """
+    month = month_index("anio", "month_no").alias("month")
+    records = usable_records(raw, "anio", "month_no").select(month, "row_id", "total")
+    dated = receipts.where(F.col("filed_on") != _PLACEHOLDER_DAY)
+    filings = dated.groupBy("row_id").agg(month_index_of(F.min("filed_on")).alias("filed_in"))
+    delay = (F.col("filed_in") - F.col("month")).alias("delay_months")
+    visitors = F.sum(F.when(F.col("delay_months").isNotNull(), F.col("visitors")))
+    whole_month = Window.partitionBy("month_start")
+    so_far = whole_month.orderBy("delay_months")
+    return (
+        records.join(filings, "row_id", "left")
+        .groupBy(first_day("month").alias("month_start"), delay)
+        .agg(F.count("*").alias("n_records"), F.sum("total").alias("visitors"))
+        .withColumn("known_pct", percentage(visitors.over(so_far), visitors.over(whole_month)))
+    )

@@ -41,6 +41,12 @@ def late_filings(spark: SparkSession, data_dir: str) -> DataFrame:
     return revisions.late_filings(load(spark, data_dir, "arrivals"))
 
 
+def filing_delays(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How many months each month's records took to be filed, by the registry's receipts."""
+    receipts = load(spark, data_dir, "filing_receipts")
+    return revisions.filing_delays(load(spark, data_dir, "arrivals"), receipts)
+
+
 def repair_coordinates(spark: SparkSession, data_dir: str) -> DataFrame:
     """Usable coordinates for every record, filled in from its nationality where needed."""
     return geography.repair_coordinates(load(spark, data_dir, "arrivals"))

@@ -10,6 +10,7 @@ SCHEMAS = {
     "arrivals": ARRIVALS_SCHEMA,
     "country_codes": "codigo_iso string, nombre string, continente string",
     "csv_lines": "file_id bigint, line_no bigint, line_text string",
+    "filing_receipts": "row_id bigint, filed_on date",
     "json_messages": MESSAGE_SCHEMA,
     "rate_periods": "valor double, vigenciadesde date, vigenciahasta date",
     "text_messages": MESSAGE_SCHEMA,

@@ -212,9 +212,15 @@ def country_codes() -> list[tuple]:
     ]
 
 
+def filing_receipts() -> list[tuple]:
+    days = [date(2020, 2, 1), None, date(2020, 1, 31), date(1970, 1, 1), date(2023, 12, 31)]
+    return list(zip([*range(-2, 300), *range(0, 300, 3), 7, 7], cycle(days)))
+
+
 def write_archive(folder: Path, *, empty: bool = False) -> str:
-    """Write the six tables, or only their schemas, and return the folder."""
-    for build in (arrivals, csv_lines, json_messages, text_messages, rate_periods, country_codes):
+    """Write the seven tables, or only their schemas, and return the folder."""
+    feeds = (csv_lines, json_messages, text_messages)
+    for build in (arrivals, filing_receipts, *feeds, rate_periods, country_codes):
         table = arrow_table([] if empty else build(), SCHEMAS[build.__name__])
         pq.write_table(table, table_path(folder, build.__name__))
     return str(folder)

@@ -75,6 +75,17 @@ def test_a_mistyped_year_makes_no_other_record_late(spark):
     ]
 
 
+def test_a_record_is_dated_by_its_first_real_receipt(spark):
+    february, may, unknown = date(2020, 2, 29), date(2020, 5, 1), date(1970, 1, 1)
+    given = [(1, february), (1, may), (2, unknown), (2, may), (2, may), (3, unknown), (9, may)]
+    raw = records(spark, [{"total": "30"}, {}, {}, {}])
+    assert rows(revisions.filing_delays(raw, frame(spark, given, SCHEMAS["filing_receipts"]))) == [
+        (date(2020, 1, 1), 1, 1, 30, 75),
+        (date(2020, 1, 1), 4, 1, 10, 100),
+        (date(2020, 1, 1), None, 2, 20, None),
+    ]
+
+
 def test_records_come_largest_first_with_unreadable_totals_last(spark, odd_dir):
     totals = [row.total for row in visitors.sort_descending(spark, odd_dir).collect()]
     assert totals == sorted(totals, key=lambda total: (total is None, -(total or 0)))

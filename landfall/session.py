@@ -21,6 +21,8 @@ def build_session(
         "spark.sql.adaptive.coalescePartitions.minPartitionSize": "128k",
         # A task that writes to only a few partitions then needn't sort its rows first.
         "spark.sql.maxConcurrentOutputFileWriters": "4",
+        # A long session outgrows the default 100 generated classes, and would compile them again.
+        "spark.sql.codegen.cache.maxEntries": "2000",
         # Recording each expression's Python call site takes longer than planning the query.
         "spark.python.sql.dataFrameDebugging.enabled": "false",
         "spark.ui.enabled": "false",

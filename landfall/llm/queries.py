@@ -74,7 +74,7 @@ def token_file_round_trip(spark: SparkSession, corpus_dir: str) -> DataFrame:
     path = f"{scratch_folder(spark, 'tokens')}/corpus"
     docs = _documents(spark, corpus_dir)
     token_files.write_tokens(docs, path, tokenizer_file(BYTE_TOKENIZER), end_id=0)
-    return _with_checksum(token_files.read_tokens(spark, path))
+    return token_files.read_checksums(spark, path)
 
 
 def quality_scores(spark: SparkSession, corpus_dir: str) -> DataFrame:

@@ -7,6 +7,7 @@ An output folder holds two Parquet tables, so Spark's commit protocol covers fai
 - `parts`: where each part starts in that stream. It is written last and marks the folder complete.
 """
 
+import zlib
 from collections.abc import Iterator
 
 import numpy as np
@@ -34,6 +35,7 @@ _FRAME = pa.schema(
 
 # A row is megabytes of coded data, so sizes are checked after each, and row groups stay small.
 _WRITE_OPTIONS = {
+    "compression": "none",
     "parquet.block.size": str(32 * 2**20),
     "parquet.enable.dictionary": "false",
     "parquet.page.size.row.check.min": "1",
@@ -87,13 +89,32 @@ def read_tokens(spark: SparkSession, path: str) -> DataFrame:
     `ids` is a binary of little-endian unsigned 32-bit integers. A missing file or a frame that
     fails a checksum raises an error.
     """
+    schema = "doc_id long, start long, n_tokens long, ids binary"
+    return map_batches(_placed_frames(spark, path), _to_documents, schema)
+
+
+def read_checksums(spark: SparkSession, path: str) -> DataFrame:
+    """As `read_tokens`, with the `ids_crc32` of each document in place of its `ids`.
+
+    Every frame is decoded, but the ids, several times its size, stay in the task that decoded them.
+    """
+
+    def to_checksums(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for docs in _to_documents(batches):
+            checksums = pa.array([zlib.crc32(ids.as_buffer()) for ids in docs["ids"]], pa.int64())
+            yield docs.drop_columns("ids").append_column("ids_crc32", checksums)
+
+    schema = "doc_id long, start long, n_tokens long, ids_crc32 long"
+    return map_batches(_placed_frames(spark, path), to_checksums, schema)
+
+
+def _placed_frames(spark: SparkSession, path: str) -> DataFrame:
     frames, parts = spark.read.parquet(f"{path}/frames"), spark.read.parquet(f"{path}/parts")
     if not parts.select("part", "part_tokens").exceptAll(_part_sizes(frames)).isEmpty():
         raise ValueError(f"{path} lacks some of the frames that were written")
     placed = join_lookup(frames, parts, ["part"], spread_by="start_in_part", how="inner")
     start = (F.col("part_start") + F.col("start_in_part")).alias("start")
-    schema = "doc_id long, start long, n_tokens long, ids binary"
-    return map_batches(placed.select(start, "doc_ids", "lengths", "frame"), _to_documents, schema)
+    return placed.select(start, "doc_ids", "lengths", "frame")
 
 
 def _part_sizes(frames: DataFrame) -> DataFrame:

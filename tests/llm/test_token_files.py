@@ -1,3 +1,4 @@
+import zlib
 from collections import Counter
 from pathlib import Path
 
@@ -56,6 +57,8 @@ def test_odd_rows_come_back_as_one_stream_in_id_order(spark, tmp_path, many_part
     assert [r.doc_id for r in found] == [*ascending, None, None]
     assert [r.start for r in found] == np.cumsum([0, *(r.n_tokens for r in found[:-1])]).tolist()
     assert all(4 * r.n_tokens == len(r.ids) for r in found)
+    checksums = token_files.read_checksums(spark, path).orderBy("start").collect()
+    assert checksums == [(*r[:3], zlib.crc32(r.ids)) for r in found]
     assert len(list(Path(path).glob("frames/part-*"))) > 1
 
     with pytest.raises(FileExistsError):
@@ -77,3 +80,4 @@ def test_an_empty_table_reads_back_empty(spark, tmp_path):
     path = str(tmp_path / "tokens")
     token_files.write_tokens(documents(spark, []), path, tokenizer_file(BYTE_TOKENIZER), end_id=0)
     assert token_files.read_tokens(spark, path).count() == 0
+    assert token_files.read_checksums(spark, path).count() == 0

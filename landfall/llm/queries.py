@@ -53,13 +53,7 @@ FROM normalised WINDOW copies AS (PARTITION BY content)
 def sentencepiece_round_trip(spark: SparkSession, corpus_dir: str) -> DataFrame:
     """Each document's number of SentencePiece ids, and digests of the ids and their decoding."""
     model = tokenizer_file(PIECE_MODEL)
-    ids = F.col("ids")
-    return sentence_pieces.encode(_documents(spark, corpus_dir), model).select(
-        "doc_id",
-        F.size(ids).cast("long").alias("n_tokens"),
-        F.sha2(F.array_join(ids.cast("array<string>"), " "), 256).alias("ids_sha256"),
-        F.sha2(sentence_pieces.decode(spark, ids, model), 256).alias("decoded_sha256"),
-    )
+    return sentence_pieces.round_trip_digests(_documents(spark, corpus_dir), model)
 
 
 def line_dedup_report(spark: SparkSession, corpus_dir: str) -> DataFrame:

@@ -13,13 +13,14 @@ What is shuffled travels as compressed columns, which take about half the bytes
 
 import hashlib
 import zlib
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from functools import partial
 from itertools import chain
 from pathlib import Path
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 import zstandard
 from pyspark import TaskContext
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -41,6 +42,7 @@ from landfall.llm.corpus import ids_and_texts
 from landfall.session import shuffle_partitions
 
 MARKER = "▁"
+BLOCK_BYTES = 4 * 2**20
 
 # Buckets have negative addresses. They are sent chunks, and answer with ids. A block sends itself
 # its positions, along with its `doc_ids` and the bucket of each of its chunks.
@@ -62,7 +64,7 @@ def encode(
     *,
     add_bos: bool = False,
     add_eos: bool = True,
-    block_bytes: int = 4 * 2**20,
+    block_bytes: int = BLOCK_BYTES,
 ) -> DataFrame:
     """`doc_id` and `ids` for every row, exactly as the library encodes its text without sampling.
 
@@ -70,6 +72,30 @@ def encode(
     encoded like any other, a text over `block_bytes` ends its block, an empty table gives no rows,
     and other columns are dropped. A model whose pieces can span words is refused.
     """
+    result = "doc_id long, ids array<int>"
+    return _encode(docs, model_path, lambda _, block: block, result, add_bos, add_eos, block_bytes)
+
+
+def round_trip_digests(docs: DataFrame, model_path: str) -> DataFrame:
+    """Encode every row as `encode` does, decode it again, and give only digests of both.
+
+    Gives `doc_id`, `n_tokens`, the `ids_sha256` of the decimal ids joined by blanks, and the
+    `decoded_sha256` of the text. The ids stay in the task that joined them to their positions.
+    """
+    result = "doc_id long, n_tokens long, ids_sha256 string, decoded_sha256 string"
+    return _encode(docs, model_path, _digest_block, result)
+
+
+def _encode(
+    docs: DataFrame,
+    model_path: str,
+    finish: Callable[[bytes, pa.Table], pa.Table],
+    result_schema: str,
+    add_bos: bool = False,
+    add_eos: bool = True,
+    block_bytes: int = BLOCK_BYTES,
+) -> DataFrame:
+    """What `finish` makes of the model and each block's `doc_id` and `ids`."""
     spark, proto = docs.sparkSession, Path(model_path).read_bytes()
     model = _load(proto)
     _require_word_pieces(model)
@@ -89,7 +115,7 @@ def encode(
                 yield pa.RecordBatch.from_pylist(answers, _PARCEL)
 
     def assemble(sent: pa.Table, answers: pa.Table) -> pa.Table:
-        return _assemble_block(sent, answers, before, after)
+        return finish(shipped.value, _assemble_block(sent, answers, before, after))
 
     # Sorting makes a task that is run again form the same blocks. Both later steps read the one
     # shuffle and skip the parcels of the other, because filters would split it into two scans.
@@ -97,18 +123,32 @@ def encode(
     schema = from_arrow_schema(_PARCEL)
     sent = map_batches(ordered, split, schema).repartition(partitions, "address").groupBy("address")
     answers = sent.applyInArrow(segment, schema).groupBy("address")
-    return sent.cogroup(answers).applyInArrow(assemble, "doc_id long, ids array<int>")
+    return sent.cogroup(answers).applyInArrow(assemble, result_schema)
 
 
 def decode(spark: SparkSession, ids: Column, model_path: str) -> Column:
     """The text that the library gives for an array of ids. A null or empty array gives ''."""
     shipped = spark.sparkContext.broadcast(Path(model_path).read_bytes())
+    known = F.coalesce(ids, F.array().cast("array<int>"))
+    return map_slices(lambda: partial(_decode_rows, _load(shipped.value)), "string", known)
 
-    def decode_rows(model: SentencePieceProcessor, rows: pa.ListArray) -> pa.Array:
-        return pa.array([model.decode(row.values.to_numpy().tolist()) for row in rows], pa.string())
 
-    known = F.coalesce(ids, F.array().cast("array<int>"))
-    return map_slices(lambda: partial(decode_rows, _load(shipped.value)), "string", known)
+def _decode_rows(model: SentencePieceProcessor, rows: pa.ListArray) -> pa.Array:
+    return pa.array([model.decode(row.values.to_numpy().tolist()) for row in rows], pa.string())
+
+
+def _digest_block(proto: bytes, block: pa.Table) -> pa.Table:
+    def digests(texts: pa.Array) -> pa.Array:
+        return pa.array([hashlib.sha256(text.as_buffer()).hexdigest() for text in texts], "string")
+
+    ids = block["ids"]
+    columns = {
+        "doc_id": block["doc_id"],
+        "n_tokens": pc.list_value_length(ids).cast(pa.int64()),
+        "ids_sha256": digests(pc.binary_join(ids.cast(pa.list_(pa.string())), " ")),
+        "decoded_sha256": digests(_decode_rows(_load(proto), ids) if len(ids) else []),
+    }
+    return pa.table(columns)
 
 
 def _load(proto: bytes) -> SentencePieceProcessor:

@@ -54,3 +54,17 @@ def test_the_round_trip_query_matches_the_library_and_scans_once(spark, sample_d
     result = queries.sentencepiece_round_trip(spark, sample_dir)
     assert Counter(map(tuple, result.collect())) == wanted
     assert "ReusedExchange" in physical_plan(result)
+
+
+def test_round_trip_digests_are_those_of_the_library(spark):
+    def digest(text):
+        return hashlib.sha256(text.encode()).hexdigest()
+
+    path, wanted = tokenizer_file(queries.PIECE_MODEL), []
+    model = SentencePieceProcessor(model_file=path)
+    for key, text in ODD_ROWS:
+        ids = model.encode(text or "", add_eos=True)
+        wanted.append((key, len(ids), digest(" ".join(map(str, ids))), digest(model.decode(ids))))
+    found = sentence_pieces.round_trip_digests(documents(spark, ODD_ROWS), path).collect()
+    assert sorted(map(tuple, found), key=repr) == sorted(wanted, key=repr)
+    assert sentence_pieces.round_trip_digests(documents(spark, []), path).count() == 0

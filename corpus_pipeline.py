@@ -60,21 +60,34 @@ def run(spark: SparkSession, sf_dir: str, output: str | None = None) -> DataFram
 
     Each result is written as Parquet to a folder below `output`, by default in shared scratch
     space, and read back for the next stage. A run with the same `output` resumes after the finished
-    stages.
+    stages, so each corpus needs an `output` of its own.
     """
     output = output or scratch_folder(spark, "pipeline")
     docs = read_table(spark, sf_dir, "documents")
     for name, stage in STAGES:
-        path = f"{output}/{name}"
-        if not exists(spark, f"{path}/_SUCCESS"):
+        path = stage_folder(spark, output, name)
+        if not exists(spark, path):
             with scratch_scope():
                 stage(spark, docs, sf_dir).write.parquet(path)
         docs = spark.read.parquet(path)
     return docs
 
 
+def stage_folder(spark: SparkSession, output: str, name: str) -> str:
+    """The folder with a stage's finished result, or else the unused one where it is to go.
+
+    That is `output/name` unless a write broke off there. Its remains are neither read nor removed,
+    and further attempts go to `name-2`, `name-3` and so on.
+    """
+    path, attempt = f"{output}/{name}", 1
+    while exists(spark, path) and not exists(spark, f"{path}/_SUCCESS"):
+        attempt += 1
+        path = f"{output}/{name}-{attempt}"
+    return path
+
+
 def main() -> None:
-    """Run the pipeline from the command line, and print how many rows each stage gave."""
+    """Run the pipeline from the command line, and print each stage's row count and folder."""
     parser = argparse.ArgumentParser(description=__doc__.splitlines()[0])
     parser.add_argument("corpus", help="folder with documents.parquet and labels.parquet")
     parser.add_argument("output", help="folder that gets one table for each stage")
@@ -82,7 +95,8 @@ def main() -> None:
     spark = build_session("landfall-corpus")
     run(spark, arguments.corpus, arguments.output)
     for name, _ in STAGES:
-        print(name, spark.read.parquet(f"{arguments.output}/{name}").count())
+        path = stage_folder(spark, arguments.output, name)
+        print(name, spark.read.parquet(path).count(), path)
 
 
 if __name__ == "__main__":

@@ -50,3 +50,22 @@ def test_each_stage_takes_out_its_own_kind_and_a_rerun_resumes(spark, tmp_path,
 def test_an_empty_corpus_gives_no_pieces(spark, tmp_path):
     write_corpus(spark, tmp_path, [], [])
     assert corpus_pipeline.run(spark, str(tmp_path)).count() == 0
+
+
+def test_a_stage_that_broke_off_is_written_anew_beside_its_remains(spark, tmp_path, monkeypatch):
+    docs = write_corpus(spark, tmp_path, [(1, "a"), (2, "b")], [])
+    output = tmp_path / "out"
+
+    def run_with(stage):
+        monkeypatch.setattr(corpus_pipeline, "STAGES", [("only", stage)])
+        return corpus_pipeline.run(spark, str(tmp_path), str(output))
+
+    def break_off(spark, docs, sf_dir):
+        return docs.where(F.assert_true(F.col("doc_id") != 2, "made-up failure").isNull())
+
+    for _ in range(2):
+        with pytest.raises(Exception, match="made-up failure"):
+            run_with(break_off)
+    assert bag(run_with(lambda spark, docs, sf_dir: docs), "doc_id") == bag(docs, "doc_id")
+    assert bag(run_with(break_off), "doc_id") == bag(docs, "doc_id")
+    assert sorted(path.name for path in output.iterdir()) == ["only", "only-2", "only-3"]

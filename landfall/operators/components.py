@@ -5,18 +5,27 @@ shortens chains geometrically, never adds edges, and needs only a minimum per no
 neighbourhood is ever gathered in one place.
 """
 
+from functools import partial
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from landfall.workspace import materialize
+from landfall.operators.lookup import MAX_BROADCAST_BYTES, join_lookup
+from landfall.workspace import materialize, materialize_result
+
 
+def component_roots(
+    edges: DataFrame, left: str, right: str, max_broadcast_bytes: int = MAX_BROADCAST_BYTES
+) -> DataFrame:
+    """Map each `node` to the lowest node of its component, its `root`. Roots get no row.
 
-def component_roots(edges: DataFrame, left: str, right: str) -> DataFrame:
-    """Map each `node` to the lowest node of its component, its `root`. Roots get no row."""
+    The links of a hub never meet in one task: the minimums are broadcast if they fit
+    `max_broadcast_bytes`, and otherwise joined with the hubs salted.
+    """
     links = edges.select(F.greatest(left, right).alias("node"), F.least(left, right).alias("root"))
     links = materialize(links.where(F.col("node") != F.col("root")).distinct())
     while not _is_set_of_stars(links):
-        links = materialize(_small_star(_large_star(links)))
+        links = materialize_result(edges.sparkSession, partial(_step, links, max_broadcast_bytes))
     return links
 
 
@@ -27,21 +36,25 @@ def _is_set_of_stars(links: DataFrame) -> bool:
     return ends.groupBy("end").agg(unsettled.alias("unsettled")).where("unsettled").isEmpty()
 
 
-def _lowest_neighbour(links: DataFrame, name: str) -> DataFrame:
-    # Joining on an aggregate of the key, not the key itself, gives this side a shuffle of its own.
-    # Adaptive execution only splits a hub's partition when both sides of a join are plain shuffles.
-    lowest = links.groupBy("node").agg(F.min("node").alias("_at"), F.min("root").alias("lowest"))
-    return lowest.select(F.col("_at").alias(name), "lowest")
+def _step(links: DataFrame, max_bytes: int) -> DataFrame:
+    return _small_star(materialize(_large_star(links, max_bytes)), max_bytes)
+
+
+def _with_lowest(links: DataFrame, end: str, other_end: str, max_bytes: int) -> DataFrame:
+    """Add the `lowest` neighbour below one end of each link, or null if it has none."""
+    lowest = links.groupBy("node").agg(F.min("root").alias("lowest"))
+    lowest = materialize(lowest.withColumnRenamed("node", end))
+    return join_lookup(links, lowest, [end], spread_by=other_end, max_broadcast_bytes=max_bytes)
 
 
-def _large_star(links: DataFrame) -> DataFrame:
+def _large_star(links: DataFrame, max_bytes: int) -> DataFrame:
     """Link every node's higher neighbours to its lowest neighbour, if that is below it."""
-    joined = links.join(_lowest_neighbour(links, "root"), "root", "left")
+    joined = _with_lowest(links, "root", "node", max_bytes)
     return joined.select("node", F.coalesce("lowest", "root").alias("root"))
 
 
-def _small_star(links: DataFrame) -> DataFrame:
+def _small_star(links: DataFrame, max_bytes: int) -> DataFrame:
     """Link every node and its lower neighbours to the lowest of them."""
-    joined = links.join(_lowest_neighbour(links, "node"), "node")
+    joined = _with_lowest(links, "node", "root", max_bytes)
     moved = F.when(F.col("root") == F.col("lowest"), F.col("node")).otherwise(F.col("root"))
     return joined.select(moved.alias("node"), F.col("lowest").alias("root")).distinct()

@@ -166,3 +166,12 @@ def test_summary_covers_numbers_and_text_whatever_their_names(spark):
         ("a.b", 2, *[None] * 7, "10", "9"),
         ("x y", 4, 2.5, pytest.approx(1.2909944), 1, 1, 2, 3, 4, None, None),
     ]
+
+
+@pytest.mark.parametrize("max_broadcast_bytes", [0, 2**20])
+def test_components_with_a_high_and_a_low_hub(spark, max_broadcast_bytes):
+    high = [(1000, n) for n in range(10, 300)]
+    low = [(n, 5) for n in range(299, 600)]
+    edges = frame(spark, [*high, *low, (5, 1), (2001, 2000), (7, 7), (8, None)], "a long, b long")
+    roots = component_roots(edges, "a", "b", max_broadcast_bytes)
+    assert rows(roots) == [*[(n, 1) for n in (5, *range(10, 600), 1000)], (2001, 2000)]

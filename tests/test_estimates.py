@@ -3,6 +3,7 @@
 import json
 import statistics
 from bisect import bisect_left, bisect_right
+import time
 from collections import Counter, defaultdict
 from datetime import date
 
@@ -132,7 +133,15 @@ def test_the_types_of_the_exchange_rates_are_inferred(spark, data_dir):
     ]
 
 
-def test_leaderboard_snapshots_end_with_the_final_ranking(spark, sample_dir):
+def test_leaderboard_snapshots_end_with_the_final_ranking(spark, sample_dir, monkeypatch):
+    commit = streams.Store.commit
+
+    # Unpaced, the small sample can be read to its end before the first snapshot is due.
+    def commit_and_pause(*args, **kwargs):
+        commit(*args, **kwargs)
+        time.sleep(1.5)
+
+    monkeypatch.setattr(streams.Store, "commit", commit_and_pause)
     snapshots = defaultdict(list)
     for number, _, *entry in rows(streams.live_leaderboard_snapshots(spark, sample_dir)):
         snapshots[number].append(tuple(entry))

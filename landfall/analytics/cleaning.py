@@ -103,7 +103,10 @@ def publishable(raw: DataFrame, *keep: str) -> DataFrame:
 def unpublishable(raw: DataFrame) -> DataFrame:
     """The records that `publishable` leaves out, unchanged."""
     counts = {name: F.col(name) for name in COUNT_FIELDS}
-    return with_parsed(raw, counts).where(~has_readable_counts())
+    # One pattern clears the records whose counts are all short runs of digits, which most are.
+    texts = F.concat_ws(";", *[F.ifnull(name, F.lit("")) for name in COUNT_FIELDS])
+    is_plain = texts.rlike(r"\A" + ";".join(["[0-9]{0,9}+"] * len(COUNT_FIELDS)) + r"\z")
+    return with_parsed(raw.where(~is_plain), counts).where(~has_readable_counts())
 
 
 def unreadable_counts(raw: DataFrame) -> DataFrame:

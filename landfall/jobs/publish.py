@@ -22,6 +22,9 @@ from landfall.workspace import materialize, materialize_result, run_together
 _NAMING_FIELDS = ("anio", "mes", "nacionalidad")
 MATCHED_FIELDS = (*_NAMING_FIELDS, *COUNT_FIELDS)
 
+# Of all JSON values, only integers and strings are decoded to such a text.
+_INTEGER_OR_WORD = r"\A(?:-?[0-9]*+\z|\s*+(?!true|false|Infinity|NaN)\p{L})"
+
 
 def publish(delivery: ArrivalsCsv, topic: Topic, rejects: str) -> None:
     """Send one message per record with readable counts, and return when all are written.
@@ -57,7 +60,8 @@ def unsent(raw: DataFrame, messages: DataFrame) -> DataFrame:
     sent = _reports(messages).groupBy(*MATCHED_FIELDS).agg((-F.count("*")).alias("change"))
     ledger = materialize(owed.unionByName(sent, allowMissingColumns=True))
     balance = {"balance": (F.sum, F.col("change"))}
-    balanced = running(ledger, MATCHED_FIELDS, [F.asc_nulls_first("row_id")], balance)
+    sent_first = [F.asc_nulls_first("row_id")]
+    balanced = running(ledger, MATCHED_FIELDS, sent_first, balance, mostly_small=True)
     return balanced.where(F.col("balance") > 0).select("row_id", *JSON_KEYS)
 
 
@@ -65,7 +69,10 @@ def _reports(messages: DataFrame) -> DataFrame:
     """Each message, once, whose year, month and nationality are strings, integers or null."""
     keys = [JSON_KEYS[name] for name in _NAMING_FIELDS]
     objects = decode_json(messages, MATCHED_FIELDS, year_as_text=True).dropna(subset=COUNT_FIELDS)
-    objects = with_parsed(objects, {"bare": bare_values(decode_utf8("payload"), keys)})
+    is_plain = [F.ifnull(name, F.lit("")).rlike(_INTEGER_OR_WORD) for name in _NAMING_FIELDS]
+    # Only a text such as `1.5` or `true` takes a second reading to tell whether it was a string.
+    bare = F.when(~reduce(and_, is_plain), bare_values(decode_utf8("payload"), keys))
+    objects = with_parsed(objects, {"bare": bare})
     is_text = [F.ifnull(F.col("bare")[key], F.lit("")).rlike(r"\A-?[0-9]*\z") for key in keys]
     names = [empty_to_null(name).alias(name) for name in _NAMING_FIELDS]
     matchable = objects.where(reduce(and_, is_text))

@@ -10,6 +10,7 @@ from collections.abc import Callable, Mapping, Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from landfall.operators.groups import split_off_crowds
 from landfall.workspace import materialize
 
 Aggregate = tuple[Callable[[str], Column], Column]
@@ -21,6 +22,8 @@ def running(
     order: Sequence[Column],
     aggregates: Mapping[str, Aggregate],
     block: Column | None = None,
+    *,
+    mostly_small: bool = False,
 ) -> DataFrame:
     """Add running aggregates per group of `keys`, or over all rows if there are no keys.
 
@@ -30,7 +33,16 @@ def running(
     `block` cuts a group into pieces of bounded size and must never decrease along `order`; `df` is
     then read twice. Without one, blocks are sampled ranges of the order, written out once so that
     they can't shift.
+
+    Where groups are `mostly_small`, one row per block would be as many rows again. Then only the
+    crowded groups are cut into blocks, and the others are shuffled once. Pass a stored `df`.
     """
+    if mostly_small:
+        ordinary, crowded = split_off_crowds(df, keys)
+        uncut = _in_whole_groups(ordinary, keys, order, aggregates)
+        if crowded is None:
+            return uncut
+        return uncut.unionByName(running(crowded, keys, order, aggregates, block))
     if block is None:
         ranges = df.repartitionByRange(*keys, *order)
         rows = materialize(ranges.withColumn("_block", F.spark_partition_id()))
@@ -74,3 +86,18 @@ def number_rows(
 ) -> DataFrame:
     """Add each row's `place` in its group, counted from 1. See `running` for `block`."""
     return running(df, keys, order, {"place": (F.sum, F.lit(1))}, block).drop("place_overall")
+
+
+def _in_whole_groups(
+    df: DataFrame, keys: Sequence[str], order: Sequence[Column], aggregates: Mapping[str, Aggregate]
+) -> DataFrame:
+    # Led by a hash, the sort tells groups apart by one number instead of comparing their keys.
+    group = Window.partitionBy("_group", *keys).orderBy(*order)
+    so_far = group.rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    overall = group.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
+    values = {name: value for name, (_, value) in aggregates.items()}
+    folds = {name: fold(name) for name, (fold, _) in aggregates.items()}
+    results = {name: fold.over(so_far) for name, fold in folds.items()}
+    results |= {f"{name}_overall": fold.over(overall) for name, fold in folds.items()}
+    rows = df.withColumns({"_group": F.xxhash64(*keys), **values})
+    return rows.withColumns(results).drop("_group")

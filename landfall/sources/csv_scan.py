@@ -19,13 +19,17 @@ from pyspark.sql import functions as F
 from landfall.functions import csv_fields
 from landfall.functions.text import as_column
 from landfall.operators.projection import with_parsed
-from landfall.workspace import materialize
+from landfall.workspace import COMPACT, materialize
 
 # A quote that stays open for longer is taken for a mistake, and its line is set aside.
 MAX_RECORD_LINES = 10_000
 
 _MAX_LAYOUTS = 1_000
 
+# A line's first fields are stored in a column each, where like values compress well and a reader
+# can skip what it doesn't need. Any further ones share an array.
+_FIELD_COLUMNS = [f"field_{position}" for position in range(12)]
+
 
 @dataclass(frozen=True)
 class CsvScan:
@@ -36,6 +40,7 @@ class CsvScan:
     `set_aside` has the `file_id`, `line_no` and `line_text` of the badly quoted lines. `headers`
     has the `file_id` and `names` of each file, and `layouts` lists the different headers. In
     `records` and `headers`, `header_place` also identifies the file, and is cheaper to group by.
+    `records` repeats its first fields in columns of their own, which `column` reads.
     """
 
     records: DataFrame
@@ -49,11 +54,11 @@ class CsvScan:
             next((n for n, name in enumerate(names) if name in spellings), -1)
             for names in self.layouts
         ]
-        index = F.lit(first)
+        field = _field_at(first)
         for names, position in zip(self.layouts[1:], others):
             if position != first:
-                index = F.when(F.col("names") == F.lit(names), position).otherwise(index)
-        return csv_fields.field_value(F.get("fields", index))
+                field = F.when(F.col("names") == F.lit(names), _field_at(position)).otherwise(field)
+        return csv_fields.field_value(field)
 
     def typed(self) -> DataFrame:
         """All columns, each in the narrowest type that holds its values."""
@@ -67,7 +72,7 @@ class CsvScan:
 
 def scan_csv(spark: SparkSession, path: str, max_record_lines: int = MAX_RECORD_LINES) -> CsvScan:
     """Read the headed UTF-8 CSV files at a path. Their headers may differ."""
-    lines = materialize(_split_lines(spark, path))
+    lines = materialize(_split_lines(spark, path), COMPACT)
     splits = materialize(_describe_splits(lines))
     headers = splits.where(F.col("split") == 0).dropna(subset="header_place")
     layouts = [row.names for row in headers.select("names").distinct().take(_MAX_LAYOUTS + 1)]
@@ -84,12 +89,18 @@ def scan_csv(spark: SparkSession, path: str, max_record_lines: int = MAX_RECORD_
     body = body.where(F.col("place") > F.col("header_place"))
     body = body.join(materialize(_long_records(body, max_record_lines)), "place", "left")
     is_alone = F.col("first_place").isNull()
-    fields = F.when(is_alone, F.col("fields")).otherwise(F.col("joined_fields")).alias("fields")
+    joined = F.col("joined_fields")
+    fields = F.when(is_alone, _stored_fields()).otherwise(joined).alias("fields")
+    first_fields = [
+        F.when(is_alone, F.col(name)).otherwise(F.get(joined, position)).alias(name)
+        for position, name in enumerate(_FIELD_COLUMNS)
+    ]
+    is_record = (is_alone & F.col("n_fields").isNotNull()) | joined.isNotNull()
     line_no = (F.col("place") - F.col("lines_before")).alias("line_no")
-    is_broken = is_alone & F.col("fields").isNull() & ~F.col("line_text").isin("", "\r")
+    is_broken = is_alone & F.col("n_fields").isNull() & ~F.col("line_text").isin("", "\r")
     about_file = ["file_id", "header_place", "names"]
     return CsvScan(
-        records=body.select(*about_file, "place", fields).dropna(subset="fields"),
+        records=body.where(is_record).select(*about_file, "place", fields, *first_fields),
         set_aside=body.where(is_broken).select("file_id", line_no, "line_text"),
         headers=headers.select(*about_file),
         layouts=sorted(layouts),
@@ -97,7 +108,7 @@ def scan_csv(spark: SparkSession, path: str, max_record_lines: int = MAX_RECORD_
 
 
 def _split_lines(spark: SparkSession, path: str) -> DataFrame:
-    """Each line's `fields` if it can be a record, and its `line_text` unless it must be one."""
+    """Each line's fields if it can be a record, and its `line_text` unless it must be one."""
     line = F.col("value")
     lines = spark.read.text(path, lineSep="\n").select(
         F.col("_metadata.file_path").alias("file_id"),
@@ -105,11 +116,34 @@ def _split_lines(spark: SparkSession, path: str) -> DataFrame:
         F.monotonically_increasing_id().alias("position"),
         (~line.isin("", "\r")).alias("is_filled"),
         line,
+        # Under a condition or in a generator, Spark would repeat the parts that this uses twice.
+        csv_fields.split_fields(csv_fields.without_carriage_return(line)).alias("fields"),
     )
-    fields = csv_fields.split_fields(csv_fields.without_carriage_return(line))
-    lines = with_parsed(lines, {"fields": F.when(F.col("is_filled"), fields)})
+    lines = with_parsed(lines, {"fields": F.when(F.col("is_filled"), F.col("fields"))})
     in_doubt = F.col("fields").isNull() | csv_fields.continues_quoted_value(line)
-    return lines.withColumn("line_text", F.when(in_doubt, line)).drop("value")
+    n_fields, width = F.array_size("fields"), len(_FIELD_COLUMNS)
+    stored = {
+        "line_text": F.when(in_doubt, line),
+        "n_fields": n_fields,
+        **{name: F.get("fields", position) for position, name in enumerate(_FIELD_COLUMNS)},
+        "further_fields": F.when(n_fields > width, F.slice("fields", width + 1, n_fields - width)),
+    }
+    return lines.withColumns(stored).drop("value", "fields")
+
+
+def _stored_fields() -> Column:
+    """All fields of a line from `_split_lines` as one array; null if it can't be a record."""
+    fields = F.concat(F.array(*_FIELD_COLUMNS), F.coalesce("further_fields", F.array()))
+    return F.slice(fields, 1, F.col("n_fields"))
+
+
+def _field_at(position: int) -> Column:
+    """A record's field as written; null if the position is negative or beyond its last."""
+    if position < 0:
+        return F.lit(None).cast("string")
+    if position < len(_FIELD_COLUMNS):
+        return F.col(_FIELD_COLUMNS[position])
+    return F.get("fields", position)
 
 
 def _describe_splits(lines: DataFrame) -> DataFrame:
@@ -123,8 +157,11 @@ def _describe_splits(lines: DataFrame) -> DataFrame:
         )
     )
     # Choosing these fields in the aggregate would make it sort all lines, not just count them.
-    firsts = lines.selectExpr("position AS first_filled", "fields AS first_fields")
-    firsts = firsts.join(splits.select("first_filled"), "first_filled", "semi")
+    firsts = (
+        lines.withColumnRenamed("position", "first_filled")
+        .join(splits.select("first_filled"), "first_filled", "semi")
+        .select("first_filled", _stored_fields().alias("first_fields"))
+    )
     splits = splits.join(firsts, "first_filled", "left")
     # These windows see one row per split, as many as the scan has tasks to plan.
     lines_so_far = F.sum("n_lines").over(Window.orderBy("file_id", "split"))

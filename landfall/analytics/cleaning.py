@@ -76,8 +76,12 @@ def fill_gaps(raw: DataFrame) -> DataFrame:
 
     Filling comes first so that an unreadable count ends as null and can't pass for a true 0.
     """
-    typed = with_integers(fill_missing(raw))
-    return typed.withColumn("porcentaje_femenino", percentage("femenino", "total"))
+    return with_integers(fill_missing(raw)).withColumns(derived_columns())
+
+
+def derived_columns() -> dict[str, Column]:
+    """The last columns of a gap-filled record, which follow from its counts."""
+    return {"porcentaje_femenino": percentage("femenino", "total")}
 
 
 def drop_incomplete(raw: DataFrame) -> DataFrame:

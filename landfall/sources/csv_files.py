@@ -3,14 +3,17 @@
 Files from anywhere else may be badly quoted or huge, and are read by `csv_scan`.
 """
 
-from collections.abc import Sequence
+from collections.abc import Mapping, Sequence
 
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from landfall.filesystem import require_absent
+from landfall.operators.groups import tasks_for
 from landfall.operators.lookup import join_lookup
+from landfall.operators.projection import with_parsed
+from landfall.session import shuffle_partitions
 from landfall.workspace import materialize
 
 # RFC 4180: quotes are doubled, backslashes mean nothing and white space belongs to the value.
@@ -32,23 +35,39 @@ def read_export(spark: SparkSession, path: str, schema: StructType | str) -> Dat
     return spark.read.options(**_DIALECT, **options).csv(path, schema, header=True)
 
 
-def write_csv(df: DataFrame, path: str, rows_per_file: int = 0) -> None:
+def write_csv(df: DataFrame, path: str, rows_per_file: int = 0, **options: str) -> None:
     """Write a new CSV folder, by default one file per task. Nothing is ever overwritten."""
     require_absent(df.sparkSession, path)
     writer = df.write.mode("errorifexists").options(**_DIALECT, maxRecordsPerFile=rows_per_file)
-    writer.csv(path, header=True)
+    writer.options(**options).csv(path, header=True)
 
 
-def write_sorted_csv(df: DataFrame, order: Sequence[Column], path: str) -> None:
+def write_sorted_csv(
+    df: DataFrame,
+    order: Sequence[Column],
+    path: str,
+    *,
+    derived: Mapping[str, Column] | None = None,
+    alike_by: str | None = None,
+) -> None:
     """Write a new CSV folder whose files, taken in name order, hold the rows in `order`.
 
     End the order with a unique column, so that even a very common value spreads over many files.
+    Tasks grow in number with the rows rather than in size. Two things make the shuffle smaller:
+    `derived` columns are only added after it, and rows that share the column `alike_by` enter it
+    side by side, so that whatever else they share compresses well.
     """
-    if int(df.sparkSession.conf.get("spark.sql.shuffle.partitions")) > _MAX_ORDERED_FILES:
-        ordered = df.repartitionByRange(_MAX_ORDERED_FILES, *order).sortWithinPartitions(*order)
+    spark = df.sparkSession
+    n_files = min(tasks_for(df), _MAX_ORDERED_FILES)
+    if alike_by:
+        # Catalyst drops a sort that another one follows, unless a generator stands between them.
+        df = with_parsed(df.sortWithinPartitions(F.hash(alike_by)), {alike_by: F.col(alike_by)})
+    is_large = n_files > spark.sparkContext.defaultParallelism
+    if is_large or shuffle_partitions(spark) > _MAX_ORDERED_FILES:
+        ordered = df.repartitionByRange(n_files, *order).sortWithinPartitions(*order)
     else:
         ordered = df.orderBy(*order)
-    write_csv(ordered, path)
+    write_csv(ordered.withColumns(dict(derived or {})), path)
 
 
 def read_csv_in_order(

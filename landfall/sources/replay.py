@@ -24,11 +24,16 @@ _BATCH_BYTES_PER_CORE = 256 * 2**20
 _MIN_ROWS_PER_FILE = 10_000
 _MAX_ROWS_PER_FILE = 2_000_000
 
+_GZIP = {"compression": "gzip", "zlib.compress.level": "FOUR"}
+# Tasks can't share a compressed file, so it takes small files to give them even loads.
+_MAX_ROWS_PER_GZIP_FILE = 250_000
+
 
 def as_csv_folder(table: DataFrame) -> str:
-    """Write a table as CSV files of bounded size, and return their folder."""
+    """Write a table as compressed CSV files of bounded size, and return their folder."""
     folder = f"{scratch_folder(table.sparkSession, 'csv')}/files"
-    write_csv(table, folder, _rows_per_file(table, batches=1))
+    rows_per_file = min(_rows_per_file(table, batches=1), _MAX_ROWS_PER_GZIP_FILE)
+    write_csv(table, folder, rows_per_file, **_GZIP)
     return folder
 
 

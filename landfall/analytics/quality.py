@@ -10,6 +10,7 @@ from landfall.functions.coordinates import is_on_map, parse_point
 from landfall.functions.months import month_number
 from landfall.functions.numbers import parse_count, parse_count_or_zero, parse_int
 from landfall.functions.text import empty_to_null, is_missing, padded_code
+from landfall.operators.groups import aggregate_small_groups
 from landfall.operators.lookup import join_lookup
 from landfall.operators.projection import with_parsed
 from landfall.schema import ARRIVAL_FIELDS, COUNT_FIELDS, FIRST_YEAR, LAST_YEAR
@@ -63,13 +64,13 @@ def with_broken_rules(raw: DataFrame, country_codes: DataFrame) -> DataFrame:
 def first_filings(raw: DataFrame) -> DataFrame:
     """One row per distinct record: its lowest `row_id`, and in `n_copies` how often it was filed.
 
-    Copies are counted within each task first, so even a huge set of them shuffles as a few rows.
+    A task holds a bounded number of records, and even a huge set of copies shuffles as a few rows.
     """
-    return (
-        raw.groupBy(*[empty_to_null(name).alias(name) for name in ARRIVAL_FIELDS])
-        .agg(F.min("row_id").alias("row_id"), F.count("*").alias("n_copies"))
-        .select("row_id", *ARRIVAL_FIELDS, "n_copies")
+    records = raw.select("row_id", *[empty_to_null(name).alias(name) for name in ARRIVAL_FIELDS])
+    filings = aggregate_small_groups(
+        records, ARRIVAL_FIELDS, F.min("row_id").alias("row_id"), F.count("*").alias("n_copies")
     )
+    return filings.select("row_id", *ARRIVAL_FIELDS, "n_copies")
 
 
 def recover_counts(raw: DataFrame) -> DataFrame:

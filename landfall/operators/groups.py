@@ -36,3 +36,15 @@ def split_off_crowds(df: DataFrame, keys: Sequence[str]) -> tuple[DataFrame, Dat
         return df.repartition(tasks_for(df), *keys), None
     is_crowded = key_hash.isin(crowds)
     return df.where(~is_crowded).repartition(tasks_for(df), *keys), df.where(is_crowded)
+
+
+def aggregate_small_groups(df: DataFrame, keys: Sequence[str], *aggregates: Column) -> DataFrame:
+    """As `groupBy(*keys).agg(*aggregates)`, for about as many groups as there are rows.
+
+    Only crowded groups are combined before the shuffle, so even a huge one moves as a few rows.
+    """
+    ordinary, crowded = split_off_crowds(df, keys)
+    groups = ordinary.groupBy(*keys).agg(*aggregates)
+    if crowded is None:
+        return groups
+    return groups.unionByName(crowded.groupBy(*keys).agg(*aggregates))
